@@ -1,0 +1,174 @@
+"""Learning the sink's normal behaviour from its log, and spotting departures from it."""
+
+from __future__ import annotations
+
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.functions.instants import HOUR, MINUTE, floor_time, micros
+from tidemark.functions.metric_lines import DOC_COUNT, LAG
+from tidemark.operators.gaps import spells
+from tidemark.operators.percentiles import exact_percentiles
+from tidemark.operators.skew import lookup
+from tidemark.sinks.scratch import materialize
+from tidemark.sources.logs import metric_records
+
+# A minute whose median lag exceeds this is catching up on a backlog, not running steadily.
+CATCH_UP_LAG_MS = 10_000
+
+# The median absolute deviation times this estimates the standard deviation of normal data.
+_MAD_TO_SIGMA = 1.4826
+# The least spread assumed on the log scale, so a very regular sink is not flagged for trifles.
+_MIN_LOG_SPREAD = 0.05
+
+
+def minute_profile(entries: DataFrame) -> DataFrame:
+    """Per minute with metric lines: ``ops_per_second``, the number of ``lags`` and ``median_ms``."""
+    operations = _records(entries, DOC_COUNT).groupBy("minute_start").count()
+    load = operations.select(
+        "minute_start", (F.col("count") / MINUTE.total_seconds()).alias("ops_per_second")
+    )
+    medians = exact_percentiles(_records(entries, LAG, "lag_ms"), "lag_ms", "minute_start", [50])
+    return load.join(medians.toDF("minute_start", "lags", "median_ms"), "minute_start", "full")
+
+
+def fit_load_model(profile: DataFrame) -> DataFrame:
+    """Fit ``ln(1 + median lag) = intercept + slope * operations per second`` over steady minutes.
+
+    One row: ``minutes, slope, intercept, r2``. There is no fit unless the load varies, and no
+    ``r2`` unless the lag does too.
+    """
+    x, y = F.col("ops_per_second"), F.log1p("median_ms")
+    steady = profile.where(x.isNotNull() & (F.col("median_ms") <= CATCH_UP_LAG_MS))
+    load_varies, lag_varies = F.min(x) < F.max(x), F.min(y) < F.max(y)
+    return steady.agg(
+        F.count("*").alias("minutes"),
+        F.when(load_varies, F.regr_slope(y, x)).alias("slope"),
+        F.when(load_varies, F.regr_intercept(y, x)).alias("intercept"),
+        F.when(load_varies & lag_varies, F.regr_r2(y, x)).alias("r2"),
+    )
+
+
+def find_anomalies(entries: DataFrame, threshold: float = 3.5, min_ratio: float = 1.5) -> DataFrame:
+    """The periods and instances in which the sink departed from its own normal behaviour.
+
+    ==============  ===========================================================================
+    signal          ``observed`` against ``expected``
+    ==============  ===========================================================================
+    throughput      a minute's operations per second, against the typical minute's
+    silence         none at all in a stretch of whole minutes, against the same
+    lag             a minute's median lag in ms, against what the load model gives for its load
+    instance_lag    an instance's median lag in an hour, against all instances at the same times
+    ==============  ===========================================================================
+
+    ``score`` is the departure in standard deviations, negative where the observation is low.
+    Normal levels and spreads are medians, so outages do not shift them. Apart from silences, a row
+    needs a score beyond ``threshold`` and a factor of ``min_ratio`` between the two values: at
+    high volume even a harmless difference is statistically significant.
+    """
+    profile = materialize(minute_profile(entries), "minutes")
+    rate = F.log("ops_per_second")
+    usual_rate, rate_spread = _centre_and_spread(profile, rate)
+    expected_rate = F.lit(math.exp(usual_rate))
+
+    throughput = _minute_rows(
+        profile, "throughput", F.col("ops_per_second"), expected_rate, (rate - usual_rate) / rate_spread
+    )
+    judged = reduce(
+        DataFrame.unionByName,
+        [throughput, _minute_lags(profile), _instance_lags(entries, profile)],
+    )
+    stands_out = F.greatest("observed", "expected") >= F.least("observed", "expected") * min_ratio
+    flagged = judged.where((F.abs("score") > threshold) & stands_out)
+    return flagged.unionByName(_silences(profile, expected_rate))
+
+
+def _records(entries: DataFrame, metric: str, *columns: str) -> DataFrame:
+    minute = floor_time("logged_at", MINUTE).alias("minute_start")
+    return metric_records(entries, [metric]).select("entry_id", minute, *columns).distinct()
+
+
+def _centre_and_spread(rows: DataFrame, value: Column) -> tuple[float, float]:
+    def median(of: Column) -> float:
+        return rows.agg(F.percentile_approx(of, 0.5)).first()[0] or 0.0
+
+    centre = median(value)
+    return centre, max(_MAD_TO_SIGMA * median(F.abs(value - centre)), _MIN_LOG_SPREAD)
+
+
+def _minute_lags(profile: DataFrame) -> DataFrame:
+    model = fit_load_model(profile).first()
+    lag, load = F.log1p("median_ms"), F.coalesce("ops_per_second", F.lit(0.0))
+    # The model is not trusted beyond the loads that it has seen in steady running.
+    steady = profile.where(F.col("median_ms") <= CATCH_UP_LAG_MS)
+    top_load = steady.agg(F.percentile_approx(load, 0.99)).first()[0] or 0.0
+    trend = F.least(load, F.lit(top_load)) * (model.slope or 0.0)
+    level, spread = _centre_and_spread(profile, lag - trend)
+    predicted = trend + level
+    return _minute_rows(profile, "lag", F.col("median_ms"), F.expm1(predicted), (lag - predicted) / spread)
+
+
+def _instance_lags(entries: DataFrame, profile: DataFrame) -> DataFrame:
+    """A sign test: a healthy instance's lags fall above and below the minute's median alike."""
+    lags = _records(entries, LAG, "instance_id", "lag_ms").dropna()
+    medians = profile.select("minute_start", "median_ms")
+    side = F.signum(F.col("lag_ms") - F.col("median_ms"))
+    per_hour = (
+        lookup(lags, medians, ["minute_start"], spread_by=["entry_id"], how="inner")
+        .groupBy("instance_id", floor_time("minute_start", HOUR).alias("period_start"))
+        .agg(
+            F.percentile_approx("lag_ms", 0.5).alias("observed"),
+            F.percentile_approx("median_ms", 0.5).alias("expected"),
+            (F.sum(side) / F.sqrt(F.count("*"))).alias("score"),
+        )
+    )
+    return _as_findings(per_hour, "instance_lag", period_end=_later("period_start", micros(HOUR)))
+
+
+def _silences(profile: DataFrame, expected_rate: Column) -> DataFrame:
+    active = profile.where(F.isnotnull("ops_per_second")).selectExpr(
+        "minute_start AS first_seen", "minute_start AS last_seen"
+    )
+    missed_operations = expected_rate * (F.col("gap_us") - micros(MINUTE)) / 1e6
+    return _as_findings(
+        spells(active, MINUTE).where(F.isnotnull("next_seen")),
+        "silence",
+        instance_id=F.lit(None),
+        period_start=_later("last_seen", micros(MINUTE)),
+        period_end=F.col("next_seen"),
+        observed=F.lit(0),
+        expected=expected_rate,
+        score=-F.sqrt(missed_operations),
+    )
+
+
+def _minute_rows(
+    profile: DataFrame, signal: str, observed: Column, expected: Column, score: Column
+) -> DataFrame:
+    return _as_findings(
+        profile,
+        signal,
+        instance_id=F.lit(None),
+        period_start=F.col("minute_start"),
+        period_end=_later("minute_start", micros(MINUTE)),
+        observed=observed,
+        expected=expected,
+        score=score,
+    )
+
+
+def _as_findings(rows: DataFrame, signal: str, **columns: Column) -> DataFrame:
+    return rows.withColumns(columns).select(
+        F.lit(signal).alias("signal"),
+        "period_start",
+        "period_end",
+        F.col("instance_id").cast("string"),
+        *[F.col(name).cast("double") for name in ("observed", "expected", "score")],
+    )
+
+
+def _later(time: str, by_micros: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + by_micros)

@@ -1,0 +1,107 @@
+"""Paths on any file system that Spark can reach, through Hadoop's file system API."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from functools import cached_property
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A file or folder on local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        if not location:
+            raise ValueError("a path is required")
+        self._spark = spark
+        self._location = location
+
+    def __str__(self) -> str:
+        return self._location
+
+    def __truediv__(self, name: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self._location.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
+        return self._file_system.exists(self._path)
+
+    def is_file(self) -> bool:
+        """Whether there is a file at this path."""
+        return self._file_system.isFile(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder, without the hidden ones that Spark's readers skip."""
+        if not self.exists():
+            return []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._file_system.listStatus(self._path)
+        )
+        # Fetched as one "{path,path,...}" text, where iterating would cost JVM calls for each name.
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = self._file_system.makeQualified(self._path).toString()
+        names = f",{listing[1:-1]}".split(f",{folder}/")[1:]
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def make_folder(self) -> None:
+        """Create this folder and its parents."""
+        self._file_system.mkdirs(self._path)
+
+    def make_temporary_folder(self, prefix: str) -> SharedPath:
+        """Create a new, uniquely named subfolder that is removed when the application ends."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        self._file_system.deleteOnExit(folder._path)
+        return folder
+
+    def move_to(self, target: SharedPath) -> None:
+        """Rename this path to one that does not exist yet."""
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}")
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._file_system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Write a small file. Readers see all of it or none of it."""
+        with self._atomic_output() as output:
+            output.write(text.encode())
+
+    def write_concatenation(self, parts: Iterable[SharedPath]) -> None:
+        """Write the bytes of other files, one after another, as `write_text` writes its text."""
+        with self._atomic_output() as output:
+            for part in parts:
+                with closing(part._file_system.open(part._path)) as stream:
+                    stream.transferTo(output)
+
+    @contextmanager
+    def _atomic_output(self) -> Iterator[JavaObject]:
+        draft = self._java("org.apache.hadoop.fs.Path")(
+            self._file_system.makeQualified(self._path).getParent(), f"_draft-{uuid.uuid4().hex}"
+        )
+        with closing(self._file_system.create(draft, False)) as output:
+            yield output
+        rename = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(
+            self._file_system.getUri(), self._file_system.getConf()
+        )
+        context.rename(draft, self._file_system.makeQualified(self._path), options)
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._java("org.apache.hadoop.fs.Path")(self._location)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
+
+    def _java(self, class_name: str) -> JavaObject:
+        return getattr(self._spark._jvm, class_name)

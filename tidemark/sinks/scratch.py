@@ -1,0 +1,51 @@
+"""Intermediate results that survive the loss of executors."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidemark.sinks.files import SharedPath
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local session may do without."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return Path(tempfile.gettempdir()).as_uri()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
+    """A new, empty folder inside the shared one, removed when the application ends."""
+    return SharedPath(spark, shared_folder(spark)).make_temporary_folder(f"tidemark-{purpose}")
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read it back.
+
+    Besides cutting the lineage this gives the optimizer the table's true size, so it broadcasts
+    the table only if that is small, and lets later steps read just the columns they need.
+    """
+    path = str(scratch_folder(rows.sparkSession, purpose) / "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
