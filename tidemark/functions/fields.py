@@ -7,6 +7,7 @@ cannot be read fails the job, so no document can drop out of a checksum unnotice
 from __future__ import annotations
 
 import json
+import struct
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -37,7 +38,7 @@ def _per_document(
         for text in texts.to_pylist():
             try:
                 results.append(compute({} if text is None else parse(text)))
-            except (ValueError, KeyError, TypeError, AttributeError) as error:
+            except (ValueError, KeyError, TypeError, AttributeError, struct.error) as error:
                 raise ValueError(f"unreadable document fields: {text:.200}") from error
         return pa.array(results, result)
 
@@ -79,7 +80,7 @@ def field_values(fields_json: ColumnOrName) -> Column:
 
 def references(fields_json: ColumnOrName) -> Column:
     """``array<string>`` of the names that a document refers to, at any depth, with repeats."""
-    compact = F.to_json(F.parse_json(or_default(fields_json, "{}")))
+    compact = F.get_json_object(or_default(fields_json, "{}"), "$")
     literals = F.regexp_extract_all(compact, F.lit(_REFERENCE_LITERAL), 1)
     as_json_array = F.concat(F.lit("["), F.array_join(literals, ","), F.lit("]"))
     return F.from_json(as_json_array, "array<string>")

@@ -44,6 +44,14 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def whole_steps(span: timedelta, step: timedelta) -> int:
+    """How many steps make up a span. Raises ``ValueError`` unless they do so exactly."""
+    steps, rest = divmod(span, step)
+    if rest or steps < 1:
+        raise ValueError(f"{span} is not a whole number of steps of {step}")
+    return steps
+
+
 def instant(value: Instant) -> Column:
     """A setting as a timestamp literal."""
     return F.timestamp_micros(F.lit(micros(parse_instant(value) - EPOCH)))

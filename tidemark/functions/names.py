@@ -50,21 +50,19 @@ class Database:
         return F.concat(F.lit(self.prefix), rel_path)
 
 
-def is_valid_name(name: ColumnOrName) -> Column:
-    """Whether the name has a relative path at all."""
-    return as_column(name).contains(DOCUMENTS_MARKER)
-
-
 def relative_path(name: ColumnOrName) -> Column:
-    """The text after the first ``/documents/``; null for an invalid name."""
-    position = F.instr(name, DOCUMENTS_MARKER)
-    return F.when(position > 0, F.substr(name, position + len(DOCUMENTS_MARKER)))
+    """The text after the first ``/documents/``; empty for a name that lacks it."""
+    # Cutting by bytes spares Spark from counting characters, which is several times slower.
+    database_bytes = F.octet_length(F.substring_index(name, DOCUMENTS_MARKER, 1))
+    start = database_bytes + (len(DOCUMENTS_MARKER) + 1)
+    return F.substr(as_column(name).cast("binary"), start).cast("string")
 
 
 def required_relative_path(name: ColumnOrName) -> Column:
     """Like `relative_path`, but an invalid name fails the job."""
     problem = F.concat_ws(": ", F.lit("invalid document name"), name)
-    return F.coalesce(relative_path(name), F.raise_error(problem))
+    is_valid = as_column(name).contains(DOCUMENTS_MARKER)
+    return F.when(is_valid, relative_path(name)).otherwise(F.raise_error(problem))
 
 
 def root_collection(rel_path: ColumnOrName) -> Column:
@@ -108,7 +106,8 @@ def mentions_journal(name: ColumnOrName) -> Column:
 
 def journal_key(source_name: ColumnOrName) -> Column:
     """A document's key in the journal: unpadded base64url of the SHA-256 of its source name."""
-    return F.translate(F.base64(F.unhex(F.sha2(source_name, 256))), "+/=", "-_")
+    unpadded = F.substring_index(F.base64(F.unhex(F.sha2(source_name, 256))), "=", 1)
+    return F.replace(F.replace(unpadded, F.lit("+"), F.lit("-")), F.lit("/"), F.lit("_"))
 
 
 def path_hash(rel_path: ColumnOrName) -> Column:

@@ -36,7 +36,12 @@ def canonical(value: Column, data_type: T.DataType) -> Column:
 
 def values_equal(left: Column, right: Column, data_type: T.DataType) -> Column:
     """Whether two values are the same: null equals only null, NaN equals NaN, -0.0 is not 0.0."""
-    return canonical(left, data_type).eqNullSafe(canonical(right, data_type))
+    exactly = canonical(left, data_type).eqNullSafe(canonical(right, data_type))
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        return F.when(left == 0, exactly).otherwise(left.eqNullSafe(right))
+    if isinstance(data_type, (T.MapType, T.ArrayType, T.StructType, T.VariantType)):
+        return exactly
+    return left.eqNullSafe(right)
 
 
 def row_digest(schema: T.StructType, columns: Sequence[str]) -> Column:

@@ -15,7 +15,7 @@ from tidemark.functions.columns import ColumnOrName, as_column, widened
 from tidemark.functions.instants import EPOCH, Instant, instant, lag_ms
 from tidemark.operators.running import before, with_running
 from tidemark.operators.versions import VersionOrder, newest_per_key
-from tidemark.sources.changes import TOO_EARLY, UNREADABLE, mutations
+from tidemark.sources.changes import mutations
 
 # The outcomes under which changes are counted.
 WRITE = "WRITE"
@@ -26,20 +26,27 @@ NOOP_TIMEDELAY = "NOOP_TIMEDELAY"
 OPERATIONS = (WRITE, DELETE, NOOP_WRITE, NOOP_DELETE, NOOP_TIMEDELAY)
 
 # The winner among one origin's mutations of a document, and among those of both origins.
-FEED_ORDER = VersionOrder(["rel_path"], ["commit_time", "commit_nanos"], ["seq"])
-COMBINED_ORDER = VersionOrder(["rel_path"], ["commit_time", "commit_nanos"], ["origin_rank", "seq"])
+FEED_ORDER = VersionOrder(["rel_path"], ["commit_time"], ["seq"])
+COMBINED_ORDER = VersionOrder(["rel_path"], ["commit_time"], ["origin_rank", "seq"])
 
 
 def gate(changes: DataFrame, sync_start: Instant | None) -> DataFrame:
-    """Give the status ``too_early`` to changes committed at or before the sync start.
+    """Mark the changes committed at or before the sync start as ``too_early``, and not usable.
 
     The backfill is responsible for those, whatever their payload. Until a sync start is chosen,
     every change with a commit time is too early.
     """
-    early = F.isnotnull("commit_time") & (F.col("status") != UNREADABLE)
+    passes = F.lit(False)
     if sync_start is not None:
-        early &= _exact("commit_time", "commit_nanos") <= _exact(instant(sync_start), F.lit(0))
-    return changes.withColumn("status", F.when(early, TOO_EARLY).otherwise(F.col("status")))
+        time, start = F.col("commit_time"), instant(sync_start)
+        passes = time > start
+        if _has_nanos(changes):
+            passes |= (time == start) & (F.col("commit_nanos") > 0)
+    return changes.withColumn("_passes", passes).selectExpr(
+        "* EXCEPT (usable, too_early, _passes)",
+        "usable AND _passes AS usable",
+        "commit_time IS NOT NULL AND NOT _passes AS too_early",
+    )
 
 
 def is_newer(commit_time: ColumnOrName, hwm: ColumnOrName) -> Column:
@@ -65,23 +72,26 @@ def classify(
     mark that a mutation met. ``marks`` holds the ``hwm`` and ``hwm_nanos`` that keys start with.
     They enter as rows that arrived before all others, so a hot key needs no join against them.
     """
-    replayed = mutations(changes).withColumn("_version", _exact("commit_time", "commit_nanos"))
+    if _has_nanos(changes):
+        version, mark_time = "struct({time} AS time, {nanos} AS nanos)", "_mark.time"
+    else:
+        version, mark_time = "{time}", "_mark"
+    own = version.format(time="commit_time", nanos="commit_nanos")
+    stored = version.format(time="hwm", nanos="hwm_nanos")
+    epoch = version.format(time="timestamp_micros(0)", nanos="0")
+
+    replayed = mutations(changes).selectExpr("*", f"{own} AS _version")
     if marks is not None:
-        seeds = marks.select(key, _exact("hwm", "hwm_nanos").alias("_version"))
+        seeds = marks.selectExpr(key, f"{stored} AS _version", "false AS usable")
         replayed = replayed.unionByName(seeds, allowMissingColumns=True)
     met = with_running(replayed, [key], arrival, _mark=before(F.max, "_version"))
-
-    newer = F.col("_version") > F.greatest("_mark", _exact(instant(EPOCH), F.lit(0)))
-    deleted = F.col("deleted")
-    op = (
-        F.when(newer, F.when(deleted, DELETE).otherwise(WRITE))
-        .when(deleted, NOOP_DELETE)
-        .otherwise(NOOP_WRITE)
-    )
-    judged = met.where(F.isnotnull("status")).select(
-        *changes.columns, op.alias("op"), F.col("_mark.time").alias("prior_hwm")
+    judged = (met if marks is None else mutations(met)).selectExpr(
+        "* EXCEPT (_version, _mark)",
+        f"""CASE WHEN _version > greatest(_mark, {epoch}) THEN if(deleted, '{DELETE}', '{WRITE}')
+                 ELSE if(deleted, '{NOOP_DELETE}', '{NOOP_WRITE}') END AS op""",
+        f"{mark_time} AS prior_hwm",
     )
-    early = changes.where(F.col("status") == TOO_EARLY).withColumn("op", F.lit(NOOP_TIMEDELAY))
+    early = changes.where("too_early").selectExpr("*", f"'{NOOP_TIMEDELAY}' AS op")
     return judged.unionByName(early, allowMissingColumns=True)
 
 
@@ -107,5 +117,5 @@ def as_of(versions: DataFrame, read_time: Instant) -> DataFrame:
     return newest_per_key(narrow, COMBINED_ORDER).where(~F.col("deleted"))
 
 
-def _exact(time: ColumnOrName, nanos: ColumnOrName) -> Column:
-    return F.named_struct(F.lit("time"), time, F.lit("nanos"), nanos)
+def _has_nanos(changes: DataFrame) -> bool:
+    return "commit_nanos" in changes.columns

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructType, TimestampType
 
 from tidemark.functions.columns import count_up_to, quoted
 
@@ -23,10 +23,11 @@ _DEFAULT_SLICE_ROWS = 10_000
 _SLICES_PER_PARTITION = 16
 _MAX_CUTS = 16_384
 
-# The most bytes of keys that `broadcast_if_small` sends to every executor.
+# The most bytes that `broadcast_if_small` sends to every executor.
 BROADCAST_BYTES_SETTING = "spark.tidemark.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 64 << 20
+_DEFAULT_BROADCAST_BYTES = 32 << 20
 _BYTES_PER_BROADCAST_ROW = 32
+_FIXED_WIDTH = (BooleanType, NumericType, TimestampType)
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -86,12 +87,18 @@ def lookup(
     *,
     spread_by: Sequence[str],
     how: str = "left",
+    likely_small: bool = False,
 ) -> DataFrame:
     """Join ``facts``, in which a key may be hot, to a ``dimension`` with one row per key.
 
     A hot key's facts are salted by the ``spread_by`` columns, which must tell them apart, and its
     dimension row is repeated for every salt. ``how`` is any join type that keeps only facts.
+    A ``likely_small`` dimension is measured first, and broadcast instead if it fits.
     """
+    if likely_small:
+        dimension, is_small = broadcast_if_small(dimension)
+        if is_small:
+            return facts.join(dimension, list(keys), how)
     hot = HotKeys.find(facts, keys, spread_by)
     if not hot:
         return facts.join(dimension, list(keys), how)
@@ -101,12 +108,17 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def broadcast_if_small(keys: DataFrame) -> tuple[DataFrame, bool]:
-    """Measure a DataFrame of join keys; return it, marked for broadcast if it fits, and whether."""
-    limit = int(keys.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    as_text = F.struct(*map(quoted, keys.columns)).cast("string")
-    size = keys.agg(F.sum(F.octet_length(as_text) + _BYTES_PER_BROADCAST_ROW)).first()[0]
-    return (F.broadcast(keys), True) if (size or 0) <= limit else (keys, False)
+def broadcast_if_small(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Measure a DataFrame; return it, marked for broadcast if it fits, and whether it does."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    lengths = [
+        f"coalesce(octet_length(CAST({quoted(field.name)} AS string)), 0)"
+        for field in rows.schema
+        if not isinstance(field.dataType, _FIXED_WIDTH)
+    ]
+    fixed = _BYTES_PER_BROADCAST_ROW + 8 * len(rows.columns)
+    size = rows.selectExpr(f"sum({' + '.join([str(fixed), *lengths])})").first()[0] or 0
+    return (F.broadcast(rows), True) if size <= limit else (rows, False)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

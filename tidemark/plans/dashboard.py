@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import or_default, widened
-from tidemark.functions.instants import MINUTE, floor_time
+from tidemark.functions.instants import MINUTE, ceil_time, floor_time, micros, whole_steps
 from tidemark.operators.rollup import Rollup
 from tidemark.sources.logs import applied_lags, live_operations
 
@@ -45,7 +45,7 @@ class Panel:
     readings: Transform
 
     def partial(self, distinct_records: DataFrame) -> DataFrame:
-        """The per-minute measures of some records, which add up with those of other records."""
+        """The measures of some records, which add up with those of other records."""
         columns = {"minute_start": floor_time(self.time, MINUTE), **self.contribution()}
         return self.rollup(distinct_records.withColumns(columns))
 
@@ -119,6 +119,33 @@ BACKFILL_PROGRESS = Panel(
 )
 
 
+def sliding_throughput(window: timedelta = MINUTE, step: timedelta = timedelta(seconds=10)) -> Panel:
+    """Live operations per second in the ``window`` up to and including each multiple of ``step``.
+
+    Entries are counted per step first, so only those counts are repeated for overlapping windows.
+    """
+    last_offset = (whole_steps(window, step) - 1) * micros(step)
+
+    def readings(per_step: DataFrame) -> DataFrame:
+        first_end = F.unix_micros("step_end")
+        window_ends = F.sequence(first_end, first_end + last_offset, F.lit(micros(step)))
+        return (
+            per_step.withColumn("end", F.explode(window_ends))
+            .groupBy(F.timestamp_micros("end").alias("window_end"), "op")
+            .agg(F.sum("n").alias("n"))
+            .withColumn("per_second", F.col("n") / window.total_seconds())
+        )
+
+    return Panel(
+        name="sliding_throughput",
+        records=live_operations,
+        time="logged_at",
+        contribution=lambda: {"step_end": ceil_time("logged_at", step), "n": F.lit(1)},
+        rollup=Rollup(["step_end", "op"], {"n": F.sum}),
+        readings=readings,
+    )
+
+
 def backfilled_documents(points: DataFrame) -> DataFrame:
     """`BACKFILL_PROGRESS` for all backfill jobs together."""
     as_one_job = _backfill_points(points).withColumn("job_name", F.lit(BACKFILL_JOB_PREFIX))

@@ -12,7 +12,14 @@ from tidemark.functions.instants import HOUR, Instant, floor_time
 from tidemark.operators.marks import FEED_ORDER, as_of
 from tidemark.operators.running import after, before, with_running
 from tidemark.operators.versions import VersionOrder, newest_per_key
-from tidemark.sources.changes import WRITE, combine, decode_feed, mutations, scanned_documents
+from tidemark.sources.changes import (
+    DELETE,
+    WRITE,
+    combine,
+    decode_feed,
+    mutations,
+    scanned_documents,
+)
 
 
 def known_versions(scan_responses: DataFrame, change_events: DataFrame) -> DataFrame:
@@ -56,22 +63,23 @@ def version_table(live: DataFrame) -> DataFrame:
     and a commit time, the first counts.
     """
     commits = newest_per_key(
-        live.select("rel_path", "commit_time", "seq", "status", "fields_json"),
+        live.select("rel_path", "commit_time", "seq", "deleted", "fields_json"),
         VersionOrder(keys=["rel_path", "commit_time"], newest=[], ties=["seq"]),
     )
-    is_write = F.col("status") == WRITE
+    is_write = ~F.col("deleted")
     chained = with_running(
         commits,
         ["rel_path"],
         ["commit_time"],
         earlier_writes=before(F.sum, is_write.cast("long")),
-        successor=after(F.min, F.struct("commit_time", "status")),
+        successor=after(F.min, F.struct("commit_time", "deleted")),
     )
+    ended_by_delete = F.col("successor.deleted")
     return chained.where(is_write).select(
         "rel_path",
         F.col("commit_time").alias("valid_from"),
         F.col("successor.commit_time").alias("valid_to"),
-        F.col("successor.status").alias("ended_by"),
+        F.when(ended_by_delete, DELETE).when(~ended_by_delete, WRITE).alias("ended_by"),
         (F.col("earlier_writes") + 1).alias("version_no"),
         "fields_json",
     )

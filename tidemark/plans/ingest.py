@@ -10,10 +10,10 @@ from tidemark.functions.instants import seconds_and_nanos
 from tidemark.functions.names import Database
 from tidemark.operators.versions import VersionOrder
 from tidemark.sinks.merged import KeyedTable
-from tidemark.sinks.scratch import cached
+from tidemark.sinks.scratch import materialize
 from tidemark.sinks.store import Store
 from tidemark.sources import op_requests
-from tidemark.sources.changes import decode_feed, is_mutation
+from tidemark.sources.changes import decode_feed, mutations
 from tidemark.sources.event_files import decode_event_lines
 
 CHANGES_TABLE = "changes"
@@ -28,7 +28,7 @@ def ingest_feed(change_events: DataFrame, destination: Database, store: Store) -
     Both tables are replaced together, so a rerun adds no row twice.
     """
     decoded = decode_feed(change_events).withColumnRenamed("seq", "delivery_id")
-    changes = decoded.where(is_mutation()).select(
+    changes = mutations(decoded).select(
         "delivery_id",
         "status",
         destination.name_of("rel_path").alias("dest_name"),
@@ -36,7 +36,7 @@ def ingest_feed(change_events: DataFrame, destination: Database, store: Store) -
         "commit_time",
         "fields_json",
     )
-    unusable = decoded.where(~is_mutation()).select("delivery_id", "status", "event_id", "evidence")
+    unusable = decoded.where("NOT usable").select("delivery_id", "status", "event_id", "evidence")
     _replace_both(store, changes, unusable)
 
 
@@ -48,6 +48,7 @@ def ingest_event_lines(lines: DataFrame, store: Store) -> None:
     seconds, nanos = seconds_and_nanos("commit_time", "commit_nanos")
     decoded = decode_event_lines(lines).select(
         F.col("seq").alias("line_id"),
+        "usable",
         "status",
         "file_name",
         "event_id",
@@ -55,12 +56,12 @@ def ingest_event_lines(lines: DataFrame, store: Store) -> None:
         seconds.alias("epoch_seconds"),
         nanos.alias("nanos"),
         "fields_json",
-        F.when(~is_mutation(), F.col("line_text")).alias("line_text"),
+        F.when(~F.col("usable"), F.col("line_text")).alias("line_text"),
     )
     # Parsing is the costly part, so it is done once for both tables.
-    with cached(decoded):
-        bad_lines = decoded.where(~is_mutation()).select("line_id", "status", "file_name", "line_text")
-        _replace_both(store, decoded.where(is_mutation()).drop("line_text"), bad_lines)
+    parsed = materialize(decoded, "parsed-lines")
+    bad_lines = parsed.where("NOT usable").select("line_id", "status", "file_name", "line_text")
+    _replace_both(store, mutations(parsed).drop("usable", "line_text"), bad_lines)
 
 
 def ingested_records(store: Store) -> DataFrame:

@@ -34,11 +34,9 @@ def coverage_gaps(documents: DataFrame) -> DataFrame:
     collection id (``name_filtered``).
     """
     located = _located(documents)
-    roots = located.select(F.col("root").alias("collection_id"), F.lit(True).alias("is_root"))
+    roots = materialize(located.selectExpr("root AS collection_id", "true AS is_root").distinct(), "roots")
     users = located.where(~names.has_journal_segment("rel_path")).select("rel_path", "collection_id")
-    matched = lookup(
-        users, materialize(roots.distinct(), "roots"), ["collection_id"], spread_by=["rel_path"]
-    )
+    matched = lookup(users, roots, ["collection_id"], spread_by=["rel_path"], likely_small=True)
     reason = F.when(F.isnull("is_root"), "not_scanned").when(
         names.mentions_journal("rel_path"), "name_filtered"
     )

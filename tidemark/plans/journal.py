@@ -65,7 +65,9 @@ def tombstones(live: DataFrame, scanned: DataFrame) -> DataFrame:
         "tombstones",
     )
     writes = combine(live.where(~F.col("deleted")), scanned)
-    met = lookup(writes, deletes, ["rel_path"], spread_by=["origin", "seq"], how="inner")
+    met = lookup(
+        writes, deletes, ["rel_path"], spread_by=["origin", "seq"], how="inner", likely_small=True
+    )
     origin = F.col("origin")
     arrived_later = (origin == LIVE) & (F.col("seq") > F.col("deleted_by"))
     not_newer = (origin == BACKFILL) & (F.col("commit_time") <= F.col("deleted_at"))

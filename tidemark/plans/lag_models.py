@@ -102,13 +102,18 @@ def _centre_and_spread(rows: DataFrame, value: Column) -> tuple[float, float]:
 def _minute_lags(profile: DataFrame) -> DataFrame:
     model = fit_load_model(profile).first()
     lag, load = F.log1p("median_ms"), F.coalesce("ops_per_second", F.lit(0.0))
-    # The model is not trusted beyond the loads that it has seen in steady running.
     steady = profile.where(F.col("median_ms") <= CATCH_UP_LAG_MS)
-    top_load = steady.agg(F.percentile_approx(load, 0.99)).first()[0] or 0.0
-    trend = F.least(load, F.lit(top_load)) * (model.slope or 0.0)
+    top_load, usual_lags = steady.agg(
+        F.percentile_approx(load, 0.99), F.percentile_approx("lags", 0.5)
+    ).first()
+    # The model is not trusted beyond the loads that it has seen in steady running.
+    trend = F.least(load, F.lit(top_load or 0.0)) * (model.slope or 0.0)
     level, spread = _centre_and_spread(profile, lag - trend)
     predicted = trend + level
-    return _minute_rows(profile, "lag", F.col("median_ms"), F.expm1(predicted), (lag - predicted) / spread)
+    # The median of fewer lags than usual scatters more, with the square root of their number.
+    precision = F.sqrt(F.least(F.col("lags") / (usual_lags or 1), F.lit(1.0)))
+    score = (lag - predicted) / spread * precision
+    return _minute_rows(profile, "lag", F.col("median_ms"), F.expm1(predicted), score)
 
 
 def _instance_lags(entries: DataFrame, profile: DataFrame) -> DataFrame:
@@ -117,7 +122,7 @@ def _instance_lags(entries: DataFrame, profile: DataFrame) -> DataFrame:
     medians = profile.select("minute_start", "median_ms")
     side = F.signum(F.col("lag_ms") - F.col("median_ms"))
     per_hour = (
-        lookup(lags, medians, ["minute_start"], spread_by=["entry_id"], how="inner")
+        lookup(lags, medians, ["minute_start"], spread_by=["entry_id"], likely_small=True)
         .groupBy("instance_id", floor_time("minute_start", HOUR).alias("period_start"))
         .agg(
             F.percentile_approx("lag_ms", 0.5).alias("observed"),

@@ -20,11 +20,10 @@ from tidemark.functions.instants import (
     MINUTE,
     Instant,
     Schedule,
-    ceil_time,
     floor_time,
     instant,
-    micros,
     parse_instant,
+    whole_steps,
 )
 from tidemark.functions.metric_lines import DOC_COUNT, LAG, POTENTIAL_LAG
 from tidemark.operators.percentiles import exact_percentiles
@@ -96,29 +95,6 @@ def publish_metric_series(entries: DataFrame, store: Store) -> DataFrame:
     return store.read("series")
 
 
-def sliding_throughput(
-    entries: DataFrame, window: timedelta = MINUTE, step: timedelta = timedelta(seconds=10)
-) -> DataFrame:
-    """Live operations per second in the ``window`` up to and including each multiple of ``step``.
-
-    Entries are counted per step first, so only those counts are repeated for overlapping windows.
-    """
-    per_step = (
-        live_operations(entries)
-        .distinct()
-        .groupBy(F.unix_micros(ceil_time("logged_at", step)).alias("step_end"), "op")
-        .count()
-    )
-    steps_later = F.explode(F.sequence(F.lit(0), F.lit(_whole_steps(window, step) - 1)))
-    window_end = F.timestamp_micros(F.col("step_end") + F.col("later").cast("long") * micros(step))
-    return (
-        per_step.withColumn("later", steps_later)
-        .groupBy(window_end.alias("window_end"), "op")
-        .agg(F.sum("count").alias("n"))
-        .withColumn("per_second", F.col("n") / window.total_seconds())
-    )
-
-
 def recent_operations(entries: DataFrame, now: Instant, span: timedelta = QUIET_SPAN) -> int:
     """How many live operations were logged in the ``span`` up to and including ``now``."""
     logged_at = F.col("logged_at")
@@ -128,8 +104,8 @@ def recent_operations(entries: DataFrame, now: Instant, span: timedelta = QUIET_
 
 def propagation_checks(entries: DataFrame, schedule: Schedule) -> DataFrame:
     """At each check: whether propagation has gone ``quiet``, and whether metrics are ``reporting``."""
-    quiet_steps = _whole_steps(QUIET_SPAN, schedule.step)
-    reporting_steps = _whole_steps(REPORTING_SPAN, schedule.step)
+    quiet_steps = whole_steps(QUIET_SPAN, schedule.step)
+    reporting_steps = whole_steps(REPORTING_SPAN, schedule.step)
     later = F.col("later")
     per_check = (
         live_operations(entries)
@@ -176,10 +152,3 @@ def lag_percentiles(entries: DataFrame) -> DataFrame:
     """Exact percentiles of the applied lags per hour, and of all of them under a null hour."""
     lags = applied_lags(entries).distinct().withColumn("hour_start", floor_time("logged_at", HOUR))
     return exact_percentiles(lags, "lag_ms", by="hour_start", pooled=True)
-
-
-def _whole_steps(span: timedelta, step: timedelta) -> int:
-    steps, rest = divmod(span, step)
-    if rest or steps < 1:
-        raise ValueError(f"{span} is not a whole number of steps of {step}")
-    return steps

@@ -48,7 +48,7 @@ def lag_report(
     Only probes seen before the timeout count. Each cycle that lacked some by then gets a line in
     the ``warnings`` table, which is also logged.
     """
-    probes = lookup(earliest(sightings(polls)), cycles, ["cycle_id"], spread_by=["probe_id"], how="inner")
+    probes = _with_cycle(earliest(sightings(polls)), cycles, spread_by="probe_id")
     with cached(probes.where(_in_time(timeout)).select("cycle_id", "lag_ms")) as in_time:
         percentiles = exact_percentiles(in_time, "lag_ms", by="cycle_id", pooled=True)
         per_cycle = (
@@ -80,7 +80,7 @@ def completeness(
     counted = with_running(
         materialize(per_poll, "polls"), ["cycle_id"], ["first_seen"], earlier=before(F.sum, "count")
     )
-    timed = lookup(counted, cycles, ["cycle_id"], spread_by=["first_seen"], how="inner")
+    timed = _with_cycle(counted, cycles, spread_by="first_seen")
     found, in_time = F.col("count"), _in_time(timeout)
     enough = in_time & (F.col("earlier") + found >= F.col("docs_written"))
     # The cycles join in once more so that those without any poll keep their row.
@@ -104,6 +104,10 @@ def completeness(
     )
 
 
+def _with_cycle(rows: DataFrame, cycles: DataFrame, spread_by: str) -> DataFrame:
+    return lookup(rows, cycles, ["cycle_id"], spread_by=[spread_by], how="inner", likely_small=True)
+
+
 def _in_time(timeout: timedelta) -> Column:
     return gap_us("first_seen", "started_at") < micros(timeout)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ class TypedReplica:
         values: Sequence[str],
         ties: Sequence[str] = (),
     ) -> None:
+        self.store = store
         self._time = time
         self._values = values
         self._table = KeyedTable(store, "rows", VersionOrder(keys, [time], [*ties, "_deleted"]))
@@ -85,18 +88,21 @@ def diff_tables(
 
     src, dst = F.col("_src"), F.col("_dst")
     in_both = src.isNotNull() & dst.isNotNull()
-    changed = [
-        F.when(in_both & ~values_equal(src[name], dst[name], sides.schema[name].dataType), name)
+    changed = {
+        name: in_both & ~values_equal(src[name], dst[name], sides.schema[name].dataType)
         for name in values
-    ]
-    kind = comparison.difference_kind(src.isNotNull(), dst.isNotNull(), F.size("changed_columns") > 0)
+    }
+    differs = reduce(operator.or_, changed.values(), F.lit(False))
     problem = F.concat(F.lit("a key repeats on one side: "), F.to_json(F.struct(*key_columns)))
-    return (
-        paired.withColumn("changed_columns", F.array_compact(F.array(*changed).cast("array<string>")))
-        .withColumn("kind", F.when(F.col("_copies") > 1, F.raise_error(problem)).otherwise(kind))
-        .where(F.isnotnull("kind"))
-        .select(*key_columns, "kind", "changed_columns")
+    kind = F.when(F.col("_copies") > 1, F.raise_error(problem)).otherwise(
+        comparison.difference_kind(src.isNotNull(), dst.isNotNull(), differs)
     )
+    named = F.array(*[F.when(is_changed, name) for name, is_changed in changed.items()])
+    return paired.select(
+        *key_columns,
+        kind.alias("kind"),
+        F.array_compact(named.cast("array<string>")).alias("changed_columns"),
+    ).where(F.isnotnull("kind"))
 
 
 def compare_table_shards(

@@ -32,7 +32,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_throughput_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live operations per second over the last minute, every ten seconds."""
-    return log_metrics.sliding_throughput(sink_log(spark, data_dir))
+    return dashboard.sliding_throughput().compute(sink_log(spark, data_dir))
 
 
 def database_ops_rate(spark: SparkSession, data_dir: str) -> DataFrame:

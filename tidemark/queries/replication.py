@@ -16,9 +16,11 @@ from tidemark.plans.repair import repair
 from tidemark.plans.typed_tables import TypedReplica
 from tidemark.queries import scenario
 from tidemark.queries.scenario import EXPORTED_AT, SYNC_START
+from tidemark.sinks.destination import Destination
 from tidemark.sources import tables
 from tidemark.sources.changes import BACKFILL
 from tidemark.streaming.replay import restart_drill
+from tidemark.streaming.runner import drain
 from tidemark.streaming.sync import start_event_line_sync, start_live_sync, start_migration
 
 
@@ -77,20 +79,13 @@ def live_sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migration_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run live sync and backfill at once; the surviving documents and which writer set each."""
-    destination = scenario.new_destination(spark)
-    sync = start_migration(
-        tables.SCAN_RESPONSES.load(spark, data_dir),
-        tables.CHANGE_EVENTS.load_stream(spark, data_dir),
-        destination,
-        SYNC_START,
-        backfill_start=scenario.BACKFILL_START,
-        every=timedelta(milliseconds=200),
-    )
-    try:
-        sync.processAllAvailable()
-    finally:
-        sync.stop()
-    return destination.live_rows().select("doc_name", "fields_json", "hwm", "origin")
+    return _migrated(spark, data_dir).live_rows().select("doc_name", "fields_json", "hwm", "origin")
+
+
+def migration_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries and scan responses that a whole migration had to set aside, and why."""
+    quarantine = _migrated(spark, data_dir).quarantine()
+    return quarantine.select("origin", F.col("seq").alias("record_id"), "reason")
 
 
 def decode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,3 +183,17 @@ def cleanup_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     destination = scenario.loaded_destination(spark, data_dir)
     destination.purge_journal()
     return destination.documents()
+
+
+def _migrated(spark: SparkSession, data_dir: str) -> Destination:
+    destination = scenario.new_destination(spark)
+    sync = start_migration(
+        tables.SCAN_RESPONSES.load(spark, data_dir),
+        tables.CHANGE_EVENTS.load_stream(spark, data_dir),
+        destination,
+        SYNC_START,
+        backfill_start=scenario.BACKFILL_START,
+        every=timedelta(milliseconds=200),
+    )
+    drain(sync)
+    return destination

@@ -74,6 +74,16 @@ WITH {FEED}, {SCAN}, changes AS (FROM synced UNION ALL BY NAME FROM backfilled)
 SELECT {DEST_PREFIX} || rel_path AS doc_name, fields_json, t AS hwm, origin
 FROM {newest("changes")} WHERE NOT deleted"""
 
+MIGRATION_QUARANTINE = f"""
+WITH {FEED}
+SELECT 'live' AS origin, delivery_id AS record_id,
+       if(event_time IS NULL, 'no_time', 'bad_name') AS reason
+FROM deliveries
+WHERE event_time IS NULL OR (event_time > {SYNC_START} AND NOT contains(doc_name, '/documents/'))
+UNION ALL
+SELECT 'backfill', response_id, 'bad_name' FROM scan_responses
+WHERE NOT contains(doc.doc_name, '/documents/') AND NOT contains(doc.doc_name, '_ShadowJournal')"""
+
 DECODE_CHANGES = f"""
 WITH {FEED}
 SELECT d.delivery_id,

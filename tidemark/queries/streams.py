@@ -27,7 +27,7 @@ def stream_operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-minute outcomes and lag that the live sync records as the feed arrives in order."""
     destination = scenario.new_destination(spark)
     # Outcomes depend on names and times alone, so the documents' fields stay unread.
-    no_fields = F.col("payload").dropFields("new_value.fields_json", "old_value.fields_json")
+    no_fields = F.col("payload").dropFields("new_value.fields_json")
     feed = tables.CHANGE_EVENTS.load(spark, data_dir).withColumn("payload", no_fields)
     replay_feed(feed, destination, SYNC_START)
     lag_sum = F.when(is_applied(), F.col("sum_ms").try_cast("long")).alias("lag_sum_ms")
@@ -47,6 +47,12 @@ def stream_live_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up(monitor, _sink_log(spark, data_dir))
 
 
+def stream_throughput_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel of live operations per second over the last minute, every ten seconds."""
+    monitor = PanelMonitor(new_store(spark), dashboard.sliding_throughput())
+    return catch_up(monitor, _sink_log(spark, data_dir))
+
+
 def stream_mean_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel of mean live lag."""
     return catch_up(PanelMonitor(new_store(spark), dashboard.MEAN_LAG), _sink_log(spark, data_dir))

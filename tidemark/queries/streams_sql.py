@@ -1,6 +1,6 @@
 """What the queries in `tidemark.queries.streams` return, in DuckDB SQL."""
 
-from tidemark.queries.monitoring_sql import PROBES
+from tidemark.queries.monitoring_sql import LIVE_THROUGHPUT_SLIDING, PROBES
 from tidemark.queries.shared_sql import (
     FEED,
     FIELDS,
@@ -32,6 +32,8 @@ WITH {LOG}
 SELECT {floor_time("logged_at", 60)} AS minute_start, op, count(*) AS n, count(*) / 60 AS per_second
 FROM live_ops GROUP BY ALL"""
 
+STREAM_THROUGHPUT_SLIDING = LIVE_THROUGHPUT_SLIDING
+
 STREAM_MEAN_LAG = f"""
 WITH {LOG}
 SELECT {floor_time("logged_at", 60)} AS minute_start, count(lag_ms) AS n,

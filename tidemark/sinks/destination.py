@@ -9,20 +9,22 @@ in one step.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.functions import names
-from tidemark.functions.columns import or_default
-from tidemark.functions.instants import EPOCH, MINUTE, floor_time
+from tidemark.functions.instants import MINUTE, floor_time
 from tidemark.functions.names import Database
 from tidemark.operators import marks
 from tidemark.operators.rollup import Rollup
 from tidemark.operators.versions import VersionOrder
 from tidemark.sinks.files import SharedPath
 from tidemark.sinks.merged import KeyedTable, MergedTable
+from tidemark.sinks.scratch import cached
 from tidemark.sinks.store import Store
 from tidemark.sources.changes import ORIGINS, mutations, quarantine_records
 
@@ -153,16 +155,16 @@ class Destination:
         source_name = self.source.name_of(names.required_relative_path("doc_name"))
         rows = documents.withColumn("journal_key", names.journal_key(source_name))
         if journal is None:
-            rows = rows.withColumns({"hwm": F.lit(None), "journalled": F.lit(False)})
+            rows = rows.selectExpr("*", "NULL AS hwm", "NULL AS entry")
         else:
-            rows = rows.join(journal.withColumn("journalled", F.lit(True)), "journal_key", "full")
+            rows = rows.join(journal.selectExpr("*", "true AS entry"), "journal_key", "full")
         existing = self._as_rows(
             rows,
-            origin=F.lit(EXISTING),
-            seq=F.lit(0),
-            deleted=F.isnull("doc_name"),
-            journalled=or_default("journalled", False),
-            hwm_nanos=F.lit(0),
+            origin=f"'{EXISTING}'",
+            seq="0",
+            deleted="doc_name IS NULL",
+            journalled="entry IS NOT NULL",
+            hwm_nanos="0",
         )
         self._rows.commit(existing, commit_id=EXISTING)
 
@@ -175,20 +177,21 @@ class Destination:
         """
         if self.store.has_commit(commit_id):
             return 0
+        nanos = "commit_nanos" if "commit_nanos" in changes.columns else "0"
+        epoch = "timestamp_micros(0)"
+        after_epoch = f"commit_time > {epoch} OR (commit_time = {epoch} AND {nanos} > 0)"
+        new_name = self.database.name_of(names.relative_path("doc_name"))
         candidates = self._as_rows(
-            mutations(changes, after=EPOCH),
-            origin=F.col("origin"),
-            doc_name=self.database.name_of("rel_path"),
-            update_time=F.col("commit_time"),
-            journalled=F.lit(True),
-            hwm=F.col("commit_time"),
-            hwm_nanos=F.col("commit_nanos"),
+            mutations(changes).where(after_epoch).withColumn("doc_name", new_name),
+            origin="origin",
+            update_time="commit_time",
+            journalled="true",
+            hwm="commit_time",
+            hwm_nanos=nanos,
         )
-        with self._rows.rivals_of(candidates) as rivals:
-            records = self._account_for(marks.classify(changes, key="journal_key", marks=rivals))
-            records[self._quarantine.name] = quarantine_records(changes)
+        with self._rows.rivals_of(candidates) as rivals, self._accounts(changes, rivals) as accounts:
             winners = self._rows.winners(candidates, rivals)
-            return self._rows.commit(winners, commit_id, alongside=records)
+            return self._rows.commit(winners, commit_id, alongside=accounts)
 
     def correct(self, corrections: DataFrame) -> int:
         """Force documents to a given state, whatever their marks say; return how many.
@@ -200,16 +203,15 @@ class Destination:
         source_name = self.source.name_of("rel_path")
         keyed = corrections.withColumn("journal_key", names.journal_key(source_name))
         stored = self._rows.current_versions(keyed).select("journal_key", "hwm", "hwm_nanos")
-        hwm = F.greatest("hwm", "update_time")
+        named = keyed.withColumn("doc_name", self.database.name_of("rel_path"))
         rows = self._as_rows(
-            keyed.join(stored, "journal_key", "left"),
-            origin=F.lit(REPAIR),
+            named.join(stored, "journal_key", "left"),
+            origin=f"'{REPAIR}'",
             # The smallest seq wins a tie, so a later repair overrules an earlier one.
-            seq=F.lit(-self.store.commit_count()),
-            doc_name=self.database.name_of("rel_path"),
-            journalled=hwm.isNotNull(),
-            hwm=hwm,
-            hwm_nanos=F.when(hwm == F.col("hwm"), F.col("hwm_nanos")).otherwise(0),
+            seq=str(-self.store.commit_count()),
+            journalled="greatest(hwm, update_time) IS NOT NULL",
+            hwm="greatest(hwm, update_time)",
+            hwm_nanos="if(hwm = greatest(hwm, update_time), hwm_nanos, 0)",
         )
         return self._rows.commit(rows)
 
@@ -222,11 +224,11 @@ class Destination:
         def user_documents(rows: DataFrame) -> DataFrame:
             return self._as_rows(
                 rows.where(~F.col("deleted") & ~names.is_journal_document("doc_name")),
-                origin=F.lit(EXISTING),
-                seq=F.lit(0),
-                journalled=F.lit(False),
-                hwm=F.lit(None),
-                hwm_nanos=F.lit(0),
+                origin=f"'{EXISTING}'",
+                seq="0",
+                journalled="false",
+                hwm="NULL",
+                hwm_nanos="0",
             )
 
         self._rows.rewrite(user_documents)
@@ -239,24 +241,39 @@ class Destination:
         for table in (self._rows, self._operations, self._tallies, self._quarantine):
             table.compact()
 
-    def _account_for(self, classified: DataFrame) -> dict[str, DataFrame]:
+    @contextmanager
+    def _accounts(self, changes: DataFrame, stored: DataFrame) -> Iterator[dict[str, DataFrame]]:
+        """The rows that a batch adds to the tables of operations, quarantine and tallies."""
+        outcomes = marks.classify(changes, key="journal_key", marks=stored).selectExpr(
+            "origin", "journal_key", "usable", "received_at", "commit_time", "op"
+        )
         minute = floor_time("received_at", MINUTE).alias("minute_start")
-        records = {
-            self._operations.name: marks.operation_statistics(classified, "origin", minute, "op")
+        accounts = {
+            self._operations.name: marks.operation_statistics(outcomes, "origin", minute, "op"),
+            self._quarantine.name: quarantine_records(changes),
         }
-        if self._tally_documents:
-            applied = marks.is_applied()
-            records[self._tallies.name] = (
-                mutations(classified)
-                .groupBy("journal_key")
-                .agg(F.count_if(applied).alias("applied"), F.count_if(~applied).alias("skipped"))
-            )
-        return records
-
-    def _as_rows(self, rows: DataFrame, origin: Column, **columns: Column) -> DataFrame:
-        """Shape rows for storage. A column that is not given is taken from ``rows`` as it is."""
-        rank = F.array_position(F.lit(list(PRECEDENCE)), origin)
-        given = rows.withColumns({"origin": origin, "origin_rank": rank, **columns})
-        return given.selectExpr(
-            *[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._row_schema]
+        if not self._tally_documents:
+            yield accounts
+            return
+        applied = marks.is_applied()
+        counts = F.count_if(applied).alias("applied"), F.count_if(~applied).alias("skipped")
+        with cached(outcomes):
+            tallies = mutations(outcomes).groupBy("journal_key").agg(*counts)
+            yield {**accounts, self._tallies.name: tallies}
+
+    def _as_rows(self, rows: DataFrame, origin: str, **expressions: str) -> DataFrame:
+        """Shape rows for storage. A column without a SQL expression is taken as it is."""
+        rank = f"array_position(array{PRECEDENCE}, {origin})"
+        given = {"origin": origin, "origin_rank": rank, **expressions}
+        return rows.selectExpr(
+            *[
+                f"CAST({given.get(field.name, field.name)} AS {field.dataType.simpleString()})"
+                f" AS {field.name}"
+                for field in self._row_schema
+            ]
         )
+
+
+def columns_to_apply(changes: DataFrame) -> DataFrame:
+    """Decoded changes without the columns that `Destination.apply` has no use for."""
+    return changes.drop("rel_path", "event_id", "previous_commit", "file_name", "line_text")

@@ -22,6 +22,8 @@ from tidemark.sinks.store import Segment, Store
 
 MAX_SEGMENTS = 16
 
+_MUCH_LARGER = 4
+
 
 class MergedTable:
     """A table whose content is ``merge`` of all the rows ever added.
@@ -126,29 +128,29 @@ class KeyedTable(MergedTable):
 
     @contextmanager
     def rivals_of(self, changes: DataFrame) -> Iterator[DataFrame]:
-        """The order columns of the stored versions that might beat one of these changes.
+        """The order columns of stored versions, including all that might beat one of the changes.
 
         A version older than every change cannot, so segments holding only such versions are not
-        opened. A live batch therefore reads the recent segments, not the whole table.
+        opened: a live batch reads the recent segments, not the whole table. Those are narrowed to
+        the batch's keys if they are much larger than it; otherwise that costs more than it saves.
         """
-        segments = self.segments()
+        segments, change_count = self.segments(), 0
         if segments:
-            oldest = changes.agg(F.min(self._stamp(changes))).first()[0]
-            segments = [each for each in segments if oldest is not None and each.stamp >= oldest]
-        columns = changes.select(*map(quoted, self.order.columns)).schema
+            change_count, oldest = changes.agg(F.count("*"), F.min(self._stamp(changes))).first()
+            segments = [each for each in segments if change_count and each.stamp >= oldest]
+        columns = StructType([changes.schema[name] for name in self.order.columns])
         stored = self.store.read_segments(segments, columns)
-        if not segments:
+        if _row_count(segments) <= _MUCH_LARGER * change_count:
             yield stored
-            return
-        recent = stored.where(self._stamp(stored) >= oldest)
-        with cached(self._versions_among(recent, changes)) as rivals:
-            yield rivals
+        else:
+            with cached(self._among(stored.where(self._stamp(stored) >= oldest), changes)) as rivals:
+                yield rivals
 
     def current_versions(self, keys: DataFrame) -> DataFrame:
         """The stored rows of some keys."""
         segments = self.segments()
         stored = self._scan(segments)
-        return self._versions_among(stored, keys) if segments else stored
+        return self.merge(self._among(stored, keys)) if segments else stored
 
     def winners(self, changes: DataFrame, rivals: DataFrame) -> DataFrame:
         """Each key's best change, unless its stored rival is at least as good."""
@@ -159,13 +161,13 @@ class KeyedTable(MergedTable):
         stored_first = with_changed(self.order, ties=[*self.order.ties, "_incoming"])
         return newest_per_key(contest, stored_first).where("_incoming").drop("_incoming")
 
-    def _versions_among(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def _among(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         wanted, _ = broadcast_if_small(self._distinct_keys(changes))
-        return self.merge(stored.join(wanted, list(self.order.keys), "left_semi"))
+        return stored.join(wanted, list(self.order.keys), "left_semi")
 
     def _merged(self, segments: Sequence[Segment]) -> DataFrame:
         """Where a few changes lie on top of a bulk load, shuffle only the keys that they touch."""
-        if len(segments) > 1 and segments[-1].rows > 4 * _row_count(segments[:-1]):
+        if len(segments) > 1 and segments[-1].rows > _MUCH_LARGER * _row_count(segments[:-1]):
             bulk, changes = self._scan(segments[-1:]), self._scan(segments[:-1])
             touched, is_small = broadcast_if_small(self._distinct_keys(changes))
             if is_small:

@@ -24,7 +24,7 @@ from dataclasses import asdict, dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tidemark.sinks.files import SharedPath
 
@@ -85,8 +85,7 @@ class Store:
     def read_segments(self, segments: Sequence[Segment], schema: StructType) -> DataFrame:
         """The rows of some segments."""
         if not segments:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
         folders = [str(self.root / segment.folder) for segment in segments]
         return self.spark.read.schema(schema).parquet(*folders)
 

@@ -2,26 +2,29 @@
 
 Every decoder keeps one row per input record and gives it these columns:
 
-==============  =================================================================================
-origin          ``live`` or ``backfill``
-seq             the record's id, ascending in arrival order within its origin
-received_at     when the record reached the writer
-status          ``write`` or ``delete`` for a usable change, a *mutation*; else what is wrong
-doc_name        the document's name in the source
-rel_path        its relative path; null for an invalid name
-journal_key     its key in the destination's journal
-commit_time     when the source committed the change, to the microsecond
-commit_nanos    the 0 to 999 nanoseconds beyond ``commit_time``
-deleted         whether the change removes the document
-fields_json     the written fields, as text and unchanged; null unless the status is ``write``
-create_time     when the source created the document, if known
-evidence        the whole input record as JSON, for the rows that go into quarantine
-==============  =================================================================================
+=============  ====================================================================================
+origin         ``live`` or ``backfill``
+seq            the record's id, ascending in arrival order within its origin
+received_at    when the record reached the writer
+usable         whether it is a *mutation*: a write or delete with a valid name and a commit time
+status         ``write`` or ``delete`` for a mutation, else what is wrong with the record
+too_early      whether the sync start has ruled it out; see `tidemark.operators.marks.gate`
+doc_name       the document's name in the source; empty if the record has none
+rel_path       its relative path
+journal_key    its key in the destination's journal
+commit_time    when the source committed the change, to the microsecond
+deleted        whether a mutation removes the document
+fields_json    the fields that a mutation writes, as text and unchanged
+create_time    when the source created the document, if known
+evidence       the input record as JSON, for the rows that go into quarantine
+=============  ====================================================================================
+
+A feed with finer times adds ``commit_nanos``, the 0 to 999 nanoseconds beyond ``commit_time``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import names
@@ -34,7 +37,6 @@ ORIGINS = (LIVE, BACKFILL)
 
 WRITE = "write"
 DELETE = "delete"
-TOO_EARLY = "too_early"
 NO_PAYLOAD = "no_payload"
 EMPTY = "empty"
 UNREADABLE = "unreadable"
@@ -44,46 +46,30 @@ BAD_NAME = "bad_name"
 # Records that may stand for a real change which cannot be applied, so someone has to look at them.
 FAULTS = (UNREADABLE, NO_TIME, BAD_TIME, BAD_NAME)
 
-CHANGE_COLUMNS = (
-    "origin",
-    "seq",
-    "received_at",
-    "status",
-    "doc_name",
-    "rel_path",
-    "journal_key",
-    "commit_time",
-    "commit_nanos",
-    "deleted",
-    "fields_json",
-    "create_time",
-    "evidence",
-)
-
 
 def decode_feed(change_events: DataFrame) -> DataFrame:
     """Decode change feed deliveries, in batch or as a stream.
 
     A named document after the commit makes a write, else a named document before it a delete.
     Two more columns come along: ``event_id``, shared by redeliveries, and ``previous_commit``,
-    the time of the version that the change replaced.
+    the time of the version that the change replaced. That version's fields are never read.
     """
-    written = F.col("payload.new_value.doc_name")
-    removed = F.col("payload.old_value.doc_name")
-    fault = F.when(F.isnull("event_time"), NO_TIME).when(F.isnull("payload"), NO_PAYLOAD)
-    return as_changes(
-        change_events,
-        origin=LIVE,
-        seq=F.col("delivery_id"),
-        written_name=written,
-        removed_name=removed,
-        fault=fault,
-        commit_time=F.col("event_time"),
-        fields_json=F.col("payload.new_value.fields_json"),
-        create_time=F.col("payload.new_value.create_time"),
-        event_id=F.col("event_id"),
-        previous_commit=F.col("payload.old_value.update_time"),
+    records = change_events.selectExpr(
+        "delivery_id AS seq",
+        "received_at",
+        "event_time AS commit_time",
+        "payload.new_value.doc_name AS written_name",
+        "payload.old_value.doc_name AS removed_name",
+        "payload.new_value.fields_json",
+        "payload.new_value.create_time",
+        f"""CASE WHEN event_time IS NULL THEN '{NO_TIME}'
+                 WHEN payload IS NULL THEN '{NO_PAYLOAD}' END AS fault""",
+        """struct(event_id, event_time, received_at, payload.new_value,
+                  payload.old_value.doc_name AS old_name) AS evidence""",
+        "event_id",
+        "payload.old_value.update_time AS previous_commit",
     )
+    return as_changes(records, LIVE)
 
 
 def decode_scan(scan_responses: DataFrame) -> DataFrame:
@@ -91,83 +77,68 @@ def decode_scan(scan_responses: DataFrame) -> DataFrame:
 
     A missing update time stands for the epoch, which is never newer than any mark.
     """
-    return as_changes(
-        scan_responses.where(F.isnotnull("doc.doc_name")),
-        origin=BACKFILL,
-        seq=F.col("response_id"),
-        written_name=F.col("doc.doc_name"),
-        fault=F.when(F.col("doc.doc_name") == "", BAD_NAME),
-        commit_time=F.coalesce("doc.update_time", instant(EPOCH)),
-        fields_json=F.col("doc.fields_json"),
-        create_time=F.col("doc.create_time"),
+    records = scan_responses.where("doc.doc_name IS NOT NULL").selectExpr(
+        "response_id AS seq",
+        "received_at",
+        "coalesce(doc.update_time, timestamp_micros(0)) AS commit_time",
+        "doc.doc_name AS written_name",
+        "'' AS removed_name",
+        "doc.fields_json",
+        "doc.create_time",
+        f"CASE WHEN doc.doc_name = '' THEN '{BAD_NAME}' END AS fault",
+        "doc AS evidence",
     )
+    return as_changes(records, BACKFILL)
 
 
 def decode_export(documents: DataFrame) -> DataFrame:
     """Treat a database export, which has one row per name, as a scan that arrives now."""
     return decode_scan(
-        documents.select(
-            F.lit(0).cast("long").alias("response_id"),
-            F.current_timestamp().alias("received_at"),
-            F.struct("doc_name", "fields_json", "create_time", "update_time").alias("doc"),
+        documents.selectExpr(
+            "0L AS response_id",
+            "current_timestamp() AS received_at",
+            "struct(doc_name, fields_json, create_time, update_time) AS doc",
         )
     )
 
 
-def as_changes(
-    records: DataFrame,
-    *,
-    origin: str,
-    written_name: Column,
-    fault: Column,
-    removed_name: Column | None = None,
-    **columns: Column,
-) -> DataFrame:
-    """Bring records into the common format.
+def as_changes(records: DataFrame, origin: str) -> DataFrame:
+    """Complete a decoder's records to the common format.
 
-    ``fault`` is a status that outranks any problem with the name, or null. ``columns`` gives
-    ``seq``, ``commit_time`` and ``fields_json``, overrides any default, and may add further ones.
+    A decoder supplies ``seq, received_at, commit_time, fields_json, create_time``, the candidate
+    names ``written_name`` and ``removed_name``, ``evidence`` as a struct, and ``fault``: null, or a
+    status that outranks any problem with the name. Its other columns are kept.
     """
-    is_write = written_name != ""
-    doc_name = F.when(is_write, written_name)
-    if removed_name is not None:
-        doc_name = doc_name.when(removed_name != "", removed_name)
-    by_name = (
-        F.when(doc_name.isNull(), EMPTY)
-        .when(~names.is_valid_name(doc_name), BAD_NAME)
-        .when(is_write, WRITE)
-        .otherwise(DELETE)
+    named = records.selectExpr(
+        "* EXCEPT (written_name, removed_name)",
+        "if(written_name <> '', written_name, coalesce(removed_name, '')) AS doc_name",
+        "coalesce(written_name, '') = '' AS deleted",
+    )
+    # Filters test the flag and not the status: it is cheaper, and partly reaches the Parquet scan.
+    valid_name = f"contains(doc_name, '{names.DOCUMENTS_MARKER}')"
+    judged = named.selectExpr(
+        "* EXCEPT (fault)",
+        f"commit_time IS NOT NULL AND {valid_name} AS usable",
+        f"""CASE WHEN fault IS NOT NULL THEN fault
+                 WHEN doc_name = '' THEN '{EMPTY}'
+                 WHEN NOT {valid_name} THEN '{BAD_NAME}'
+                 WHEN deleted THEN '{DELETE}' ELSE '{WRITE}' END AS status""",
+    )
+    complete = judged.selectExpr(
+        "* EXCEPT (fields_json, evidence)",
+        f"'{origin}' AS origin",
+        "false AS too_early",
+        "CASE WHEN NOT deleted THEN fields_json END AS fields_json",
+        f"CASE WHEN status IN {FAULTS} THEN to_json(evidence) END AS evidence",
+    )
+    return complete.withColumns(
+        {"rel_path": names.relative_path("doc_name"), "journal_key": names.journal_key("doc_name")}
     )
-    given = {
-        "origin": F.lit(origin),
-        "received_at": F.col("received_at"),
-        "status": F.coalesce(fault, by_name),
-        "doc_name": doc_name,
-        "commit_nanos": F.lit(0),
-        "create_time": F.lit(None).cast("timestamp"),
-        "evidence": F.struct(*records.columns),
-        **columns,
-    }
-    status = F.col("status")
-    derived = {
-        "rel_path": names.relative_path("doc_name"),
-        "journal_key": names.journal_key("doc_name"),
-        "deleted": status == DELETE,
-        "fields_json": F.when(status == WRITE, F.col("fields_json")),
-        "evidence": F.when(status.isin(*FAULTS), F.to_json("evidence")),
-    }
-    extra = [name for name in columns if name not in CHANGE_COLUMNS]
-    return records.withColumns(given).withColumns(derived).select(*CHANGE_COLUMNS, *extra)
-
-
-def is_mutation() -> Column:
-    """Whether a change is usable: a write or delete with a valid name and a commit time."""
-    return F.col("status").isin(WRITE, DELETE)
 
 
 def mutations(changes: DataFrame, after: Instant | None = None) -> DataFrame:
     """The usable changes, optionally only those committed strictly after a time."""
-    usable = changes.where(is_mutation())
+    usable = changes.where("usable")
     return usable if after is None else usable.where(F.col("commit_time") > instant(after))
 
 
@@ -178,11 +149,11 @@ def scanned_documents(scan_responses: DataFrame) -> DataFrame:
 
 def combine(first: DataFrame, second: DataFrame) -> DataFrame:
     """The changes of two origins together, with the ``origin_rank`` that breaks ties."""
-    both = first.select(*CHANGE_COLUMNS).unionByName(second.select(*CHANGE_COLUMNS))
-    return both.withColumn("origin_rank", F.array_position(F.lit(list(ORIGINS)), F.col("origin")))
+    rank = f"array_position(array{ORIGINS}, origin) AS origin_rank"
+    return first.selectExpr("*", rank).unionByName(second.selectExpr("*", rank), allowMissingColumns=True)
 
 
 def quarantine_records(changes: DataFrame) -> DataFrame:
     """The faulty changes as they are kept for inspection, each with its reason."""
-    faulty = changes.where(F.col("status").isin(*FAULTS))
-    return faulty.select("origin", "seq", F.col("status").alias("reason"), "evidence")
+    faulty = changes.where(f"NOT usable AND NOT too_early AND status IN {FAULTS}")
+    return faulty.selectExpr("origin", "seq", "status AS reason", "evidence")

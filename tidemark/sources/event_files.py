@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import or_default
 from tidemark.functions.instants import parse_rfc3339
 from tidemark.operators.running import with_position
 from tidemark.sinks.scratch import materialize
@@ -22,35 +21,28 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def decode_event_lines(lines: DataFrame) -> DataFrame:
     """Decode ``line_id, file_name, line_text`` rows into changes, one for each line.
 
-    The changes also keep ``event_id``, ``file_name`` and ``line_text``.
+    The changes have ``commit_nanos``, and also keep ``event_id``, ``file_name`` and ``line_text``.
     """
-    parsed = lines.withColumns(
-        {
-            "readable": _is_one_json_object("line_text"),
-            "event": F.from_json("line_text", EVENT_SCHEMA, _STRICT_JSON),
-        }
-    )
+    event = F.when(_is_one_json_object("line_text"), F.from_json("line_text", EVENT_SCHEMA, _STRICT_JSON))
     commit_time, commit_nanos = parse_rfc3339("event.time")
-    fault = (
-        F.when(~F.col("readable"), UNREADABLE)
-        .when(F.isnull("event.time"), NO_TIME)
-        .when(F.isnull("commit_time"), BAD_TIME)
+    parsed = lines.withColumn("event", event).withColumns(
+        {"commit_time": commit_time, "commit_nanos": commit_nanos}
     )
-    return as_changes(
-        parsed.withColumn("commit_time", commit_time),
-        origin=LIVE,
-        seq=F.col("line_id"),
-        received_at=F.current_timestamp(),
-        written_name=_only_string("event.data.value.name"),
-        removed_name=_only_string("event.data.oldValue.name"),
-        fault=fault,
-        commit_nanos=commit_nanos,
-        fields_json=F.col("event.data.value.fields"),
-        evidence=F.struct("file_name", "line_text"),
-        event_id=_only_string("event.id"),
-        file_name=F.col("file_name"),
-        line_text=F.col("line_text"),
+    records = parsed.selectExpr(
+        "* EXCEPT (line_id, event)",
+        "line_id AS seq",
+        "current_timestamp() AS received_at",
+        f"{_only_string('event.data.value.name')} AS written_name",
+        f"{_only_string('event.data.oldValue.name')} AS removed_name",
+        "event.data.value.fields AS fields_json",
+        "CAST(NULL AS timestamp) AS create_time",
+        f"""CASE WHEN event IS NULL THEN '{UNREADABLE}'
+                 WHEN event.time IS NULL THEN '{NO_TIME}'
+                 WHEN commit_time IS NULL THEN '{BAD_TIME}' END AS fault""",
+        "struct(file_name, line_text) AS evidence",
+        f"{_only_string('event.id')} AS event_id",
     )
+    return as_changes(records, LIVE)
 
 
 def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,9 +92,8 @@ def _is_one_json_object(text: str) -> Column:
     seal = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
     elements = F.from_json(wrapped, "array<struct<_seal string>>", _STRICT_JSON)
-    sealed = F.get(elements, 0).isNotNull() & (F.get(elements, 1)["_seal"] == seal)
-    return or_default(sealed, False)
+    return F.col(text).rlike(r"\A\s*+\{") & (F.get(elements, 1)["_seal"] == seal)
 
 
-def _only_string(variant: str) -> Column:
-    return F.when(F.schema_of_variant(variant) == "STRING", F.col(variant).cast("string"))
+def _only_string(variant: str) -> str:
+    return f"CASE WHEN schema_of_variant({variant}) = 'STRING' THEN CAST({variant} AS string) END"

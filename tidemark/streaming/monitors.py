@@ -152,8 +152,7 @@ class ChecksumMonitor:
     _MANIFEST = "manifest"
     _MANIFEST_SCHEMA = "shard int, doc_count bigint, " + ", ".join(f"{n} bigint" for n in checksums.LANES)
     _VERSIONS_SCHEMA = (
-        "rel_path string, commit_time timestamp, commit_nanos int, seq bigint, "
-        "deleted boolean, content_hash binary"
+        "rel_path string, commit_time timestamp, seq bigint, deleted boolean, content_hash binary"
     )
     _PER_SHARD = Rollup(["shard"], {"doc_count": F.sum, **dict.fromkeys(checksums.LANES, F.bit_xor)})
 

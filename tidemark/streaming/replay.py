@@ -44,7 +44,9 @@ def deliver_in_order(
     folder = scratch_folder(spark, "replay")
     waiting, delivered = folder / "waiting", folder / "delivered"
     part = count_up_to(F.lit(starts), len(starts), F.col("delivery_id"))
-    change_events.withColumn("part", part).write.partitionBy("part").parquet(str(waiting))
+    # Half of a feed's bytes are the fields of replaced versions, which no sync reads.
+    lean = F.col("payload").dropFields("old_value.fields_json")
+    change_events.withColumns({"part": part, "payload": lean}).write.parquet(str(waiting), partitionBy="part")
     delivered.make_folder()
     # A part must not be split between batches, because its files are in no particular order.
     stream = CHANGE_EVENTS.read_stream(spark, str(delivered), batch_bytes=None)

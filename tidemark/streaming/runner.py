@@ -19,8 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.sinks.files import SharedPath
 from tidemark.sinks.store import Store
 
-# State that grows with the input belongs on disk, not on the executors' heaps.
-_STATE_DEFAULTS = {
+_STREAM_DEFAULTS = {
+    # A batch is cached for seconds; compressing it would cost more than all its reads.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # State that grows with the input belongs on disk, not on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -81,10 +83,18 @@ def start_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(options.every))
-    with _defaults(stream.sparkSession, _STATE_DEFAULTS):
+    with _defaults(stream.sparkSession, _STREAM_DEFAULTS):
         return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
+def drain(query: StreamingQuery) -> None:
+    """Let a running stream handle all that has arrived, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def interval_text(span: timedelta) -> str:
     """A span in the form that triggers, watermarks and windows take."""
     return f"{span // timedelta(milliseconds=1)} milliseconds"

@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.instants import Instant, parse_instant
 from tidemark.operators.marks import gate
 from tidemark.plans.backfill import backfill
 from tidemark.plans.cutover import require_settled, scan_start
-from tidemark.sinks.destination import Destination
+from tidemark.plans.typed_tables import TypedReplica
+from tidemark.sinks.destination import Destination, columns_to_apply
 from tidemark.sinks.scratch import cached
-from tidemark.sources.changes import CHANGE_COLUMNS, decode_feed
+from tidemark.sources.changes import decode_feed
 from tidemark.sources.event_files import (
     decode_event_lines,
     number_lines,
@@ -30,6 +31,17 @@ from tidemark.streaming.runner import UNTIL_CAUGHT_UP, MicroBatch, StreamOptions
 _LINE_IDS_PER_BATCH = 1 << 40
 
 
+def start_applying(
+    name: str, changes: DataFrame, destination: Destination, options: StreamOptions = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Apply any stream of decoded changes. Each writer of a destination needs its own ``name``."""
+
+    def commit(batch: MicroBatch) -> None:
+        _apply(batch.rows, destination, batch.commit_id)
+
+    return start_stream(name, columns_to_apply(changes), destination.store, commit, options)
+
+
 def start_live_sync(
     change_events: DataFrame,
     destination: Destination,
@@ -37,12 +49,7 @@ def start_live_sync(
     options: StreamOptions = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Apply a stream of change feed deliveries. Without a sync start, all are discarded."""
-    changes = gate(decode_feed(change_events), sync_start)
-
-    def commit(batch: MicroBatch) -> None:
-        _apply(batch.rows, destination, batch.commit_id)
-
-    return start_stream("live", changes.select(*CHANGE_COLUMNS), destination.store, commit, options)
+    return start_applying("live", gate(decode_feed(change_events), sync_start), destination, options)
 
 
 def start_event_line_sync(
@@ -53,11 +60,7 @@ def start_event_line_sync(
 ) -> StreamingQuery:
     """Apply a stream of numbered JSON event lines, ordering their changes to the nanosecond."""
     changes = gate(decode_event_lines(event_lines), sync_start)
-
-    def commit(batch: MicroBatch) -> None:
-        _apply(batch.rows, destination, batch.commit_id)
-
-    return start_stream("lines", changes.select(*CHANGE_COLUMNS), destination.store, commit, options)
+    return start_applying("lines", changes, destination, options)
 
 
 def start_event_file_sync(
@@ -71,12 +74,27 @@ def start_event_file_sync(
 
     def commit(batch: MicroBatch) -> None:
         lines = number_lines(with_read_order(batch.rows), batch.number * _LINE_IDS_PER_BATCH)
-        _apply(gate(decode_event_lines(lines), start), destination, batch.commit_id)
+        _apply(columns_to_apply(gate(decode_event_lines(lines), start)), destination, batch.commit_id)
 
     files = stream_line_files(destination.store.spark, folder)
     return start_stream("files", files, destination.store, commit, options)
 
 
+def start_typed_sync(
+    changes: DataFrame,
+    replica: TypedReplica,
+    is_delete: Column,
+    options: StreamOptions = UNTIL_CAUGHT_UP,
+) -> StreamingQuery:
+    """Apply a stream of an ordinary table's changes to its replica."""
+
+    def commit(batch: MicroBatch) -> None:
+        with cached(batch.rows) as rows:
+            replica.apply(rows, is_delete, batch.commit_id)
+
+    return start_stream("typed", changes, replica.store, commit, options)
+
+
 def start_migration(
     scan_responses: DataFrame,
     change_events: DataFrame,
@@ -105,5 +123,5 @@ def start_migration(
 
 
 def _apply(changes: DataFrame, destination: Destination, commit_id: str) -> None:
-    with cached(changes.select(*CHANGE_COLUMNS)) as decoded:
+    with cached(changes) as decoded:
         destination.apply(decoded, commit_id)
