@@ -37,7 +37,7 @@ def test_known_content_hashes(spark):
 @pytest.mark.parametrize(
     ("value", "encoded"),
     [
-        ("é", "01 c3a9"),
+        ("\u00e9", "01 c3a9"),
         (-2, "02 fffffffffffffffe"),
         (-0.0, "03 8000000000000000"),
         (("doubleValue", "NaN"), "03 7ff8000000000000"),
@@ -47,7 +47,7 @@ def test_known_content_hashes(spark):
         (("referenceValue", "a"), "07 61"),
         (("geoPointValue", {"longitude": 2.0}), "08 0000000000000000 4000000000000000"),
         ([None, [False]], "09 06 09 0400"),
-        ({"｡": None, "\U0001f4e6": None}, "0a f09f93a6 06 efbda1 06"),
+        ({"\uff61": None, "\U0001f4e6": None}, "0a f09f93a6 06 efbda1 06"),
         (("bytesValue", "+/8="), "0b fbff"),
     ],
 )

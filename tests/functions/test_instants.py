@@ -13,7 +13,9 @@ def test_a_setting_may_have_any_offset():
     assert instants.parse_instant("2026-03-10T10:10:00+02:00") == START
 
 
-@pytest.mark.parametrize("text", ["", "soon", "2026-03-10", "2026-03-10T08:10:00", "2026-02-30T00:00Z"])
+@pytest.mark.parametrize(
+    "text", ["", "soon", "2026-03-10", "2026-03-10T08:10:00", "2026-02-30T00:00Z"]
+)
 def test_an_unclear_setting_is_refused(text):
     with pytest.raises(ValueError, match="not an ISO-8601 instant"):
         instants.parse_instant(text)

@@ -38,7 +38,7 @@ def test_known_journal_key(spark):
 
 
 def test_relative_path_is_the_same_in_every_database(spark):
-    elsewhere = Database("héme", "\U0001f4e6").prefix
+    elsewhere = Database("h\u00e9me", "\U0001f4e6").prefix
     for name_of in (source_name, dest_name, lambda path: elsewhere + path):
         assert evaluate(spark, names.required_relative_path, map(name_of, PATHS)) == PATHS
 

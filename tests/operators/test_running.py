@@ -36,7 +36,8 @@ def test_running_aggregates_equal_brute_force(spark, seed):
 
 
 def test_positions_without_a_key_follow_utf8_order(spark):
-    texts = [f"{prefix}{number}" for prefix in ("", "｡", "\U0001f4e6", '"') for number in range(30)]
+    prefixes = ("", "\uff61", "\U0001f4e6", '"')
+    texts = [f"{prefix}{number}" for prefix in prefixes for number in range(30)]
     placed = with_position(frame(spark, "text string", zip(texts)), [], ["text"])
     assert tuples(placed, "position", "text") == list(enumerate(sorted(texts, key=str.encode), 1))
 

@@ -22,12 +22,12 @@ def test_the_journal_is_purged_only_when_quiet_and_verified(spark, destination,
     log = frame(spark, SINK_LOGS.schema, [log_entry(1, at(10), OPERATION)] * 2)
 
     def attempt(source, now):
-        report = tmp_path / "report.txt"
-        outcome = cutover.finalize(
-            exports(spark, source, {})[0], destination, log, collection="a", now=now, report_path=str(report)
+        report, exported = tmp_path / "report.txt", exports(spark, source, {})[0]
+        found = cutover.finalize(
+            exported, destination, log, collection="a", now=now, report_path=str(report)
         )
-        assert f"Shards             : {outcome.mismatching_shards}" in report.read_text()
-        return outcome.recent_ops, outcome.mismatching_shards, outcome.finished, outcome.journal_entries
+        assert f"Shards             : {found.mismatching_shards}" in report.read_text()
+        return found.recent_ops, found.mismatching_shards, found.finished, found.journal_entries
 
     assert attempt({"a/1": "{}"}, now=at(130) - TICK) == (1, 0, False, 2)
     assert attempt({"a/1": fields({"n": 1})}, now=at(130)) == (0, 1, False, 2)

@@ -12,13 +12,15 @@ def live(spark):
     path = """concat('a/', CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 1500 IN (1, 2, 4) THEN 'warm'
                                 WHEN id % 1002 = 5 THEN 'cool' ELSE string(id) END)"""
     return spark.range(0, 600_000, numPartitions=6).selectExpr(
-        f"{path} AS rel_path", "rel_path AS doc_name", "timestamp_seconds(id div 100) AS commit_time"
+        f"{path} AS rel_path",
+        "rel_path AS doc_name",
+        "timestamp_seconds(id div 100) AS commit_time",
     )
 
 
 def test_heavy_documents(live):
     found = dict(tuples(estimates.heavy_documents(live), "rel_path", "deliveries"))
-    assert found == {"a/hot": pytest.approx(200_000, abs=600), "a/warm": pytest.approx(1200, abs=600)}
+    assert found == pytest.approx({"a/hot": 200_000, "a/warm": 1200}, abs=600)
 
 
 def test_distinct_documents(live):

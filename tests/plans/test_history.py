@@ -31,5 +31,6 @@ def test_a_compacted_log_replays_to_the_same_destination(live):
 def test_the_version_table_serves_any_read_time(live, read_time):
     moment = instant(read_time)
     valid = (F.col("valid_from") <= moment) & (F.isnull("valid_to") | (F.col("valid_to") > moment))
-    served = tuples(history.version_table(live).where(valid), "rel_path", "fields_json", "valid_from")
+    versions = history.version_table(live).where(valid)
+    served = tuples(versions, "rel_path", "fields_json", "valid_from")
     assert served == tuples(history.snapshot(combine(live, live.limit(0)), read_time))

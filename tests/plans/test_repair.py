@@ -38,11 +38,15 @@ def test_repair_overrules_marks_without_lowering_them(spark, source, destination
 
 def test_repair_spares_what_is_newer_than_the_export(source, destination):
     actions = repair(source, destination, exported_at=at(50))
-    assert tuples(actions, "doc_name") == [(dest_name(f"a/{id}"),) for id in ("extra", "missing", "wrong")]
+    repaired = ["a/extra", "a/missing", "a/wrong"]
+    assert tuples(actions, "doc_name") == [(dest_name(path),) for path in repaired]
 
 
 def test_a_later_correction_overrules_an_earlier_one(spark, destination):
-    schema = "rel_path string, deleted boolean, fields_json string, create_time timestamp, update_time timestamp"
+    schema = (
+        "rel_path string, deleted boolean, fields_json string, "
+        "create_time timestamp, update_time timestamp"
+    )
     for text in (WRONG, RIGHT):
         destination.correct(frame(spark, schema, [("a/1", False, text, at(0), at(0))]))
     assert tuples(destination.documents(), "fields_json") == [(RIGHT,)]

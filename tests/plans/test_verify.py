@@ -3,7 +3,8 @@ from pyspark.errors import SparkRuntimeException
 
 from tests.support.awkward import COLLIDING
 from tests.support.rows import exports, fields, tuples
-from tidemark.plans import verify
+from tidemark.plans import diffs, verify
+from tidemark.plans.drilldown import drill_down
 from tidemark.plans.report import write_report
 from tidemark.plans.verify import Verification
 
@@ -33,7 +34,9 @@ def test_the_three_modes(one_of_each):
     assert tuples(listed, "rel_path") == [(path,)]
 
 
-@pytest.mark.parametrize(("mode", "shards"), [("fast", ""), ("hash", "1"), ("diff", "100"), ("diff", "1,,2")])
+@pytest.mark.parametrize(
+    ("mode", "shards"), [("fast", ""), ("hash", "1"), ("diff", "100"), ("diff", "1,,2")]
+)
 def test_unclear_options_are_refused(one_of_each, mode, shards):
     with pytest.raises(ValueError):
         verify.verify(*one_of_each, "a", mode, shards)
@@ -59,19 +62,19 @@ def test_strict_checksums_catch_what_plain_ones_miss(spark, source, destination,
 def test_a_document_that_occurs_twice_fails_the_diff(one_of_each):
     source, destination = one_of_each
     with pytest.raises(SparkRuntimeException, match="occurs twice"):
-        verify.full_diff(source.union(source), destination).collect()
+        diffs.full_diff(source.union(source), destination).collect()
 
 
 def test_drilling_down_stops_at_the_last_level_if_paths_share_their_hash(spark):
     sides = exports(spark, dict.fromkeys(COLLIDING, ONE), dict.fromkeys(COLLIDING[1:], ONE))
-    found = verify.drill_down(*sides, "parcels")
+    found = drill_down(*sides, "parcels")
     assert tuples(found, "level", "src_count", "dst_count") == [(8, 8, 7)]
 
 
 def test_a_map_facing_another_kind_is_one_difference(spark):
     source = fields({"m": {"same": 1, "n": 1, "gone": {"x": 1}}, "list": [1, 2], "k": {"x": 1}})
     destination = fields({"m": {"same": 1, "n": 1.0}, "list": [2, 1], "k": None})
-    found = verify.field_diff(*exports(spark, {"a/1": source, "a/2": ONE}, {"a/1": destination}))
+    found = diffs.field_diff(*exports(spark, {"a/1": source, "a/2": ONE}, {"a/1": destination}))
     assert tuples(found, "field_path", "src_kind", "dst_kind") == [
         ("/k", "map", "null"),
         ("/list", "array", "array"),
@@ -83,7 +86,7 @@ def test_a_map_facing_another_kind_is_one_difference(spark):
 def test_the_drift_sample_depends_on_the_seed_and_not_on_the_side(spark):
     documents = {f"a/{number}": ONE for number in range(2000)}
     sides = exports(spark, documents, documents)
-    first, again, other = (verify.estimate_drift(*sides, seed=seed).first() for seed in (1, 1, 2))
+    first, again, other = (diffs.estimate_drift(*sides, seed=seed).first() for seed in (1, 1, 2))
     assert first == again != other
     assert first.differing == other.differing == 0
 
@@ -101,7 +104,8 @@ def test_a_shard_sample_is_repeatable_and_warns_when_it_is_partial(one_of_each,
 def test_the_report_is_one_ordered_file_that_a_rerun_replaces(one_of_each, tmp_path):
     path, verification = tmp_path / "report.txt", Verification(*one_of_each, "a")
     write_report(verification, str(path), max_shards=1)
-    assert path.read_text().splitlines()[-2] == "WARNING: only 1 of 3 mismatching shards are listed."
+    *_, warning, _ = path.read_text().splitlines()
+    assert warning == "WARNING: only 1 of 3 mismatching shards are listed."
 
     write_report(verification, str(path))
     empty_hash = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"

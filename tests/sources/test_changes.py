@@ -37,7 +37,8 @@ def test_each_delivery_gets_the_first_status_that_fits(changes):
         (7, "bad_name", False),
         (8, "bad_name", False),
     ]
-    assert tuples(changes.where("usable"), "seq", "fields_json") == [(1, "{}"), (2, None), (3, None)]
+    usable = changes.where("usable")
+    assert tuples(usable, "seq", "fields_json") == [(1, "{}"), (2, None), (3, None)]
 
 
 def test_the_gate_discards_up_to_the_sync_start_whatever_the_payload(changes):

@@ -15,7 +15,7 @@ VERDICTS = {
     "a==insert": ("bad_format", 1, 0, 0, 0),
     "a=insert \nb": ("bad_operation", 1, 0, 0, 0),
     "a=insert\nb=INSERT": ("bad_operation", 2, 0, 0, 0),
-    "a=insert ": ("bad_operation", 1, 0, 0, 0),
+    "a=insert\u2028": ("bad_operation", 1, 0, 0, 0),
 }
 
 

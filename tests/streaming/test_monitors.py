@@ -7,13 +7,8 @@ from tidemark.plans import dashboard
 from tidemark.plans.verify import shard_manifest
 from tidemark.sources import tables
 from tidemark.sources.changes import decode_feed, mutations
-from tidemark.streaming.monitors import (
-    ChecksumMonitor,
-    FirstSeenMonitor,
-    PanelMonitor,
-    QuietMonitor,
-    catch_up,
-)
+from tidemark.streaming.checksums import ChecksumMonitor
+from tidemark.streaming.monitors import FirstSeenMonitor, PanelMonitor, QuietMonitor, catch_up
 
 
 def operation(entry_id, time):
@@ -41,8 +36,9 @@ def test_a_panel_counts_copies_once_and_late_rows_always_even_through_a_crash(
 
 def test_a_lateness_limit_trades_very_late_rows_for_bounded_state(inbox, store):
     monitor = PanelMonitor(store, dashboard.LIVE_THROUGHPUT, max_lateness=timedelta(minutes=10))
-    catch_up(monitor, inbox.deliver(tables.SINK_LOGS, [operation(1, at(0)), operation(2, at(3600))]))
-    late = [operation(1, at(0)), operation(2, at(3600)), operation(3, at(1)), operation(4, at(3300))]
+    first = [operation(1, at(0)), operation(2, at(3600))]
+    catch_up(monitor, inbox.deliver(tables.SINK_LOGS, first))
+    late = [*first, operation(3, at(1)), operation(4, at(3300))]
     query = monitor.start(inbox.deliver(tables.SINK_LOGS, late))
     query.awaitTermination()
     assert tuples(monitor.read(), "minute_start", "n") == [(at(0), 1), (at(3300), 1), (at(3600), 1)]
@@ -54,7 +50,8 @@ def test_a_workers_mean_spans_batches(inbox, store):
         return (series, "doc_count_write", "backfill-1", None, at(second), value)
 
     monitor = PanelMonitor(store, dashboard.BACKFILL_PROGRESS)
-    for rows in ([point(1, 0, 10), point(1, 20, 20)], [point(1, 20, 20), point(1, 40, 60), point(2, 0, 5)]):
+    first = [point(1, 0, 10), point(1, 20, 20)]
+    for rows in (first, [point(1, 20, 20), point(1, 40, 60), point(2, 0, 5)]):
         panel = catch_up(monitor, inbox.deliver(tables.METRIC_POINTS, rows))
     assert tuples(panel, "series_count", "documents") == [(2, 35.0)]
 
@@ -100,4 +97,5 @@ def test_running_checksums_equal_those_of_a_fresh_scan(spark, inbox, store, cras
         write(8, "a/4", at(4), two),
     ]
     scanned = shard_manifest(*exports(spark, {"a/1": two, "a/3": one}, {}), "a")
-    assert tuples(catch_up(monitor, deliver(second))) == tuples(scanned, "shard", "src_count", "src_hash")
+    kept_current = catch_up(monitor, deliver(second))
+    assert tuples(kept_current) == tuples(scanned, "shard", "src_count", "src_hash")

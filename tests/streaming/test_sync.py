@@ -40,12 +40,17 @@ def test_a_migration_keeps_up_with_a_source_that_stays_in_use(spark, inbox, dest
         delete(3, "a/removed", at(131)),
     ]
     feed = inbox.deliver(CHANGE_EVENTS, during)
-    migrate = partial(sync.start_migration, scan, feed, destination, START, every=timedelta(seconds=0.2))
+    every = timedelta(seconds=0.2)
+    migrate = partial(sync.start_migration, scan, feed, destination, START, every=every)
 
     running = migrate()
     try:
         assert running.isActive
-        after = [write(4, "a/new", at(900), AFTER), delete(5, "a/brief", at(902)), write(6, "a/brief", at(901))]
+        after = [
+            write(4, "a/new", at(900), AFTER),
+            delete(5, "a/brief", at(902)),
+            write(6, "a/brief", at(901)),
+        ]
         inbox.deliver(CHANGE_EVENTS, after)
     finally:
         drain(running)
@@ -56,7 +61,8 @@ def test_a_migration_keeps_up_with_a_source_that_stays_in_use(spark, inbox, dest
         (dest_name("a/idle"), BEFORE, "backfill"),
         (dest_name("a/new"), AFTER, "live"),
     ]
-    assert tuples(destination.operations().groupBy("origin").sum("n")) == [("backfill", 3), ("live", 6)]
+    handled = destination.operations().groupBy("origin").sum("n")
+    assert tuples(handled) == [("backfill", 3), ("live", 6)]
 
 
 def test_a_scan_that_began_too_early_is_refused_before_anything_runs(spark, inbox, destination):

@@ -55,7 +55,18 @@ _MINUTES = (-15, -10, 0, 1, 2, 20, 50, 80, 110, 135, 228, 230, 470, 500)
 TIMES = [at(60 * minute) + ticks * TICK for minute in _MINUTES for ticks in (-1, 0, 0, 1, 999_500)]
 ODD_TIMES = [None, EPOCH, EPOCH - TICK, EPOCH + TICK, datetime(2400, 1, 1, tzinfo=UTC)]
 
-FIELD_NAMES = ["a", "b", "", "a/b", "~1", "mapValue", "referenceValue", "\uff61", "\U0001f4e6", 'q"']
+FIELD_NAMES = [
+    "a",
+    "b",
+    "",
+    "a/b",
+    "~1",
+    "mapValue",
+    "referenceValue",
+    "\uff61",
+    "\U0001f4e6",
+    'q"',
+]
 SCALARS = [
     None,
     True,
@@ -127,13 +138,31 @@ BAD_LINE_TIMES = [
     "2026-03-10T09:00:00.1234567890Z",
     "2026-03-10T09:00:00Z\n",
 ]
-LINE_DAMAGE = ["{line} x", "{line}{line}", "{line},{line}", "[{line}]", "{line}]", " {line}\t", "", "null"]
+LINE_DAMAGE = [
+    "{line} x",
+    "{line}{line}",
+    "{line},{line}",
+    "[{line}]",
+    "{line}]",
+    " {line}\t",
+    "",
+    "null",
+]
 
-REQUEST_LINES = ["a=insert", "a=delete", "b=update", "=insert", "c=insert==", " a=update", "\u0085=delete"]
+REQUEST_LINES = [
+    "a=insert",
+    "a=delete",
+    "b=update",
+    "=insert",
+    "c=insert==",
+    " a=update",
+    "\u0085=delete",
+]
 BAD_REQUEST_LINES = ["", "a=", "=", "a==insert", "a=b=insert", "a=INSERT", "a=insert x", "insert"]
 
 EVENTS_SCHEMA = (
-    "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
+    "event_id bigint, ts timestamp_ntz, user_id bigint, "
+    "event_type string, value double, props string"
 )
 
 
@@ -215,8 +244,10 @@ class _Maker(random.Random):
                 del side[path]
         # Differences that plain checksums miss: swapped contents, and a field moved into a map.
         one, two = {"n": tagged(1)}, {"n": tagged(2)}
-        source |= {"parcels/xAa": one, "parcels/xBB": two, "parcels/nest": {"a": tagged({}), **one}}
-        destination |= {"parcels/xAa": two, "parcels/xBB": one, "parcels/nest": {"a": tagged({"n": 1})}}
+        source |= {"parcels/xAa": one, "parcels/xBB": two}
+        destination |= {"parcels/xAa": two, "parcels/xBB": one}
+        source["parcels/nest"] = {"a": tagged({}), **one}
+        destination["parcels/nest"] = {"a": tagged({"n": 1})}
         return tuple(
             [
                 (name_of(path), self.spelled(fields), at(-9000), self.mostly(TIMES, ODD_TIMES[1:]))
@@ -247,7 +278,8 @@ class _Maker(random.Random):
 
     def event_lines(self) -> list:
         def document() -> object:
-            return self.mostly([{"fields": self.fields(2), "name": self.name()}], [7, {"name": 7}, []])
+            usual = {"fields": self.fields(2), "name": self.name()}
+            return self.mostly([usual], [7, {"name": 7}, []])
 
         rows = []
         for line_id in range(250):
@@ -259,7 +291,8 @@ class _Maker(random.Random):
                 "extra": {"time": "unrelated"},
             }
             line = self.spelled(event)
-            damaged = [None, line[: len(line) // 2], *(form.format(line=line) for form in LINE_DAMAGE)]
+            cut = line[: len(line) // 2]
+            damaged = [None, cut, *(form.format(line=line) for form in LINE_DAMAGE)]
             rows.append((line_id, f"events-{line_id // 50}.jsonl", self.mostly([line], damaged)))
         return rows
 
@@ -270,12 +303,14 @@ class _Maker(random.Random):
             time = self.choice(TIMES) + self.choice([0, 0, 10, 30]) * timedelta(seconds=1)
             service = self.mostly(["live-sink"], [None, "Live-Sink"])
             text = message and message.format(lag=self.choice(LAGS))
-            rows.append((entry_id, time, at(0), service, self.choice(["a", "b", None]), "INFO", text))
+            instance = self.choice(["a", "b", None])
+            rows.append((entry_id, time, at(0), service, instance, "INFO", text))
         copied = (-1, at(0), at(0), "live-sink", "a", "INFO", MESSAGES[-1].format(lag=3))
         return rows + self.sample(rows, 40) + [copied] * 270
 
     def metric_points(self) -> list:
-        types = ["doc_count_write", "doc_count_noop_write", "write_ops_count", "delete_ops_count", "x"]
+        counters = ["doc_count_write", "doc_count_noop_write"]
+        types = [*counters, "write_ops_count", "delete_ops_count", "read_ops_count"]
         jobs = ["backfill", "backfill-2", "Backfill", "re-backfill", None]
         rows = [
             (series, types[series % 5], self.choice(jobs), self.choice(["main", "Main", "", None]))
@@ -289,7 +324,8 @@ class _Maker(random.Random):
         polls = {}
         for _ in range(200):
             cycle = self.choice([4, 4, 4, 0, 1, 2, 3, 5, 7, 99])
-            polled = at(60 * cycle + self.choice([-5, 30, 60, 600, 600, 900])) - self.randrange(2) * TICK
+            polled = at(60 * cycle + self.choice([-5, 30, 60, 600, 600, 900]))
+            polled -= self.randrange(2) * TICK
             probe = self.choice(["p", "P"]) + str(self.randrange(30 if cycle == 4 else 2))
             times = self.mostly(TIMES, ODD_TIMES), self.mostly(TIMES, ODD_TIMES)
             polls[cycle, probe, polled] = (cycle, probe, polled, *times)
@@ -298,7 +334,8 @@ class _Maker(random.Random):
     def op_requests(self) -> list:
         rows = []
         for request_id in range(120):
-            lines = [self.mostly(REQUEST_LINES, BAD_REQUEST_LINES) for _ in range(self.randrange(5))]
+            count = self.randrange(5)
+            lines = [self.mostly(REQUEST_LINES, BAD_REQUEST_LINES) for _ in range(count)]
             margin = self.choice(["", "\n", " \x00\r\n", "\u00a0"])
             body = margin + self.choice(["\n", "\r\n", "\r"]).join(lines) + margin
             rows.append((request_id, self.choice(TIMES[:8]), self.mostly([body], [None])))

@@ -34,13 +34,14 @@ def run(spark, tmp_path, capsys):
 
 
 def test_a_migration_from_start_to_finish(spark, run, tmp_path):
-    inputs = {
+    paths = ["a/scanned", "a/live", "a/lost"]
+    contents = {
         tables.SCAN_RESPONSES: [response(1, "a/scanned", at(-5), TEXT)],
         tables.CHANGE_EVENTS: [write(1, "a/live", at(5), TEXT)],
-        tables.SOURCE_DOCS: export(SOURCE.prefix, dict.fromkeys(["a/scanned", "a/live", "a/lost"], TEXT)),
+        tables.SOURCE_DOCS: export(SOURCE.prefix, dict.fromkeys(paths, TEXT)),
         tables.SINK_LOGS: [log_entry(1, at(6), "MIGRATION_METRIC: doc_count source=live op=WRITE")],
     }
-    for table, rows in inputs.items():
+    for table, rows in contents.items():
         write_parquet(Path(table.path_in(tmp_path)), table.schema, rows)
     sides = "--source-docs {source_docs} --dest-docs {out}/destination"
     writable = "--source-docs {source_docs} --path {out}/destination"
@@ -62,8 +63,8 @@ def test_a_migration_from_start_to_finish(spark, run, tmp_path):
 
 
 def test_adopting_a_destination_and_feeding_it_by_hand(run, tmp_path):
-    for table, prefix in ((tables.SOURCE_DOCS, SOURCE.prefix), (tables.DEST_DOCS, DESTINATION.prefix)):
-        rows = export(prefix, {f"a/{table.name}": TEXT})
+    for table, database in ((tables.SOURCE_DOCS, SOURCE), (tables.DEST_DOCS, DESTINATION)):
+        rows = export(database.prefix, {f"a/{table.name}": TEXT})
         write_parquet(Path(table.path_in(tmp_path)), table.schema, rows)
     (tmp_path / "events").mkdir()
     (tmp_path / "events" / "1.jsonl").write_text(event_line("a/event", "2026-03-10T09:00:00Z"))
@@ -85,6 +86,8 @@ def test_adopting_a_destination_and_feeding_it_by_hand(run, tmp_path):
         ("load-requests --requests {op_requests}", "quarantine"),
         ("metrics --logs {sink_logs}", "unusable_lags"),
         ("dashboard --logs {sink_logs} --points {metric_points}", "panels"),
+        ("watch lag --input {sink_logs}", "mean_lag"),
+        ("watch probes --input {probe_polls}", "probes"),
         ("lag-report --cycles {probe_cycles} --polls {probe_polls}", "warnings"),
         (
             "verify-at --scan {scan_responses} --feed {change_events} --collection parcels "
@@ -100,7 +103,7 @@ def test_commands_that_write_a_table(run, awkward_dir, store, line, table):
 
 def test_commands_that_print_rows(run, awkward_dir):
     assert "top_docs" in run(f"query root_collections --data {awkward_dir}")[1]
-    snapshot = f"snapshot --scan {{scan_responses}} --feed {{change_events}} --read-time {SYNC_START}"
+    snapshot = "snapshot --scan {scan_responses} --feed {change_events} --read-time " + SYNC_START
     assert "parcels/" in run(snapshot, awkward_dir)[1]
 
 
@@ -112,6 +115,7 @@ def test_commands_that_print_rows(run, awkward_dir):
         f"sync {MIGRATION} --feed f --sync-start soon",
         "verify --source-docs s --output o",
         "snapshot --scan s --feed f --read-time 2026-03-10",
+        "verify --source-docs s --dest-docs d --output o --mode diff --shards 1,100",
         "cleanup",
     ],
 )

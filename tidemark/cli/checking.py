@@ -13,6 +13,7 @@ from tidemark.functions.instants import parse_instant
 from tidemark.functions.names import SHARD_COUNT
 from tidemark.plans import verify
 from tidemark.plans.cutover import finalize
+from tidemark.plans.diffs import diff_at_read_time
 from tidemark.plans.history import known_versions
 from tidemark.plans.repair import repair
 from tidemark.plans.report import write_report
@@ -26,13 +27,18 @@ _STRICT = optional("--strict", "use checksums that cover names and structure", a
 _REPORT = required("--report", "path of the text report")
 
 
+def _shard_list(text: str) -> str:
+    verify.parse_shards(text)
+    return text
+
+
 @command(
     "verify",
     options.SOURCE_DOCS,
     _DEST_DOCS,
     _COLLECTION,
     optional("--mode", "what to compare", choices=verify.MODES, default=verify.TWO_PASS_MODE),
-    optional("--shards", "shards for diff mode, such as 1,23,45; default: all", default=""),
+    optional("--shards", "for diff mode, such as 1,23,45", type=_shard_list, default=""),
     _STRICT,
     options.OUTPUT,
 )
@@ -56,7 +62,7 @@ def _verify(spark: SparkSession, args: Namespace) -> int:
     _DEST_DOCS,
     _COLLECTION,
     _STRICT,
-    optional("--max-shards", "diff only a sample of this many shards", type=int, default=SHARD_COUNT),
+    optional("--max-shards", "diff a sample of this many shards", type=int, default=SHARD_COUNT),
     optional("--seed", "seed of that sample", type=int, default=0),
     _REPORT,
 )
@@ -83,7 +89,7 @@ def _verify_at(spark: SparkSession, args: Namespace) -> int:
     versions = known_versions(
         tables.SCAN_RESPONSES.read(spark, args.scan), tables.CHANGE_EVENTS.read(spark, args.feed)
     )
-    result = verify.diff_at_read_time(versions, args.collection, args.read_time, args.sync_start)
+    result = diff_at_read_time(versions, args.collection, args.read_time, args.sync_start)
     found = Store(spark, args.output).publish("differences", result).count()
     print(f"{found} differing documents")
     return int(found > 0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,19 @@ from tidemark.queries.catalogue import all_queries
 from tidemark.sinks.destination import Destination
 from tidemark.sinks.store import Store
 from tidemark.sources import tables
+from tidemark.sources.logs import sink_entries
+from tidemark.streaming.monitors import FirstSeenMonitor, PanelMonitor, QuietMonitor
+from tidemark.streaming.runner import StreamOptions
 
 _SHOWN_ROWS = 50
 _PARQUET = optional("--parquet", "write all rows to this new folder, rather than print the first")
+_MONITORS = {
+    "throughput": (tables.SINK_LOGS, partial(PanelMonitor, panel=dashboard.LIVE_THROUGHPUT)),
+    "lag": (tables.SINK_LOGS, partial(PanelMonitor, panel=dashboard.MEAN_LAG)),
+    "quiet": (tables.SINK_LOGS, QuietMonitor),
+    "backfill": (tables.METRIC_POINTS, partial(PanelMonitor, panel=dashboard.BACKFILL_PROGRESS)),
+    "probes": (tables.PROBE_POLLS, FirstSeenMonitor),
+}
 
 
 @command("status", options.PATH)
@@ -68,6 +79,25 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     Store(spark, args.output).publish("panels", panels)
 
 
+@command(
+    "watch",
+    optional("monitor", "one of: %(choices)s", choices=_MONITORS, metavar="MONITOR"),
+    required("--input", "folder in which the monitor's Parquet input arrives"),
+    options.SERVICE,
+    options.EVERY,
+    options.OUTPUT,
+)
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Bring a panel or list up to date with the files that have arrived, and print it."""
+    table, make_monitor = _MONITORS[args.monitor]
+    stream = table.read_stream(spark, args.input)
+    if table is tables.SINK_LOGS:
+        stream = sink_entries(stream, args.service)
+    monitor = make_monitor(Store(spark, args.output))
+    monitor.start(stream, StreamOptions(args.every)).awaitTermination()
+    monitor.read().show(_SHOWN_ROWS)
+
+
 @command(
     "lag-report",
     required("--cycles", "Parquet probe cycles"),
@@ -78,7 +108,8 @@ def _lag_report(spark: SparkSession, args: Namespace) -> None:
     """Report probe lag percentiles over all cycles and per cycle."""
     cycles = tables.PROBE_CYCLES.read(spark, args.cycles)
     polls = tables.PROBE_POLLS.read(spark, args.polls)
-    probes.lag_report(cycles, polls, Store(spark, args.output)).orderBy("cycle_id").show(_SHOWN_ROWS)
+    statistics = probes.lag_report(cycles, polls, Store(spark, args.output))
+    statistics.orderBy("cycle_id").show(_SHOWN_ROWS)
 
 
 @command("show", required("--store", "folder of a store"), required("--table", "a table"), _PARQUET)
@@ -105,4 +136,4 @@ def _emit(rows: DataFrame, folder: str | None) -> None:
         rows.write.parquet(folder)
 
 
-COMMANDS = (_status, _export, _snapshot, _metrics, _dashboard, _lag_report, _show, _query)
+COMMANDS = (_status, _export, _snapshot, _metrics, _dashboard, _watch, _lag_report, _show, _query)

@@ -31,7 +31,7 @@ _RUN_ID = optional("--run-id", "a name for this run; a run of the same name is n
     options.SCAN,
     options.FEED,
     options.SYNC_START,
-    optional("--backfill-start", "when the scan began; default: its first read", type=parse_instant),
+    optional("--backfill-start", "default: the scan's first read time", type=parse_instant),
     optional("--every", "seconds between batches", type=seconds, default=timedelta(seconds=10)),
     optional("--until-caught-up", "stop once the feed has no more files", action="store_true"),
 )
@@ -55,7 +55,7 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
     "backfill",
     *options.MIGRATION,
     one_of(optional("--scan", "Parquet scan responses"), optional("--export", "Parquet export")),
-    optional("--whole-segment", "keep ids that only contain the journal's name", action="store_true"),
+    optional("--whole-segment", "keep ids that merely mention the journal", action="store_true"),
     _RUN_ID,
 )
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -74,7 +74,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     *options.MIGRATION,
     one_of(optional("--feed", "Parquet change feed"), _EVENT_LINES, _EVENT_FILES),
     options.SYNC_START,
-    optional("--every", "keep running, with a batch every so many seconds", type=seconds),
+    options.EVERY,
     optional("--checkpoint", "folder for the progress; default: inside the destination"),
 )
 def _sync(spark: SparkSession, args: Namespace) -> None:

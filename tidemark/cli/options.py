@@ -30,7 +30,8 @@ class Command:
 
     def add_to(self, subparsers: Any) -> None:
         """Register the command with a parser."""
-        parser = subparsers.add_parser(self.name, help=self.run.__doc__, description=self.run.__doc__)
+        summary = self.run.__doc__
+        parser = subparsers.add_parser(self.name, help=summary, description=summary)
         for add_option in self.options:
             add_option(parser)
         parser.set_defaults(run=self.run)
@@ -80,10 +81,9 @@ FEED = required("--feed", "Parquet change feed")
 SYNC_START = required("--sync-start", "ISO-8601 instant", type=parse_instant)
 READ_TIME = required("--read-time", "ISO-8601 instant", type=parse_instant)
 SOURCE_DOCS = required("--source-docs", "Parquet export of the source")
-LOGS = (
-    required("--logs", "Parquet log entries"),
-    optional("--service", "the live sink's service name", default=SINK_SERVICE),
-)
+SERVICE = optional("--service", "the live sink's service name in the log", default=SINK_SERVICE)
+LOGS = (required("--logs", "Parquet log entries"), SERVICE)
+EVERY = optional("--every", "keep running, with a batch every so many seconds", type=seconds)
 OUTPUT = required("--output", "folder of the store that receives the result")
 
 

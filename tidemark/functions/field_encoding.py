@@ -72,9 +72,9 @@ def _add_value(value: dict, pieces: list[bytes], member_counts: list[int]) -> No
     tag = KINDS[member][1]
     if member == "mapValue":
         pieces.append(tag)
-        _add_fields(body.get("fields", {}), pieces, member_counts)
+        _add_fields(body.get("fields") or {}, pieces, member_counts)
     elif member == "arrayValue":
-        elements = body.get("values", ())
+        elements = body.get("values") or ()
         pieces.append(tag)
         member_counts.append(len(elements))
         for element in elements:
@@ -105,4 +105,4 @@ def walk(fields: dict, parent: str = "") -> Iterator[tuple[str, str, dict]]:
         pointer = f"{parent}/{name.replace('~', '~0').replace('/', '~1')}"
         yield pointer, KINDS[member][0], value
         if member == "mapValue":
-            yield from walk(body.get("fields", {}), pointer)
+            yield from walk(body.get("fields") or {}, pointer)

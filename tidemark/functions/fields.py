@@ -35,7 +35,7 @@ def _per_document(
         # Whole numbers stay text so that the double -0 keeps its sign.
         parse = json.JSONDecoder(parse_int=str).decode
         results = []
-        for text in texts.to_pylist():
+        for text in texts.to_numpy(zero_copy_only=False):
             try:
                 results.append(compute({} if text is None else parse(text)))
             except (ValueError, KeyError, TypeError, AttributeError, struct.error) as error:
@@ -66,7 +66,7 @@ def field_kinds(fields_json: ColumnOrName) -> Column:
 
 
 def field_values(fields_json: ColumnOrName) -> Column:
-    """Like `field_kinds`, plus each value's ``fingerprint``; null for a map, whose members follow."""
+    """Like `field_kinds`, plus each value's ``fingerprint``. A map has none: its members do."""
 
     def values(fields: dict) -> list[tuple]:
         return [

@@ -20,8 +20,11 @@ SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 
-_HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_RFC_3339 = rf"\A\d{{4}}-\d\d-\d\dT{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,9}})?(?:Z|[+-]{_HOUR_MINUTE})\z"
+# Options under which Spark's text formats write and read timestamps without loss.
+EXACT_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+_HH_MM = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_RFC_3339 = rf"\A\d{{4}}-\d\d-\d\dT{_HH_MM}:[0-5]\d(?:\.\d{{1,9}})?(?:Z|[+-]{_HH_MM})\z"
 
 
 def parse_instant(value: Instant) -> datetime:
@@ -88,7 +91,8 @@ def parse_rfc3339(text: ColumnOrName) -> tuple[Column, Column]:
     text = as_column(text)
     well_formed = text.rlike(_RFC_3339)
     wall_clock = F.concat(F.substring(text, 1, 19), F.lit("Z")).try_cast("timestamp")
-    offset_minutes = F.substring(text, -5, 2).cast("long") * 60 + F.substring(text, -2, 2).cast("long")
+    hours, minutes = (F.substring(text, start, 2).cast("long") for start in (-5, -2))
+    offset_minutes = hours * 60 + minutes
     minutes_east = (
         F.when(text.endswith("Z"), 0)
         .when(F.substring(text, -6, 1) == "+", offset_minutes)

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import checksums, names
-from tidemark.functions.columns import or_default
 from tidemark.functions.fields import field_digests, field_values
 from tidemark.sinks.scratch import materialize
 
@@ -41,6 +40,13 @@ def both_sides(source: DataFrame, destination: DataFrame) -> DataFrame:
     )
 
 
+def examined(source: DataFrame, destination: DataFrame, collection: str | None = None) -> DataFrame:
+    """`both_sides` of two exports: one collection group, or else all user documents."""
+    if collection is None:
+        return both_sides(user_documents(source), user_documents(destination))
+    return both_sides(by_path(source, collection), by_path(destination, collection))
+
+
 def with_digests(documents: DataFrame) -> DataFrame:
     """Add ``shard``, ``content_hash`` and ``fingerprint`` to documents keyed by path."""
     return (
@@ -114,11 +120,19 @@ def diff_digests(digests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return pair_documents(digests, keep).where(F.isnotnull("kind"))
 
 
-def diff_documents(source: DataFrame, destination: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def diff_documents(
+    source: DataFrame, destination: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """`diff_digests` for two sets of documents keyed by path."""
     return diff_digests(with_digests(both_sides(source, destination)), keep)
 
 
+def hash_texts() -> list[Column]:
+    """``src_hash`` and ``dst_hash`` as text, for pairs that kept their ``content_hash``."""
+    sides = ("src", "dst")
+    return [checksums.digest_text(f"{side}_content_hash").alias(f"{side}_hash") for side in sides]
+
+
 def kind_counts() -> list[Column]:
     """Aggregates that count a group's ``missing``, ``extra`` and ``mismatched`` documents."""
     labels = {MISSING: "missing", EXTRA: "extra", MISMATCH: "mismatched"}
@@ -138,7 +152,7 @@ def diff_fields(sides: DataFrame) -> DataFrame:
     differing = materialize(unequal.select(*columns), "fields")
 
     parent = F.regexp_replace("field_path", r"/[^/]*+\z", "")
-    differing_maps = differing.where(or_default(F.expr("'map' IN (src_kind, dst_kind)"), False))
+    differing_maps = differing.where("'map' IN (src_kind, dst_kind)")
     parents = differing_maps.select("rel_path", F.col("field_path").alias("parent"))
     return (
         differing.withColumn("parent", parent)

@@ -23,7 +23,7 @@ def activity(events: DataFrame, time: str, longer_than: timedelta) -> DataFrame:
 
 
 def spells(periods: DataFrame, longer_than: timedelta) -> DataFrame:
-    """``last_seen, next_seen, gap_us`` of each long gap, and of the open one after the last event."""
+    """``last_seen, next_seen, gap_us`` of each long gap, and of the open one at the end."""
     linked = with_running(periods, [], ["first_seen"], next_seen=after(F.min, "first_seen"))
     gaps = linked.select("last_seen", "next_seen", gap_us("next_seen", "last_seen").alias("gap_us"))
     return gaps.where(F.isnull("next_seen") | (F.col("gap_us") > micros(longer_than)))

@@ -6,8 +6,6 @@ is strictly newer, and a delete advances the mark as a write does.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +26,7 @@ OPERATIONS = (WRITE, DELETE, NOOP_WRITE, NOOP_DELETE, NOOP_TIMEDELAY)
 # The winner among one origin's mutations of a document, and among those of both origins.
 FEED_ORDER = VersionOrder(["rel_path"], ["commit_time"], ["seq"])
 COMBINED_ORDER = VersionOrder(["rel_path"], ["commit_time"], ["origin_rank", "seq"])
+COMBINED_ARRIVAL = ("received_at", "origin_rank", "seq")
 
 
 def gate(changes: DataFrame, sync_start: Instant | None) -> DataFrame:
@@ -60,18 +59,18 @@ def is_applied() -> Column:
 
 
 def classify(
-    changes: DataFrame,
-    *,
-    key: str = "rel_path",
-    arrival: Sequence[str] = ("seq",),
-    marks: DataFrame | None = None,
+    changes: DataFrame, *, key: str = "rel_path", marks: DataFrame | None = None
 ) -> DataFrame:
-    """Label changes exactly as a sink would that handled them one by one in ``arrival`` order.
+    """Label changes exactly as a sink would that handled them one by one as they arrived.
 
     Mutations and too-early changes get an ``op``; other rows are left out. ``prior_hwm`` is the
     mark that a mutation met. ``marks`` holds the ``hwm`` and ``hwm_nanos`` that keys start with.
     They enter as rows that arrived before all others, so a hot key needs no join against them.
+
+    One origin's changes arrive in the order of ``seq``. Those of combined origins interleave by
+    the time of their arrival, live ones first.
     """
+    arrival = COMBINED_ARRIVAL if "origin_rank" in changes.columns else ["seq"]
     if _has_nanos(changes):
         version, mark_time = "struct({time} AS time, {nanos} AS nanos)", "_mark.time"
     else:

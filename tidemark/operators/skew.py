@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructType, TimestampType
 
 from tidemark.functions.columns import count_up_to, quoted
+from tidemark.functions.instants import EXACT_TIME_OPTIONS
 
 # The mean number of rows in a slice of a hot key. Slices grow beyond it only when there would
 # otherwise be more than _SLICES_PER_PARTITION for each shuffle partition.
@@ -29,8 +30,6 @@ _DEFAULT_BROADCAST_BYTES = 32 << 20
 _BYTES_PER_BROADCAST_ROW = 32
 _FIXED_WIDTH = (BooleanType, NumericType, TimestampType)
 
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -59,7 +58,7 @@ class HotKeys:
             .orderBy("draw")
             .limit(min(_SLICES_PER_PARTITION * partitions, _MAX_CUTS))
         )
-        as_text = drawn.orderBy("cut").select("cut._key_hash", F.to_json("cut", _EXACT_TIMES))
+        as_text = drawn.orderBy("cut").select("cut._key_hash", F.to_json("cut", EXACT_TIME_OPTIONS))
         cuts = as_text.collect()
         draws = Counter(key_hash for key_hash, _ in cuts)
         hot = {key_hash: count for key_hash, count in draws.items() if count > 1}
@@ -75,8 +74,9 @@ class HotKeys:
 
     def slice_number(self) -> Column:
         """A row's slice: 0 for a cold key, and never falling along the order of a hot one."""
-        cuts = F.from_json(F.lit(self.cuts_json), ArrayType(self.cut_type), _EXACT_TIMES)
-        passed = count_up_to(cuts, sum(self.cuts_per_key.values()), _position(self.keys, self.order))
+        cuts = F.from_json(F.lit(self.cuts_json), ArrayType(self.cut_type), EXACT_TIME_OPTIONS)
+        position = _position(self.keys, self.order)
+        passed = count_up_to(cuts, sum(self.cuts_per_key.values()), position)
         return F.when(self.is_hot(), passed).otherwise(0)
 
 

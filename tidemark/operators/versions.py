@@ -41,7 +41,8 @@ def newest_per_key(rows: DataFrame, order: VersionOrder, *also: Column) -> DataF
 
     This is an aggregation, so a hot key reaches the shuffle as one row per input partition.
     """
-    grouped = rows.groupBy(*map(quoted, order.keys)).agg(winner(rows, order).alias("_winner"), *also)
+    best = winner(rows, order).alias("_winner")
+    grouped = rows.groupBy(*map(quoted, order.keys)).agg(best, *also)
     unpacked = [
         quoted(name) if name in order.keys else f"_winner.{quoted(name)}" for name in rows.columns
     ]
@@ -68,5 +69,5 @@ def recency(rows: DataFrame, column: str) -> Column:
     elif isinstance(data_type, IntegralType):
         number = value
     else:
-        raise TypeError(f"versions are ordered by times or integers, not {data_type.simpleString()}")
+        raise TypeError(f"{column} must be a time or an integer, not {data_type.simpleString()}")
     return or_default(number.cast("long"), _OLDEST)

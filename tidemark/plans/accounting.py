@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.instants import lag_ms
+from tidemark.functions.instants import EXACT_TIME_OPTIONS, lag_ms
 from tidemark.functions.metric_lines import DOC_COUNT, LAG, POTENTIAL_LAG, format_metric
 from tidemark.operators.marks import OPERATIONS, classify, is_applied, operation_statistics
 from tidemark.sources.changes import ORIGINS, combine
 
-_LOG_FILE_OPTIONS = {"sep": "\t", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_LOG_FILE_OPTIONS = {"sep": "\t", **EXACT_TIME_OPTIONS}
 
 
 def count_operations(live: DataFrame, scan: DataFrame) -> DataFrame:
     """``source, op, n`` when both writers share one journal, with a row for every combination."""
-    classified = classify(combine(live, scan), arrival=["received_at", "origin_rank", "seq"])
+    classified = classify(combine(live, scan))
     zeros = (
         live.sparkSession.range(0, 1, numPartitions=1)
         .select(F.explode(F.lit(list(ORIGINS))).alias("origin"))
@@ -31,7 +31,8 @@ def lag_distribution(live: DataFrame, scanned: DataFrame) -> DataFrame:
 
     Each source is replayed against a journal of its own.
     """
-    changes = combine(live, scanned).withColumn("own_key", F.concat_ws("/", "rel_path", "origin"))
+    both = live.unionByName(scanned, allowMissingColumns=True)
+    changes = both.withColumn("own_key", F.concat_ws("/", "rel_path", "origin"))
     measure = F.when(is_applied(), LAG).otherwise(POTENTIAL_LAG).alias("measure")
     source = F.col("origin").alias("source")
     return operation_statistics(classify(changes, key="own_key"), source, measure)

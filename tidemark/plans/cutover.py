@@ -1,4 +1,4 @@
-"""Starting a migration safely, rehearsing it, and finishing it.
+"""Starting a migration safely, and finishing it.
 
 The live sync takes the commits after the sync start and the backfill those up to it. Nothing falls
 between the two only if the scan reads the source well after the sync start.
@@ -13,19 +13,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import checksums, names
 from tidemark.functions.columns import or_default
 from tidemark.functions.instants import EPOCH, Instant, instant, parse_instant
-from tidemark.operators import comparison
-from tidemark.operators.marks import gate
-from tidemark.plans.backfill import backfill, exclude_journal
 from tidemark.plans.log_metrics import recent_operations
-from tidemark.plans.report import difference_line, write_report
+from tidemark.plans.report import write_report
 from tidemark.plans.verify import Verification
 from tidemark.sinks.destination import Destination
-from tidemark.sinks.scratch import materialize
-from tidemark.sinks.store import Store
-from tidemark.sources.changes import BACKFILL, LIVE, decode_feed
+from tidemark.sources.changes import BACKFILL, LIVE
 
 # How long after the sync start the scan may begin.
 SETTLING_TIME = timedelta(minutes=2)
@@ -113,60 +107,6 @@ def check_sync_starts(
     )
 
 
-def rehearse(
-    scan_responses: DataFrame,
-    change_events: DataFrame,
-    source: DataFrame,
-    destination: Destination,
-    report: Store,
-    *,
-    sync_start: Instant,
-    exported_at: Instant,
-) -> DataFrame:
-    """Migrate what had arrived when ``source`` was exported, and check the result against it.
-
-    Every difference goes to the ``differences`` table of ``report``. Returns per collection the
-    documents on each side and how many are missing, extra and mismatched.
-    """
-    arrived = F.col("received_at") <= instant(exported_at)
-    live_changes = gate(decode_feed(change_events.where(arrived)), sync_start)
-    backfill(scan_responses.where(arrived), destination)
-    destination.apply(live_changes)
-
-    sides = comparison.both_sides(
-        comparison.by_path(exclude_journal(source)),
-        comparison.by_path(exclude_journal(destination.documents())),
-    )
-    pairs = comparison.pair_documents(comparison.with_digests(sides), keep=["content_hash"])
-    hashes = {f"{side}_hash": checksums.digest_text(f"{side}_content_hash") for side in ("src", "dst")}
-    # Equal documents lose their path here, so they shrink to one counted row per collection.
-    differs = F.isnotnull("kind")
-    outcomes = materialize(
-        pairs.withColumns(hashes)
-        .groupBy(
-            names.collection_id("rel_path").alias("collection_id"),
-            "kind",
-            F.when(differs, F.col("rel_path")).alias("rel_path"),
-            F.when(differs, difference_line()).alias("line_text"),
-        )
-        .count(),
-        "outcomes",
-    )
-    report.publish("differences", outcomes.where(differs).drop("count"))
-
-    def documents(counted: Column) -> Column:
-        return F.sum(F.when(counted, F.col("count")).otherwise(0))
-
-    kind = F.col("kind")
-    return outcomes.groupBy("collection_id").agg(
-        documents(~kind.eqNullSafe(comparison.EXTRA)).alias("src_docs"),
-        documents(~kind.eqNullSafe(comparison.MISSING)).alias("dst_docs"),
-        documents(kind == comparison.MISSING).alias("missing"),
-        documents(kind == comparison.EXTRA).alias("extra"),
-        documents(kind == comparison.MISMATCH).alias("mismatched"),
-    )
-
-
 @dataclass(frozen=True)
 class CutoverOutcome:
     """What `finalize` found and did."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import or_default, widened
-from tidemark.functions.instants import MINUTE, ceil_time, floor_time, micros, whole_steps
+from tidemark.functions.instants import MINUTE, SECOND, ceil_time, floor_time, micros, whole_steps
 from tidemark.operators.rollup import Rollup
 from tidemark.sources.logs import applied_lags, live_operations
 
@@ -58,6 +58,10 @@ def _mean(total: str, count: str) -> Column:
     return F.try_divide(F.col(total).cast("double"), count)
 
 
+def _with_rate(counts: DataFrame, span: timedelta) -> DataFrame:
+    return counts.withColumn("per_second", F.col("n") / span.total_seconds())
+
+
 def _lag_contribution() -> dict[str, Column]:
     return {
         "n": F.isnotnull("lag_ms").cast("long"),
@@ -93,7 +97,7 @@ LIVE_THROUGHPUT = Panel(
     time="logged_at",
     contribution=lambda: {"n": F.lit(1)},
     rollup=Rollup(["minute_start", "op"], {"n": F.sum}),
-    readings=lambda measures: measures.withColumn("per_second", F.col("n") / MINUTE.total_seconds()),
+    readings=lambda measures: _with_rate(measures, MINUTE),
 )
 
 # Lag as a ratio of sums over all instances, never a mean of means.
@@ -102,7 +106,9 @@ MEAN_LAG = Panel(
     records=applied_lags,
     time="logged_at",
     contribution=_lag_contribution,
-    rollup=Rollup(["minute_start"], {"n": F.sum, "unmatched": F.sum, "sum_ms": F.sum, "max_ms": F.max}),
+    rollup=Rollup(
+        ["minute_start"], {"n": F.sum, "unmatched": F.sum, "sum_ms": F.sum, "max_ms": F.max}
+    ),
     readings=_lag_readings,
 )
 
@@ -119,7 +125,7 @@ BACKFILL_PROGRESS = Panel(
 )
 
 
-def sliding_throughput(window: timedelta = MINUTE, step: timedelta = timedelta(seconds=10)) -> Panel:
+def sliding_throughput(window: timedelta = MINUTE, step: timedelta = 10 * SECOND) -> Panel:
     """Live operations per second in the ``window`` up to and including each multiple of ``step``.
 
     Entries are counted per step first, so only those counts are repeated for overlapping windows.
@@ -129,12 +135,12 @@ def sliding_throughput(window: timedelta = MINUTE, step: timedelta = timedelta(s
     def readings(per_step: DataFrame) -> DataFrame:
         first_end = F.unix_micros("step_end")
         window_ends = F.sequence(first_end, first_end + last_offset, F.lit(micros(step)))
-        return (
+        per_window = (
             per_step.withColumn("end", F.explode(window_ends))
             .groupBy(F.timestamp_micros("end").alias("window_end"), "op")
             .agg(F.sum("n").alias("n"))
-            .withColumn("per_second", F.col("n") / window.total_seconds())
         )
+        return _with_rate(per_window, window)
 
     return Panel(
         name="sliding_throughput",

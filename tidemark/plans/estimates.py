@@ -36,7 +36,7 @@ def changed_documents(live: DataFrame) -> DataFrame:
         floor_time("commit_time", HOUR).alias("hour_start"),
     ).agg(F.count("*").alias("deliveries"), F.hll_sketch_agg("doc_name", _HLL_BITS).alias("sketch"))
     # A root has one row per hour here, however many changes it has.
-    so_far = Window.partitionBy("root").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("root").orderBy("hour_start")
     return hourly.select(
         "root",
         "hour_start",

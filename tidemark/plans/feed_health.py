@@ -20,8 +20,8 @@ def lost_commits(live: DataFrame, sync_start: Instant) -> DataFrame:
 
     ``noticed_by`` and ``noticed_at`` tell which delivery first gave the loss away.
     """
-    own_and_previous = F.posexplode(F.array("commit_time", "previous_commit"))
-    sightings = live.select("rel_path", "seq", "received_at", own_and_previous.alias("role", "lost_time"))
+    own_and_previous = "posexplode(array(commit_time, previous_commit)) AS (role, lost_time)"
+    sightings = live.selectExpr("rel_path", "seq", "received_at", own_and_previous)
     return (
         sightings.where(F.col("lost_time") > instant(sync_start))
         .groupBy("rel_path", "lost_time")
@@ -104,11 +104,12 @@ def backlog(live: DataFrame, schedule: Schedule) -> DataFrame:
     spread over their checks, so a long outage does not multiply the rows.
     """
     first, last = F.col("first"), F.col("last")
+    made, arrived = schedule.tick_at_or_after("commit_time"), schedule.tick_at_or_after("arrival")
     spans = (
         live.groupBy("rel_path", "commit_time")
         .agg(F.min("received_at").alias("arrival"))
-        .withColumn("first", F.greatest(schedule.tick_at_or_after("commit_time"), F.lit(0)))
-        .withColumn("last", F.least(schedule.tick_at_or_after("arrival") - 1, F.lit(schedule.last_tick)))
+        .withColumn("first", F.greatest(made, F.lit(0)))
+        .withColumn("last", F.least(arrived - 1, F.lit(schedule.last_tick)))
         .where(first <= last)
         .groupBy("rel_path", "first", "last")
         .agg(F.count("*").alias("commits"), F.min("commit_time").alias("oldest"))
@@ -120,12 +121,16 @@ def backlog(live: DataFrame, schedule: Schedule) -> DataFrame:
     per_check = (
         spans.withColumn("uncovered_from", F.greatest(first, covered + 1))
         .groupBy("first", "last", "uncovered_from")
-        .agg(F.sum("commits").alias("commits"), F.count("*").alias("docs"), F.min("oldest").alias("oldest"))
+        .agg(
+            F.sum("commits").alias("commits"),
+            F.count("*").alias("docs"),
+            F.min("oldest").alias("oldest"),
+        )
         .withColumn("tick", F.explode(F.sequence(first, last)))
         .groupBy("tick")
         .agg(
             F.sum("commits").alias("pending"),
-            F.sum(F.when(F.col("tick") >= F.col("uncovered_from"), F.col("docs"))).alias("documents"),
+            F.expr("sum(docs) FILTER (WHERE tick >= uncovered_from)").alias("documents"),
             F.min("oldest").alias("oldest_commit"),
         )
     )

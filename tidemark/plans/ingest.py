@@ -79,7 +79,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         return F.when(F.col("status") == op_requests.ACCEPTED, F.size(lines)).otherwise(0)
 
     counts = [count(operation).alias(f"{operation}s") for operation in op_requests.OPERATIONS]
-    return op_requests.check_requests(requests).select("request_id", "status", "bad_line_no", *counts)
+    checked = op_requests.check_requests(requests)
+    return checked.select("request_id", "status", "bad_line_no", *counts)
 
 
 def load_requests(requests: DataFrame, store: Store, run_id: str | None = None) -> DataFrame:
@@ -93,7 +94,7 @@ def load_requests(requests: DataFrame, store: Store, run_id: str | None = None)
     table = KeyedTable(store, "rows", _REQUEST_ORDER)
     table.upsert(op_requests.accepted_operations(checked), run_id, {QUARANTINE_TABLE: rejected})
     surviving = table.read().where(F.col("operation") != "delete")
-    return surviving.select("doc_id", "request_id", F.unix_millis("received_at").alias("written_ms"))
+    return surviving.selectExpr("doc_id", "request_id", "unix_millis(received_at) AS written_ms")
 
 
 def rejected_requests(store: Store) -> DataFrame:

@@ -34,13 +34,14 @@ def coverage_gaps(documents: DataFrame) -> DataFrame:
     collection id (``name_filtered``).
     """
     located = _located(documents)
-    roots = materialize(located.selectExpr("root AS collection_id", "true AS is_root").distinct(), "roots")
-    users = located.where(~names.has_journal_segment("rel_path")).select("rel_path", "collection_id")
+    distinct_roots = located.selectExpr("root AS collection_id", "true AS is_root").distinct()
+    roots = materialize(distinct_roots, "roots")
+    users = located.where(~names.has_journal_segment("rel_path"))
     matched = lookup(users, roots, ["collection_id"], spread_by=["rel_path"], likely_small=True)
     reason = F.when(F.isnull("is_root"), "not_scanned").when(
         names.mentions_journal("rel_path"), "name_filtered"
     )
-    return matched.select("rel_path", "collection_id", reason.alias("reason")).dropna(subset="reason")
+    return matched.select("rel_path", "collection_id", reason.alias("reason")).dropna()
 
 
 def export_collection(documents: DataFrame, collection: str, folder: str) -> DataFrame:
@@ -55,7 +56,9 @@ def export_collection(documents: DataFrame, collection: str, folder: str) -> Dat
     written = reader.parquet(folder).select("*", "_metadata.file_name", "_metadata.row_index")
 
     # One row per file, and there are no more files than shuffle partitions.
-    files = written.groupBy("file_name").agg(F.min("doc_name").alias("first"), F.count("*").alias("rows"))
+    files = written.groupBy("file_name").agg(
+        F.min("doc_name").alias("first"), F.count("*").alias("rows")
+    )
     rows_before = F.sum("rows").over(Window.orderBy("first")) - F.col("rows")
     offsets = files.select("file_name", rows_before.alias("rows_before"))
     return written.join(F.broadcast(offsets), "file_name").select(
@@ -91,7 +94,7 @@ def key_ranges(documents: DataFrame, range_docs: int = 100, max_ranges: int = 50
 
 
 def field_census(documents: DataFrame) -> DataFrame:
-    """Per collection, field path and kind: how many documents have it, and whether kinds are mixed."""
+    """Per collection, field path and kind: how many documents have it, and if kinds are mixed."""
     grouped = documents.withColumn("collection_id", names.collection_id("doc_name"))
     sizes = grouped.groupBy("collection_id").agg(F.count("*").alias("collection_docs"))
     # A field has one row for each of the twelve kinds at most.
@@ -112,6 +115,5 @@ def field_census(documents: DataFrame) -> DataFrame:
 
 
 def _located(documents: DataFrame) -> DataFrame:
-    return by_path(documents).withColumns(
-        {"root": names.root_collection("rel_path"), "collection_id": names.collection_id("rel_path")}
-    )
+    root, collection = names.root_collection("rel_path"), names.collection_id("rel_path")
+    return by_path(documents).withColumns({"root": root, "collection_id": collection})

@@ -9,7 +9,7 @@ from tidemark.functions import names
 from tidemark.functions.instants import Instant, instant
 from tidemark.functions.names import Database
 from tidemark.operators.comparison import user_documents
-from tidemark.operators.marks import FEED_ORDER, is_newer
+from tidemark.operators.marks import COMBINED_ARRIVAL, FEED_ORDER, is_newer
 from tidemark.operators.running import before, with_running
 from tidemark.operators.skew import lookup
 from tidemark.operators.versions import newest_per_key
@@ -18,7 +18,7 @@ from tidemark.sources.changes import BACKFILL, LIVE, combine
 
 
 def look_up_marks(pending: DataFrame, journal: DataFrame) -> DataFrame:
-    """Judge each pending mutation against the stored journal alone, not against the others."""
+    """Compare each pending mutation with the stored journal alone, not with the others."""
     entries = journal.withColumn("in_journal", F.lit(True))
     wanted = pending.select("seq", "journal_key", "commit_time")
     return lookup(wanted, entries, ["journal_key"], spread_by=["seq"]).select(
@@ -60,10 +60,8 @@ def tombstones(live: DataFrame, scanned: DataFrame) -> DataFrame:
     scanned versions that are no newer than it.
     """
     last = newest_per_key(live.select(*FEED_ORDER.columns, "deleted"), FEED_ORDER)
-    deletes = materialize(
-        last.where("deleted").selectExpr("rel_path", "commit_time AS deleted_at", "seq AS deleted_by"),
-        "tombstones",
-    )
+    columns = ["rel_path", "commit_time AS deleted_at", "seq AS deleted_by"]
+    deletes = materialize(last.where("deleted").selectExpr(*columns), "tombstones")
     writes = combine(live.where(~F.col("deleted")), scanned)
     met = lookup(
         writes, deletes, ["rel_path"], spread_by=["origin", "seq"], how="inner", likely_small=True
@@ -91,9 +89,7 @@ def races(live: DataFrame, scanned: DataFrame) -> DataFrame:
     # The greatest of these is the latest commit, and of equal commits the first delivery.
     change = F.struct("commit_time", F.bitwise_not("seq").alias("earliness"), "deleted")
     arrivals = combine(live, scanned).withColumn("change", F.when(F.col("origin") == LIVE, change))
-    met = with_running(
-        arrivals, ["rel_path"], ["received_at", "origin_rank", "seq"], leader=before(F.max, "change")
-    )
+    met = with_running(arrivals, ["rel_path"], COMBINED_ARRIVAL, leader=before(F.max, "change"))
     scan_time, live_time = F.col("commit_time"), F.col("leader.commit_time")
     outcome = (
         F.when(scan_time > live_time, "scan_newer")

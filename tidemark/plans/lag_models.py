@@ -26,7 +26,7 @@ _MIN_LOG_SPREAD = 0.05
 
 
 def minute_profile(entries: DataFrame) -> DataFrame:
-    """Per minute with metric lines: ``ops_per_second``, the number of ``lags`` and ``median_ms``."""
+    """Per minute with entries: ``ops_per_second``, the number of ``lags`` and ``median_ms``."""
     operations = _records(entries, DOC_COUNT).groupBy("minute_start").count()
     load = operations.select(
         "minute_start", (F.col("count") / MINUTE.total_seconds()).alias("ops_per_second")
@@ -74,9 +74,8 @@ def find_anomalies(entries: DataFrame, threshold: float = 3.5, min_ratio: float
     usual_rate, rate_spread = _centre_and_spread(profile, rate)
     expected_rate = F.lit(math.exp(usual_rate))
 
-    throughput = _minute_rows(
-        profile, "throughput", F.col("ops_per_second"), expected_rate, (rate - usual_rate) / rate_spread
-    )
+    score = (rate - usual_rate) / rate_spread
+    throughput = _minute_rows(profile, "throughput", F.col("ops_per_second"), expected_rate, score)
     judged = reduce(
         DataFrame.unionByName,
         [throughput, _minute_lags(profile), _instance_lags(entries, profile)],

@@ -15,7 +15,7 @@ from tidemark.sinks.scratch import materialize
 
 
 def audit_references(documents: DataFrame, source: Database, destination: Database) -> DataFrame:
-    """Per migrated document and reference: which database it names, and if its target came along."""
+    """Per migrated document and reference: the database it names, and if its target came too."""
     target = F.col("target")
     points_to = (
         F.when(target.startswith(source.prefix), "source")
@@ -23,12 +23,12 @@ def audit_references(documents: DataFrame, source: Database, destination: Databa
         .otherwise("other")
     )
     target_path = F.when(F.col("points_to") != "other", names.relative_path(target))
-    held = materialize(
-        _links(documents).groupBy("doc_name", "target").agg(F.count("*").cast("int").alias("occurrences")),
-        "references",
+    occurrences = F.count("*").cast("int").alias("occurrences")
+    held = materialize(_links(documents).groupBy("doc_name", "target").agg(occurrences), "links")
+    classified = (
+        by_path(held).withColumn("points_to", points_to).withColumn("target_path", target_path)
     )
-    classified = by_path(held).withColumn("points_to", points_to).withColumn("target_path", target_path)
-    migrated = by_path(documents).select(F.col("rel_path").alias("target_path"), F.lit(True).alias("found"))
+    migrated = by_path(documents).selectExpr("rel_path AS target_path", "true AS found")
     return lookup(classified, migrated, ["target_path"], spread_by=["rel_path", "target"]).select(
         "rel_path",
         "target",

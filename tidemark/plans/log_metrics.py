@@ -39,7 +39,7 @@ REPORTING_SPAN = timedelta(minutes=5)
 
 @dataclass(frozen=True)
 class BucketLayout:
-    """Linear buckets: 0 is the underflow, 1 to ``finite`` are ``width`` wide, the last overflows."""
+    """Linear buckets: 0 is the underflow, 1 to ``finite`` are ``width`` wide, then overflow."""
 
     name: str
     offset: int
@@ -72,7 +72,9 @@ def publish_metric_series(entries: DataFrame, store: Store) -> DataFrame:
     ``unusable_lags`` table. Both tables are replaced together, so a rerun doubles nothing.
     """
     is_count = F.col("metric") == DOC_COUNT
-    labels = [or_default(F.when(is_count, F.col(name)), "").alias(name) for name in ("source", "op")]
+    labels = [
+        or_default(F.when(is_count, F.col(name)), "").alias(name) for name in ("source", "op")
+    ]
     lag = F.when(~is_count, F.col("lag_ms"))
     usable = is_count | lag.isNotNull()
     per_minute = (
@@ -87,9 +89,10 @@ def publish_metric_series(entries: DataFrame, store: Store) -> DataFrame:
         )
     )
     with cached(per_minute):
+        unusable = per_minute.where("unusable > 0")
         tables = {
             "series": per_minute.where("n > 0").drop("unusable"),
-            "unusable_lags": per_minute.where("unusable > 0").select("minute_start", "metric", "unusable"),
+            "unusable_lags": unusable.select("minute_start", "metric", "unusable"),
         }
         store.commit(tables, replace=tables)
     return store.read("series")
@@ -103,7 +106,7 @@ def recent_operations(entries: DataFrame, now: Instant, span: timedelta = QUIET_
 
 
 def propagation_checks(entries: DataFrame, schedule: Schedule) -> DataFrame:
-    """At each check: whether propagation has gone ``quiet``, and whether metrics are ``reporting``."""
+    """At each check: whether propagation is ``quiet``, and whether metrics are ``reporting``."""
     quiet_steps = whole_steps(QUIET_SPAN, schedule.step)
     reporting_steps = whole_steps(REPORTING_SPAN, schedule.step)
     later = F.col("later")
@@ -133,9 +136,10 @@ def lag_histogram(
 ) -> DataFrame:
     """``metric, layout, bucket, lower_ms, n`` for both lag metrics, empty buckets included."""
     metrics = [LAG, POTENTIAL_LAG]
-    lags = metric_records(entries, metrics).select("entry_id", "metric", "lag_ms").dropna().distinct()
+    records = metric_records(entries, metrics).select("entry_id", "metric", "lag_ms")
+    lags, lag = records.dropna().distinct(), F.col("lag_ms")
     places = [
-        F.struct(F.lit(layout.name).alias("layout"), layout.bucket_of(F.col("lag_ms")).alias("bucket"))
+        F.struct(F.lit(layout.name).alias("layout"), layout.bucket_of(lag).alias("bucket"))
         for layout in layouts
     ]
     keys = ["metric", "layout", "bucket"]

@@ -50,21 +50,14 @@ def lag_report(
     """
     probes = _with_cycle(earliest(sightings(polls)), cycles, spread_by="probe_id")
     with cached(probes.where(_in_time(timeout)).select("cycle_id", "lag_ms")) as in_time:
-        percentiles = exact_percentiles(in_time, "lag_ms", by="cycle_id", pooled=True)
         per_cycle = (
             cycles.join(in_time.groupBy("cycle_id").count(), "cycle_id", "left")
             .withColumn("received", or_default("count", 0))
             .withColumn("timed_out", F.col("received") < F.col("docs_written"))
         )
-        pooled = per_cycle.agg(
-            F.lit(None), or_default(F.sum("received"), 0), or_default(F.bool_or("timed_out"), False)
-        )
-        arrivals = per_cycle.select("cycle_id", "received", "timed_out").union(pooled)
-        same_cycle = F.col("cycle_id").eqNullSafe(F.col("of_cycle"))
-        statistics = arrivals.join(percentiles.withColumnRenamed("cycle_id", "of_cycle"), same_cycle, "left")
         warning = F.format_string(_WARNING, "cycle_id", "received", "docs_written").alias("warning")
         tables = {
-            "statistics": statistics.drop("of_cycle").fillna(0, ["n"]),
+            "statistics": _statistics(per_cycle, in_time),
             "warnings": per_cycle.where("timed_out").select("cycle_id", warning),
         }
         written = store.commit(tables, replace=tables)
@@ -104,6 +97,16 @@ def completeness(
     )
 
 
+def _statistics(per_cycle: DataFrame, lags: DataFrame) -> DataFrame:
+    pooled = per_cycle.selectExpr(
+        "NULL", "coalesce(sum(received), 0)", "coalesce(bool_or(timed_out), false)"
+    )
+    arrivals = per_cycle.select("cycle_id", "received", "timed_out").union(pooled)
+    percentiles = exact_percentiles(lags.toDF("cycle", "lag_ms"), "lag_ms", "cycle", pooled=True)
+    same_cycle = F.col("cycle_id").eqNullSafe(F.col("cycle"))
+    return arrivals.join(percentiles, same_cycle, "left").drop("cycle").fillna(0, ["n"])
+
+
 def _with_cycle(rows: DataFrame, cycles: DataFrame, spread_by: str) -> DataFrame:
     return lookup(rows, cycles, ["cycle_id"], spread_by=[spread_by], how="inner", likely_small=True)
 
@@ -116,4 +119,4 @@ def _log_warnings(store: Store, total: int) -> None:
     for row in store.read("warnings").orderBy("cycle_id").take(min(total, _MAX_LOGGED_WARNINGS)):
         log.warning("%s", row.warning)
     if total > _MAX_LOGGED_WARNINGS:
-        log.warning("%d cycles timed out; the warnings table in %s lists them all", total, store.root)
+        log.warning("%d cycles timed out; see the warnings table in %s", total, store.root)

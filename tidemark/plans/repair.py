@@ -9,7 +9,16 @@ from tidemark.functions import names
 from tidemark.functions.columns import or_default
 from tidemark.functions.instants import Instant, instant
 from tidemark.functions.names import Database
-from tidemark.operators.comparison import EXTRA, MISSING, by_path, diff_documents, user_documents
+from tidemark.operators.comparison import (
+    EXTRA,
+    MISSING,
+    both_sides,
+    by_path,
+    diff_digests,
+    diff_documents,
+    user_documents,
+    with_digests,
+)
 from tidemark.operators.skew import broadcast_if_small
 from tidemark.sinks.destination import Destination
 from tidemark.sinks.scratch import materialize
@@ -29,14 +38,14 @@ def repair(
     fields are not rewritten. If the live sync has run on since the export, give ``exported_at``:
     documents with a later mark are ahead of the export rather than wrong, and are left alone.
     """
-    differences = materialize(_differences(source, destination, exported_at), "differences")
+    expected = materialize(_fingerprints(source), "fingerprints")
+    differences = materialize(_differences(expected, destination, exported_at), "differences")
     kind = F.col("kind")
     writes = by_path(source).drop("doc_name").join(differences, "rel_path")
-    corrections = materialize(
-        writes.unionByName(differences.where(kind == EXTRA), allowMissingColumns=True), "corrections"
-    )
-    if destination.correct(corrections.withColumn("deleted", kind == EXTRA)):
-        remaining = _differences(source, destination, exported_at).count()
+    planned = writes.unionByName(differences.where(kind == EXTRA), allowMissingColumns=True)
+    corrections = materialize(planned.withColumn("deleted", kind == EXTRA), "corrections")
+    if destination.correct(corrections):
+        remaining = _differences(expected, destination, exported_at).count()
         if remaining:
             raise RepairFailed(f"{remaining} documents still differ from the source")
     action = F.when(kind == MISSING, "create").when(kind == EXTRA, "delete").otherwise("overwrite")
@@ -96,8 +105,14 @@ def explain_differences(
     )
 
 
-def _differences(source: DataFrame, destination: Destination, exported_at: Instant | None) -> DataFrame:
-    differences = diff_documents(user_documents(source), user_documents(destination.documents()))
+def _fingerprints(documents: DataFrame) -> DataFrame:
+    return with_digests(user_documents(documents)).select("rel_path", "fingerprint")
+
+
+def _differences(
+    expected: DataFrame, destination: Destination, exported_at: Instant | None
+) -> DataFrame:
+    differences = diff_digests(both_sides(expected, _fingerprints(destination.documents())))
     if exported_at is None:
         return differences
     ahead = destination.journal().where(F.col("hwm") > instant(exported_at))

@@ -123,7 +123,9 @@ def compare_table_shards(
     return comparison.compare_shards(digests)
 
 
-def _value_columns(source: DataFrame, keys: Sequence[str], values: Sequence[str] | None) -> list[str]:
+def _value_columns(
+    source: DataFrame, keys: Sequence[str], values: Sequence[str] | None
+) -> list[str]:
     return sorted(set(source.columns) - set(keys) if values is None else values)
 
 

@@ -22,7 +22,7 @@ def sync_start_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cutover_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether four candidate sync starts suit the scan, and the documents each would leave stale."""
+    """Whether four candidate sync starts suit the scan, and what each would leave stale."""
     return cutover.check_sync_starts(
         tables.SCAN_RESPONSES.load(spark, data_dir),
         scenario.source_versions(spark, data_dir),

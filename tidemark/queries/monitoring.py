@@ -75,4 +75,5 @@ def lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probe_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per probe cycle, the probes that came in time, late or never."""
-    return probes.completeness(PROBE_CYCLES.load(spark, data_dir), PROBE_POLLS.load(spark, data_dir))
+    cycles, polls = PROBE_CYCLES.load(spark, data_dir), PROBE_POLLS.load(spark, data_dir)
+    return probes.completeness(cycles, polls)

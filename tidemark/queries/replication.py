@@ -12,6 +12,7 @@ from tidemark.functions import names
 from tidemark.functions.instants import seconds_and_nanos
 from tidemark.plans import cutover, ingest
 from tidemark.plans.backfill import backfill, copy_export
+from tidemark.plans.rehearsal import rehearse
 from tidemark.plans.repair import repair
 from tidemark.plans.typed_tables import TypedReplica
 from tidemark.queries import scenario
@@ -130,9 +131,8 @@ def op_requests_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treat ``events`` as the change log of a table of users, in which an error is a delete."""
     values = ["event_type", "value", "props"]
-    replica = TypedReplica(
-        scenario.new_store(spark), keys=["user_id"], time="ts", values=values, ties=["event_id", *values]
-    )
+    store = scenario.new_store(spark)
+    replica = TypedReplica(store, ["user_id"], "ts", values, ties=["event_id", *values])
     replica.apply(spark.read.parquet(f"{data_dir}/events.parquet"), F.col("event_type") == "error")
     return replica.rows()
 
@@ -147,7 +147,7 @@ def repair_destination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migrate_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the migration up to the export; per collection, how the result differs from it."""
-    return cutover.rehearse(
+    return rehearse(
         tables.SCAN_RESPONSES.load(spark, data_dir),
         tables.CHANGE_EVENTS.load(spark, data_dir),
         tables.SOURCE_DOCS.load(spark, data_dir),

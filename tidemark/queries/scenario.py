@@ -44,7 +44,8 @@ def new_destination(spark: SparkSession, *, tally_documents: bool = False) -> De
 def loaded_destination(spark: SparkSession, data_dir: str) -> Destination:
     """A writable copy of the exported destination and its journal."""
     destination = new_destination(spark)
-    destination.load(tables.DEST_DOCS.load(spark, data_dir), tables.DEST_JOURNAL.load(spark, data_dir))
+    documents = tables.DEST_DOCS.load(spark, data_dir)
+    destination.load(documents, tables.DEST_JOURNAL.load(spark, data_dir))
     return destination
 
 

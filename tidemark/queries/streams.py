@@ -13,13 +13,8 @@ from tidemark.queries.scenario import SYNC_START, VERIFIED_COLLECTION, new_store
 from tidemark.sources import tables
 from tidemark.sources.changes import decode_feed, mutations
 from tidemark.sources.logs import sink_entries
-from tidemark.streaming.monitors import (
-    ChecksumMonitor,
-    FirstSeenMonitor,
-    PanelMonitor,
-    QuietMonitor,
-    catch_up,
-)
+from tidemark.streaming.checksums import ChecksumMonitor
+from tidemark.streaming.monitors import FirstSeenMonitor, PanelMonitor, QuietMonitor, catch_up
 from tidemark.streaming.replay import replay_feed
 
 
@@ -37,8 +32,8 @@ def stream_operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_shard_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard manifest of the live-synced parcels."""
     feed = decode_feed(tables.CHANGE_EVENTS.load_stream(spark, data_dir))
-    live = mutations(feed, after=SYNC_START).where(names.in_collection("doc_name", VERIFIED_COLLECTION))
-    return catch_up(ChecksumMonitor(new_store(spark)), live)
+    parcels = feed.where(names.in_collection("doc_name", VERIFIED_COLLECTION))
+    return catch_up(ChecksumMonitor(new_store(spark)), mutations(parcels, after=SYNC_START))
 
 
 def stream_live_throughput(spark: SparkSession, data_dir: str) -> DataFrame:

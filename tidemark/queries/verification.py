@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import journal, verify
+from tidemark.plans import diffs, journal, verify
+from tidemark.plans.drilldown import drill_down
 from tidemark.plans.repair import explain_differences
 from tidemark.plans.report import write_report
 from tidemark.plans.verify import Verification
@@ -26,7 +27,7 @@ def verify_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two passes: the written table of differences inside the shards whose checksums disagree."""
-    differences = verify.verify(*exports(spark, data_dir), VERIFIED_COLLECTION, verify.TWO_PASS_MODE)
+    differences = verify.verify(*exports(spark, data_dir), VERIFIED_COLLECTION)
     return scenario.new_store(spark).publish("differences", differences)
 
 
@@ -49,8 +50,8 @@ def verify_all_collections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_at_read_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The differences at a moment when deliveries had paused."""
-    versions = scenario.source_versions(spark, data_dir)
-    return verify.diff_at_read_time(versions, VERIFIED_COLLECTION, "2026-03-10T10:25:00Z", SYNC_START)
+    versions, read_time = scenario.source_versions(spark, data_dir), "2026-03-10T10:25:00Z"
+    return diffs.diff_at_read_time(versions, VERIFIED_COLLECTION, read_time, SYNC_START)
 
 
 def strict_shard_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,22 +72,22 @@ def sample_mismatching_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checksum_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest buckets to which checksums alone can narrow the differences."""
-    return verify.drill_down(*exports(spark, data_dir), VERIFIED_COLLECTION)
+    return drill_down(*exports(spark, data_dir), VERIFIED_COLLECTION)
 
 
 def full_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every missing, extra or different user document."""
-    return verify.full_diff(*exports(spark, data_dir))
+    return diffs.full_diff(*exports(spark, data_dir))
 
 
 def field_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields in which documents on both sides differ."""
-    return verify.field_diff(*exports(spark, data_dir))
+    return diffs.field_diff(*exports(spark, data_dir))
 
 
 def estimate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of differing documents, estimated from a tenth of the paths."""
-    return verify.estimate_drift(*exports(spark, data_dir), fraction=0.1)
+    return diffs.estimate_drift(*exports(spark, data_dir), fraction=0.1)
 
 
 def diff_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

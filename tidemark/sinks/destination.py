@@ -14,7 +14,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidemark.functions import names
 from tidemark.functions.instants import MINUTE, floor_time
@@ -34,11 +33,21 @@ EXISTING = "existing"
 PRECEDENCE = (REPAIR, EXISTING, *ORIGINS)
 
 _ROW_ORDER = VersionOrder(["journal_key"], ["hwm", "hwm_nanos"], ["origin_rank", "seq"])
-_ROW_SCHEMA = (
-    "journal_key string, doc_name string, fields_json string, create_time timestamp, "
-    "update_time timestamp, deleted boolean, journalled boolean, hwm timestamp, hwm_nanos int, "
-    "origin string, origin_rank bigint, seq bigint"
-)
+_ROW_TYPES = {
+    "journal_key": "string",
+    "doc_name": "string",
+    "fields_json": "string",
+    "create_time": "timestamp",
+    "update_time": "timestamp",
+    "deleted": "boolean",
+    "journalled": "boolean",
+    "hwm": "timestamp",
+    "hwm_nanos": "int",
+    "origin": "string",
+    "origin_rank": "bigint",
+    "seq": "bigint",
+}
+_ROW_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in _ROW_TYPES.items())
 
 _OPERATIONS = Rollup(
     ["origin", "minute_start", "op"],
@@ -67,13 +76,11 @@ class Destination:
         self.source = source
         self.database = database
         self._tally_documents = tally_documents
-        schema = StructType.fromDDL
-        self._row_schema = schema(_ROW_SCHEMA)
-        self._rows = KeyedTable(store, "rows", _ROW_ORDER, self._row_schema)
-        self._operations = MergedTable(store, "operations", _OPERATIONS, schema(_OPERATIONS_SCHEMA))
-        self._tallies = MergedTable(store, "tallies", _TALLIES, schema(_TALLIES_SCHEMA))
+        self._rows = KeyedTable(store, "rows", _ROW_ORDER, _ROW_SCHEMA)
+        self._operations = MergedTable(store, "operations", _OPERATIONS, _OPERATIONS_SCHEMA)
+        self._tallies = MergedTable(store, "tallies", _TALLIES, _TALLIES_SCHEMA)
         self._quarantine = MergedTable(
-            store, "quarantine", lambda rows: rows.distinct(), schema(_QUARANTINE_SCHEMA)
+            store, "quarantine", lambda rows: rows.distinct(), _QUARANTINE_SCHEMA
         )
 
     @classmethod
@@ -119,7 +126,7 @@ class Destination:
         return (SharedPath(spark, str(path)) / _SETTINGS_FILE).exists()
 
     def rows(self) -> DataFrame:
-        """Documents and tombstones with their marks, and the ``origin`` and ``seq`` that set them."""
+        """Documents and tombstones, with their marks and the ``origin`` and ``seq`` of these."""
         return self._rows.read()
 
     def live_rows(self) -> DataFrame:
@@ -169,7 +176,7 @@ class Destination:
         self._rows.commit(existing, commit_id=EXISTING)
 
     def apply(self, changes: DataFrame, commit_id: str | None = None) -> int:
-        """Apply one origin's decoded changes, all or nothing; return how many rows changed.
+        """Apply decoded changes, all or nothing; return how many rows changed.
 
         Only changes that beat the stored row are written, and a repeated ``commit_id`` does
         nothing. Writers need not take turns: when two commit the same document at once, reading
@@ -189,7 +196,10 @@ class Destination:
             hwm="commit_time",
             hwm_nanos=nanos,
         )
-        with self._rows.rivals_of(candidates) as rivals, self._accounts(changes, rivals) as accounts:
+        with (
+            self._rows.rivals_of(candidates) as rivals,
+            self._accounts(changes, rivals) as accounts,
+        ):
             winners = self._rows.winners(candidates, rivals)
             return self._rows.commit(winners, commit_id, alongside=accounts)
 
@@ -265,13 +275,11 @@ class Destination:
         """Shape rows for storage. A column without a SQL expression is taken as it is."""
         rank = f"array_position(array{PRECEDENCE}, {origin})"
         given = {"origin": origin, "origin_rank": rank, **expressions}
-        return rows.selectExpr(
-            *[
-                f"CAST({given.get(field.name, field.name)} AS {field.dataType.simpleString()})"
-                f" AS {field.name}"
-                for field in self._row_schema
-            ]
-        )
+        casts = [
+            f"CAST({given.get(name, name)} AS {data_type}) AS {name}"
+            for name, data_type in _ROW_TYPES.items()
+        ]
+        return rows.selectExpr(*casts)
 
 
 def columns_to_apply(changes: DataFrame) -> DataFrame:

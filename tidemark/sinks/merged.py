@@ -18,7 +18,7 @@ from tidemark.functions.columns import quoted
 from tidemark.operators.skew import broadcast_if_small
 from tidemark.operators.versions import VersionOrder, newest_per_key, recency
 from tidemark.sinks.scratch import cached
-from tidemark.sinks.store import Segment, Store
+from tidemark.sinks.store import Schema, Segment, Store
 
 MAX_SEGMENTS = 16
 
@@ -37,7 +37,7 @@ class MergedTable:
         store: Store,
         name: str,
         merge: Callable[[DataFrame], DataFrame],
-        schema: StructType | None = None,
+        schema: Schema | None = None,
     ) -> None:
         self.store = store
         self.name = name
@@ -111,7 +111,7 @@ class KeyedTable(MergedTable):
     """A table that holds the newest version of each key. Several writers may add to it at once."""
 
     def __init__(
-        self, store: Store, name: str, order: VersionOrder, schema: StructType | None = None
+        self, store: Store, name: str, order: VersionOrder, schema: Schema | None = None
     ) -> None:
         super().__init__(store, name, lambda rows: newest_per_key(rows, order), schema)
         self.order = order
@@ -143,7 +143,8 @@ class KeyedTable(MergedTable):
         if _row_count(segments) <= _MUCH_LARGER * change_count:
             yield stored
         else:
-            with cached(self._among(stored.where(self._stamp(stored) >= oldest), changes)) as rivals:
+            recent = stored.where(self._stamp(stored) >= oldest)
+            with cached(self._among(recent, changes)) as rivals:
                 yield rivals
 
     def current_versions(self, keys: DataFrame) -> DataFrame:

@@ -28,10 +28,12 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tidemark.sinks.files import SharedPath
 
+Schema = StructType | str
+
 
 @dataclass(frozen=True)
 class Segment:
-    """The rows that one commit added to one table, and their greatest stamp if one was asked for."""
+    """The rows that one commit added to one table, and their greatest stamp, if any."""
 
     table: str
     folder: str
@@ -75,17 +77,18 @@ class Store:
                 return StructType.fromJson(manifest["schemas"][table])
         raise LookupError(f"{self.root} has no table {table!r}")
 
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, table: str, schema: Schema | None = None) -> DataFrame:
         """A table as it stands now. Later commits do not change the returned DataFrame.
 
         Given a ``schema``, a table that has not been written yet reads as empty.
         """
         return self.read_segments(self.segments(table), schema or self.schema(table))
 
-    def read_segments(self, segments: Sequence[Segment], schema: StructType) -> DataFrame:
+    def read_segments(self, segments: Sequence[Segment], schema: Schema) -> DataFrame:
         """The rows of some segments."""
         if not segments:
-            return self.spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
+            row = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            return self.spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(row)))).limit(0)
         folders = [str(self.root / segment.folder) for segment in segments]
         return self.spark.read.schema(schema).parquet(*folders)
 
@@ -111,7 +114,7 @@ class Store:
         retired = [*retire, *(segment for table in replace for segment in self.segments(table))]
         manifest = {
             "sequence": self.commit_count(),
-            "schemas": {name: rows.schema.toNullable().jsonValue() for name, rows in tables.items()},
+            "schemas": {name: tables[name].schema.toNullable().jsonValue() for name in tables},
             "added": [asdict(segment) for segment in written if segment.rows],
             "retired": [segment.folder for segment in retired],
         }

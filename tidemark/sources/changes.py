@@ -150,7 +150,7 @@ def scanned_documents(scan_responses: DataFrame) -> DataFrame:
 def combine(first: DataFrame, second: DataFrame) -> DataFrame:
     """The changes of two origins together, with the ``origin_rank`` that breaks ties."""
     rank = f"array_position(array{ORIGINS}, origin) AS origin_rank"
-    return first.selectExpr("*", rank).unionByName(second.selectExpr("*", rank), allowMissingColumns=True)
+    return first.unionByName(second, allowMissingColumns=True).selectExpr("*", rank)
 
 
 def quarantine_records(changes: DataFrame) -> DataFrame:

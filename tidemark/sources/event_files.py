@@ -9,7 +9,7 @@ from tidemark.functions.instants import parse_rfc3339
 from tidemark.operators.running import with_position
 from tidemark.sinks.scratch import materialize
 from tidemark.sources.changes import BAD_TIME, LIVE, NO_TIME, UNREADABLE, as_changes
-from tidemark.sources.tables import DEFAULT_BATCH_BYTES
+from tidemark.sources.tables import DEFAULT_BATCH_BYTES, file_stream_reader
 
 # Ids and names are variants because a declared string would also take the text of a number.
 _DOCUMENT = "struct<name variant, fields string>"
@@ -23,7 +23,8 @@ def decode_event_lines(lines: DataFrame) -> DataFrame:
 
     The changes have ``commit_nanos``, and also keep ``event_id``, ``file_name`` and ``line_text``.
     """
-    event = F.when(_is_one_json_object("line_text"), F.from_json("line_text", EVENT_SCHEMA, _STRICT_JSON))
+    members = F.from_json("line_text", EVENT_SCHEMA, _STRICT_JSON)
+    event = F.when(_is_one_json_object("line_text"), members)
     commit_time, commit_nanos = parse_rfc3339("event.time")
     parsed = lines.withColumn("event", event).withColumns(
         {"commit_time": commit_time, "commit_nanos": commit_nanos}
@@ -58,7 +59,7 @@ def stream_line_files(
     spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """Stream the lines of JSON-lines files as they appear. Each micro-batch still needs numbers."""
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    reader = file_stream_reader(spark, batch_bytes)
     return _with_location(reader.text(folder, recursiveFileLookup=True))
 
 

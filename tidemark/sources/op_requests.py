@@ -52,7 +52,7 @@ def line_operation(line: Column) -> Column:
 
 
 def accepted_operations(checked: DataFrame) -> DataFrame:
-    """One row per line of the accepted requests, with its ``line_no``, ``doc_id``, ``operation``."""
+    """One row per line of the accepted requests, with ``line_no, doc_id, operation``."""
     lines = F.when(F.col("status") == ACCEPTED, F.col("lines"))
     return checked.select("request_id", "received_at", F.posexplode(lines)).select(
         "request_id",

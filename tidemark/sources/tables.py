@@ -6,7 +6,10 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
+from tidemark.functions.columns import quoted
 from tidemark.sinks.files import SharedPath
 
 DEFAULT_BATCH_BYTES = 64 << 30
@@ -14,6 +17,16 @@ DEFAULT_BATCH_BYTES = 64 << 30
 _DOCUMENT = "doc_name string, fields_json string, create_time timestamp, update_time timestamp"
 
 
+def file_stream_reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    """A reader that takes up to ``batch_bytes`` of new files per micro-batch, and overlooks none.
+
+    Left to itself, Spark skips a file that is a week older than the newest one it has seen, which
+    would lose the changes in an archive that is copied in late.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet input. Declaring the schema saves inferring it and lets the table be streamed."""
@@ -27,7 +40,7 @@ class Table:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read a file or a folder of files."""
-        return spark.read.schema(self.schema).parquet(path)
+        return self._declared(spark.read.schema(self.schema).parquet(path))
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from its usual place in a data folder."""
@@ -36,20 +49,22 @@ class Table:
     def read_stream(
         self, spark: SparkSession, path: str, batch_bytes: int | None = DEFAULT_BATCH_BYTES
     ) -> DataFrame:
-        """Stream a file, or a folder's files as they appear, ``batch_bytes`` per micro-batch."""
+        """Stream a file, or a folder's files as they appear."""
         if SharedPath(spark, path).is_file():
             # The file stream source takes a folder or a pattern, so match just this file.
             folder, separator, name = re.sub(r"([\\*?\[\]{},])", r"\\\1", path).rpartition("/")
             path = f"{folder}{separator}{{{name}}}"
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if batch_bytes is not None:
-            reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(path)
+        reader = file_stream_reader(spark, batch_bytes)
+        return self._declared(reader.schema(self.schema).parquet(path))
 
     def load_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Stream the table from its usual place in a data folder."""
         return self.read_stream(spark, self.path_in(data_dir))
 
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        """Leave out the columns that Spark adds for partition folders such as ``day=...``."""
+        return rows.selectExpr(*map(quoted, StructType.fromDDL(self.schema).names))
+
 
 # One delivery of the source's change feed: the document after and before a commit.
 CHANGE_EVENTS = Table(

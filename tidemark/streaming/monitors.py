@@ -1,4 +1,4 @@
-"""Tables that are kept current while logs, counters, probes and changes stream in.
+"""Tables that are kept current while logs, counters and probes stream in.
 
 Late rows are never dropped unless a limit is asked for.
 """
@@ -11,17 +11,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tidemark.functions import checksums, names
-from tidemark.functions.fields import field_digests
 from tidemark.operators import gaps
-from tidemark.operators.marks import FEED_ORDER
-from tidemark.operators.rollup import Rollup
 from tidemark.plans import probes
 from tidemark.plans.dashboard import Panel
 from tidemark.plans.log_metrics import QUIET_SPAN
-from tidemark.sinks.merged import KeyedTable, MergedTable
+from tidemark.sinks.merged import MergedTable
 from tidemark.sinks.scratch import cached
 from tidemark.sinks.store import Store
 from tidemark.sources.logs import live_operations
@@ -87,8 +82,8 @@ class PanelMonitor:
         def commit(batch: MicroBatch) -> None:
             self._table.commit(self._panel.partial(batch.rows), batch.commit_id)
 
-        new_records = first_copies(records)
-        return start_stream(self._panel.name, new_records, self._table.store, commit, options, "update")
+        name, store = self._panel.name, self._table.store
+        return start_stream(name, first_copies(records), store, commit, options, "update")
 
     def read(self) -> DataFrame:
         """The panel's readings."""
@@ -101,10 +96,10 @@ class FirstSeenMonitor:
     _SCHEMA = "cycle_id bigint, probe_id string, first_seen timestamp, lag_ms bigint"
 
     def __init__(self, store: Store) -> None:
-        self._table = MergedTable(store, "probes", probes.earliest, StructType.fromDDL(self._SCHEMA))
+        self._table = MergedTable(store, "probes", probes.earliest, self._SCHEMA)
 
     def start(self, polls: DataFrame, options: StreamOptions = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        """Follow a stream of probe polls. A minimum ignores copies, so the stream needs no state."""
+        """Follow a stream of probe polls. A minimum ignores copies, so it needs no state."""
 
         def commit(batch: MicroBatch) -> None:
             self._table.commit(probes.earliest(batch.rows), batch.commit_id)
@@ -127,7 +122,7 @@ class QuietMonitor:
         self._longer_than = longer_than
 
     def start(self, entries: DataFrame, options: StreamOptions = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        """Follow the sink's log. The list is redone after each batch, as late entries split spells."""
+        """Follow the sink's log. Each batch redoes the list, as late entries split spells."""
 
         def commit(batch: MicroBatch) -> None:
             with cached(batch.rows) as periods:
@@ -139,56 +134,4 @@ class QuietMonitor:
 
     def read(self) -> DataFrame:
         """``last_seen, next_seen, gap_us``; the spell that is still open has no end."""
-        return self._store.read(self._TABLE, StructType.fromDDL(self._SCHEMA))
-
-
-class ChecksumMonitor:
-    """Shard counts and checksums of the live-synced documents, so verification needs no new scan.
-
-    It stores each document's content hash. A batch takes the hashes of the documents it touches
-    out of their shards' checksums and puts the hashes of their newest versions in.
-    """
-
-    _MANIFEST = "manifest"
-    _MANIFEST_SCHEMA = "shard int, doc_count bigint, " + ", ".join(f"{n} bigint" for n in checksums.LANES)
-    _VERSIONS_SCHEMA = (
-        "rel_path string, commit_time timestamp, seq bigint, deleted boolean, content_hash binary"
-    )
-    _PER_SHARD = Rollup(["shard"], {"doc_count": F.sum, **dict.fromkeys(checksums.LANES, F.bit_xor)})
-
-    def __init__(self, store: Store) -> None:
-        self._store = store
-        self._versions = KeyedTable(store, "versions", FEED_ORDER, StructType.fromDDL(self._VERSIONS_SCHEMA))
-
-    def start(self, live: DataFrame, options: StreamOptions = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        """Follow a stream of decoded mutations."""
-        narrow = live.select(*FEED_ORDER.columns, "deleted", "fields_json")
-        return start_stream("checksums", narrow, self._store, self._commit, options)
-
-    def read(self) -> DataFrame:
-        """``shard, doc_count, checksum`` of each shard that has documents."""
-        return self._manifest().select("shard", "doc_count", checksums.lanes_text().alias("checksum"))
-
-    def _manifest(self) -> DataFrame:
-        return self._store.read(self._MANIFEST, StructType.fromDDL(self._MANIFEST_SCHEMA))
-
-    def _commit(self, batch: MicroBatch) -> None:
-        content_hash = field_digests("fields_json")["content_hash"]
-        hashed = self._versions.merge(batch.rows).withColumn("content_hash", content_hash)
-        with (
-            cached(hashed.drop("fields_json")) as incoming,
-            cached(self._versions.current_versions(incoming)) as previous,
-        ):
-            current = self._versions.merge(incoming.unionByName(previous))
-            shares = self._shares(current, 1).unionByName(self._shares(previous, -1))
-            manifest = self._PER_SHARD(shares.unionByName(self._manifest())).where("doc_count > 0")
-            tables = {self._MANIFEST: manifest}
-            self._versions.commit(current, batch.commit_id, alongside=tables, replace=tables)
-
-    @staticmethod
-    def _shares(versions: DataFrame, sign: int) -> DataFrame:
-        return versions.where(~F.col("deleted")).select(
-            names.shard("rel_path").alias("shard"),
-            F.lit(sign).alias("doc_count"),
-            *checksums.split_lanes("content_hash"),
-        )
+        return self._store.read(self._TABLE, self._SCHEMA)

@@ -32,9 +32,9 @@ class PlannedStop(Exception):
 def deliver_in_order(
     change_events: DataFrame, min_parts: int = MIN_PARTS, part_rows: int = PART_ROWS
 ) -> Iterator[DataFrame]:
-    """Cut a feed into consecutive parts and deliver them to a folder, one per iteration.
+    """Cut a feed into consecutive parts and deliver them to a scratch folder, one per iteration.
 
-    Each iteration yields the same stream over that folder, now one part longer.
+    Each iteration yields a stream over that folder, which is then one part longer.
     """
     spark = change_events.sparkSession
     parts = max(min_parts, math.ceil(change_events.count() / part_rows))
@@ -43,16 +43,17 @@ def deliver_in_order(
 
     folder = scratch_folder(spark, "replay")
     waiting, delivered = folder / "waiting", folder / "delivered"
-    part = count_up_to(F.lit(starts), len(starts), F.col("delivery_id"))
-    # Half of a feed's bytes are the fields of replaced versions, which no sync reads.
-    lean = F.col("payload").dropFields("old_value.fields_json")
-    change_events.withColumns({"part": part, "payload": lean}).write.parquet(str(waiting), partitionBy="part")
+    columns = {
+        "part": count_up_to(F.lit(starts), len(starts), F.col("delivery_id")),
+        # Half of a feed's bytes are the fields of replaced versions, which no sync reads.
+        "payload": F.col("payload").dropFields("old_value.fields_json"),
+    }
+    change_events.withColumns(columns).write.partitionBy("part").parquet(str(waiting))
     delivered.make_folder()
-    # A part must not be split between batches, because its files are in no particular order.
-    stream = CHANGE_EVENTS.read_stream(spark, str(delivered), batch_bytes=None)
     for name in sorted(waiting.names(), key=lambda name: int(name.removeprefix("part="))):
         (waiting / name).move_to(delivered / name)
-        yield stream
+        # A part must not be split between batches, because its files are in no particular order.
+        yield CHANGE_EVENTS.read_stream(spark, str(delivered), batch_bytes=None)
 
 
 def replay_feed(change_events: DataFrame, destination: Destination, sync_start: Instant) -> None:
@@ -65,21 +66,21 @@ def restart_drill(change_events: DataFrame, destination: Destination, sync_start
     """Like `replay_feed`, with a crash at the worst moment; return how many crashes there were.
 
     The sync stops cleanly after each part. In the second it is made to fail once the batch is
-    committed but its progress is not yet saved, so the next start is handed that batch again.
+    committed but its progress is not yet saved, so that on restart it is handed that batch again.
     Run this against a new kind of storage before trusting it with a migration.
     """
-    crashed: list[int] = []
 
-    def crash_once(batch: MicroBatch) -> None:
+    def crash_in_second_batch(batch: MicroBatch) -> None:
         if batch.number == 1:
-            crashed.append(batch.number)
             raise PlannedStop(f"after committing {batch.commit_id}")
 
-    options = StreamOptions(after_commit=crash_once)
+    crashing, crashes = StreamOptions(after_commit=crash_in_second_batch), 0
     for stream in deliver_in_order(change_events):
         try:
-            start_live_sync(stream, destination, sync_start, options).awaitTermination()
+            start_live_sync(stream, destination, sync_start, crashing).awaitTermination()
         except StreamingQueryException as failure:
             if PlannedStop.__name__ not in str(failure):
                 raise
-    return len(crashed)
+            crashes += 1
+            start_live_sync(stream, destination, sync_start).awaitTermination()
+    return crashes

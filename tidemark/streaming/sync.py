@@ -32,7 +32,10 @@ _LINE_IDS_PER_BATCH = 1 << 40
 
 
 def start_applying(
-    name: str, changes: DataFrame, destination: Destination, options: StreamOptions = UNTIL_CAUGHT_UP
+    name: str,
+    changes: DataFrame,
+    destination: Destination,
+    options: StreamOptions = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Apply any stream of decoded changes. Each writer of a destination needs its own ``name``."""
 
@@ -49,7 +52,8 @@ def start_live_sync(
     options: StreamOptions = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Apply a stream of change feed deliveries. Without a sync start, all are discarded."""
-    return start_applying("live", gate(decode_feed(change_events), sync_start), destination, options)
+    changes = gate(decode_feed(change_events), sync_start)
+    return start_applying("live", changes, destination, options)
 
 
 def start_event_line_sync(
@@ -74,7 +78,8 @@ def start_event_file_sync(
 
     def commit(batch: MicroBatch) -> None:
         lines = number_lines(with_read_order(batch.rows), batch.number * _LINE_IDS_PER_BATCH)
-        _apply(columns_to_apply(gate(decode_event_lines(lines), start)), destination, batch.commit_id)
+        changes = gate(decode_event_lines(lines), start)
+        _apply(columns_to_apply(changes), destination, batch.commit_id)
 
     files = stream_line_files(destination.store.spark, folder)
     return start_stream("files", files, destination.store, commit, options)
