@@ -1,10 +1,16 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support.rows import at, frame, tuples
-from tidemark.operators.running import after, before, with_position, with_running
+from tidemark.operators.running import (
+    following,
+    highest_before,
+    sum_before,
+    total,
+    with_position,
+    with_running,
+)
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -21,18 +27,20 @@ def test_running_aggregates_equal_brute_force(spark, seed):
         frame(spark, "key string, time timestamp, seq int, value bigint", rows),
         ["key"],
         ["time", "seq"],
-        highest=before(F.max, "value"),
-        total=before(F.sum, "value"),
-        lowest_to_come=after(F.min, "value"),
+        highest=highest_before("value"),
+        so_far=sum_before("value"),
+        in_all=total("value"),
+        next_seq=following("seq"),
     )
 
     expected = []
     for key, time, seq, _ in rows:
-        others = [(t, s, v) for k, t, s, v in rows if k == key and v is not None]
-        earlier = [v for t, s, v in others if (t, s) < (time, seq)]
-        later = [v for t, s, v in others if (t, s) > (time, seq)]
-        expected.append((seq, max(earlier, default=None), sum(earlier), min(later, default=None)))
-    assert tuples(found, "seq", "highest", "total", "lowest_to_come") == expected
+        same_key = sorted((t, s, v) for k, t, s, v in rows if k == key)
+        values = [v for _, _, v in same_key if v is not None]
+        earlier = [v for t, s, v in same_key if (t, s) < (time, seq) and v is not None]
+        next_seq = next((s for t, s, _ in same_key if (t, s) > (time, seq)), None)
+        expected.append((seq, max(earlier, default=None), sum(earlier), sum(values), next_seq))
+    assert tuples(found, "seq", "highest", "so_far", "in_all", "next_seq") == expected
 
 
 def test_positions_without_a_key_follow_utf8_order(spark):

@@ -9,6 +9,8 @@ from tidemark.functions.instants import instant
 from tidemark.operators.marks import FEED_ORDER
 from tidemark.operators.versions import newest_per_key
 from tidemark.plans import history
+from tidemark.plans.diffs import diff_at_read_time
+from tidemark.plans.verify import verify
 from tidemark.queries import scenario
 from tidemark.sources.changes import combine
 
@@ -34,3 +36,11 @@ def test_the_version_table_serves_any_read_time(live, read_time):
     versions = history.version_table(live).where(valid)
     served = tuples(versions, "rel_path", "fields_json", "valid_from")
     assert served == tuples(history.snapshot(combine(live, live.limit(0)), read_time))
+
+
+def test_verifying_rebuilt_exports_finds_the_differences_at_their_read_time(spark, awkward_dir):
+    versions = scenario.source_versions(spark, awkward_dir)
+    times = scenario.EXPORTED_AT, scenario.SYNC_START
+    by_checksums = verify(*history.exports_at(versions, *times), "parcels", strict=True)
+    directly = tuples(diff_at_read_time(versions, "parcels", *times), "rel_path", "kind")
+    assert tuples(by_checksums, "rel_path", "kind") == directly != []

@@ -4,7 +4,8 @@ import random
 import pytest
 
 from tests.support.rows import at, frame, log_entry, tuples
-from tidemark.plans import lag_models
+from tidemark.plans.anomalies import find_anomalies
+from tidemark.plans.load_model import fit_load_model, minute_profile
 from tidemark.sources.tables import SINK_LOGS
 
 SLOPE, INTERCEPT = 0.8, 5.0
@@ -30,11 +31,11 @@ def waves(minute):
 
 
 def test_the_load_model_predicts_minutes_it_has_not_seen(spark):
-    model = lag_models.fit_load_model(lag_models.minute_profile(made_up_log(spark, waves))).first()
+    model = fit_load_model(minute_profile(made_up_log(spark, waves))).first()
     assert (model.minutes, model.slope) == (120, pytest.approx(SLOPE, abs=0.05))
 
     busier = made_up_log(spark, lambda minute: waves(minute) + 40, seed=1)
-    held_out = tuples(lag_models.minute_profile(busier), "ops_per_second", "median_ms")
+    held_out = tuples(minute_profile(busier), "ops_per_second", "median_ms")
     errors = [model.intercept + model.slope * x - math.log1p(lag) for x, lag in held_out]
     assert sum(map(abs, errors)) / len(errors) < 0.06
 
@@ -48,11 +49,11 @@ def test_the_load_model_predicts_minutes_it_has_not_seen(spark):
     ],
 )
 def test_there_is_no_fit_without_variation(spark, minutes, expected):
-    assert tuples(lag_models.fit_load_model(frame(spark, PROFILE_SCHEMA, minutes))) == [expected]
+    assert tuples(fit_load_model(frame(spark, PROFILE_SCHEMA, minutes))) == [expected]
 
 
 def test_a_healthy_sink_has_no_anomalies(spark):
-    assert tuples(lag_models.find_anomalies(made_up_log(spark, waves))) == []
+    assert tuples(find_anomalies(made_up_log(spark, waves))) == []
 
 
 def test_planted_faults_are_found_and_nothing_else(spark):
@@ -62,7 +63,7 @@ def test_planted_faults_are_found_and_nothing_else(spark):
     def slowdown(minute, instance):
         return 30 if minute == 10 else 4 if instance == "i-3" and 50 <= minute < 110 else 1
 
-    found = lag_models.find_anomalies(made_up_log(spark, operations, slowdown))
+    found = find_anomalies(made_up_log(spark, operations, slowdown))
     assert tuples(found, "signal", "period_start", "period_end", "instance_id") == [
         ("instance_lag", at(60 * 50), at(60 * 110), "i-3"),
         ("lag", at(60 * 10), at(60 * 11), None),

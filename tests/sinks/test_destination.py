@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support.awkward import SCALARS
 from tests.support.rows import at, delete, dest_name, export, fields, frame, response, tuples, write
@@ -10,7 +11,7 @@ from tidemark.functions.names import Database
 from tidemark.plans.backfill import backfill
 from tidemark.queries.scenario import DESTINATION, SOURCE
 from tidemark.sinks.destination import Destination
-from tidemark.sources.changes import decode_feed
+from tidemark.sources.changes import decode_feed, fail_on_faults
 from tidemark.sources.tables import CHANGE_EVENTS, DEST_DOCS, SCAN_RESPONSES
 
 OLD, NEW = fields({"v": "old"}), fields({"v": "new"})
@@ -148,6 +149,14 @@ def test_invalid_names_are_quarantined_once_and_old_journals_skipped(destination
     assert "no/marker" in evidence
 
 
+def test_a_fault_can_stop_the_whole_batch_instead(spark, destination):
+    feed = frame(spark, CHANGE_EVENTS.schema, [write(1, "a/1", at(1)), write(2, "a/2", None)])
+    with pytest.raises(PySparkException, match="live record 2 is faulty: no_time"):
+        destination.apply(fail_on_faults(decode_feed(feed)))
+    assert state(destination) == {}
+    assert destination.apply(fail_on_faults(decode_feed(feed.where("delivery_id = 1")))) == 1
+
+
 def test_purging_keeps_user_documents_only_and_can_be_repeated(destination):
     kept = ["a/1", "a/my_ShadowJournal", "_ShadowJournal/x/notes/1"]
     load(destination, dict.fromkeys([*kept, "a/2", "a/1/_ShadowJournal/e"], OLD), {"a/1": at(1)})

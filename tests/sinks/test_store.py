@@ -1,15 +1,10 @@
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.support.rows import tuples
-from tidemark.sinks.files import SharedPath
-from tidemark.sinks.scratch import materialize, shared_folder
 from tidemark.sinks.store import Store
-from tidemark.sinks.text import write_text_file
 
 
 def test_a_failed_commit_leaves_no_trace_in_any_table(spark, store):
@@ -45,45 +40,13 @@ def test_an_empty_table_keeps_its_columns(spark, store):
         store.read("b")
 
 
+def test_a_session_that_would_cut_times_to_milliseconds_is_refused(spark, tmp_path):
+    lossy = spark.newSession()
+    lossy.conf.set("spark.sql.parquet.outputTimestampType", "timestamp_millis")
+    with pytest.raises(RuntimeError, match="TIMESTAMP_MICROS"):
+        Store(lossy, str(tmp_path)).commit({"a": lossy.range(1)})
+
+
 def test_a_commit_id_cannot_leave_the_store(spark, store):
     with pytest.raises(ValueError, match="cannot name a commit"):
         store.commit({"a": spark.range(1)}, "../elsewhere")
-
-
-def test_folder_names_may_hold_commas_and_spaces(spark, tmp_path):
-    folder = SharedPath(spark, str(tmp_path / "a, b"))
-    for name in ("x,y", "_hidden", "z z"):
-        (folder / name).write_text(name)
-    assert folder.names() == ["x,y", "z z"]
-    assert (folder / "z z").read_text() == "z z"
-
-
-def test_a_text_file_is_ordered_and_replaces_the_last_one(spark, tmp_path):
-    path = tmp_path / "out" / "report.txt"
-    for count in (500, 3):
-        rows = spark.range(count).selectExpr("-id AS place", "string(id) AS line")
-        write_text_file(rows, "line", ["place"], str(path))
-        assert path.read_text().split() == [str(number) for number in reversed(range(count))]
-
-
-def test_a_text_file_never_replaces_a_folder(spark, tmp_path):
-    (tmp_path / "folder").mkdir()
-    (tmp_path / "folder" / "keep").write_text("mine")
-    with pytest.raises(Py4JJavaError):
-        SharedPath(spark, str(tmp_path / "folder")).write_text("report")
-    assert (tmp_path / "folder" / "keep").read_text() == "mine"
-
-
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    files = materialize(spark.range(3), "test").inputFiles()
-    assert all(shared_folder(spark).removeprefix("file://") in file for file in files)
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
-
-    assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster({}))

@@ -53,7 +53,8 @@ BAD_NAMES = ["", None, "parcels/p1", "projects/oldhome/databases/main/Documents/
 # Around the sync start, the read times, the export and the end of monitoring.
 _MINUTES = (-15, -10, 0, 1, 2, 20, 50, 80, 110, 135, 228, 230, 470, 500)
 TIMES = [at(60 * minute) + ticks * TICK for minute in _MINUTES for ticks in (-1, 0, 0, 1, 999_500)]
-ODD_TIMES = [None, EPOCH, EPOCH - TICK, EPOCH + TICK, datetime(2400, 1, 1, tzinfo=UTC)]
+_FAR_OFF = [datetime(year, 1, 2, tzinfo=UTC) for year in (1, 9999)]
+ODD_TIMES = [None, EPOCH, EPOCH - TICK, EPOCH + TICK, *_FAR_OFF]
 
 FIELD_NAMES = [
     "a",

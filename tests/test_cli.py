@@ -91,7 +91,7 @@ def test_adopting_a_destination_and_feeding_it_by_hand(run, tmp_path):
         ("lag-report --cycles {probe_cycles} --polls {probe_polls}", "warnings"),
         (
             "verify-at --scan {scan_responses} --feed {change_events} --collection parcels "
-            f"--read-time 2026-03-10T10:25:00Z --sync-start {SYNC_START}",
+            f"--read-time 2026-03-10T10:25:00Z --sync-start {SYNC_START} --report {{out}}/r.txt",
             "differences",
         ),
     ],

@@ -14,7 +14,7 @@ from tidemark.functions.names import SHARD_COUNT
 from tidemark.plans import verify
 from tidemark.plans.cutover import finalize
 from tidemark.plans.diffs import diff_at_read_time
-from tidemark.plans.history import known_versions
+from tidemark.plans.history import exports_at, known_versions
 from tidemark.plans.repair import repair
 from tidemark.plans.report import write_report
 from tidemark.sinks.destination import Destination
@@ -83,12 +83,16 @@ def _report(spark: SparkSession, args: Namespace) -> int:
     options.READ_TIME,
     options.SYNC_START,
     options.OUTPUT,
+    optional("--report", "also verify by checksums, and write the text report here"),
 )
 def _verify_at(spark: SparkSession, args: Namespace) -> int:
     """Compare both databases as they stood at a past read time."""
     versions = known_versions(
         tables.SCAN_RESPONSES.read(spark, args.scan), tables.CHANGE_EVENTS.read(spark, args.feed)
     )
+    if args.report:
+        sides = exports_at(versions, args.read_time, args.sync_start)
+        write_report(verify.Verification(*sides, args.collection), args.report)
     result = diff_at_read_time(versions, args.collection, args.read_time, args.sync_start)
     found = Store(spark, args.output).publish("differences", result).count()
     print(f"{found} differing documents")

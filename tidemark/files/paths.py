@@ -1,4 +1,4 @@
-"""Paths on any file system that Spark can reach, through Hadoop's file system API."""
+"""Paths on any file system that Spark can reach, and writing to them without loss."""
 
 from __future__ import annotations
 
@@ -8,7 +8,19 @@ from contextlib import closing, contextmanager
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
+
+
+def exact_writer(rows: DataFrame) -> DataFrameWriter:
+    """``rows.write``, unless the session would cut the times in Parquet files to milliseconds.
+
+    A mark that has lost its microseconds lets stale changes through, and nothing would show it.
+    """
+    if rows.sparkSession.conf.get(_TIMESTAMP_SETTING).upper() == "TIMESTAMP_MILLIS":
+        raise RuntimeError(f"set {_TIMESTAMP_SETTING} to TIMESTAMP_MICROS")
+    return rows.write
 
 
 class SharedPath:

@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.sinks.files import SharedPath
+from tidemark.files.paths import SharedPath, exact_writer
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -37,7 +37,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     the table only if that is small, and lets later steps read just the columns they need.
     """
     path = str(scratch_folder(rows.sparkSession, purpose) / "rows")
-    rows.write.parquet(path)
+    exact_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

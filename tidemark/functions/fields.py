@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(field_encoding)
 
 # In compact JSON this can only be a reference: quotes inside strings are escaped, and a field
 # that happens to be called "referenceValue" holds an object rather than a string.
-_REFERENCE_LITERAL = r'\{"referenceValue":("(?:[^"\\]++|\\.)*+")\}'
+_REFERENCE = r'\{"referenceValue":"((?:[^"\\]++|\\.)*+)"\}'
 
 
 def _per_document(
@@ -81,6 +81,9 @@ def field_values(fields_json: ColumnOrName) -> Column:
 def references(fields_json: ColumnOrName) -> Column:
     """``array<string>`` of the names that a document refers to, at any depth, with repeats."""
     compact = F.get_json_object(or_default(fields_json, "{}"), "$")
-    literals = F.regexp_extract_all(compact, F.lit(_REFERENCE_LITERAL), 1)
-    as_json_array = F.concat(F.lit("["), F.array_join(literals, ","), F.lit("]"))
-    return F.from_json(as_json_array, "array<string>")
+    return F.transform(F.regexp_extract_all(compact, F.lit(_REFERENCE), 1), _unescaped)
+
+
+def _unescaped(text: Column) -> Column:
+    parsed = F.get_json_object(F.concat(F.lit('["'), text, F.lit('"]')), "$[0]")
+    return F.when(text.contains("\\"), parsed).otherwise(text)

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.files.scratch import materialize
 from tidemark.functions import checksums, names
 from tidemark.functions.fields import field_digests, field_values
-from tidemark.sinks.scratch import materialize
 
 # The kinds of difference: only in the source, only in the destination, in both but not equal.
 MISSING = "MISSING"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.instants import floor_time, gap_us, micros
-from tidemark.operators.running import after, with_running
+from tidemark.operators.running import following, with_running
 
 
 def activity(events: DataFrame, time: str, longer_than: timedelta) -> DataFrame:
@@ -24,6 +24,6 @@ def activity(events: DataFrame, time: str, longer_than: timedelta) -> DataFrame:
 
 def spells(periods: DataFrame, longer_than: timedelta) -> DataFrame:
     """``last_seen, next_seen, gap_us`` of each long gap, and of the open one at the end."""
-    linked = with_running(periods, [], ["first_seen"], next_seen=after(F.min, "first_seen"))
+    linked = with_running(periods, [], ["first_seen"], next_seen=following("first_seen"))
     gaps = linked.select("last_seen", "next_seen", gap_us("next_seen", "last_seen").alias("gap_us"))
     return gaps.where(F.isnull("next_seen") | (F.col("gap_us") > micros(longer_than)))

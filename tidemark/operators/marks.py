@@ -1,7 +1,8 @@
 """High-water marks: deciding which changes apply, and accounting for the rest.
 
 A document's mark is the commit time of the last change applied to it. A change applies only if it
-is strictly newer, and a delete advances the mark as a write does.
+is strictly newer, and a delete advances the mark as a write does. The rows are in the format of
+`tidemark.sources.changes`.
 """
 
 from __future__ import annotations
@@ -11,9 +12,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ColumnOrName, as_column, widened
 from tidemark.functions.instants import EPOCH, Instant, instant, lag_ms
-from tidemark.operators.running import before, with_running
-from tidemark.operators.versions import VersionOrder, newest_per_key
-from tidemark.sources.changes import mutations
+from tidemark.operators.running import highest_before, with_running
+from tidemark.operators.versions import VersionOrder
 
 # The outcomes under which changes are counted.
 WRITE = "WRITE"
@@ -79,12 +79,12 @@ def classify(
     stored = version.format(time="hwm", nanos="hwm_nanos")
     epoch = version.format(time="timestamp_micros(0)", nanos="0")
 
-    replayed = mutations(changes).selectExpr("*", f"{own} AS _version")
+    replayed = changes.where("usable").selectExpr("*", f"{own} AS _version")
     if marks is not None:
         seeds = marks.selectExpr(key, f"{stored} AS _version", "false AS usable")
         replayed = replayed.unionByName(seeds, allowMissingColumns=True)
-    met = with_running(replayed, [key], arrival, _mark=before(F.max, "_version"))
-    judged = (met if marks is None else mutations(met)).selectExpr(
+    met = with_running(replayed, [key], arrival, _mark=highest_before("_version"))
+    judged = (met if marks is None else met.where("usable")).selectExpr(
         "* EXCEPT (_version, _mark)",
         f"""CASE WHEN _version > greatest(_mark, {epoch}) THEN if(deleted, '{DELETE}', '{WRITE}')
                  ELSE if(deleted, '{NOOP_DELETE}', '{NOOP_WRITE}') END AS op""",
@@ -109,12 +109,5 @@ def operation_statistics(classified: DataFrame, *by: ColumnOrName) -> DataFrame:
     )
 
 
-def as_of(versions: DataFrame, read_time: Instant) -> DataFrame:
-    """From the combined mutations of both origins, the write behind each document at a time."""
-    visible = versions.where(F.col("commit_time") <= instant(read_time))
-    narrow = visible.select(*COMBINED_ORDER.columns, "deleted", "fields_json")
-    return newest_per_key(narrow, COMBINED_ORDER).where(~F.col("deleted"))
-
-
 def _has_nanos(changes: DataFrame) -> bool:
     return "commit_nanos" in changes.columns

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.files.scratch import materialize
 from tidemark.functions.columns import quotient
-from tidemark.operators.running import after, before, with_running
-from tidemark.sinks.scratch import materialize
+from tidemark.operators.running import sum_before, total, with_running
 
 REPORTED_PERCENTS = (50, 90, 99, 100)
 
@@ -32,14 +32,9 @@ def exact_percentiles(
     """
     values = rows.where(F.col(value).isNotNull())
     groups = F.explode(F.array(by, F.lit(None))) if pooled else F.col(by)
-    counts = values.select(groups.alias(by), value).groupBy(by, value).count()
-    placed = with_running(
-        materialize(counts, "value-counts"),
-        [by],
-        [value],
-        below=before(F.sum, "count"),
-        above=after(F.sum, "count"),
-    ).withColumn("n", F.col("below") + F.col("count") + F.col("above"))
+    grouped = values.select(groups.alias(by), value)
+    counts = materialize(grouped.groupBy(by, value).count(), "value-counts")
+    placed = with_running(counts, [by], [value], below=sum_before("count"), n=total("count"))
     if pooled:
         # The pooled row is there even when there are no values at all.
         nothing = rows.sparkSession.range(0, 1, numPartitions=1).toDF("n")

@@ -5,37 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.sinks.scratch import materialize, scratch_folder
+from tidemark.files.scratch import cached, scratch_folder
 
 
 def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, hops`` for everything reachable from the distinct ``starts`` over ``node, target``.
 
-    Each hop is written to the shared folder, so plans stay short however long the paths are, and
-    a lost executor costs at most one hop. Targets are made distinct before they are shuffled, so
-    a node that everything points to is no burden.
+    The edges are shuffled once and stay in place; only the frontier moves. Each hop is written to
+    the shared folder, so plans stay short however long the paths are, and no finished hop is lost
+    with an executor. Targets are made distinct before they are shuffled, so a node that everything
+    points to is no burden.
     """
     spark = starts.sparkSession
-    edges = materialize(edges, "edges")
     reached = scratch_folder(spark, "reached")
-    frontier = starts.select("node", F.lit(0).alias("hops"))
-    schema = frontier.schema
 
-    def read(path: str) -> DataFrame:
-        return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+    def record(nodes: DataFrame, hops: int) -> tuple[DataFrame, DataFrame]:
+        """Write one hop's nodes; return them, and all nodes so far, as read back."""
+        rows, folder = nodes.select("node", F.lit(hops).alias("hops")), reached / f"hop-{hops}"
+        rows.write.parquet(str(folder))
+        reader = spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+        return reader.parquet(str(folder)), reader.parquet(str(reached))
 
     hops = 0
-    while True:
-        path = str(reached / f"hop-{hops}")
-        frontier.write.parquet(path)
-        written, visited = read(path), read(str(reached))
-        if written.isEmpty():
-            return visited
-        hops += 1
-        frontier = (
-            edges.join(written, "node", "left_semi")
-            .select(F.col("target").alias("node"))
-            .distinct()
-            .join(visited, "node", "left_anti")
-            .select("node", F.lit(hops).alias("hops"))
-        )
+    frontier, visited = record(starts, hops)
+    with cached(edges.repartition("node").sortWithinPartitions("node")) as placed:
+        while not frontier.isEmpty():
+            hops += 1
+            targets = placed.join(frontier, "node", "left_semi").selectExpr("target AS node")
+            frontier, visited = record(targets.distinct().join(visited, "node", "left_anti"), hops)
+    return visited

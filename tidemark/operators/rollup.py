@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
-from tidemark.operators.running import Aggregate
+from pyspark.sql import Column, DataFrame
 
 
 @dataclass(frozen=True)
@@ -19,7 +17,7 @@ class Rollup:
     """
 
     keys: Sequence[str]
-    measures: Mapping[str, Aggregate]
+    measures: Mapping[str, Callable[[str], Column]]
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         aggregates = [aggregate(name).alias(name) for name, aggregate in self.measures.items()]

@@ -1,9 +1,9 @@
-"""Running aggregates along an order, per key, at any skew.
+"""Window functions along an order, per key, at any skew.
 
 ``Window.partitionBy(key)`` sends all rows of a key to one task, and one document can take a
 third of a change feed. Here a hot key is cut into consecutive slices. Each slice runs its own
-window, and the totals of the slices before or after it are carried in from a small side table.
-Without keys the same plan gives a global running aggregate, such as a gap-free row number.
+window, and what it needs to know of the other slices is carried in from a small side table.
+Without keys the same plan gives a global window, such as a gap-free row number.
 """
 
 from __future__ import annotations
@@ -11,73 +11,99 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ColumnOrName, or_default
 from tidemark.operators.skew import HotKeys
 
-Aggregate = Callable[[ColumnOrName], Column]
-
 _SLICE = "_slice"
-_COMBINE = {F.min: F.least, F.max: F.greatest, F.sum: lambda own, carry: own + or_default(carry, 0)}
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
 class Running:
-    """``F.min``, ``F.max`` or ``F.sum`` of a value over the other rows on one side of a row."""
+    """A window function of ``value`` that can be computed slice by slice.
+
+    ``over`` is the plain window function. It runs over the rows of each slice, and again over the
+    slices of a key, each reduced by ``summarize``. ``combine`` joins the two results for a row.
+    """
 
-    aggregate: Aggregate
     value: ColumnOrName
-    looks_back: bool
+    over: Callable[[ColumnOrName, WindowSpec], Column]
+    summarize: Callable[[ColumnOrName, Sequence[str]], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def highest_before(value: ColumnOrName) -> Running:
+    """The maximum over the key's earlier rows; null if there is none."""
+    return Running(
+        value,
+        over=lambda of, window: F.max(of).over(window.rowsBetween(*_EARLIER_ROWS)),
+        summarize=lambda of, order: F.max(of),
+        combine=F.greatest,
+    )
 
-    def over(self, value: ColumnOrName, partition: Sequence[str], order: Sequence[str]) -> Column:
-        """This aggregate of ``value`` as a plain window expression."""
-        # A frame that grows is linear in Spark and one that shrinks is quadratic, so looking
-        # ahead is done by looking back along the reversed order.
-        direction = F.asc if self.looks_back else F.desc
-        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-        result = self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-        return or_default(result, 0) if self.aggregate is F.sum else result
 
+def sum_before(value: ColumnOrName) -> Running:
+    """The sum over the key's earlier rows; 0 if there is none."""
+    return Running(
+        value,
+        over=lambda of, window: or_default(F.sum(of).over(window.rowsBetween(*_EARLIER_ROWS)), 0),
+        summarize=lambda of, order: F.sum(of),
+        combine=lambda own, carried: own + or_default(carried, 0),
+    )
 
-def before(aggregate: Aggregate, value: ColumnOrName) -> Running:
-    """Aggregate over the key's earlier rows. Without any, a sum is 0 and the others are null."""
-    return Running(aggregate, value, looks_back=True)
+
+def total(value: ColumnOrName) -> Running:
+    """The sum over all rows of the key."""
+    return Running(
+        value,
+        over=lambda of, window: F.sum(of).over(window.rowsBetween(*_ALL_ROWS)),
+        summarize=lambda of, order: F.sum(of),
+        combine=lambda own, carried: F.coalesce(carried, own),
+    )
 
 
-def after(aggregate: Aggregate, value: ColumnOrName) -> Running:
-    """Aggregate over the key's later rows. Without any, a sum is 0 and the others are null."""
-    return Running(aggregate, value, looks_back=False)
+def following(value: ColumnOrName) -> Running:
+    """The value in the key's next row; null in its last. The value itself must never be null."""
+    return Running(
+        value,
+        over=lambda of, window: F.lead(of).over(window),
+        summarize=lambda of, order: F.min_by(of, F.struct(*order)),
+        combine=F.coalesce,
+    )
 
 
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
-    """Add running aggregates as new columns. ``order`` must be unique within a key.
+    """Add window functions as new columns. ``order`` must be unique within a key.
 
     ``rows`` is shuffled once. It is also scanned, without a shuffle, to find the hot keys and to
-    total their slices, so materialize it first if it is costly to compute.
+    summarize their slices, so materialize it first if it is costly to compute.
     """
     hot = HotKeys.find(rows, keys, order)
     group = [*keys, _SLICE]
     sliced = rows.withColumn(_SLICE, hot.slice_number())
+    in_slice = Window.partitionBy(*group).orderBy(*order)
     within_slices = sliced.withColumns(
-        {name: running.over(running.value, group, order) for name, running in columns.items()}
+        {name: running.over(running.value, in_slice) for name, running in columns.items()}
     )
     if not hot:
         return within_slices.drop(_SLICE)
 
-    totals = sliced.where(hot.is_hot()).groupBy(*group).agg(
-        *[running.aggregate(running.value).alias(name) for name, running in columns.items()]
-    )
-    carries = [running.over(name, keys, [_SLICE]).alias(name) for name, running in columns.items()]
+    summaries = [each.summarize(each.value, order).alias(name) for name, each in columns.items()]
+    slices = sliced.where(hot.is_hot()).groupBy(*group).agg(*summaries)
+    across_slices = Window.partitionBy(*keys).orderBy(_SLICE)
+    carries = [each.over(name, across_slices).alias(name) for name, each in columns.items()]
     # One row per slice of a hot key: bounded by the fixed limit on cuts, whatever the input size.
     carried = F.broadcast(
-        totals.select(F.struct(*group).alias("_group"), F.struct(*carries).alias("_carry"))
+        slices.select(F.struct(*group).alias("_group"), F.struct(*carries).alias("_carry"))
     )
     combined = {
-        name: _COMBINE[running.aggregate](F.col(name), F.col("_carry")[name])
+        name: running.combine(F.col(name), F.col("_carry")[name])
         for name, running in columns.items()
     }
     return (
@@ -89,5 +115,5 @@ def with_running(
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``position``: the row's place in its key's order, from 1 and without gaps."""
-    counted = with_running(rows, keys, order, position=before(F.sum, F.lit(1)))
+    counted = with_running(rows, keys, order, position=sum_before(F.lit(1)))
     return counted.withColumn("position", F.col("position") + 1)

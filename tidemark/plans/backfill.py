@@ -36,6 +36,13 @@ def backfill(
     return destination.apply(changes, run_id)
 
 
-def copy_export(documents: DataFrame, destination: Destination, run_id: str | None = None) -> int:
-    """Like `backfill`, from a full export, which also holds the collections that a scan misses."""
-    return destination.apply(exclude_journal(decode_export(documents), whole_segment=True), run_id)
+def copy_export(
+    documents: DataFrame,
+    destination: Destination,
+    run_id: str | None = None,
+    *,
+    whole_segment: bool = True,
+) -> int:
+    """Like `backfill`, from an export. A full one also holds the collections that a scan misses."""
+    changes = exclude_journal(decode_export(documents), whole_segment=whole_segment)
+    return destination.apply(changes, run_id)

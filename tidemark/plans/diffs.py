@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.files.scratch import materialize
 from tidemark.functions import names
 from tidemark.functions.instants import Instant, instant
 from tidemark.operators.comparison import (
@@ -19,8 +20,7 @@ from tidemark.operators.comparison import (
 )
 from tidemark.operators.marks import COMBINED_ORDER
 from tidemark.operators.versions import winner
-from tidemark.sinks.scratch import materialize
-from tidemark.sources.changes import LIVE
+from tidemark.plans.history import had_arrived
 
 
 def full_diff(source: DataFrame, destination: DataFrame) -> DataFrame:
@@ -63,11 +63,8 @@ def diff_at_read_time(
     The source had every version committed by then. The destination had those that had also reached
     it and that its writers accept. Result: ``rel_path, kind, src_time, dst_time``.
     """
-    moment, commit_time = instant(read_time), F.col("commit_time")
-    synced, backfilled = commit_time > instant(sync_start), ~names.mentions_journal("doc_name")
-    accepted = F.when(F.col("origin") == LIVE, synced).otherwise(backfilled)
-    arrived = (accepted & (F.col("received_at") <= moment)).alias("arrived")
-    committed = versions.where(commit_time <= moment)
+    arrived = had_arrived(read_time, sync_start).alias("arrived")
+    committed = versions.where(F.col("commit_time") <= instant(read_time))
     wanted = committed.where(names.in_collection("doc_name", collection))
     rivals = wanted.select(*COMBINED_ORDER.columns, "deleted", "fields_json", arrived)
     winners = rivals.groupBy("rel_path").agg(

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.files.scratch import materialize
 from tidemark.functions import checksums, names
 from tidemark.operators.comparison import examined, side_checksums, with_digests
 from tidemark.operators.skew import lookup
-from tidemark.sinks.scratch import materialize
 
 # A 32-bit path hash has no digits left to split by beyond this level.
 LAST_LEVEL = 8

@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.files.scratch import materialize
 from tidemark.functions import names
 from tidemark.functions.columns import or_default
 from tidemark.functions.instants import Instant, Schedule, gap_us, instant
-from tidemark.operators.running import before, with_running
-from tidemark.sinks.scratch import materialize
+from tidemark.operators.running import highest_before, with_running
 
 
 def lost_commits(live: DataFrame, sync_start: Instant) -> DataFrame:
@@ -46,7 +46,7 @@ def disorder(live: DataFrame) -> DataFrame:
         F.count("*").alias("deliveries"), F.count_distinct("rel_path").alias("documents")
     )
 
-    met = with_running(rooted, ["rel_path"], ["seq"], newest=before(F.max, "commit_time"))
+    met = with_running(rooted, ["rel_path"], ["seq"], newest=highest_before("commit_time"))
     behind = gap_us("newest", "commit_time")
     delivery = F.struct("root", F.when(behind > 0, behind).alias("behind_us"))
     first_deliveries = (

@@ -5,15 +5,17 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.instants import HOUR, Instant, floor_time
-from tidemark.operators.marks import FEED_ORDER, as_of
-from tidemark.operators.running import after, before, with_running
+from tidemark.functions import names
+from tidemark.functions.instants import HOUR, Instant, floor_time, instant
+from tidemark.operators.marks import COMBINED_ORDER, FEED_ORDER
+from tidemark.operators.running import following, sum_before, with_running
 from tidemark.operators.versions import VersionOrder, newest_per_key
 from tidemark.sources.changes import (
     DELETE,
+    LIVE,
     WRITE,
     combine,
     decode_feed,
@@ -29,8 +31,31 @@ def known_versions(scan_responses: DataFrame, change_events: DataFrame) -> DataF
 
 def snapshot(versions: DataFrame, read_time: Instant) -> DataFrame:
     """The source as it stood at ``read_time``: ``rel_path, fields_json, version_time``."""
-    version_time = F.col("commit_time").alias("version_time")
-    return as_of(versions, read_time).select("rel_path", "fields_json", version_time)
+    documents = _as_of(versions, read_time, "fields_json")
+    return documents.selectExpr("rel_path", "fields_json", "commit_time AS version_time")
+
+
+def had_arrived(read_time: Instant, sync_start: Instant) -> Column:
+    """Whether a version had reached a writer by ``read_time``, and is one that it accepts."""
+    synced = F.col("commit_time") > instant(sync_start)
+    backfilled = ~names.mentions_journal("doc_name")
+    accepted = F.when(F.col("origin") == LIVE, synced).otherwise(backfilled)
+    return accepted & (F.col("received_at") <= instant(read_time))
+
+
+def exports_at(
+    versions: DataFrame, read_time: Instant, sync_start: Instant
+) -> tuple[DataFrame, DataFrame]:
+    """Source and destination as they stood at one time, for any of the verification jobs.
+
+    Both sides carry the source's names, which is immaterial, as documents pair by relative path.
+    """
+
+    def export(visible: DataFrame) -> DataFrame:
+        kept = ["doc_name", "fields_json", "create_time"]
+        return _as_of(visible, read_time, *kept).selectExpr(*kept, "commit_time AS update_time")
+
+    return export(versions), export(versions.where(had_arrived(read_time, sync_start)))
 
 
 def compact_log(live: DataFrame, period: timedelta = HOUR) -> DataFrame:
@@ -71,8 +96,8 @@ def version_table(live: DataFrame) -> DataFrame:
         commits,
         ["rel_path"],
         ["commit_time"],
-        earlier_writes=before(F.sum, is_write.cast("long")),
-        successor=after(F.min, F.struct("commit_time", "deleted")),
+        earlier_writes=sum_before(is_write.cast("long")),
+        successor=following(F.struct("commit_time", "deleted")),
     )
     ended_by_delete = F.col("successor.deleted")
     return chained.where(is_write).select(
@@ -83,3 +108,10 @@ def version_table(live: DataFrame) -> DataFrame:
         (F.col("earlier_writes") + 1).alias("version_no"),
         "fields_json",
     )
+
+
+def _as_of(versions: DataFrame, read_time: Instant, *columns: str) -> DataFrame:
+    """The write behind each document that existed at a time, with some of its columns."""
+    visible = versions.where(F.col("commit_time") <= instant(read_time))
+    narrow = visible.select(*COMBINED_ORDER.columns, "deleted", *columns)
+    return newest_per_key(narrow, COMBINED_ORDER).where(~F.col("deleted"))

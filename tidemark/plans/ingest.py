@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.files.scratch import materialize
 from tidemark.functions import names
 from tidemark.functions.instants import seconds_and_nanos
 from tidemark.functions.names import Database
 from tidemark.operators.versions import VersionOrder
 from tidemark.sinks.merged import KeyedTable
-from tidemark.sinks.scratch import materialize
 from tidemark.sinks.store import Store
 from tidemark.sources import op_requests
 from tidemark.sources.changes import decode_feed, mutations
@@ -75,8 +75,9 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     """Per text batch: its first fault, or how many operations of each kind it would apply."""
 
     def count(operation: str) -> Column:
-        lines = F.filter("lines", lambda line: op_requests.line_operation(line) == operation)
-        return F.when(F.col("status") == op_requests.ACCEPTED, F.size(lines)).otherwise(0)
+        # No id holds a "=", so in an accepted body every such match is one line.
+        matches = F.regexp_count("body", F.lit(f"={operation}"))
+        return F.when(F.col("accepted"), matches).otherwise(0)
 
     counts = [count(operation).alias(f"{operation}s") for operation in op_requests.OPERATIONS]
     checked = op_requests.check_requests(requests)
@@ -90,7 +91,7 @@ def load_requests(requests: DataFrame, store: Store, run_id: str | None = None)
     batch's time and id and their position, even if batches are loaded in another order.
     """
     checked = op_requests.check_requests(requests)
-    rejected = checked.where(F.col("status") != op_requests.ACCEPTED).drop("lines")
+    rejected = checked.where("NOT accepted").drop("lines", "accepted")
     table = KeyedTable(store, "rows", _REQUEST_ORDER)
     table.upsert(op_requests.accepted_operations(checked), run_id, {QUARANTINE_TABLE: rejected})
     surviving = table.read().where(F.col("operation") != "delete")

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.files.paths import exact_writer
+from tidemark.files.scratch import materialize
 from tidemark.functions import names
 from tidemark.functions.columns import quotient
 from tidemark.functions.fields import field_kinds
 from tidemark.operators.comparison import by_path
-from tidemark.operators.running import after, before, with_running
+from tidemark.operators.running import sum_before, total, with_running
 from tidemark.operators.skew import lookup
-from tidemark.sinks.scratch import materialize
 
 
 def root_collections(documents: DataFrame) -> DataFrame:
@@ -26,22 +27,22 @@ def root_collections(documents: DataFrame) -> DataFrame:
     )
 
 
+def root_scan(documents: DataFrame) -> DataFrame:
+    """The documents that a standard scan reads: at any depth, those of a root's collection id."""
+    return _with_is_root(documents).where("is_root").select(*documents.columns)
+
+
 def coverage_gaps(documents: DataFrame) -> DataFrame:
     """The user documents that a standard backfill leaves behind, each with the ``reason``.
 
-    A scan asks for each root's collection id at any depth, so it never sees a subcollection with
-    another id (``not_scanned``). The backfill then drops every name that mentions the journal's
-    collection id (``name_filtered``).
+    Either `root_scan` never sees them (``not_scanned``), or the backfill drops them because their
+    name mentions the journal's collection id (``name_filtered``).
     """
-    located = _located(documents)
-    distinct_roots = located.selectExpr("root AS collection_id", "true AS is_root").distinct()
-    roots = materialize(distinct_roots, "roots")
-    users = located.where(~names.has_journal_segment("rel_path"))
-    matched = lookup(users, roots, ["collection_id"], spread_by=["rel_path"], likely_small=True)
+    users = _with_is_root(documents).where(~names.has_journal_segment("rel_path"))
     reason = F.when(F.isnull("is_root"), "not_scanned").when(
         names.mentions_journal("rel_path"), "name_filtered"
     )
-    return matched.select("rel_path", "collection_id", reason.alias("reason")).dropna()
+    return users.select("rel_path", "collection_id", reason.alias("reason")).dropna()
 
 
 def export_collection(documents: DataFrame, collection: str, folder: str) -> DataFrame:
@@ -51,7 +52,7 @@ def export_collection(documents: DataFrame, collection: str, folder: str) -> Dat
     plus the rows of the files before, so the documents are shuffled only once, for the sort.
     """
     ordered = by_path(documents, collection).orderBy("doc_name")
-    ordered.write.option("maxRecordsPerFile", 0).parquet(folder)
+    exact_writer(ordered).option("maxRecordsPerFile", 0).parquet(folder)
     reader = documents.sparkSession.read.schema(ordered.schema)
     written = reader.parquet(folder).select("*", "_metadata.file_name", "_metadata.row_index")
 
@@ -76,14 +77,10 @@ def key_ranges(documents: DataFrame, range_docs: int = 100, max_ranges: int = 50
     A collection gets one range per ``range_docs`` documents, but at most ``max_ranges``.
     """
     named = documents.select(names.collection_id("doc_name").alias("collection_id"), "doc_name")
+    one, size = F.lit(1), F.col("size")
     placed = with_running(
-        named,
-        ["collection_id"],
-        ["doc_name"],
-        earlier=before(F.sum, F.lit(1)),
-        later=after(F.sum, F.lit(1)),
+        named, ["collection_id"], ["doc_name"], earlier=sum_before(one), size=total(one)
     )
-    size = F.col("earlier") + 1 + F.col("later")
     ranges = F.least(quotient(size + range_docs - 1, range_docs), F.lit(max_ranges))
     range_no = (quotient(F.col("earlier") * ranges, size) + 1).cast("int")
     return placed.groupBy("collection_id", range_no.alias("range_no")).agg(
@@ -117,3 +114,11 @@ def field_census(documents: DataFrame) -> DataFrame:
 def _located(documents: DataFrame) -> DataFrame:
     root, collection = names.root_collection("rel_path"), names.collection_id("rel_path")
     return by_path(documents).withColumns({"root": root, "collection_id": collection})
+
+
+def _with_is_root(documents: DataFrame) -> DataFrame:
+    """Add ``is_root``: true if the document's collection id is also some root's, else null."""
+    located = _located(documents)
+    distinct_roots = located.selectExpr("root AS collection_id", "true AS is_root").distinct()
+    roots = materialize(distinct_roots, "roots")
+    return lookup(located, roots, ["collection_id"], spread_by=["rel_path"], likely_small=True)

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.files.scratch import materialize
 from tidemark.functions import names
 from tidemark.functions.instants import Instant, instant
 from tidemark.functions.names import Database
 from tidemark.operators.comparison import user_documents
 from tidemark.operators.marks import COMBINED_ARRIVAL, FEED_ORDER, is_newer
-from tidemark.operators.running import before, with_running
+from tidemark.operators.running import highest_before, with_running
 from tidemark.operators.skew import lookup
 from tidemark.operators.versions import newest_per_key
-from tidemark.sinks.scratch import materialize
 from tidemark.sources.changes import BACKFILL, LIVE, combine
 
 
@@ -89,7 +89,7 @@ def races(live: DataFrame, scanned: DataFrame) -> DataFrame:
     # The greatest of these is the latest commit, and of equal commits the first delivery.
     change = F.struct("commit_time", F.bitwise_not("seq").alias("earliness"), "deleted")
     arrivals = combine(live, scanned).withColumn("change", F.when(F.col("origin") == LIVE, change))
-    met = with_running(arrivals, ["rel_path"], COMBINED_ARRIVAL, leader=before(F.max, "change"))
+    met = with_running(arrivals, ["rel_path"], COMBINED_ARRIVAL, leader=highest_before("change"))
     scan_time, live_time = F.col("commit_time"), F.col("leader.commit_time")
     outcome = (
         F.when(scan_time > live_time, "scan_newer")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.files.scratch import materialize
 from tidemark.functions import names
 from tidemark.functions.fields import references
 from tidemark.functions.names import Database
 from tidemark.operators.comparison import by_path
 from tidemark.operators.reachability import shortest_hops
 from tidemark.operators.skew import lookup
-from tidemark.sinks.scratch import materialize
 
 
 def audit_references(documents: DataFrame, source: Database, destination: Database) -> DataFrame:

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.files.scratch import cached
 from tidemark.functions.columns import or_default, quotient, widened
 from tidemark.functions.instants import (
     HOUR,
@@ -27,7 +28,6 @@ from tidemark.functions.instants import (
 )
 from tidemark.functions.metric_lines import DOC_COUNT, LAG, POTENTIAL_LAG
 from tidemark.operators.percentiles import exact_percentiles
-from tidemark.sinks.scratch import cached
 from tidemark.sinks.store import Store
 from tidemark.sources.logs import applied_lags, live_operations, metric_records
 

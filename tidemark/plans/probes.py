@@ -11,12 +11,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.files.scratch import cached, materialize
 from tidemark.functions.columns import or_default
 from tidemark.functions.instants import gap_us, lag_ms, micros
 from tidemark.operators.percentiles import exact_percentiles
-from tidemark.operators.running import before, with_running
+from tidemark.operators.running import sum_before, with_running
 from tidemark.operators.skew import lookup
-from tidemark.sinks.scratch import cached, materialize
 from tidemark.sinks.store import Store
 
 log = logging.getLogger(__name__)
@@ -71,7 +71,7 @@ def completeness(
     """Per cycle: the probes that came in time, late or never, and when the last needed one came."""
     per_poll = earliest(sightings(polls)).groupBy("cycle_id", "first_seen").count()
     counted = with_running(
-        materialize(per_poll, "polls"), ["cycle_id"], ["first_seen"], earlier=before(F.sum, "count")
+        materialize(per_poll, "polls"), ["cycle_id"], ["first_seen"], earlier=sum_before("count")
     )
     timed = _with_cycle(counted, cycles, spread_by="first_seen")
     found, in_time = F.col("count"), _in_time(timeout)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.files.scratch import materialize
 from tidemark.functions import names
 from tidemark.functions.instants import Instant, instant
 from tidemark.operators.comparison import (
@@ -21,7 +22,6 @@ from tidemark.operators.marks import gate
 from tidemark.plans.backfill import exclude_journal
 from tidemark.plans.report import difference_line
 from tidemark.sinks.destination import Destination
-from tidemark.sinks.scratch import materialize
 from tidemark.sinks.store import Store
 from tidemark.sources.changes import combine, decode_feed, decode_scan
 

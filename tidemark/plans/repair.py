@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.files.scratch import materialize
 from tidemark.functions import names
 from tidemark.functions.columns import or_default
 from tidemark.functions.instants import Instant, instant
@@ -21,7 +22,6 @@ from tidemark.operators.comparison import (
 )
 from tidemark.operators.skew import broadcast_if_small
 from tidemark.sinks.destination import Destination
-from tidemark.sinks.scratch import materialize
 from tidemark.sources.changes import BACKFILL, LIVE
 
 

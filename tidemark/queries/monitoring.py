@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.instants import Schedule
-from tidemark.plans import dashboard, lag_models, log_metrics, probes
+from tidemark.plans import anomalies, dashboard, load_model, log_metrics, probes
 from tidemark.queries import scenario
 from tidemark.queries.scenario import sink_log
 from tidemark.sources.logs import metric_records
@@ -59,12 +59,12 @@ def propagation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the typical lag rises with the sink's load in steady running."""
-    return lag_models.fit_load_model(lag_models.minute_profile(sink_log(spark, data_dir)))
+    return load_model.fit_load_model(load_model.minute_profile(sink_log(spark, data_dir)))
 
 
 def lag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes and instances whose lag or throughput was not normal."""
-    return lag_models.find_anomalies(sink_log(spark, data_dir))
+    return anomalies.find_anomalies(sink_log(spark, data_dir))
 
 
 def lag_report(spark: SparkSession, data_dir: str) -> DataFrame:

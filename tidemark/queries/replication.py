@@ -12,6 +12,7 @@ from tidemark.functions import names
 from tidemark.functions.instants import seconds_and_nanos
 from tidemark.plans import cutover, ingest
 from tidemark.plans.backfill import backfill, copy_export
+from tidemark.plans.inventory import root_scan
 from tidemark.plans.rehearsal import rehearse
 from tidemark.plans.repair import repair
 from tidemark.plans.typed_tables import TypedReplica
@@ -48,6 +49,14 @@ def copy_all_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     return destination.live_rows().select("doc_name", collection, "fields_json", "hwm")
 
 
+def copy_root_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the source's root collections and copy their collection groups, as a backfill does."""
+    destination = scenario.new_destination(spark)
+    scanned = root_scan(tables.SOURCE_DOCS.load(spark, data_dir))
+    copy_export(scanned, destination, whole_segment=False)
+    return destination.live_rows().select("doc_name", "fields_json", "hwm")
+
+
 def live_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into an empty destination; its documents and tombstones with their marks."""
     destination = scenario.new_destination(spark)

@@ -53,6 +53,13 @@ FROM exported
 WHERE side = 'src' AND update_time > {EPOCH}
   AND NOT list_contains(string_split(rel_path, '/'), '_ShadowJournal')"""
 
+COPY_ROOT_COLLECTIONS = f"""
+WITH {EXPORTS}, docs AS (FROM exported WHERE side = 'src')
+SELECT {DEST_PREFIX} || rel_path AS doc_name, fields_json, update_time AS hwm
+FROM docs
+WHERE collection_id IN (SELECT split_part(rel_path, '/', 1) FROM docs)
+  AND NOT contains(doc_name, '_ShadowJournal') AND update_time > {EPOCH}"""
+
 LIVE_SYNC = f"""
 WITH {FEED}
 SELECT {DEST_PREFIX} || rel_path AS doc_name, deleted, fields_json, t AS hwm

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.files.scratch import scratch_folder
 from tidemark.functions.names import Database
 from tidemark.operators.marks import gate
 from tidemark.plans.history import known_versions
 from tidemark.sinks.destination import Destination
-from tidemark.sinks.scratch import scratch_folder
 from tidemark.sinks.store import Store
 from tidemark.sources import tables
 from tidemark.sources.changes import decode_feed, mutations, scanned_documents

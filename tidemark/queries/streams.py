@@ -21,10 +21,8 @@ from tidemark.streaming.replay import replay_feed
 def stream_operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-minute outcomes and lag that the live sync records as the feed arrives in order."""
     destination = scenario.new_destination(spark)
-    # Outcomes depend on names and times alone, so the documents' fields stay unread.
-    no_fields = F.col("payload").dropFields("new_value.fields_json")
-    feed = tables.CHANGE_EVENTS.load(spark, data_dir).withColumn("payload", no_fields)
-    replay_feed(feed, destination, SYNC_START)
+    feed = tables.CHANGE_EVENTS.load(spark, data_dir)
+    replay_feed(feed, destination, SYNC_START, marks_only=True)
     lag_sum = F.when(is_applied(), F.col("sum_ms").try_cast("long")).alias("lag_sum_ms")
     return destination.operations().select("minute_start", "op", "n", lag_sum)
 

@@ -23,7 +23,7 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Create or fetch the session. The jobs give the same results on any other session."""
+    """Create or fetch the session. The jobs also run on a session of your own."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     if master is not None:
         builder = builder.master(master)

@@ -15,15 +15,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.files.paths import SharedPath
+from tidemark.files.scratch import cached
 from tidemark.functions import names
 from tidemark.functions.instants import MINUTE, floor_time
 from tidemark.functions.names import Database
 from tidemark.operators import marks
 from tidemark.operators.rollup import Rollup
 from tidemark.operators.versions import VersionOrder
-from tidemark.sinks.files import SharedPath
 from tidemark.sinks.merged import KeyedTable, MergedTable
-from tidemark.sinks.scratch import cached
 from tidemark.sinks.store import Store
 from tidemark.sources.changes import ORIGINS, mutations, quarantine_records
 

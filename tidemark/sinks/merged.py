@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.files.scratch import cached
 from tidemark.functions.columns import quoted
 from tidemark.operators.skew import broadcast_if_small
 from tidemark.operators.versions import VersionOrder, newest_per_key, recency
-from tidemark.sinks.scratch import cached
 from tidemark.sinks.store import Schema, Segment, Store
 
 MAX_SEGMENTS = 16

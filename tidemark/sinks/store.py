@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tidemark.sinks.files import SharedPath
+from tidemark.files.paths import SharedPath, exact_writer
 
 Schema = StructType | str
 
@@ -132,7 +132,7 @@ class Store:
         @inheritable_thread_target(self.spark)
         def write(table: str) -> Segment:
             path = str(self.root / folder / table)
-            tables[table].write.parquet(path)
+            exact_writer(tables[table]).parquet(path)
             written = self.spark.read.schema(tables[table].schema).parquet(path)
             rows, stamp = written.agg(F.count("*"), F.max(stamps.get(table, F.lit(None)))).first()
             return Segment(table, f"{folder}/{table}", rows, stamp)

@@ -45,6 +45,7 @@ BAD_TIME = "bad_time"
 BAD_NAME = "bad_name"
 # Records that may stand for a real change which cannot be applied, so someone has to look at them.
 FAULTS = (UNREADABLE, NO_TIME, BAD_TIME, BAD_NAME)
+_FAULTY = f"NOT usable AND NOT too_early AND status IN {FAULTS}"
 
 
 def decode_feed(change_events: DataFrame) -> DataFrame:
@@ -155,5 +156,10 @@ def combine(first: DataFrame, second: DataFrame) -> DataFrame:
 
 def quarantine_records(changes: DataFrame) -> DataFrame:
     """The faulty changes as they are kept for inspection, each with its reason."""
-    faulty = changes.where(f"NOT usable AND NOT too_early AND status IN {FAULTS}")
-    return faulty.selectExpr("origin", "seq", "status AS reason", "evidence")
+    return changes.where(_FAULTY).selectExpr("origin", "seq", "status AS reason", "evidence")
+
+
+def fail_on_faults(changes: DataFrame) -> DataFrame:
+    """The same changes, but using them fails at any record that would go into quarantine."""
+    problem = "raise_error(concat_ws(' ', origin, 'record', seq, 'is faulty:', status))"
+    return changes.withColumn("usable", F.expr(f"if({_FAULTY}, {problem}, usable)"))

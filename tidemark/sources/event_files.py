@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.files.scratch import materialize
 from tidemark.functions.instants import parse_rfc3339
 from tidemark.operators.running import with_position
-from tidemark.sinks.scratch import materialize
 from tidemark.sources.changes import BAD_TIME, LIVE, NO_TIME, UNREADABLE, as_changes
 from tidemark.sources.tables import DEFAULT_BATCH_BYTES, file_stream_reader
 

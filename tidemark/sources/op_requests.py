@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import or_default
+
 OPERATIONS = ("insert", "update", "delete")
 
 ACCEPTED = "accepted"
@@ -12,7 +14,8 @@ EMPTY = "empty"
 BAD_FORMAT = "bad_format"
 BAD_OPERATION = "bad_operation"
 
-_BLANKS = "".join(map(chr, range(0x21)))
+# From the first to the last character above U+0020.
+_STRIPPED = r"(?s)[^\x00-\x20](?:.*[^\x00-\x20])?"
 _LINE_BREAK = r"\r\n|\r|\n"
 # The id may be empty, and surplus "=" at the end of a line is ignored.
 _TWO_PIECES = r"\A[^=]*+=[^=]++=*+\z"
@@ -29,35 +32,36 @@ def read_request_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
-    """Add each request's ``lines``, its ``status`` and ``bad_line_no``, its first faulty line."""
-    stripped = F.nullif(F.btrim("body", F.lit(_BLANKS)), F.lit(""))
+    """Add each request's ``lines``, whether it is ``accepted``, ``status`` and ``bad_line_no``."""
+    lines = F.split(F.regexp_extract(or_default("body", ""), _STRIPPED, 0), _LINE_BREAK)
     is_sound = F.transform("lines", lambda line: line.rlike(_KNOWN_OPERATION))
-    bad_line_no = F.nullif(F.array_position(is_sound, False), F.lit(0)).cast("int")
+    first_fault, is_empty = F.col("first_fault"), F.get("lines", 0) == ""
     status = (
-        F.when(F.isnull("lines"), EMPTY)
-        .when(F.isnull("bad_line_no"), ACCEPTED)
-        .when(F.element_at("lines", F.col("bad_line_no")).rlike(_TWO_PIECES), BAD_OPERATION)
+        F.when(first_fault == 0, ACCEPTED)
+        .when(is_empty, EMPTY)
+        .when(F.element_at("lines", first_fault).rlike(_TWO_PIECES), BAD_OPERATION)
         .otherwise(BAD_FORMAT)
     )
+    verdict = {
+        "accepted": first_fault == 0,
+        "status": status,
+        "bad_line_no": F.when((first_fault > 0) & ~is_empty, first_fault),
+    }
     return (
-        requests.withColumn("lines", F.split(stripped, _LINE_BREAK))
-        .withColumn("bad_line_no", bad_line_no)
-        .withColumn("status", status)
+        requests.withColumn("lines", lines)
+        .withColumn("first_fault", F.array_position(is_sound, False).cast("int"))
+        .withColumns(verdict)
+        .drop("first_fault")
     )
 
 
-def line_operation(line: Column) -> Column:
-    """The operation that a sound line asks for."""
-    return F.split_part(line, F.lit("="), F.lit(2))
-
-
 def accepted_operations(checked: DataFrame) -> DataFrame:
     """One row per line of the accepted requests, with ``line_no, doc_id, operation``."""
-    lines = F.when(F.col("status") == ACCEPTED, F.col("lines"))
+    lines = F.when(F.col("accepted"), F.col("lines"))
     return checked.select("request_id", "received_at", F.posexplode(lines)).select(
         "request_id",
         "received_at",
         (F.col("pos") + 1).alias("line_no"),
         F.substring_index("col", "=", 1).alias("doc_id"),
-        line_operation(F.col("col")).alias("operation"),
+        F.split_part("col", F.lit("="), F.lit(2)).alias("operation"),
     )

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tidemark.files.paths import SharedPath
 from tidemark.functions.columns import quoted
-from tidemark.sinks.files import SharedPath
 
 DEFAULT_BATCH_BYTES = 64 << 30
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.files.scratch import cached
 from tidemark.functions import names
 from tidemark.functions.checksums import LANES, lanes_text, split_lanes
 from tidemark.functions.fields import field_digests
 from tidemark.operators.marks import FEED_ORDER
 from tidemark.operators.rollup import Rollup
 from tidemark.sinks.merged import KeyedTable
-from tidemark.sinks.scratch import cached
 from tidemark.sinks.store import Store
 from tidemark.streaming.runner import UNTIL_CAUGHT_UP, MicroBatch, StreamOptions, start_stream
 

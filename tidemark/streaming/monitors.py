@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.files.scratch import cached
 from tidemark.operators import gaps
 from tidemark.plans import probes
 from tidemark.plans.dashboard import Panel
 from tidemark.plans.log_metrics import QUIET_SPAN
 from tidemark.sinks.merged import MergedTable
-from tidemark.sinks.scratch import cached
 from tidemark.sinks.store import Store
 from tidemark.sources.logs import live_operations
 from tidemark.streaming.runner import (

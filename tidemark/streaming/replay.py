@@ -13,10 +13,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.files.scratch import scratch_folder
 from tidemark.functions.columns import count_up_to
 from tidemark.functions.instants import Instant
 from tidemark.sinks.destination import Destination
-from tidemark.sinks.scratch import scratch_folder
 from tidemark.sources.tables import CHANGE_EVENTS
 from tidemark.streaming.runner import MicroBatch, StreamOptions
 from tidemark.streaming.sync import start_live_sync
@@ -43,12 +43,8 @@ def deliver_in_order(
 
     folder = scratch_folder(spark, "replay")
     waiting, delivered = folder / "waiting", folder / "delivered"
-    columns = {
-        "part": count_up_to(F.lit(starts), len(starts), F.col("delivery_id")),
-        # Half of a feed's bytes are the fields of replaced versions, which no sync reads.
-        "payload": F.col("payload").dropFields("old_value.fields_json"),
-    }
-    change_events.withColumns(columns).write.partitionBy("part").parquet(str(waiting))
+    part = count_up_to(F.lit(starts), len(starts), F.col("delivery_id"))
+    change_events.withColumn("part", part).write.partitionBy("part").parquet(str(waiting))
     delivered.make_folder()
     for name in sorted(waiting.names(), key=lambda name: int(name.removeprefix("part="))):
         (waiting / name).move_to(delivered / name)
@@ -56,9 +52,18 @@ def deliver_in_order(
         yield CHANGE_EVENTS.read_stream(spark, str(delivered), batch_bytes=None)
 
 
-def replay_feed(change_events: DataFrame, destination: Destination, sync_start: Instant) -> None:
-    """Run the live sync over an archived feed, resuming from its saved progress for each part."""
-    for stream in deliver_in_order(change_events):
+def replay_feed(
+    change_events: DataFrame,
+    destination: Destination,
+    sync_start: Instant,
+    *,
+    marks_only: bool = False,
+) -> None:
+    """Run the live sync over an archived feed, resuming from its saved progress for each part.
+
+    ``marks_only`` leaves the documents' fields unread. Marks and counts come out the same.
+    """
+    for stream in deliver_in_order(_lean(change_events, with_fields=not marks_only)):
         start_live_sync(stream, destination, sync_start).awaitTermination()
 
 
@@ -75,7 +80,7 @@ def restart_drill(change_events: DataFrame, destination: Destination, sync_start
             raise PlannedStop(f"after committing {batch.commit_id}")
 
     crashing, crashes = StreamOptions(after_commit=crash_in_second_batch), 0
-    for stream in deliver_in_order(change_events):
+    for stream in deliver_in_order(_lean(change_events, with_fields=True)):
         try:
             start_live_sync(stream, destination, sync_start, crashing).awaitTermination()
         except StreamingQueryException as failure:
@@ -84,3 +89,12 @@ def restart_drill(change_events: DataFrame, destination: Destination, sync_start
             crashes += 1
             start_live_sync(stream, destination, sync_start).awaitTermination()
     return crashes
+
+
+def _lean(change_events: DataFrame, with_fields: bool) -> DataFrame:
+    """The parts of a feed that a sync reads. Replaced versions alone are half of its bytes."""
+    new_value = "payload.new_value" if with_fields else "struct(payload.new_value.doc_name)"
+    payload = f"struct({new_value} AS new_value, struct(payload.old_value.doc_name) AS old_value)"
+    return change_events.selectExpr(
+        "delivery_id", "event_id", "event_time", "received_at", f"{payload} AS payload"
+    )

@@ -16,7 +16,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.sinks.files import SharedPath
+from tidemark.files.paths import SharedPath
 from tidemark.sinks.store import Store
 
 _STREAM_DEFAULTS = {

@@ -11,13 +11,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.files.scratch import cached
 from tidemark.functions.instants import Instant, parse_instant
 from tidemark.operators.marks import gate
 from tidemark.plans.backfill import backfill
 from tidemark.plans.cutover import require_settled, scan_start
 from tidemark.plans.typed_tables import TypedReplica
 from tidemark.sinks.destination import Destination, columns_to_apply
-from tidemark.sinks.scratch import cached
 from tidemark.sources.changes import decode_feed
 from tidemark.sources.event_files import (
     decode_event_lines,
