@@ -30,8 +30,13 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: keys are split and size checks fail."""
-    settings = {SLICE_ROWS_SETTING: "3", BROADCAST_BYTES_SETTING: "0"}
+    """Make small inputs take the paths of large ones: split keys, many tasks, no small tables."""
+    settings = {
+        SLICE_ROWS_SETTING: "3",
+        BROADCAST_BYTES_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     for key, value in settings.items():
         spark.conf.set(key, value)
     yield

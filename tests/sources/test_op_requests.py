@@ -5,6 +5,7 @@ from tidemark.plans import ingest
 from tidemark.sources.op_requests import read_request_files
 from tidemark.sources.tables import OP_REQUESTS
 
+# Made up for the test, most of them deliberately malformed.
 VERDICTS = {
     "a=insert\r\nb=update\ra=delete\na=insert": ("accepted", None, 2, 1, 1),
     "\x00\n =insert\nx=insert==\t\n": ("accepted", None, 2, 0, 0),

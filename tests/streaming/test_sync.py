@@ -1,3 +1,4 @@
+import os
 from datetime import timedelta
 from functools import partial
 
@@ -90,6 +91,19 @@ def test_a_new_checkpoint_replays_the_feed_without_changing_documents(inbox, des
     assert tuples(destination.quarantine(), "seq", "reason") == [(2, "no_time")]
 
 
+def test_a_backlog_is_taken_in_batches_and_an_old_file_is_not_overlooked(spark, inbox, destination):
+    for seq in (1, 2):
+        inbox.deliver(CHANGE_EVENTS, [write(seq, f"a/{seq}", at(seq))])
+    feed = CHANGE_EVENTS.read_stream(spark, str(inbox.folder), batch_bytes=1)
+    sync.start_live_sync(feed, destination, START).awaitTermination()
+    assert destination.store.commit_count() == 2
+
+    inbox.deliver(CHANGE_EVENTS, [write(3, "a/3", at(3))])
+    os.utime(inbox.folder / "3.parquet", (1, 1))
+    sync.start_live_sync(feed, destination, START).awaitTermination()
+    assert counts(destination) == {"WRITE": 3}
+
+
 def test_event_files_are_picked_up_and_ordered_to_the_nanosecond(destination, tmp_path):
     folder = tmp_path / "events"
     folder.mkdir()
@@ -103,6 +117,7 @@ def test_event_files_are_picked_up_and_ordered_to_the_nanosecond(destination, tm
         "a.jsonl": [
             event_line("a/1", "2026-03-10T10:10:00.000000003+02:00", AFTER),
             event_line("a/2", "2026-03-10T08:10:00.000000002Z", AFTER),
+            # A corrupted line, made up for the test.
             "not json",
         ],
     }

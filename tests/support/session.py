@@ -14,6 +14,7 @@ def local_session() -> SparkSession:
     """A small session. Its odd time zone shows up any code that depends on the zone."""
     settings = {
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
     }

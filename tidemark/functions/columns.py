@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_list(words: Iterable[str]) -> str:
+    """Plain words as a bracketed list of SQL literals, for ``IN`` or ``array``."""
+    return "(" + ", ".join(f"'{word}'" for word in words) + ")"
+
+
 def or_default(value: ColumnOrName, default: object) -> Column:
     """The value, or the literal ``default`` where it is null."""
     return F.coalesce(value, F.lit(default))

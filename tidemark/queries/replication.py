@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple
+from dataclasses import asdict
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,7 +182,7 @@ def finalize_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
         for collection in ("parcels", "depots")
     ]
     return spark.createDataFrame(
-        map(astuple, outcomes),
+        pa.Table.from_pylist([asdict(outcome) for outcome in outcomes]),
         "collection_id string, recent_ops bigint, src_docs bigint, dst_docs bigint, "
         "mismatching_shards int, finished boolean, journal_entries bigint",
     )

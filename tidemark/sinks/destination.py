@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.files.paths import SharedPath
 from tidemark.files.scratch import cached
 from tidemark.functions import names
+from tidemark.functions.columns import sql_list
 from tidemark.functions.instants import MINUTE, floor_time
 from tidemark.functions.names import Database
 from tidemark.operators import marks
@@ -273,7 +274,7 @@ class Destination:
 
     def _as_rows(self, rows: DataFrame, origin: str, **expressions: str) -> DataFrame:
         """Shape rows for storage. A column without a SQL expression is taken as it is."""
-        rank = f"array_position(array{PRECEDENCE}, {origin})"
+        rank = f"array_position(array{sql_list(PRECEDENCE)}, {origin})"
         given = {"origin": origin, "origin_rank": rank, **expressions}
         casts = [
             f"CAST({given.get(name, name)} AS {data_type}) AS {name}"

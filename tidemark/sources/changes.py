@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import names
+from tidemark.functions.columns import sql_list
 from tidemark.functions.instants import EPOCH, Instant, instant
 
 LIVE = "live"
@@ -45,7 +46,7 @@ BAD_TIME = "bad_time"
 BAD_NAME = "bad_name"
 # Records that may stand for a real change which cannot be applied, so someone has to look at them.
 FAULTS = (UNREADABLE, NO_TIME, BAD_TIME, BAD_NAME)
-_FAULTY = f"NOT usable AND NOT too_early AND status IN {FAULTS}"
+_FAULTY = f"NOT usable AND NOT too_early AND status IN {sql_list(FAULTS)}"
 
 
 def decode_feed(change_events: DataFrame) -> DataFrame:
@@ -130,7 +131,7 @@ def as_changes(records: DataFrame, origin: str) -> DataFrame:
         f"'{origin}' AS origin",
         "false AS too_early",
         "CASE WHEN NOT deleted THEN fields_json END AS fields_json",
-        f"CASE WHEN status IN {FAULTS} THEN to_json(evidence) END AS evidence",
+        f"CASE WHEN status IN {sql_list(FAULTS)} THEN to_json(evidence) END AS evidence",
     )
     return complete.withColumns(
         {"rel_path": names.relative_path("doc_name"), "journal_key": names.journal_key("doc_name")}
@@ -150,7 +151,7 @@ def scanned_documents(scan_responses: DataFrame) -> DataFrame:
 
 def combine(first: DataFrame, second: DataFrame) -> DataFrame:
     """The changes of two origins together, with the ``origin_rank`` that breaks ties."""
-    rank = f"array_position(array{ORIGINS}, origin) AS origin_rank"
+    rank = f"array_position(array{sql_list(ORIGINS)}, origin) AS origin_rank"
     return first.unionByName(second, allowMissingColumns=True).selectExpr("*", rank)
 
 

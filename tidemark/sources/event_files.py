@@ -9,7 +9,7 @@ from tidemark.files.scratch import materialize
 from tidemark.functions.instants import parse_rfc3339
 from tidemark.operators.running import with_position
 from tidemark.sources.changes import BAD_TIME, LIVE, NO_TIME, UNREADABLE, as_changes
-from tidemark.sources.tables import DEFAULT_BATCH_BYTES, file_stream_reader
+from tidemark.sources.tables import file_stream_reader
 
 # Ids and names are variants because a declared string would also take the text of a number.
 _DOCUMENT = "struct<name variant, fields string>"
@@ -56,7 +56,7 @@ def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_line_files(
-    spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession, folder: str, batch_bytes: int | None = None
 ) -> DataFrame:
     """Stream the lines of JSON-lines files as they appear. Each micro-batch still needs numbers."""
     reader = file_stream_reader(spark, batch_bytes)

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from tidemark.files.paths import SharedPath
 from tidemark.functions.columns import quoted
 
-DEFAULT_BATCH_BYTES = 64 << 30
+# Unless told otherwise, a micro-batch takes this much input for each shuffle partition.
+_BATCH_BYTES_PER_PARTITION = 256 << 20
 
 _DOCUMENT = "doc_name string, fields_json string, create_time timestamp, update_time timestamp"
 
@@ -23,8 +24,10 @@ def file_stream_reader(spark: SparkSession, batch_bytes: int | None) -> DataStre
     Left to itself, Spark skips a file that is a week older than the newest one it has seen, which
     would lose the changes in an archive that is copied in late.
     """
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)
+    if batch_bytes is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        batch_bytes = partitions * _BATCH_BYTES_PER_PARTITION
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,7 @@ class Table:
         return self.read(spark, self.path_in(data_dir))
 
     def read_stream(
-        self, spark: SparkSession, path: str, batch_bytes: int | None = DEFAULT_BATCH_BYTES
+        self, spark: SparkSession, path: str, batch_bytes: int | None = None
     ) -> DataFrame:
         """Stream a file, or a folder's files as they appear."""
         if SharedPath(spark, path).is_file():

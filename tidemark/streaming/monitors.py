@@ -75,6 +75,7 @@ class PanelMonitor:
     def start(self, rows: DataFrame, options: StreamOptions = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of the panel's input."""
         records = self._panel.records(rows)
+        # From here on the panel can be read, even if no batch ever arrives.
         self._table.schema = self._panel.partial(records).schema
         if self._max_lateness is not None:
             records = records.withWatermark(self._panel.time, interval_text(self._max_lateness))

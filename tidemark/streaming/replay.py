@@ -7,6 +7,7 @@ changes do, and the files of an archive may hold the deliveries in any order.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 from pyspark.errors import StreamingQueryException
@@ -49,7 +50,7 @@ def deliver_in_order(
     for name in sorted(waiting.names(), key=lambda name: int(name.removeprefix("part="))):
         (waiting / name).move_to(delivered / name)
         # A part must not be split between batches, because its files are in no particular order.
-        yield CHANGE_EVENTS.read_stream(spark, str(delivered), batch_bytes=None)
+        yield CHANGE_EVENTS.read_stream(spark, str(delivered), batch_bytes=sys.maxsize)
 
 
 def replay_feed(
