@@ -4,8 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import awkward
-from tests.support.session import local_session, sample_data
-from tidemark.operators.skew import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
+from tests.support.session import AS_IF_HUGE, local_session, sample_data
 from tidemark.queries.scenario import DESTINATION, SOURCE
 from tidemark.sinks.destination import Destination
 from tidemark.sinks.store import Store
@@ -30,17 +29,10 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: split keys, many tasks, no small tables."""
-    settings = {
-        SLICE_ROWS_SETTING: "3",
-        BROADCAST_BYTES_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in settings.items():
+    for key, value in AS_IF_HUGE.items():
         spark.conf.set(key, value)
     yield
-    for key in settings:
+    for key in AS_IF_HUGE:
         spark.conf.unset(key)
 
 

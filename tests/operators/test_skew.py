@@ -38,6 +38,12 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
     assert tuples(salted) == tuples(facts.join(dimension, "key", how))
 
 
+def test_keys_of_different_types_are_refused(spark):
+    dimension = spark.range(3).selectExpr("int(id) AS key")
+    with pytest.raises(TypeError, match="same types"):
+        lookup(skewed(spark, 9), dimension, ["key"], spread_by=["seq"])
+
+
 def test_broadcasting_depends_on_bytes_not_on_rows(spark):
     assert broadcast_if_small(spark.range(100_000))[1]
     assert not broadcast_if_small(spark.range(100).selectExpr("repeat(id, 500000) AS key"))[1]

@@ -1,10 +1,12 @@
 """Every query with a fixed result returns what its SQL specification says."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support.oracle import assert_same_table, run_sql
+from tests.support.session import AS_IF_HUGE
 from tidemark.queries.catalogue import all_queries
 
 QUERIES = all_queries()
@@ -23,20 +25,33 @@ WITHOUT_SQL = {
 SPECIFIED = sorted(QUERIES.keys() - WITHOUT_SQL)
 
 
-def check(spark, name, data_dir):
-    query = QUERIES[name]
-    sql = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
-    expected = run_sql(sql, data_dir)
-    assert expected.num_rows > 0
-    assert_same_table(query(spark, data_dir).toArrow(), expected)
+@pytest.fixture(scope="module")
+def inputs(spark, sample_dir, awkward_dir):
+    """The sample tables as they are, and the awkward ones with every key split."""
+    splitting = spark.newSession()
+    for key, value in AS_IF_HUGE.items():
+        splitting.conf.set(key, value)
+    return {"sample": (spark, sample_dir), "awkward": (splitting, awkward_dir)}
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def results(request, inputs):
+    """The selected queries, run a few at a time, because at this size they mostly wait."""
+
+    def run(name, data):
+        return QUERIES[name](*inputs[data]).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_awkward_rows_with_split_keys(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_a_query_equals_its_specification(inputs, results, data, name):
+    sql = getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
+    expected = run_sql(sql, inputs[data][1])
+    assert expected.num_rows > 0
+    assert_same_table(results[name, data].result(), expected)

@@ -7,8 +7,17 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from tidemark.operators.skew import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
 from tidemark.session import build_session
 
+# Makes small inputs take the paths of large ones: split keys, many tasks, no small tables.
+AS_IF_HUGE = {
+    SLICE_ROWS_SETTING: "3",
+    BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def local_session() -> SparkSession:
     """A small session. Its odd time zone shows up any code that depends on the zone."""

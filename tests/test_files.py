@@ -9,6 +9,8 @@ from tidemark.files.scratch import materialize, shared_folder
 
 def test_folder_names_may_hold_commas_and_spaces(spark, tmp_path):
     folder = SharedPath(spark, str(tmp_path / "a, b"))
+    folder.make_folder()
+    assert folder.names() == []
     for name in ("x,y", "_hidden", "z z"):
         (folder / name).write_text(name)
     assert folder.names() == ["x,y", "z z"]

@@ -55,9 +55,9 @@ class SharedPath:
         )
         # Fetched as one "{path,path,...}" text, where iterating would cost JVM calls for each name.
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        folder = self._file_system.makeQualified(self._path).toString()
-        names = f",{listing[1:-1]}".split(f",{folder}/")[1:]
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        scheme = listing[1:].partition(":")[0]
+        names = (path.rpartition("/")[2] for path in listing[1:-1].split(f",{scheme}:/"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def make_folder(self) -> None:
         """Create this folder and its parents."""

@@ -44,8 +44,12 @@ def count_up_to(ascending: Column, length: int, value: Column) -> Column:
     """How many of the ``length`` elements of a sorted array are at most ``value``."""
     strides = F.lit([1 << bit for bit in reversed(range(max(length.bit_length(), 1)))])
 
-    def binary_search_step(passed: Column, stride: Column) -> Column:
-        reached = F.get(ascending, passed + stride - 1) <= value
-        return F.when(reached, passed + stride).otherwise(passed)
+    def binary_search(sought: Column) -> Column:
+        def step(passed: Column, stride: Column) -> Column:
+            reached = F.get(ascending, passed + stride - 1) <= sought
+            return F.when(reached, passed + stride).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), binary_search_step)
+        return F.aggregate(strides, F.lit(0), step)
+
+    # Passing the value through a one-element array computes it once rather than at every step.
+    return F.transform(F.array(value), binary_search)[0]

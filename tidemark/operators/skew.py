@@ -61,7 +61,7 @@ class HotKeys:
         as_text = drawn.orderBy("cut").select("cut._key_hash", F.to_json("cut", EXACT_TIME_OPTIONS))
         cuts = as_text.collect()
         draws = Counter(key_hash for key_hash, _ in cuts)
-        hot = {key_hash: count for key_hash, count in draws.items() if count > 1}
+        hot = {key_hash: count for key_hash, count in draws.most_common() if count > 1}
         cuts_json = "[" + ",".join(cut for key_hash, cut in cuts if key_hash in hot) + "]"
         return cls(keys, order, hot, cuts_json, drawn.schema["cut"].dataType)
 
@@ -70,7 +70,16 @@ class HotKeys:
 
     def is_hot(self) -> Column:
         """Whether a row belongs to a hot key. Without keys, all rows are one hot group."""
-        return _key_hash(self.keys).isin(*self.cuts_per_key) if self.keys else F.lit(True)
+        if not self.keys:
+            return F.lit(True)
+        hashes = ", ".join(f"{key_hash}L" for key_hash in self.cuts_per_key)
+        return F.expr(f"{_key_hash(self.keys)} IN ({hashes})") if hashes else F.lit(False)
+
+    def slice_count(self) -> Column:
+        """Into how many slices a row's key is cut: 1 for a cold key."""
+        entries = [f"{key_hash}L, {cuts + 1}" for key_hash, cuts in self.cuts_per_key.items()]
+        counted = F.expr(f"map({', '.join(entries)})[{_key_hash(self.keys)}]")
+        return F.when(self.is_hot(), counted).otherwise(1) if entries else F.lit(1)
 
     def slice_number(self) -> Column:
         """A row's slice: 0 for a cold key, and never falling along the order of a hot one."""
@@ -95,6 +104,8 @@ def lookup(
     dimension row is repeated for every salt. ``how`` is any join type that keeps only facts.
     A ``likely_small`` dimension is measured first, and broadcast instead if it fits.
     """
+    if any(facts.schema[key].dataType != dimension.schema[key].dataType for key in keys):
+        raise TypeError("the keys must have the same types on both sides, or they hash differently")
     if likely_small:
         dimension, is_small = broadcast_if_small(dimension)
         if is_small:
@@ -102,7 +113,7 @@ def lookup(
     hot = HotKeys.find(facts, keys, spread_by)
     if not hot:
         return facts.join(dimension, list(keys), how)
-    salts = F.when(hot.is_hot(), max(hot.cuts_per_key.values())).otherwise(1)
+    salts = hot.slice_count()
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
@@ -121,9 +132,10 @@ def broadcast_if_small(rows: DataFrame) -> tuple[DataFrame, bool]:
     return (F.broadcast(rows), True) if size <= limit else (rows, False)
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})" if keys else "0L"
 
 
 def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(_key_hash(keys).alias("_key_hash"), *order)
+    """Where a row stands in the one order by which the cuts of all hot keys are sorted."""
+    return F.expr(f"struct({_key_hash(keys)} AS _key_hash, {', '.join(order)})")

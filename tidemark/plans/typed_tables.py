@@ -63,7 +63,8 @@ class TypedReplica:
 
     def current(self) -> DataFrame:
         """The table itself, without marks or tombstones."""
-        return self.rows().where(~F.col("deleted")).drop("hwm", "deleted")
+        columns = map(quoted, [*self._table.order.keys, *self._values])
+        return self._table.read().where("NOT _deleted").select(*columns)
 
 
 def diff_tables(
