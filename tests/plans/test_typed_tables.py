@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from tests.support.awkward import TICK
 from tests.support.rows import at, frame, tuples
 from tidemark.functions.instants import EPOCH
-from tidemark.plans.typed_tables import TypedReplica, compare_table_shards, diff_tables
+from tidemark.plans.typed_tables import (
+    TypedReplica,
+    compare_table_shards,
+    diff_tables,
+    verify_tables,
+)
 
 SCHEMA = "id int, price double, `the note` string, tags map<string, int>, seen timestamp"
 ROW = (math.nan, None, [("a", 1), ("b", None)], at(0))
@@ -26,8 +31,9 @@ def copies(spark):
     return frame(spark, SCHEMA, source), frame(spark, SCHEMA, destination)
 
 
-def test_columns_are_compared_exactly(copies):
-    assert tuples(diff_tables(*copies, keys=["id"])) == [
+@pytest.mark.parametrize("compare", [diff_tables, verify_tables])
+def test_columns_are_compared_exactly(copies, compare):
+    assert tuples(compare(*copies, keys=["id"])) == [
         (2, "MISMATCH", ["price", "tags", "the note"]),
         (3, "MISMATCH", ["seen"]),
         (4, "MISSING", []),
@@ -35,6 +41,17 @@ def test_columns_are_compared_exactly(copies):
     ]
 
 
+@pytest.mark.parametrize("compare", [diff_tables, verify_tables])
+def test_nested_and_variant_values_are_compared_by_content(spark, compare):
+    def table(texts):
+        rows = frame(spark, "id int, text string", enumerate(texts))
+        return rows.selectExpr("id", "struct(array(parse_json(text)) AS items) AS value")
+
+    source = table(['{"a":1,"b":2}', '{"a":1}', '{"a":null}'])
+    destination = table(['{"b":2, "a":1}', '{"a":"1"}', "{}"])
+    assert tuples(compare(source, destination, keys=["id"]), "id") == [(1,), (2,)]
+
+
 def test_only_the_named_values_are_compared(copies):
     assert tuples(diff_tables(*copies, keys=["id"], values=["seen"]), "id") == [(3,), (4,), (5,)]
     assert tuples(diff_tables(*copies, keys=["id"], values=[]), "id") == [(4,), (5,)]

@@ -91,6 +91,27 @@ def test_a_new_checkpoint_replays_the_feed_without_changing_documents(inbox, des
     assert tuples(destination.quarantine(), "seq", "reason") == [(2, "no_time")]
 
 
+def test_a_streamed_backfill_resumes_after_a_crash(inbox, destination, crash_after_commit):
+    first = [response(1, "a/1", at(-9), BEFORE), response(2, "_ShadowJournal/x", at(-9))]
+    stream = inbox.deliver(SCAN_RESPONSES, first)
+    crash_after_commit(partial(sync.start_backfill, stream, destination))
+    inbox.deliver(SCAN_RESPONSES, [response(3, "a/1", at(5), DURING), response(4, "a/2", at(-9))])
+    sync.start_backfill(stream, destination).awaitTermination()
+    assert tuples(destination.documents(), "doc_name", "fields_json") == [
+        (dest_name("a/1"), DURING),
+        (dest_name("a/2"), "{}"),
+    ]
+    assert counts(destination) == {"WRITE": 3}
+
+
+def test_progress_events_carry_the_figures_of_their_batch(inbox, destination):
+    rows = [write(1, "a/1", at(-9)), write(2, "a/1", None), write(3, "a/1", at(1), received=at(3))]
+    query = sync.start_live_sync(inbox.deliver(CHANGE_EVENTS, rows), destination, START)
+    query.awaitTermination()
+    figures = query.lastProgress.observedMetrics["live"].asDict()
+    assert figures == {"records": 3, "mutations": 1, "too_early": 1, "max_lag_ms": 2000}
+
+
 def test_a_backlog_is_taken_in_batches_and_an_old_file_is_not_overlooked(spark, inbox, destination):
     for seq in (1, 2):
         inbox.deliver(CHANGE_EVENTS, [write(seq, f"a/{seq}", at(seq))])

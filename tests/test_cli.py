@@ -101,6 +101,12 @@ def test_commands_that_write_a_table(run, awkward_dir, store, line, table):
     assert not store.read(table).isEmpty()
 
 
+def test_a_backfill_in_batches_leaves_nothing_for_one_in_a_single_commit(run, awkward_dir):
+    run(f"backfill {MIGRATION} --scan-folder {{scan_responses}}", awkward_dir)
+    again = run(f"backfill {MIGRATION} --scan {{scan_responses}}", awkward_dir)
+    assert again == (0, "0 documents written\n")
+
+
 def test_commands_that_print_rows(run, awkward_dir):
     assert "top_docs" in run(f"query root_collections --data {awkward_dir}")[1]
     snapshot = "snapshot --scan {scan_responses} --feed {change_events} --read-time " + SYNC_START

@@ -54,13 +54,22 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
 @command(
     "backfill",
     *options.MIGRATION,
-    one_of(optional("--scan", "Parquet scan responses"), optional("--export", "Parquet export")),
+    one_of(
+        optional("--scan", "Parquet scan responses, copied in one commit"),
+        optional("--scan-folder", "the same, copied in batches that outlast a stop"),
+        optional("--export", "Parquet export of the source"),
+    ),
     optional("--whole-segment", "keep ids that merely mention the journal", action="store_true"),
     _RUN_ID,
 )
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Copy a scan or an export into the destination without overwriting newer data."""
     destination = new_destination(spark, args)
+    if args.scan_folder:
+        stream = tables.SCAN_RESPONSES.read_stream(spark, args.scan_folder)
+        copying = sync.start_backfill(stream, destination, whole_segment=args.whole_segment)
+        copying.awaitTermination()
+        return
     if args.scan:
         scan = tables.SCAN_RESPONSES.read(spark, args.scan)
         written = backfill(scan, destination, args.run_id, whole_segment=args.whole_segment)

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.files.scratch import materialize
 from tidemark.functions.columns import or_default, quoted
 from tidemark.functions.names import SHARD_COUNT
 from tidemark.functions.typed import row_digest, values_equal
@@ -117,13 +118,37 @@ def compare_table_shards(
     columns = [*keys, *_value_columns(source, keys, values)]
     sides = _both_sides(source, destination, columns)
     digests = sides.select(
-        F.pmod(F.xxhash64(*map(quoted, keys)), F.lit(shard_count)).cast("int").alias("shard"),
+        _shard(keys, shard_count).alias("shard"),
         row_digest(sides.schema, columns).alias("content_hash"),
         "in_source",
     )
     return comparison.compare_shards(digests)
 
 
+def verify_tables(
+    source: DataFrame,
+    destination: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str] | None = None,
+    shard_count: int = 1 << 16,
+) -> DataFrame:
+    """`diff_tables` in two passes, for large tables that are expected to be nearly equal.
+
+    Only the rows of shards whose checksums disagree are shuffled, and only these are checked for
+    repeated keys.
+    """
+    manifest = compare_table_shards(source, destination, keys, values, shard_count)
+    suspects = materialize(manifest.where("mismatch").selectExpr("shard AS _shard"), "shards")
+    sides = _both_sides(source, destination, [*keys, *_value_columns(source, keys, values)])
+    suspect = sides.join(suspects, _shard(keys, shard_count) == F.col("_shard"), "left_semi")
+    copies = (suspect.where(side).drop("in_source") for side in ("in_source", "NOT in_source"))
+    return diff_tables(*copies, keys, values)
+
+
+def _shard(keys: Sequence[str], shard_count: int) -> Column:
+    return F.pmod(F.xxhash64(*map(quoted, keys)), F.lit(shard_count)).cast("int")
+
+
 def _value_columns(
     source: DataFrame, keys: Sequence[str], values: Sequence[str] | None
 ) -> list[str]:

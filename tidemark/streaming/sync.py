@@ -9,16 +9,17 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.files.scratch import cached
-from tidemark.functions.instants import Instant, parse_instant
+from tidemark.functions.instants import Instant, lag_ms, parse_instant
 from tidemark.operators.marks import gate
-from tidemark.plans.backfill import backfill
+from tidemark.plans.backfill import backfill, exclude_journal
 from tidemark.plans.cutover import require_settled, scan_start
 from tidemark.plans.typed_tables import TypedReplica
 from tidemark.sinks.destination import Destination, columns_to_apply
-from tidemark.sources.changes import decode_feed
+from tidemark.sources.changes import decode_feed, decode_scan
 from tidemark.sources.event_files import (
     decode_event_lines,
     number_lines,
@@ -37,12 +38,23 @@ def start_applying(
     destination: Destination,
     options: StreamOptions = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Apply any stream of decoded changes. Each writer of a destination needs its own ``name``."""
+    """Apply any stream of decoded changes. Each writer of a destination needs its own ``name``.
+
+    Under that name, each batch's progress event carries its numbers of ``records``, ``mutations``
+    and ``too_early`` changes and its ``max_lag_ms``, for a listener to pass on to monitoring.
+    """
+    observed = columns_to_apply(changes).observe(
+        name,
+        F.count("*").alias("records"),
+        F.count_if("usable").alias("mutations"),
+        F.count_if("too_early").alias("too_early"),
+        F.max(F.when(F.col("usable"), lag_ms("received_at", "commit_time"))).alias("max_lag_ms"),
+    )
 
     def commit(batch: MicroBatch) -> None:
         _apply(batch.rows, destination, batch.commit_id)
 
-    return start_stream(name, columns_to_apply(changes), destination.store, commit, options)
+    return start_stream(name, observed, destination.store, commit, options)
 
 
 def start_live_sync(
@@ -56,6 +68,18 @@ def start_live_sync(
     return start_applying("live", changes, destination, options)
 
 
+def start_backfill(
+    scan_responses: DataFrame,
+    destination: Destination,
+    options: StreamOptions = UNTIL_CAUGHT_UP,
+    *,
+    whole_segment: bool = False,
+) -> StreamingQuery:
+    """Like `backfill`, from a stream: a long copy that is stopped keeps the batches it finished."""
+    changes = exclude_journal(decode_scan(scan_responses), whole_segment=whole_segment)
+    return start_applying("backfill", changes, destination, options)
+
+
 def start_event_line_sync(
     event_lines: DataFrame,
     destination: Destination,
