@@ -8,7 +8,7 @@ from tests.support.rows import at, delete, dest_name, export, fields, frame, res
 from tidemark.functions import names
 from tidemark.functions.instants import EPOCH
 from tidemark.functions.names import Database
-from tidemark.plans.backfill import backfill
+from tidemark.plans.backfill import backfill, copy_export
 from tidemark.queries.scenario import DESTINATION, SOURCE
 from tidemark.sinks.destination import Destination
 from tidemark.sources.changes import decode_feed, fail_on_faults
@@ -74,6 +74,19 @@ def test_a_batch_of_stale_changes_is_counted_but_writes_no_document(destination)
     assert counts(destination) == {"WRITE": 1, "NOOP_WRITE": 5}
 
 
+def test_an_export_is_counted_alike_into_an_empty_destination_and_a_filled_one(spark, destination):
+    rows = export(SOURCE.prefix, {"a/1": OLD, "a/2": OLD})
+    rows.append((SOURCE.prefix + "a/3", OLD, None, EPOCH))
+    documents = frame(spark, DEST_DOCS.schema, rows)
+    assert copy_export(documents, destination) == 2
+    assert counts(destination) == {"WRITE": 2, "NOOP_WRITE": 1}
+
+    apply_live(destination, [delete(1, "a/1", at(5))])
+    assert copy_export(documents, destination) == 0
+    assert counts(destination) == {"WRITE": 2, "NOOP_WRITE": 4, "DELETE": 1}
+    assert state(destination) == {"a/1": (None, at(5)), "a/2": (OLD, at(0))}
+
+
 def test_a_retried_commit_is_counted_once(destination):
     for _ in range(2):
         apply_live(destination, [write(1, "a/1", at(5), received=at(5.25))], "batch-0")

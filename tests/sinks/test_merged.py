@@ -30,7 +30,7 @@ def test_only_strictly_newer_versions_are_stored(spark, request, table, size_che
 
 def test_segments_older_than_every_change_are_not_opened(spark, table):
     with table.rivals_of(frame(spark, SCHEMA, [(99, 100, "recent")])) as rivals:
-        assert rivals.inputFiles() == []
+        assert rivals is None
     with table.rivals_of(frame(spark, SCHEMA, [(99, 99, "tie")])) as rivals:
         assert tuples(rivals) == [(99, 99)]
 

@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support.rows import tuples
+from tests.support.rows import frame, tuples
 from tidemark.sinks.store import Store
 
 
@@ -18,6 +18,14 @@ def test_a_failed_commit_leaves_no_trace_in_any_table(spark, store):
     assert tuples(reopened.read("a")) == tuples(reopened.read("b")) == [(0,)]
 
 
+def test_tables_may_share_expressions_over_rows_held_in_memory(spark, store):
+    numbers = frame(spark, "n int", zip(range(20_000)))
+    shared = numbers.selectExpr("n", "to_json(struct(n)) AS text")
+    store.commit({name: shared.select("n", "text") for name in "abcd"})
+    for name in "abcd":
+        assert tuples(store.read(name)) == [(n, f'{{"n":{n}}}') for n in range(20_000)]
+
+
 def test_a_commit_id_takes_effect_once(spark, store):
     assert store.commit({"a": spark.range(2)}, "batch-1") == {"a": 2}
     assert Store(spark, store.root).commit({"a": spark.range(9)}, "batch-1") == {"a": 0}

@@ -59,7 +59,11 @@ def is_applied() -> Column:
 
 
 def classify(
-    changes: DataFrame, *, key: str = "rel_path", marks: DataFrame | None = None
+    changes: DataFrame,
+    *,
+    key: str = "rel_path",
+    marks: DataFrame | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Label changes exactly as a sink would that handled them one by one as they arrived.
 
@@ -68,7 +72,8 @@ def classify(
     They enter as rows that arrived before all others, so a hot key needs no join against them.
 
     One origin's changes arrive in the order of ``seq``. Those of combined origins interleave by
-    the time of their arrival, live ones first.
+    the time of their arrival, live ones first. If keys are known to be ``unique`` and there are no
+    marks, order is immaterial and nothing is shuffled.
     """
     arrival = COMBINED_ARRIVAL if "origin_rank" in changes.columns else ["seq"]
     if _has_nanos(changes):
@@ -80,11 +85,16 @@ def classify(
     epoch = version.format(time="timestamp_micros(0)", nanos="0")
 
     replayed = changes.where("usable").selectExpr("*", f"{own} AS _version")
+    mark = highest_before("_version")
     if marks is not None:
         seeds = marks.selectExpr(key, f"{stored} AS _version", "false AS usable")
-        replayed = replayed.unionByName(seeds, allowMissingColumns=True)
-    met = with_running(replayed, [key], arrival, _mark=highest_before("_version"))
-    judged = (met if marks is None else met.where("usable")).selectExpr(
+        seeded = replayed.unionByName(seeds, allowMissingColumns=True)
+        met = with_running(seeded, [key], arrival, _mark=mark).where("usable")
+    elif unique:
+        met = replayed.withColumn("_mark", F.lit(None).cast(replayed.schema["_version"].dataType))
+    else:
+        met = with_running(replayed, [key], arrival, _mark=mark)
+    judged = met.selectExpr(
         "* EXCEPT (_version, _mark)",
         f"""CASE WHEN _version > greatest(_mark, {epoch}) THEN if(deleted, '{DELETE}', '{WRITE}')
                  ELSE if(deleted, '{NOOP_DELETE}', '{NOOP_WRITE}') END AS op""",

@@ -43,6 +43,9 @@ def copy_export(
     *,
     whole_segment: bool = True,
 ) -> int:
-    """Like `backfill`, from an export. A full one also holds the collections that a scan misses."""
+    """Like `backfill`, from an export. A full one also holds the collections that a scan misses.
+
+    An export has each name once, so it goes into an empty destination without a shuffle.
+    """
     changes = exclude_journal(decode_export(documents), whole_segment=whole_segment)
-    return destination.apply(changes, run_id)
+    return destination.apply(changes, run_id, unique=True)

@@ -176,33 +176,27 @@ class Destination:
         )
         self._rows.commit(existing, commit_id=EXISTING)
 
-    def apply(self, changes: DataFrame, commit_id: str | None = None) -> int:
+    def apply(
+        self, changes: DataFrame, commit_id: str | None = None, *, unique: bool = False
+    ) -> int:
         """Apply decoded changes, all or nothing; return how many rows changed.
 
         Only changes that beat the stored row are written, and a repeated ``commit_id`` does
         nothing. Writers need not take turns: when two commit the same document at once, reading
         picks the newer version, and each has counted its outcomes against the marks it saw.
+
+        ``unique`` promises one change per name at most, which spares a first load its shuffle.
         """
         if self.store.has_commit(commit_id):
             return 0
-        nanos = "commit_nanos" if "commit_nanos" in changes.columns else "0"
-        epoch = "timestamp_micros(0)"
-        after_epoch = f"commit_time > {epoch} OR (commit_time = {epoch} AND {nanos} > 0)"
-        new_name = self.database.name_of(names.relative_path("doc_name"))
-        candidates = self._as_rows(
-            mutations(changes).where(after_epoch).withColumn("doc_name", new_name),
-            origin="origin",
-            update_time="commit_time",
-            journalled="true",
-            hwm="commit_time",
-            hwm_nanos=nanos,
-        )
-        with (
-            self._rows.rivals_of(candidates) as rivals,
-            self._accounts(changes, rivals) as accounts,
-        ):
-            winners = self._rows.winners(candidates, rivals)
-            return self._rows.commit(winners, commit_id, alongside=accounts)
+        candidates = self._candidates(changes)
+        with self._rows.rivals_of(candidates) as rivals:
+            unopposed = unique and rivals is None
+            winners = candidates if unopposed else self._rows.winners(candidates, rivals)
+            classified = marks.classify(changes, key="journal_key", marks=rivals, unique=unique)
+            with self._counts(classified) as counts:
+                accounts = {**counts, self._quarantine.name: quarantine_records(changes)}
+                return self._rows.commit(winners, commit_id, alongside=accounts)
 
     def correct(self, corrections: DataFrame) -> int:
         """Force documents to a given state, whatever their marks say; return how many.
@@ -252,25 +246,37 @@ class Destination:
         for table in (self._rows, self._operations, self._tallies, self._quarantine):
             table.compact()
 
+    def _candidates(self, changes: DataFrame) -> DataFrame:
+        """The row that each mutation would leave. None at or before the epoch can ever apply."""
+        nanos = "commit_nanos" if "commit_nanos" in changes.columns else "0"
+        epoch = "timestamp_micros(0)"
+        after_epoch = f"commit_time > {epoch} OR (commit_time = {epoch} AND {nanos} > 0)"
+        new_name = self.database.name_of(names.relative_path("doc_name"))
+        return self._as_rows(
+            mutations(changes).where(after_epoch).withColumn("doc_name", new_name),
+            origin="origin",
+            update_time="commit_time",
+            journalled="true",
+            hwm="commit_time",
+            hwm_nanos=nanos,
+        )
+
     @contextmanager
-    def _accounts(self, changes: DataFrame, stored: DataFrame) -> Iterator[dict[str, DataFrame]]:
-        """The rows that a batch adds to the tables of operations, quarantine and tallies."""
-        outcomes = marks.classify(changes, key="journal_key", marks=stored).selectExpr(
+    def _counts(self, classified: DataFrame) -> Iterator[dict[str, DataFrame]]:
+        """The rows that a batch adds to the table of operations and, if kept, to the tallies."""
+        outcomes = classified.selectExpr(
             "origin", "journal_key", "usable", "received_at", "commit_time", "op"
         )
         minute = floor_time("received_at", MINUTE).alias("minute_start")
-        accounts = {
-            self._operations.name: marks.operation_statistics(outcomes, "origin", minute, "op"),
-            self._quarantine.name: quarantine_records(changes),
-        }
+        operations = marks.operation_statistics(outcomes, "origin", minute, "op")
         if not self._tally_documents:
-            yield accounts
+            yield {self._operations.name: operations}
             return
         applied = marks.is_applied()
         counts = F.count_if(applied).alias("applied"), F.count_if(~applied).alias("skipped")
         with cached(outcomes):
             tallies = mutations(outcomes).groupBy("journal_key").agg(*counts)
-            yield {**accounts, self._tallies.name: tallies}
+            yield {self._operations.name: operations, self._tallies.name: tallies}
 
     def _as_rows(self, rows: DataFrame, origin: str, **expressions: str) -> DataFrame:
         """Shape rows for storage. A column without a SQL expression is taken as it is."""

@@ -127,17 +127,21 @@ class KeyedTable(MergedTable):
             return self.commit(self.winners(changes, rivals), commit_id, alongside=alongside)
 
     @contextmanager
-    def rivals_of(self, changes: DataFrame) -> Iterator[DataFrame]:
+    def rivals_of(self, changes: DataFrame) -> Iterator[DataFrame | None]:
         """The order columns of stored versions, including all that might beat one of the changes.
 
         A version older than every change cannot, so segments holding only such versions are not
         opened: a live batch reads the recent segments, not the whole table. Those are narrowed to
         the batch's keys if they are much larger than it; otherwise that costs more than it saves.
+        Gives ``None`` if no segment is left.
         """
         segments, change_count = self.segments(), 0
         if segments:
             change_count, oldest = changes.agg(F.count("*"), F.min(self._stamp(changes))).first()
             segments = [each for each in segments if change_count and each.stamp >= oldest]
+        if not segments:
+            yield None
+            return
         columns = StructType([changes.schema[name] for name in self.order.columns])
         stored = self.store.read_segments(segments, columns)
         if _row_count(segments) <= _MUCH_LARGER * change_count:
@@ -153,8 +157,10 @@ class KeyedTable(MergedTable):
         stored = self._scan(segments)
         return self.merge(self._among(stored, keys)) if segments else stored
 
-    def winners(self, changes: DataFrame, rivals: DataFrame) -> DataFrame:
+    def winners(self, changes: DataFrame, rivals: DataFrame | None) -> DataFrame:
         """Each key's best change, unless its stored rival is at least as good."""
+        if rivals is None:
+            return self.merge(changes)
         stored = rivals.select(*map(quoted, self.order.columns), F.lit(False).alias("_incoming"))
         contest = changes.withColumn("_incoming", F.lit(True)).unionByName(
             stored, allowMissingColumns=True

@@ -137,8 +137,9 @@ class Store:
             rows, stamp = written.agg(F.count("*"), F.max(stamps.get(table, F.lit(None)))).first()
             return Segment(table, f"{folder}/{table}", rows, stamp)
 
-        # The tables do not depend on each other, so their jobs share the cluster.
-        with ThreadPoolExecutor(max_workers=max(len(tables), 1)) as pool:
+        # The tables do not depend on each other, so their jobs can share the cluster.
+        together = len(tables) > 1 and not any(map(_is_computed_while_planning, tables.values()))
+        with ThreadPoolExecutor(max_workers=len(tables) if together else 1) as pool:
             return list(pool.map(write, tables))
 
     def _manifest_path(self, commit_id: str) -> SharedPath:
@@ -153,3 +154,12 @@ class Store:
                 if name not in self._known_manifests:
                     self._known_manifests[name] = json.loads((folder / name).read_text())
             return sorted(self._known_manifests.values(), key=lambda found: found["sequence"])
+
+
+def _is_computed_while_planning(rows: DataFrame) -> bool:
+    """Whether a DataFrame starts from in-memory rows, as ``createDataFrame`` gives them.
+
+    The optimizer evaluates expressions over such rows on the spot, and some, like ``to_json``, keep
+    a buffer. Two plans that share the expression must then not be optimized at the same time.
+    """
+    return "LocalRelation" in rows._jdf.queryExecution().analyzed().collectLeaves().toString()

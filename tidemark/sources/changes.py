@@ -16,7 +16,7 @@ commit_time    when the source committed the change, to the microsecond
 deleted        whether a mutation removes the document
 fields_json    the fields that a mutation writes, as text and unchanged
 create_time    when the source created the document, if known
-evidence       the input record as JSON, for the rows that go into quarantine
+evidence       the input record as JSON, if it is not usable
 =============  ====================================================================================
 
 A feed with finer times adds ``commit_nanos``, the 0 to 999 nanoseconds beyond ``commit_time``.
@@ -77,7 +77,8 @@ def decode_feed(change_events: DataFrame) -> DataFrame:
 def decode_scan(scan_responses: DataFrame) -> DataFrame:
     """Decode the scan responses that hold a named document, as writes at its update time.
 
-    A missing update time stands for the epoch, which is never newer than any mark.
+    A missing update time stands for the epoch, which is never newer than any mark. The evidence
+    leaves out the fields, which stay in the scan, so that quarantining does not read them all.
     """
     records = scan_responses.where("doc.doc_name IS NOT NULL").selectExpr(
         "response_id AS seq",
@@ -88,7 +89,7 @@ def decode_scan(scan_responses: DataFrame) -> DataFrame:
         "doc.fields_json",
         "doc.create_time",
         f"CASE WHEN doc.doc_name = '' THEN '{BAD_NAME}' END AS fault",
-        "doc AS evidence",
+        "struct(doc.doc_name, doc.update_time) AS evidence",
     )
     return as_changes(records, BACKFILL)
 
@@ -131,7 +132,7 @@ def as_changes(records: DataFrame, origin: str) -> DataFrame:
         f"'{origin}' AS origin",
         "false AS too_early",
         "CASE WHEN NOT deleted THEN fields_json END AS fields_json",
-        f"CASE WHEN status IN {sql_list(FAULTS)} THEN to_json(evidence) END AS evidence",
+        "CASE WHEN NOT usable THEN to_json(evidence) END AS evidence",
     )
     return complete.withColumns(
         {"rel_path": names.relative_path("doc_name"), "journal_key": names.journal_key("doc_name")}
