@@ -17,15 +17,15 @@ def test_a_hot_key_is_cut_into_many_small_slices_and_cold_keys_are_not(spark):
 
     assert [size for size in sizes if not size[0]] == [(False, 0, 1_000_000)]
     slices = [count for is_hot, _, count in sizes if is_hot]
-    assert len(slices) >= 8
-    assert max(slices) < 1_500_000 / 10
+    assert len(slices) >= 20
+    assert max(slices) < 1_500_000 / 15
 
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_the_number_of_cuts_is_bounded_by_the_parallelism(spark):
     hot = HotKeys.find(spark.range(100_000), [], ["id"])
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert sum(hot.cuts_per_key.values()) == 16 * partitions
+    assert sum(hot.cuts_per_key.values()) == 32 * partitions
 
 
 @pytest.mark.usefixtures("as_if_huge")

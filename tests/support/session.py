@@ -12,7 +12,7 @@ from tidemark.session import build_session
 
 # Makes small inputs take the paths of large ones: split keys, many tasks, no small tables.
 AS_IF_HUGE = {
-    SLICE_ROWS_SETTING: "3",
+    SLICE_ROWS_SETTING: "2",
     BROADCAST_BYTES_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

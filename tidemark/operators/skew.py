@@ -20,9 +20,12 @@ from tidemark.functions.instants import EXACT_TIME_OPTIONS
 # The mean number of rows in a slice of a hot key. Slices grow beyond it only when there would
 # otherwise be more than _SLICES_PER_PARTITION for each shuffle partition.
 SLICE_ROWS_SETTING = "spark.tidemark.sliceRows"
-_DEFAULT_SLICE_ROWS = 10_000
-_SLICES_PER_PARTITION = 16
-_MAX_CUTS = 16_384
+_DEFAULT_SLICE_ROWS = 1_000
+_SLICES_PER_PARTITION = 32
+_MAX_CUTS = 65_536
+_SAMPLE_TASKS = 32
+# A key with fewer slices than this is no burden to one task, so it is left whole.
+_MIN_CUTS_PER_KEY = 10
 
 # The most bytes that `broadcast_if_small` sends to every executor.
 BROADCAST_BYTES_SETTING = "spark.tidemark.broadcastBytes"
@@ -46,7 +49,7 @@ class HotKeys:
         """Sample ``rows``. The ``order`` columns must tell the rows of one key apart.
 
         Rows are drawn by a hash of their key and order, about one for each slice. A key drawn
-        more than once is hot, and its drawn rows are its cuts.
+        often is hot, and its drawn rows are its cuts. Only a fixed number of rows is collected.
         """
         settings = rows.sparkSession.conf
         slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
@@ -55,13 +58,15 @@ class HotKeys:
         drawn = (
             rows.where(draw % slice_rows == 0)
             .select(draw.alias("draw"), _position(keys, order).alias("cut"))
+            # The limit applies in each of these tasks first, so its last task gets a fixed amount.
+            .repartition(min(partitions, _SAMPLE_TASKS), "draw")
             .orderBy("draw")
             .limit(min(_SLICES_PER_PARTITION * partitions, _MAX_CUTS))
         )
         as_text = drawn.orderBy("cut").select("cut._key_hash", F.to_json("cut", EXACT_TIME_OPTIONS))
         cuts = as_text.collect()
         draws = Counter(key_hash for key_hash, _ in cuts)
-        hot = {key_hash: count for key_hash, count in draws.most_common() if count > 1}
+        hot = {key_hash: n for key_hash, n in draws.most_common() if n >= _MIN_CUTS_PER_KEY}
         cuts_json = "[" + ",".join(cut for key_hash, cut in cuts if key_hash in hot) + "]"
         return cls(keys, order, hot, cuts_json, drawn.schema["cut"].dataType)
 
