@@ -70,3 +70,13 @@ def test_planted_faults_are_found_and_nothing_else(spark):
         ("silence", at(60 * 20), at(60 * 22), None),
         ("throughput", at(60 * 40), at(60 * 41), None),
     ]
+
+
+def test_an_instance_that_takes_over_from_others_is_found_but_not_one_that_is_always_busy(spark):
+    log = made_up_log(spark, waves).replace(["i-6", "i-7"], "i-5", "instance_id")
+    in_that_hour = log.logged_at.between(at(60 * 50), at(60 * 110))
+    taken_over = log.where(in_that_hour).replace(["i-1", "i-2"], "i-0", "instance_id")
+    found = find_anomalies(taken_over.union(log.where(~in_that_hour)))
+    assert tuples(found, "signal", "instance_id", "period_start") == [
+        ("instance_throughput", "i-0", at(60 * 50))
+    ]

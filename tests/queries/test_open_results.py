@@ -139,7 +139,8 @@ def test_key_ranges_cover_each_collection_in_even_pieces(spark, data_dir):
 
 
 def test_anomalies_include_both_delivery_pauses_and_the_catch_up(spark, sample_dir):
-    rows = result(monitoring.lag_anomalies, spark, sample_dir)
+    found = result(monitoring.lag_anomalies, spark, sample_dir)
+    rows = [row for row in found if row["instance_id"] is None]
 
     def signals_at(clock):
         return {

@@ -1,13 +1,14 @@
 """Spotting the periods and instances in which the sink departed from its own normal behaviour.
 
-============  =================================================================================
-signal        ``observed`` against ``expected``
-============  =================================================================================
-throughput    a minute's operations per second, against those of the typical minute
-silence       none at all in a stretch of whole minutes, against the same
-lag           a minute's median lag in ms, against what the load model gives for its load
-instance_lag  an instance's median lag in an hour, against that of all instances at the time
-============  =================================================================================
+===================  ==============================================================================
+signal               ``observed`` against ``expected``
+===================  ==============================================================================
+throughput           a minute's operations per second, against those of the typical minute
+silence              none at all in a stretch of whole minutes, against the same
+lag                  a minute's median lag in ms, against what the load model gives for its load
+instance_throughput  an instance's operations in an hour, against its usual share of all of them
+instance_lag         an instance's median lag in an hour, against that of all instances at the time
+===================  ==============================================================================
 
 Normal levels and spreads are learned from the same log, as medians, so outages do not shift them.
 """
@@ -16,13 +17,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.files.scratch import materialize
 from tidemark.functions.columns import or_default
 from tidemark.functions.instants import HOUR, MINUTE, SECOND, floor_time, micros
-from tidemark.functions.metric_lines import LAG
+from tidemark.functions.metric_lines import DOC_COUNT, LAG
 from tidemark.operators.gaps import spells
 from tidemark.operators.skew import lookup
 from tidemark.plans.load_model import fit_load_model, is_steady, minute_profile, minute_records
@@ -41,7 +42,8 @@ def find_anomalies(entries: DataFrame, threshold: float = 3.5, min_ratio: float
     at high volume even a harmless difference is statistically significant.
     """
     profile = materialize(minute_profile(entries), "minutes")
-    scored = _volume(profile).union(_minute_lags(profile)).union(_instance_lags(entries, profile))
+    of_minutes = _volume(profile).union(_minute_lags(profile))
+    scored = of_minutes.union(_instance_volume(entries)).union(_instance_lags(entries, profile))
     stands_out = F.greatest("observed", "expected") >= F.least("observed", "expected") * min_ratio
     return scored.where((F.abs("score") > threshold) & stands_out)
 
@@ -55,14 +57,13 @@ def _volume(profile: DataFrame) -> DataFrame:
     active = profile.where(rate.isNotNull()).selectExpr(
         "minute_start AS first_seen", "minute_start AS last_seen"
     )
-    # A Poisson count of zero, where m was expected, has a deviance of 2m.
     missed = usual * (F.col("gap_us") - micros(MINUTE)) / micros(SECOND)
     silences = _scored(
         spells(active, MINUTE),
         "silence",
         F.lit(0),
         usual,
-        -F.sqrt(2 * missed),
+        _count_score(F.lit(0), missed),
         period=(F.col("last_seen") + MINUTE, F.col("next_seen")),
     )
     return minutes.union(silences)
@@ -82,6 +83,22 @@ def _minute_lags(profile: DataFrame) -> DataFrame:
     return _scored(profile, "lag", F.col("median_ms"), F.expm1(trend + level), score)
 
 
+def _instance_volume(entries: DataFrame) -> DataFrame:
+    """An instance that is always busy is normal. What counts is a change in its share."""
+    operations = minute_records(entries, DOC_COUNT, "instance_id").dropna()
+    hours = materialize(operations.groupBy(*_instance_and_hour()).count(), "instances")
+    totals = hours.groupBy("hour").agg(F.sum("count").alias("in_all"))
+    own, in_all, typical = F.col("count"), F.col("in_all"), F.col("typical")
+    # An instance has one row per hour here, however many operations it handled.
+    usual_share = F.percentile_approx(own / in_all, 0.5).over(Window.partitionBy("instance_id"))
+    shares = lookup(hours, totals, ["hour"], spread_by=["instance_id"], likely_small=True)
+    compared = shares.withColumn("typical", usual_share * in_all)
+    departure = _count_score(own, typical)
+    # A healthy share may vary by more than chance alone, so that spread is learned too.
+    _, spread = _centre_and_spread(compared, departure)
+    return _of_instances(compared, "instance_throughput", own, typical, departure / max(spread, 1))
+
+
 def _instance_lags(entries: DataFrame, profile: DataFrame) -> DataFrame:
     """A sign test: a healthy instance's lags fall above and below the minute's median alike."""
     lags = minute_records(entries, LAG, "instance_id", "lag_ms").dropna()
@@ -89,22 +106,24 @@ def _instance_lags(entries: DataFrame, profile: DataFrame) -> DataFrame:
     side = F.signum(F.col("lag_ms") - F.col("median_ms"))
     hours = (
         lookup(lags, medians, ["minute_start"], spread_by=["entry_id"], likely_small=True)
-        .groupBy("instance_id", floor_time("minute_start", HOUR).alias("hour"))
+        .groupBy(*_instance_and_hour())
         .agg(
             F.percentile_approx("lag_ms", 0.5).alias("own"),
             F.percentile_approx("median_ms", 0.5).alias("fleet"),
             (F.sum(side) / F.sqrt(F.count("*"))).alias("excess"),
         )
     )
-    return _scored(
-        hours,
-        "instance_lag",
-        F.col("own"),
-        F.col("fleet"),
-        F.col("excess"),
-        period=(F.col("hour"), F.col("hour") + HOUR),
-        instance=F.col("instance_id"),
-    )
+    return _of_instances(hours, "instance_lag", F.col("own"), F.col("fleet"), F.col("excess"))
+
+
+def _instance_and_hour() -> list[Column]:
+    return [F.col("instance_id"), floor_time("minute_start", HOUR).alias("hour")]
+
+
+def _count_score(count: Column, expected: Column) -> Column:
+    """The deviance residual of a Poisson count, which is near normal even for small counts."""
+    log_term = F.when(count > 0, count * F.log(count / expected)).otherwise(0)
+    return F.signum(count - expected) * F.sqrt(2 * F.abs(log_term - (count - expected)))
 
 
 def _centre_and_spread(rows: DataFrame, value: Column) -> tuple[float, float]:
@@ -135,3 +154,10 @@ def _scored(
         expected.cast("double").alias("expected"),
         score.alias("score"),
     )
+
+
+def _of_instances(
+    hours: DataFrame, signal: str, observed: Column, expected: Column, score: Column
+) -> DataFrame:
+    period = (F.col("hour"), F.col("hour") + HOUR)
+    return _scored(hours, signal, observed, expected, score, period, F.col("instance_id"))

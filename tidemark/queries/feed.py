@@ -15,114 +15,114 @@ from tidemark.sources import tables
 from tidemark.sources.changes import decode_scan
 
 
-def sync_start_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_start_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the live sink would pass, discard and fail on under three sync starts."""
     settings = {"unset": None} | {text: text for text in (SYNC_START, "2026-03-10T11:00:00+02:00")}
-    return cutover.preview_gate(tables.CHANGE_EVENTS.load(spark, data_dir), settings)
+    return cutover.preview_gate(tables.CHANGE_EVENTS.load(spark, sf_dir), settings)
 
 
-def cutover_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+def cutover_guard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether four candidate sync starts suit the scan, and what each would leave stale."""
     return cutover.check_sync_starts(
-        tables.SCAN_RESPONSES.load(spark, data_dir),
-        scenario.source_versions(spark, data_dir),
+        tables.SCAN_RESPONSES.load(spark, sf_dir),
+        scenario.source_versions(spark, sf_dir),
         [f"2026-03-10T{time}:00Z" for time in ("08:10", "08:11", "08:30", "09:30")],
     )
 
 
-def journal_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def journal_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each mutation with its stored mark, and whether it is newer."""
-    entries = tables.DEST_JOURNAL.load(spark, data_dir)
-    judged = journal.look_up_marks(all_mutations(spark, data_dir), entries)
+    entries = tables.DEST_JOURNAL.load(spark, sf_dir)
+    judged = journal.look_up_marks(all_mutations(spark, sf_dir), entries)
     return judged.withColumnRenamed("seq", "delivery_id")
 
 
-def classify_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each delivery as applied, stale or too early, with the mark that it met."""
     rel_path = F.when(F.col("op") != NOOP_TIMEDELAY, F.col("rel_path")).alias("rel_path")
-    classified = classify(scenario.gated_feed(spark, data_dir))
+    classified = classify(scenario.gated_feed(spark, sf_dir))
     return classified.select(F.col("seq").alias("delivery_id"), "op", rel_path, "prior_hwm")
 
 
-def operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def operation_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applied and skipped operations per source when both race for one journal."""
-    scan = exclude_journal(decode_scan(tables.SCAN_RESPONSES.load(spark, data_dir)))
-    return accounting.count_operations(scenario.gated_feed(spark, data_dir), scan)
+    scan = exclude_journal(decode_scan(tables.SCAN_RESPONSES.load(spark, sf_dir)))
+    return accounting.count_operations(scenario.gated_feed(spark, sf_dir), scan)
 
 
-def apply_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_lag_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lag of applied changes and potential lag of skipped ones, per source."""
-    scanned = exclude_journal(scenario.scanned(spark, data_dir))
-    return accounting.lag_distribution(synced_mutations(spark, data_dir), scanned)
+    scanned = exclude_journal(scenario.scanned(spark, sf_dir))
+    return accounting.lag_distribution(synced_mutations(spark, sf_dir), scanned)
 
 
-def emit_metric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def emit_metric_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The metric lines that a sink logs for the feed, written to log files and read back."""
-    lines = accounting.metric_lines(classify(scenario.gated_feed(spark, data_dir)))
+    lines = accounting.metric_lines(classify(scenario.gated_feed(spark, sf_dir)))
     written = accounting.write_log_files(lines, scenario.new_path(spark, "logs"))
     return written.withColumnRenamed("seq", "delivery_id")
 
 
-def tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
+def tombstones(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The deleted documents, and the stale writes that their tombstones keep out."""
-    return journal.tombstones(synced_mutations(spark, data_dir), scenario.scanned(spark, data_dir))
+    return journal.tombstones(synced_mutations(spark, sf_dir), scenario.scanned(spark, sf_dir))
 
 
-def backfill_live_races(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_live_races(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scanned documents that came after a live change, and which would have done harm."""
-    scanned = exclude_journal(scenario.scanned(spark, data_dir))
-    return journal.races(synced_mutations(spark, data_dir), scanned)
+    scanned = exclude_journal(scenario.scanned(spark, sf_dir))
+    return journal.races(synced_mutations(spark, sf_dir), scanned)
 
 
-def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The source as it stood at ten o'clock."""
-    return history.snapshot(scenario.source_versions(spark, data_dir), "2026-03-10T10:00:00Z")
+    return history.snapshot(scenario.source_versions(spark, sf_dir), "2026-03-10T10:00:00Z")
 
 
-def compact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The written change log with one change per document and hour of arrival."""
-    short_log = history.compact_log(synced_mutations(spark, data_dir), HOUR)
+    short_log = history.compact_log(synced_mutations(spark, sf_dir), HOUR)
     hourly = short_log.withColumnRenamed("period_start", "hour_start")
     return scenario.new_store(spark).publish("changes", hourly)
 
 
-def document_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The written table of every document version and when it was valid."""
-    versions = history.version_table(all_mutations(spark, data_dir))
+    versions = history.version_table(all_mutations(spark, sf_dir))
     return scenario.new_store(spark).publish("versions", versions)
 
 
-def lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def lost_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The commits that the feed mentions but never delivered."""
-    return feed_health.lost_commits(all_mutations(spark, data_dir), SYNC_START)
+    return feed_health.lost_commits(all_mutations(spark, sf_dir), SYNC_START)
 
 
-def delivery_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_disorder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Repeated and overtaken deliveries per root collection."""
-    return feed_health.disorder(all_mutations(spark, data_dir))
+    return feed_health.disorder(all_mutations(spark, sf_dir))
 
 
-def hot_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hundred most often changed documents."""
-    return feed_health.hot_documents(all_mutations(spark, data_dir), top=100)
+    return feed_health.hot_documents(all_mutations(spark, sf_dir), top=100)
 
 
-def replication_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def replication_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Minute by minute, the commits that had not reached the sink."""
     schedule = Schedule(scenario.MONITORING_START, scenario.MONITORING_END, MINUTE)
-    return feed_health.backlog(synced_mutations(spark, data_dir), schedule)
+    return feed_health.backlog(synced_mutations(spark, sf_dir), schedule)
 
 
-def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_lag_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated percentiles of delivery lag per hour."""
-    return estimates.lag_percentiles(synced_mutations(spark, data_dir))
+    return estimates.lag_percentiles(synced_mutations(spark, sf_dir))
 
 
-def approx_changed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_changed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated numbers of distinct changed documents per root, by hour and so far."""
-    return estimates.changed_documents(synced_mutations(spark, data_dir))
+    return estimates.changed_documents(synced_mutations(spark, sf_dir))
 
 
-def approx_hot_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents with about 0.2% or more of their root's deliveries."""
-    return estimates.heavy_documents(all_mutations(spark, data_dir), share=0.002)
+    return estimates.heavy_documents(all_mutations(spark, sf_dir), share=0.002)

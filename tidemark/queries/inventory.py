@@ -9,38 +9,38 @@ from tidemark.queries import scenario
 from tidemark.sources.tables import DEST_DOCS, SOURCE_DOCS
 
 
-def root_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+def root_collections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The source's root collections with their sizes and subcollections."""
-    return inventory.root_collections(SOURCE_DOCS.load(spark, data_dir))
+    return inventory.root_collections(SOURCE_DOCS.load(spark, sf_dir))
 
 
-def backfill_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_coverage_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The user documents that a standard backfill would not copy."""
-    return inventory.coverage_gaps(SOURCE_DOCS.load(spark, data_dir))
+    return inventory.coverage_gaps(SOURCE_DOCS.load(spark, sf_dir))
 
 
-def collection_group_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def collection_group_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All parcels, at any depth, written and numbered in name order."""
     folder = scenario.new_path(spark, "export")
-    return inventory.export_collection(SOURCE_DOCS.load(spark, data_dir), "parcels", folder)
+    return inventory.export_collection(SOURCE_DOCS.load(spark, sf_dir), "parcels", folder)
 
 
-def scan_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_key_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Name ranges of equal size for scanning each collection group in parallel."""
-    return inventory.key_ranges(SOURCE_DOCS.load(spark, data_dir))
+    return inventory.key_ranges(SOURCE_DOCS.load(spark, sf_dir))
 
 
-def field_type_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_type_census(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields and kinds of value in each of the source's collections."""
-    return inventory.field_census(SOURCE_DOCS.load(spark, data_dir))
+    return inventory.field_census(SOURCE_DOCS.load(spark, sf_dir))
 
 
-def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def reference_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where the migrated documents' references point, and whether their targets were migrated."""
-    documents = DEST_DOCS.load(spark, data_dir)
+    documents = DEST_DOCS.load(spark, sf_dir)
     return links.audit_references(documents, scenario.SOURCE, scenario.DESTINATION)
 
 
-def reference_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+def reference_closure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document that has to move along with the notes."""
-    return links.closure(SOURCE_DOCS.load(spark, data_dir), "notes")
+    return links.closure(SOURCE_DOCS.load(spark, sf_dir), "notes")

@@ -14,66 +14,66 @@ from tidemark.sources.logs import metric_records
 from tidemark.sources.tables import METRIC_POINTS, PROBE_CYCLES, PROBE_POLLS
 
 
-def parse_metric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_metric_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each metric that a log entry feeds, with its labels; unusable values stay visible as null."""
-    return metric_records(sink_log(spark, data_dir)).drop("instance_id").distinct()
+    return metric_records(sink_log(spark, sf_dir)).drop("instance_id").distinct()
 
 
-def log_based_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_based_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The written per-minute series of operation counts, lag and potential lag."""
-    return log_metrics.publish_metric_series(sink_log(spark, data_dir), scenario.new_store(spark))
+    return log_metrics.publish_metric_series(sink_log(spark, sf_dir), scenario.new_store(spark))
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The written readings of the dashboard's four panels."""
-    panels = dashboard.all_panels(sink_log(spark, data_dir), METRIC_POINTS.load(spark, data_dir))
+    panels = dashboard.all_panels(sink_log(spark, sf_dir), METRIC_POINTS.load(spark, sf_dir))
     return scenario.new_store(spark).publish("panels", panels)
 
 
-def live_throughput_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_throughput_sliding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Live operations per second over the last minute, every ten seconds."""
-    return dashboard.sliding_throughput().compute(sink_log(spark, data_dir))
+    return dashboard.sliding_throughput().compute(sink_log(spark, sf_dir))
 
 
-def database_ops_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def database_ops_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write and delete rates per database over five-minute intervals."""
-    return dashboard.database_rates(METRIC_POINTS.load(spark, data_dir), timedelta(minutes=5))
+    return dashboard.database_rates(METRIC_POINTS.load(spark, sf_dir), timedelta(minutes=5))
 
 
-def lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Logged lags in the standard buckets and in quarter-second ones."""
     fine = log_metrics.BucketLayout("fine", offset=100, width=250, finite=20)
-    return log_metrics.lag_histogram(sink_log(spark, data_dir), [log_metrics.STANDARD_LAYOUT, fine])
+    return log_metrics.lag_histogram(sink_log(spark, sf_dir), [log_metrics.STANDARD_LAYOUT, fine])
 
 
-def lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact percentiles of the logged lags, per hour and overall."""
-    return log_metrics.lag_percentiles(sink_log(spark, data_dir))
+    return log_metrics.lag_percentiles(sink_log(spark, sf_dir))
 
 
-def propagation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def propagation_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every thirty seconds: whether propagation is quiet and whether metrics are reporting."""
     schedule = Schedule(scenario.MONITORING_START, scenario.MONITORING_END, timedelta(seconds=30))
-    return log_metrics.propagation_checks(sink_log(spark, data_dir), schedule)
+    return log_metrics.propagation_checks(sink_log(spark, sf_dir), schedule)
 
 
-def lag_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_load_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the typical lag rises with the sink's load in steady running."""
-    return load_model.fit_load_model(load_model.minute_profile(sink_log(spark, data_dir)))
+    return load_model.fit_load_model(load_model.minute_profile(sink_log(spark, sf_dir)))
 
 
-def lag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The minutes and instances whose lag or throughput was not normal."""
-    return anomalies.find_anomalies(sink_log(spark, data_dir))
+    return anomalies.find_anomalies(sink_log(spark, sf_dir))
 
 
-def lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The written probe lag percentiles per cycle and overall, with timeouts flagged."""
-    cycles, polls = PROBE_CYCLES.load(spark, data_dir), PROBE_POLLS.load(spark, data_dir)
+    cycles, polls = PROBE_CYCLES.load(spark, sf_dir), PROBE_POLLS.load(spark, sf_dir)
     return probes.lag_report(cycles, polls, scenario.new_store(spark))
 
 
-def probe_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def probe_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per probe cycle, the probes that came in time, late or never."""
-    cycles, polls = PROBE_CYCLES.load(spark, data_dir), PROBE_POLLS.load(spark, data_dir)
+    cycles, polls = PROBE_CYCLES.load(spark, sf_dir), PROBE_POLLS.load(spark, sf_dir)
     return probes.completeness(cycles, polls)

@@ -27,57 +27,57 @@ from tidemark.streaming.runner import drain
 from tidemark.streaming.sync import start_event_line_sync, start_live_sync, start_migration
 
 
-def backfill_database(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_database(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy the scan into an empty destination; each document's newest version with its mark."""
     destination = scenario.new_destination(spark)
-    backfill(tables.SCAN_RESPONSES.load(spark, data_dir), destination)
+    backfill(tables.SCAN_RESPONSES.load(spark, sf_dir), destination)
     return destination.live_rows().select("doc_name", "fields_json", "journal_key", "hwm")
 
 
-def backfill_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the scan into the existing destination; all its documents, and which were rewritten."""
-    destination = scenario.loaded_destination(spark, data_dir)
-    backfill(tables.SCAN_RESPONSES.load(spark, data_dir), destination)
+    destination = scenario.loaded_destination(spark, sf_dir)
+    backfill(tables.SCAN_RESPONSES.load(spark, sf_dir), destination)
     rewritten = (F.col("origin") == BACKFILL).alias("rewritten")
     return destination.live_rows().select("doc_name", "fields_json", rewritten)
 
 
-def copy_all_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+def copy_all_collections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy the source's export into an empty destination, whatever the collections are called."""
     destination = scenario.new_destination(spark)
-    copy_export(tables.SOURCE_DOCS.load(spark, data_dir), destination)
+    copy_export(tables.SOURCE_DOCS.load(spark, sf_dir), destination)
     collection = names.collection_id("doc_name").alias("collection_id")
     return destination.live_rows().select("doc_name", collection, "fields_json", "hwm")
 
 
-def copy_root_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+def copy_root_collections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the source's root collections and copy their collection groups, as a backfill does."""
     destination = scenario.new_destination(spark)
-    scanned = root_scan(tables.SOURCE_DOCS.load(spark, data_dir))
+    scanned = root_scan(tables.SOURCE_DOCS.load(spark, sf_dir))
     copy_export(scanned, destination, whole_segment=False)
     return destination.live_rows().select("doc_name", "fields_json", "hwm")
 
 
-def live_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the feed into an empty destination; its documents and tombstones with their marks."""
     destination = scenario.new_destination(spark)
-    feed = tables.CHANGE_EVENTS.load_stream(spark, data_dir)
+    feed = tables.CHANGE_EVENTS.load_stream(spark, sf_dir)
     start_live_sync(feed, destination, SYNC_START).awaitTermination()
     return destination.rows().select("doc_name", "deleted", "fields_json", "hwm")
 
 
-def live_sync_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_sync_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the feed into the existing destination; only what is newer than its marks applies."""
-    destination = scenario.loaded_destination(spark, data_dir)
-    feed = tables.CHANGE_EVENTS.load_stream(spark, data_dir)
+    destination = scenario.loaded_destination(spark, sf_dir)
+    feed = tables.CHANGE_EVENTS.load_stream(spark, sf_dir)
     start_live_sync(feed, destination, SYNC_START).awaitTermination()
     return destination.live_rows().select("doc_name", "fields_json", "hwm")
 
 
-def live_sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_sync_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sync through stops and a crash; each document's last change and its exact change counts."""
     destination = scenario.new_destination(spark, tally_documents=True)
-    restart_drill(tables.CHANGE_EVENTS.load(spark, data_dir), destination, SYNC_START)
+    restart_drill(tables.CHANGE_EVENTS.load(spark, sf_dir), destination, SYNC_START)
     return destination.rows().join(destination.tallies(), "journal_key").select(
         names.relative_path("doc_name").alias("rel_path"),
         "hwm",
@@ -88,35 +88,35 @@ def live_sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def migration_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def migration_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run live sync and backfill at once; the surviving documents and which writer set each."""
-    return _migrated(spark, data_dir).live_rows().select("doc_name", "fields_json", "hwm", "origin")
+    return _migrated(spark, sf_dir).live_rows().select("doc_name", "fields_json", "hwm", "origin")
 
 
-def migration_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def migration_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The deliveries and scan responses that a whole migration had to set aside, and why."""
-    quarantine = _migrated(spark, data_dir).quarantine()
+    quarantine = _migrated(spark, sf_dir).quarantine()
     return quarantine.select("origin", F.col("seq").alias("record_id"), "reason")
 
 
-def decode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each delivery as a write or delete for the destination, or the reason why it is neither."""
     store = scenario.new_store(spark)
-    ingest.ingest_feed(tables.CHANGE_EVENTS.load(spark, data_dir), scenario.DESTINATION, store)
+    ingest.ingest_feed(tables.CHANGE_EVENTS.load(spark, sf_dir), scenario.DESTINATION, store)
     return ingest.ingested_records(store)
 
 
-def event_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_files_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each archived event line as a change with its exact time, or the reason why it is none."""
     store = scenario.new_store(spark)
-    ingest.ingest_event_lines(tables.EVENT_LINES.load(spark, data_dir), store)
+    ingest.ingest_event_lines(tables.EVENT_LINES.load(spark, sf_dir), store)
     return ingest.ingested_records(store).drop("file_name", "fields_json")
 
 
-def event_files_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_files_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the archived event lines into a destination; its marks, exact to the nanosecond."""
     destination = scenario.new_destination(spark)
-    lines = tables.EVENT_LINES.load_stream(spark, data_dir)
+    lines = tables.EVENT_LINES.load_stream(spark, sf_dir)
     start_event_line_sync(lines, destination, SYNC_START).awaitTermination()
     seconds, nanos = seconds_and_nanos("hwm", "hwm_nanos")
     return destination.rows().select(
@@ -128,39 +128,39 @@ def event_files_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def op_requests_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def op_requests_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each text batch's first fault, or its numbers of inserts, updates and deletes."""
-    return ingest.validate_requests(tables.OP_REQUESTS.load(spark, data_dir))
+    return ingest.validate_requests(tables.OP_REQUESTS.load(spark, sf_dir))
 
 
-def op_requests_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def op_requests_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the sound text batches to an empty table; the ids that remain and their last writes."""
-    return ingest.load_requests(tables.OP_REQUESTS.load(spark, data_dir), scenario.new_store(spark))
+    return ingest.load_requests(tables.OP_REQUESTS.load(spark, sf_dir), scenario.new_store(spark))
 
 
-def typed_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_table_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Treat ``events`` as the change log of a table of users, in which an error is a delete."""
     values = ["event_type", "value", "props"]
     store = scenario.new_store(spark)
     replica = TypedReplica(store, ["user_id"], "ts", values, ties=["event_id", *values])
-    replica.apply(spark.read.parquet(f"{data_dir}/events.parquet"), F.col("event_type") == "error")
+    replica.apply(spark.read.parquet(f"{sf_dir}/events.parquet"), F.col("event_type") == "error")
     return replica.rows()
 
 
-def repair_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_destination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The creates, overwrites and deletes that made a copy of the destination equal the source."""
-    source, documents = scenario.exports(spark, data_dir)
+    source, documents = scenario.exports(spark, sf_dir)
     destination = scenario.new_destination(spark)
     destination.load(documents)
     return repair(source, destination)
 
 
-def migrate_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:
+def migrate_and_verify(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rehearse the migration up to the export; per collection, how the result differs from it."""
     return rehearse(
-        tables.SCAN_RESPONSES.load(spark, data_dir),
-        tables.CHANGE_EVENTS.load(spark, data_dir),
-        tables.SOURCE_DOCS.load(spark, data_dir),
+        tables.SCAN_RESPONSES.load(spark, sf_dir),
+        tables.CHANGE_EVENTS.load(spark, sf_dir),
+        tables.SOURCE_DOCS.load(spark, sf_dir),
         scenario.new_destination(spark),
         scenario.new_store(spark),
         sync_start=SYNC_START,
@@ -168,13 +168,13 @@ def migrate_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def finalize_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
+def finalize_cutover(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Try to finish the migration on the strength of each of two collections; what came of it."""
     outcomes = [
         cutover.finalize(
-            tables.SOURCE_DOCS.load(spark, data_dir),
-            scenario.loaded_destination(spark, data_dir),
-            scenario.sink_log(spark, data_dir),
+            tables.SOURCE_DOCS.load(spark, sf_dir),
+            scenario.loaded_destination(spark, sf_dir),
+            scenario.sink_log(spark, sf_dir),
             collection=collection,
             now=EXPORTED_AT,
             report_path=scenario.new_path(spark, "report.txt"),
@@ -188,18 +188,18 @@ def finalize_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cleanup_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleanup_journal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The destination's documents once all migration bookkeeping is gone."""
-    destination = scenario.loaded_destination(spark, data_dir)
+    destination = scenario.loaded_destination(spark, sf_dir)
     destination.purge_journal()
     return destination.documents()
 
 
-def _migrated(spark: SparkSession, data_dir: str) -> Destination:
+def _migrated(spark: SparkSession, sf_dir: str) -> Destination:
     destination = scenario.new_destination(spark)
     sync = start_migration(
-        tables.SCAN_RESPONSES.load(spark, data_dir),
-        tables.CHANGE_EVENTS.load_stream(spark, data_dir),
+        tables.SCAN_RESPONSES.load(spark, sf_dir),
+        tables.CHANGE_EVENTS.load_stream(spark, sf_dir),
         destination,
         SYNC_START,
         backfill_start=scenario.BACKFILL_START,

@@ -41,46 +41,46 @@ def new_destination(spark: SparkSession, *, tally_documents: bool = False) -> De
     return Destination.create(spark, folder, SOURCE, DESTINATION, tally_documents=tally_documents)
 
 
-def loaded_destination(spark: SparkSession, data_dir: str) -> Destination:
+def loaded_destination(spark: SparkSession, sf_dir: str) -> Destination:
     """A writable copy of the exported destination and its journal."""
     destination = new_destination(spark)
-    documents = tables.DEST_DOCS.load(spark, data_dir)
-    destination.load(documents, tables.DEST_JOURNAL.load(spark, data_dir))
+    documents = tables.DEST_DOCS.load(spark, sf_dir)
+    destination.load(documents, tables.DEST_JOURNAL.load(spark, sf_dir))
     return destination
 
 
-def exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def exports(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     """The documents of the source and of the destination."""
-    return tables.SOURCE_DOCS.load(spark, data_dir), tables.DEST_DOCS.load(spark, data_dir)
+    return tables.SOURCE_DOCS.load(spark, sf_dir), tables.DEST_DOCS.load(spark, sf_dir)
 
 
-def gated_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def gated_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All deliveries, decoded, with those up to the sync start marked as too early."""
-    return gate(decode_feed(tables.CHANGE_EVENTS.load(spark, data_dir)), SYNC_START)
+    return gate(decode_feed(tables.CHANGE_EVENTS.load(spark, sf_dir)), SYNC_START)
 
 
-def all_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_mutations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feed's mutations, whenever they were committed."""
-    return mutations(decode_feed(tables.CHANGE_EVENTS.load(spark, data_dir)))
+    return mutations(decode_feed(tables.CHANGE_EVENTS.load(spark, sf_dir)))
 
 
-def synced_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
+def synced_mutations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feed's mutations after the sync start."""
-    return mutations(decode_feed(tables.CHANGE_EVENTS.load(spark, data_dir)), after=SYNC_START)
+    return mutations(decode_feed(tables.CHANGE_EVENTS.load(spark, sf_dir)), after=SYNC_START)
 
 
-def scanned(spark: SparkSession, data_dir: str) -> DataFrame:
+def scanned(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scan's usable documents, those of old journals included."""
-    return scanned_documents(tables.SCAN_RESPONSES.load(spark, data_dir))
+    return scanned_documents(tables.SCAN_RESPONSES.load(spark, sf_dir))
 
 
-def source_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every version of a source document that the scan or the feed shows."""
     return known_versions(
-        tables.SCAN_RESPONSES.load(spark, data_dir), tables.CHANGE_EVENTS.load(spark, data_dir)
+        tables.SCAN_RESPONSES.load(spark, sf_dir), tables.CHANGE_EVENTS.load(spark, sf_dir)
     )
 
 
-def sink_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live sink's log entries."""
-    return sink_entries(tables.SINK_LOGS.load(spark, data_dir))
+    return sink_entries(tables.SINK_LOGS.load(spark, sf_dir))

@@ -18,55 +18,55 @@ from tidemark.streaming.monitors import FirstSeenMonitor, PanelMonitor, QuietMon
 from tidemark.streaming.replay import replay_feed
 
 
-def stream_operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_operation_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The per-minute outcomes and lag that the live sync records as the feed arrives in order."""
     destination = scenario.new_destination(spark)
-    feed = tables.CHANGE_EVENTS.load(spark, data_dir)
+    feed = tables.CHANGE_EVENTS.load(spark, sf_dir)
     replay_feed(feed, destination, SYNC_START, marks_only=True)
     lag_sum = F.when(is_applied(), F.col("sum_ms").try_cast("long")).alias("lag_sum_ms")
     return destination.operations().select("minute_start", "op", "n", lag_sum)
 
 
-def stream_shard_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_shard_checksums(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shard manifest of the live-synced parcels."""
-    feed = decode_feed(tables.CHANGE_EVENTS.load_stream(spark, data_dir))
+    feed = decode_feed(tables.CHANGE_EVENTS.load_stream(spark, sf_dir))
     parcels = feed.where(names.in_collection("doc_name", VERIFIED_COLLECTION))
     return catch_up(ChecksumMonitor(new_store(spark)), mutations(parcels, after=SYNC_START))
 
 
-def stream_live_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The panel of live operations per second."""
     monitor = PanelMonitor(new_store(spark), dashboard.LIVE_THROUGHPUT)
-    return catch_up(monitor, _sink_log(spark, data_dir))
+    return catch_up(monitor, _sink_log(spark, sf_dir))
 
 
-def stream_throughput_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_throughput_sliding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The panel of live operations per second over the last minute, every ten seconds."""
     monitor = PanelMonitor(new_store(spark), dashboard.sliding_throughput())
-    return catch_up(monitor, _sink_log(spark, data_dir))
+    return catch_up(monitor, _sink_log(spark, sf_dir))
 
 
-def stream_mean_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_mean_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The panel of mean live lag."""
-    return catch_up(PanelMonitor(new_store(spark), dashboard.MEAN_LAG), _sink_log(spark, data_dir))
+    return catch_up(PanelMonitor(new_store(spark), dashboard.MEAN_LAG), _sink_log(spark, sf_dir))
 
 
-def stream_backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_backfill_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The panel of documents copied, per backfill job."""
     monitor = PanelMonitor(new_store(spark), dashboard.BACKFILL_PROGRESS)
-    return catch_up(monitor, tables.METRIC_POINTS.load_stream(spark, data_dir))
+    return catch_up(monitor, tables.METRIC_POINTS.load_stream(spark, sf_dir))
 
 
-def stream_probe_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_probe_first_seen(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each lag probe as it was first seen."""
-    polls = tables.PROBE_POLLS.load_stream(spark, data_dir)
+    polls = tables.PROBE_POLLS.load_stream(spark, sf_dir)
     return catch_up(FirstSeenMonitor(new_store(spark)), polls)
 
 
-def stream_quiet_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quiet_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The spells of over two minutes without a live operation."""
-    return catch_up(QuietMonitor(new_store(spark)), _sink_log(spark, data_dir))
+    return catch_up(QuietMonitor(new_store(spark)), _sink_log(spark, sf_dir))
 
 
-def _sink_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sink_entries(tables.SINK_LOGS.load_stream(spark, data_dir))
+def _sink_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sink_entries(tables.SINK_LOGS.load_stream(spark, sf_dir))

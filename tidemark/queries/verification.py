@@ -14,96 +14,96 @@ from tidemark.queries.scenario import EXPORTED_AT, SYNC_START, VERIFIED_COLLECTI
 from tidemark.sources import tables
 
 
-def content_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+def content_hashes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every source document's shard and content hash."""
-    return verify.content_hashes(tables.SOURCE_DOCS.load(spark, data_dir))
+    return verify.content_hashes(tables.SOURCE_DOCS.load(spark, sf_dir))
 
 
-def verify_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hash mode: the written manifest of both sides' counts and checksums per shard."""
-    manifest = verify.verify(*exports(spark, data_dir), VERIFIED_COLLECTION, verify.HASH_MODE)
+    manifest = verify.verify(*exports(spark, sf_dir), VERIFIED_COLLECTION, verify.HASH_MODE)
     return scenario.new_store(spark).publish("manifest", manifest)
 
 
-def verify_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two passes: the written table of differences inside the shards whose checksums disagree."""
-    differences = verify.verify(*exports(spark, data_dir), VERIFIED_COLLECTION)
+    differences = verify.verify(*exports(spark, sf_dir), VERIFIED_COLLECTION)
     return scenario.new_store(spark).publish("differences", differences)
 
 
-def verify_listed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_listed_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Diff mode: the differences inside ten listed shards."""
     shards = "1,23,45,8,16,52,67,70,88,99"
-    return verify.verify(*exports(spark, data_dir), VERIFIED_COLLECTION, verify.DIFF_MODE, shards)
+    return verify.verify(*exports(spark, sf_dir), VERIFIED_COLLECTION, verify.DIFF_MODE, shards)
 
 
-def verify_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the text report of a two-pass verification; its data lines by section."""
-    verification = Verification(*exports(spark, data_dir), VERIFIED_COLLECTION)
+    verification = Verification(*exports(spark, sf_dir), VERIFIED_COLLECTION)
     return write_report(verification, scenario.new_path(spark, "report.txt"))
 
 
-def verify_all_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_all_collections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A checksum verdict for every collection."""
-    return verify.collection_verdicts(*exports(spark, data_dir))
+    return verify.collection_verdicts(*exports(spark, sf_dir))
 
 
-def verify_at_read_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_at_read_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The differences at a moment when deliveries had paused."""
-    versions, read_time = scenario.source_versions(spark, data_dir), "2026-03-10T10:25:00Z"
+    versions, read_time = scenario.source_versions(spark, sf_dir), "2026-03-10T10:25:00Z"
     return diffs.diff_at_read_time(versions, VERIFIED_COLLECTION, read_time, SYNC_START)
 
 
-def strict_shard_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_shard_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shard manifest with checksums that also cover names and structure."""
-    manifest = verify.shard_manifest(*exports(spark, data_dir), VERIFIED_COLLECTION, strict=True)
+    manifest = verify.shard_manifest(*exports(spark, sf_dir), VERIFIED_COLLECTION, strict=True)
     return manifest.withColumnsRenamed({"src_hash": "src_checksum", "dst_hash": "dst_checksum"})
 
 
-def checksum_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+def checksum_blind_spots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The real differences that the standard checksums let pass."""
-    return Verification(*exports(spark, data_dir), VERIFIED_COLLECTION).blind_spots()
+    return Verification(*exports(spark, sf_dir), VERIFIED_COLLECTION).blind_spots()
 
 
-def sample_mismatching_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_mismatching_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts of differences in five mismatching shards drawn at random."""
-    return Verification(*exports(spark, data_dir), VERIFIED_COLLECTION).sample(size=5)
+    return Verification(*exports(spark, sf_dir), VERIFIED_COLLECTION).sample(size=5)
 
 
-def checksum_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def checksum_drilldown(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The smallest buckets to which checksums alone can narrow the differences."""
-    return drill_down(*exports(spark, data_dir), VERIFIED_COLLECTION)
+    return drill_down(*exports(spark, sf_dir), VERIFIED_COLLECTION)
 
 
-def full_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every missing, extra or different user document."""
-    return diffs.full_diff(*exports(spark, data_dir))
+    return diffs.full_diff(*exports(spark, sf_dir))
 
 
-def field_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields in which documents on both sides differ."""
-    return diffs.field_diff(*exports(spark, data_dir))
+    return diffs.field_diff(*exports(spark, sf_dir))
 
 
-def estimate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The share of differing documents, estimated from a tenth of the paths."""
-    return diffs.estimate_drift(*exports(spark, data_dir), fraction=0.1)
+    return diffs.estimate_drift(*exports(spark, sf_dir), fraction=0.1)
 
 
-def diff_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def diff_evidence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each difference with what the scan, the feed and the journal know about its document."""
     return explain_differences(
-        *exports(spark, data_dir),
-        tables.DEST_JOURNAL.load(spark, data_dir),
-        scenario.source_versions(spark, data_dir),
+        *exports(spark, sf_dir),
+        tables.DEST_JOURNAL.load(spark, sf_dir),
+        scenario.source_versions(spark, sf_dir),
         source_database=scenario.SOURCE,
         sync_start=SYNC_START,
         exported_at=EXPORTED_AT,
     )
 
 
-def journal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def journal_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Unprotected documents, unusable marks, and journal entries without a document."""
-    documents = tables.DEST_DOCS.load(spark, data_dir)
-    entries = tables.DEST_JOURNAL.load(spark, data_dir)
+    documents = tables.DEST_DOCS.load(spark, sf_dir)
+    entries = tables.DEST_JOURNAL.load(spark, sf_dir)
     return journal.audit(documents, entries, scenario.SOURCE, EXPORTED_AT)
