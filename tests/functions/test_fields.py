@@ -2,7 +2,7 @@ import hashlib
 import json
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
@@ -77,6 +77,7 @@ VALUES = st.recursive(
 )
 
 
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.dictionaries(NAMES, VALUES, max_size=2), min_size=2, max_size=10))
 def test_fingerprints_are_as_distinct_as_the_documents(documents):
     distinct = {json.dumps(document, sort_keys=True) for document in documents}

@@ -1,6 +1,7 @@
 """Ready-made runs of every job, each a function of ``(spark, sf_dir)``.
 
-``sf_dir`` holds one ``<table>.parquet`` for each table in `tidemark.sources.tables`. The
-settings of the runs are in `tidemark.queries.scenario`. Jobs that write do so in a fresh scratch
-folder, and their result is read back from there.
+``sf_dir`` is the folder of one data set, at whatever scale factor, with a ``<table>.parquet`` for
+each table in `tidemark.sources.tables`. The settings of the runs are in
+`tidemark.queries.scenario`. Jobs that write do so in a fresh scratch folder, and their result is
+read back from there.
 """
