@@ -10,7 +10,7 @@ from tidemark.functions.instants import EPOCH
 from tidemark.functions.names import Database
 from tidemark.plans.backfill import backfill, copy_export
 from tidemark.queries.scenario import DESTINATION, SOURCE
-from tidemark.sinks.destination import Destination
+from tidemark.sinks.destination import Destination, WrongDestination
 from tidemark.sources.changes import decode_feed, fail_on_faults
 from tidemark.sources.tables import CHANGE_EVENTS, DEST_DOCS, SCAN_RESPONSES
 
@@ -183,7 +183,7 @@ def test_purging_keeps_user_documents_only_and_can_be_repeated(destination):
 
 def test_a_folder_serves_one_migration(spark, destination, tmp_path):
     assert Destination.open(spark, destination.store.root).database == DESTINATION
-    with pytest.raises(ValueError, match="another migration"):
+    with pytest.raises(WrongDestination, match="another migration"):
         Destination.create(spark, destination.store.root, Database("other", "main"), DESTINATION)
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(WrongDestination, match="no destination"):
         Destination.open(spark, str(tmp_path / "nowhere"))

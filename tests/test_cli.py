@@ -123,9 +123,10 @@ def test_commands_that_print_rows(run, awkward_dir):
         "snapshot --scan s --feed f --read-time 2026-03-10",
         "verify --source-docs s --dest-docs d --output o --mode diff --shards 1,100",
         "cleanup",
+        "cleanup --path {out}/nowhere",
     ],
 )
-def test_missing_and_unparsable_options_are_fatal(run, line):
+def test_missing_unparsable_and_wrong_options_are_fatal(run, line):
     with pytest.raises(SystemExit) as stopped:
         run(line)
     assert stopped.value.code == 2

@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tidemark.cli import checking, inspecting, moving
+from tidemark.plans.cutover import BackfillTooEarly
 from tidemark.session import build_session
+from tidemark.sinks.destination import WrongDestination
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -26,6 +28,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status. Arguments are checked before Spark starts."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    return args.run(spark or build_session(), args) or 0
+    try:
+        return args.run(spark or build_session(), args) or 0
+    except (BackfillTooEarly, WrongDestination) as refusal:
+        parser.exit(2, f"{parser.prog}: {refusal}\n")

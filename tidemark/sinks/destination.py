@@ -67,6 +67,10 @@ _QUARANTINE_SCHEMA = "origin string, seq bigint, reason string, evidence string"
 _SETTINGS_FILE = "migration.json"
 
 
+class WrongDestination(ValueError):
+    """The folder holds no destination, or that of another migration."""
+
+
 class Destination:
     """A writable destination in a folder. Get one with `create` or `open`."""
 
@@ -108,7 +112,7 @@ class Destination:
         if not settings_file.exists():
             settings_file.write_text(json.dumps(settings))
         elif (found := json.loads(settings_file.read_text())) != settings:
-            raise ValueError(f"{path} belongs to another migration: {found}")
+            raise WrongDestination(f"{path} belongs to another migration: {found}")
         return cls(store, source, database, tally_documents)
 
     @classmethod
@@ -116,7 +120,7 @@ class Destination:
         """Open a destination that exists already."""
         store = Store(spark, path)
         if not cls.exists(spark, path):
-            raise FileNotFoundError(f"there is no destination at {path}")
+            raise WrongDestination(f"there is no destination at {path}")
         settings = json.loads((store.root / _SETTINGS_FILE).read_text())
         source, database = Database.parse(settings["source"]), Database.parse(settings["database"])
         return cls(store, source, database, settings["tally_documents"])
