@@ -65,6 +65,10 @@ class Tokenizer:
         self.model = serialise_model(ranks)
         self.pattern = regex.compile(pattern)
 
+    def __getstate__(self) -> dict:
+        """Each process fills a cache of its own."""
+        return {"model": self.model, "pattern": self.pattern}
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         ids_of = self._cache.__getitem__

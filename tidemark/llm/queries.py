@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, classifier
+from tidemark.files.scratch import scratch_folder
+from tidemark.llm import byte_bpe, classifier, language_model, warc
+from tidemark.llm.capture_index import index_captures
 from tidemark.llm.decontamination import find_contamination
+from tidemark.llm.jaccard_join import near_duplicate_groups
 from tidemark.llm.main_text import extract_main_text
+from tidemark.llm.pii import replace_entities
 from tidemark.llm.quality_rules import apply_rules
+from tidemark.llm.substring_dedup import remove_repeats
 
 QUALITY_THRESHOLD = 0.3
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+# The pages do not say when they were fetched, so all are archived under one date.
+CRAWL_DATE = "2026-03-10T00:00:00Z"
+# Spark hides settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.tidemark.surrogateSecret"
+_PUBLIC_KEY = "for trials only"
+
+log = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -44,6 +57,14 @@ def multilingual_tokenizer(folder: str | None = None) -> byte_bpe.Tokenizer:
     return byte_bpe.Tokenizer(byte_bpe.read_ranks(path))
 
 
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The session's key for surrogates. Without one, a public key serves, with a warning."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set, so anyone can reproduce the surrogates", SURROGATE_KEY_SETTING)
+    return (key or _PUBLIC_KEY).encode()
+
+
 def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out of training."""
     docs = read_table(spark, sf_dir, "documents")
@@ -52,6 +73,50 @@ def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", in_fold(0).alias("held_out"), "score", "predicted")
 
 
+def pii_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and how many of which kinds."""
+    rewritten = replace_entities(read_table(spark, sf_dir, "documents"), surrogate_key(spark))
+    return rewritten.select(
+        "doc_id",
+        "text",
+        F.size("entities").cast("long").alias("n_entities"),
+        F.array_join(F.array_sort(F.array_distinct("entities.kind")), ",").alias("kinds"),
+    )
+
+
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles, Jaccard index 0.8 or more."""
+    groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page as read back from WARC archives, with its place in their merged index."""
+    folder = str(scratch_folder(spark, "warc"))
+    warc.write_archives(read_table(spark, sf_dir, "pages"), folder, F.lit(CRAWL_DATE))
+    index = index_captures(warc.read_archives(spark, folder))
+    record = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return index.select(*record, "url_key", "capture_number", "position")
+
+
+def hmm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability by word counts and by a hidden Markov model.
+
+    Both are learned from all documents outside fold 1.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    model = language_model.train(docs.where(~in_fold(1)))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        in_fold(1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def html_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page's article as plain text."""
     return extract_main_text(read_table(spark, sf_dir, "pages"))
@@ -77,6 +142,17 @@ def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses to 50-byte repeats of earlier ones, and a digest of what is left."""
+    return remove_repeats(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what they decode to."""
     docs = read_table(spark, sf_dir, "documents")
