@@ -1,3 +1,5 @@
+from datetime import UTC, datetime
+
 import pytest
 
 from tests.support.awkward import TICK
@@ -33,3 +35,22 @@ def test_the_journal_is_purged_only_when_quiet_and_verified(spark, destination,
     assert attempt({"a/1": fields({"n": 1})}, now=at(130)) == (0, 1, False, 2)
     assert attempt({"a/1": "{}"}, now=at(130)) == (0, 0, True, 0)
     assert tuples(destination.documents()) == documents
+    [differences] = tmp_path.glob("report.txt.differences-*/part-*")
+    assert differences.read_text() == "MISMATCH: a/1 | Fields differ\n"
+
+
+def test_the_journal_is_not_purged_on_no_evidence(spark, destination, tmp_path):
+    changes = [write(1, "a/1", at(1)), delete(2, "a/2", at(2))]
+    destination.apply(decode_feed(frame(spark, CHANGE_EVENTS.schema, changes)))
+    source, wrong_log = exports(spark, {"a/1": "{}"}, {})[0], frame(spark, SINK_LOGS.schema, [])
+
+    def obstacles(collection, now):
+        found = cutover.finalize(
+            source, destination, wrong_log, collection=collection, now=now, report_path=f"{tmp_path}/r"
+        )
+        assert (found.finished, found.journal_entries) == (False, 2)
+        return found.obstacles
+
+    just_arrived, just_handled = obstacles("a", at(10)), obstacles("a", datetime.now(UTC))
+    assert just_arrived == just_handled == ("the destination has had recent live changes",)
+    assert obstacles("mistyped", at(900)) == ("no source document was examined",)

@@ -78,5 +78,16 @@ def test_an_instance_that_takes_over_from_others_is_found_but_not_one_that_is_al
     taken_over = log.where(in_that_hour).replace(["i-1", "i-2"], "i-0", "instance_id")
     found = find_anomalies(taken_over.union(log.where(~in_that_hour)))
     assert tuples(found, "signal", "instance_id", "period_start") == [
-        ("instance_throughput", "i-0", at(60 * 50))
+        ("instance_throughput", instance, at(60 * 50)) for instance in ("i-0", "i-1", "i-2")
+    ]
+
+
+def test_a_dead_instance_and_a_silence_that_has_not_ended_are_found(spark):
+    log = made_up_log(spark, lambda minute: waves(minute) if minute < 90 else 0)
+    alive = log.where((log.instance_id != "i-4") | (log.logged_at < at(60 * 50)))
+    errors = frame(spark, SINK_LOGS.schema, [log_entry(-1, at(60 * 120), "commit failed")])
+    found = find_anomalies(alive.union(errors))
+    assert tuples(found, "signal", "instance_id", "period_start", "period_end", "observed") == [
+        ("instance_throughput", "i-4", at(60 * 50), at(60 * 110), 0),
+        ("silence", None, at(60 * 90), at(60 * 120), 0),
     ]

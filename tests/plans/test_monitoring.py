@@ -1,3 +1,5 @@
+from pathlib import Path
+
 from tests.support.awkward import TICK
 from tests.support.rows import START, at, delete, frame, log_entry, tuples, write
 from tidemark.operators.marks import classify, gate
@@ -58,4 +60,17 @@ def test_a_cycle_that_timed_out_is_warned_of(spark, store, caplog):
         (1, False, 1, 1000),
         (2, True, 1, 2000),
     ]
-    assert caplog.messages == ["cycle 2 timed out: found 1 of 2 probes"]
+    assert written_warnings(caplog) == ["cycle 2 timed out: found 1 of 2 probes"]
+
+
+def test_every_one_of_very_many_timeouts_is_warned_of(spark, store, caplog):
+    cycles = frame(spark, tables.PROBE_CYCLES.schema, [(n, at(0), 1) for n in range(1_001)])
+    probes.lag_report(cycles, frame(spark, tables.PROBE_POLLS.schema, []), store)
+    expected = [f"cycle {n} timed out: found 0 of 1 probes" for n in range(1_001)]
+    assert written_warnings(caplog) == expected and caplog.messages[0].startswith("1001 cycles")
+
+
+def written_warnings(caplog):
+    [message] = caplog.messages
+    parts = sorted(Path(message.split()[-1]).glob("part-*"))
+    return "".join(part.read_text() for part in parts).splitlines()

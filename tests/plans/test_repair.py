@@ -1,7 +1,7 @@
 import pytest
 
 from tests.support.rows import at, delete, dest_name, exports, fields, frame, tuples, write
-from tidemark.plans.repair import RepairFailed, repair
+from tidemark.plans.repair import RepairFailed, repair, repair_live
 from tidemark.sources.changes import decode_feed
 from tidemark.sources.tables import CHANGE_EVENTS
 
@@ -42,6 +42,19 @@ def test_repair_spares_what_is_newer_than_the_export(source, destination):
     assert tuples(actions, "doc_name") == [(dest_name(path),) for path in repaired]
 
 
+def test_a_late_write_from_before_the_export_cannot_undo_a_delete(spark, source, destination):
+    assert tuples(repair_live(source, destination, at(50))) == [
+        (dest_name("a/ahead"), "keep", None, at(99)),
+        (dest_name("a/deleted-since"), "keep", None, at(99)),
+        (dest_name("a/extra"), "delete", None, at(50)),
+        (dest_name("a/missing"), "create", RIGHT, at(0)),
+        (dest_name("a/wrong"), "overwrite", RIGHT, at(1)),
+    ]
+    for second, applied in ((50, 0), (51, 1)):
+        late = frame(spark, CHANGE_EVENTS.schema, [write(second, "a/extra", at(second))])
+        assert destination.apply(decode_feed(late)) == applied
+
+
 def test_a_later_correction_overrules_an_earlier_one(spark, destination):
     schema = (
         "rel_path string, deleted boolean, fields_json string, "

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from tests.support.awkward import TICK
 from tests.support.rows import at, frame, tuples
 from tidemark.functions.instants import EPOCH
+from tidemark.plans.typed_replica import TypedReplica
 from tidemark.plans.typed_tables import (
-    TypedReplica,
+    ColumnsDiffer,
     compare_table_shards,
     diff_tables,
     verify_tables,
@@ -52,6 +53,23 @@ def test_nested_and_variant_values_are_compared_by_content(spark, compare):
     assert tuples(compare(source, destination, keys=["id"]), "id") == [(1,), (2,)]
 
 
+@pytest.mark.parametrize("compare", [diff_tables, compare_table_shards, verify_tables])
+@pytest.mark.parametrize(
+    "columns",
+    [
+        ["id", "CAST(n AS double) AS n"],
+        ["CAST(id AS bigint) AS id", "n"],
+        ["id", "n", "0 AS more"],
+        ["id"],
+        ["id", "n AS N"],
+    ],
+)
+def test_a_retyped_extra_or_missing_column_is_an_error(spark, compare, columns):
+    source = frame(spark, "id int, n bigint", [(1, 2**53 + 1)])
+    with pytest.raises(ColumnsDiffer):
+        compare(source, source.selectExpr(*columns), keys=["id"])
+
+
 def test_only_the_named_values_are_compared(copies):
     assert tuples(diff_tables(*copies, keys=["id"], values=["seen"]), "id") == [(3,), (4,), (5,)]
     assert tuples(diff_tables(*copies, keys=["id"], values=[]), "id") == [(4,), (5,)]

@@ -1,13 +1,18 @@
 """Queries without one fixed result keep their guarantees, measured against brute force."""
 
+import json
 import math
 from collections import Counter, defaultdict
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
 from tests.support.oracle import run_sql
-from tidemark.queries import feed, inventory, monitoring, verification
+from tidemark.functions.field_encoding import content_hash
+from tidemark.functions.instants import EPOCH
+from tidemark.queries import feed, inventory, monitoring, replication, streams, verification
 from tidemark.queries import shared_sql as sql
+from tidemark.queries.scenario import DESTINATION, SOURCE
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -152,3 +157,36 @@ def test_anomalies_include_both_delivery_pauses_and_the_catch_up(spark, sample_d
     assert signals_at("10:23") == signals_at("12:00") == {"silence"}
     assert signals_at("10:27") == {"lag", "throughput"}
     assert sum(bool(signals_at(f"08:{minute}")) for minute in range(15, 60)) <= 2
+
+
+def test_each_applied_change_has_the_lag_up_to_its_commit(spark, data_dir):
+    expected = brute_force(
+        f"""WITH {sql.OUTCOMES} SELECT seq AS delivery_id, rel_path, lag AS delivery_lag_ms
+            FROM outcomes WHERE op IN ('WRITE', 'DELETE') ORDER BY seq""",
+        data_dir,
+    )
+    began, millisecond = datetime.now(UTC), timedelta(milliseconds=1)
+    rows = sorted(result(streams.live_commit_lag, spark, data_dir), key=lambda r: r["delivery_id"])
+    assert [{name: row[name] for name in expected[0]} for row in rows] == expected
+    times = [began, *(row["committed_at"] for row in rows), datetime.now(UTC)]
+    assert times == sorted(times) and len(set(times)) > 3
+    for row in rows:
+        commit, event = ((row[name] - EPOCH) // millisecond for name in ("committed_at", "event_time"))
+        assert row["commit_lag_ms"] == commit - event
+
+
+def test_retargeting_changes_exactly_the_references_into_the_source(spark, data_dir):
+    def retarget(members):
+        target = members.get("referenceValue")
+        if not isinstance(target, str) or not target.startswith(SOURCE.prefix):
+            return members
+        changed.append(target)
+        return {"referenceValue": DESTINATION.prefix + target.removeprefix(SOURCE.prefix)}
+
+    found = {row["doc_name"]: row for row in result(replication.retarget_references, spark, data_dir)}
+    for document in brute_force("FROM dest_docs", data_dir):
+        changed, row = [], found.pop(document["doc_name"])
+        expected = content_hash(json.loads(document["fields_json"], object_hook=retarget, parse_int=str))
+        assert (row["retargeted"], row["content_hash"]) == (len(changed), expected.hex().lstrip("0"))
+        assert changed or row["fields_json"] == document["fields_json"]
+    assert not found

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from tests.support.rows import exports, fields, tuples
+from tidemark.plans.diffs import full_diff
 from tidemark.queries.catalogue import all_queries
 
 
@@ -48,6 +50,20 @@ def test_a_diff_parses_each_side_once_and_shuffles_only_digests(plan_of):
     assert "fields_json" not in shuffle
 
 
+def test_identical_texts_are_not_parsed_in_a_diff(spark):
+    # The parser would fail at this text, which is corrupted on purpose.
+    same = {"a/same": "not JSON"}
+    sides = exports(spark, {**same, "a/edited": "{}"}, {**same, "a/edited": fields({"n": 1})})
+    assert tuples(full_diff(*sides)) == [("a/edited", "a", "MISMATCH")]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"), [("document_history", "change_events"), ("lag_anomalies", "sink_logs")]
+)
+def test_an_input_that_was_reduced_once_is_not_read_again(plan_of, name, table):
+    assert f"{table}.parquet" not in plan_of(name)
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_the_replay_window_is_partitioned_by_slice(plan_of):
     shuffles = operators(plan_of("classify_deliveries"), "Exchange")

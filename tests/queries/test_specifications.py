@@ -18,6 +18,8 @@ WITHOUT_SQL = {
     "approx_lag_percentiles",
     "estimate_drift",
     "lag_anomalies",
+    "live_commit_lag",
+    "retarget_references",
     "sample_mismatching_shards",
     "scan_key_ranges",
     "strict_shard_check",

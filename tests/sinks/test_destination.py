@@ -162,6 +162,15 @@ def test_invalid_names_are_quarantined_once_and_old_journals_skipped(destination
     assert "no/marker" in evidence
 
 
+def test_a_name_from_another_database_is_quarantined(destination):
+    load(destination, {"a/1": OLD}, {})
+    foreign = Database("other", "main").prefix + "a/1"
+    assert apply_scan(destination, [(1, 0, at(0), at(0), (foreign, NEW, None, at(1)))]) == 0
+    assert tuples(destination.documents(), "fields_json") == [(OLD,)]
+    [(reason, evidence)] = tuples(destination.quarantine(), "reason", "evidence")
+    assert reason == "foreign_name" and foreign in evidence and not counts(destination)
+
+
 def test_a_fault_can_stop_the_whole_batch_instead(spark, destination):
     feed = frame(spark, CHANGE_EVENTS.schema, [write(1, "a/1", at(1)), write(2, "a/2", None)])
     with pytest.raises(PySparkException, match="live record 2 is faulty: no_time"):

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.support.rows import frame, tuples
 from tidemark.operators.rollup import Rollup
-from tidemark.operators.versions import VersionOrder
+from tidemark.operators.versions import VersionOrder, at_least_as_recent, recency
 from tidemark.sinks.merged import KeyedTable, MergedTable
 
 SCHEMA = "key int, time bigint, value string"
@@ -35,6 +35,35 @@ def test_segments_older_than_every_change_are_not_opened(spark, table):
         assert tuples(rivals) == [(99, 99)]
 
 
+def records_read(spark, path, condition):
+    """How many rows Parquet hands to Spark when it is given a filter."""
+    rows = spark.read.parquet(path).where(condition)
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize("size", [20_000, 200_000])
+def test_a_future_mark_does_not_make_a_batch_read_the_bulk_load(spark, store, size, capsys):
+    keyed = KeyedTable(store, "rows", VersionOrder(["key"], ["hwm"]))
+    second = "if(id = 7, 9000000, pmod(hash(id), 1000000))"
+    keyed.upsert(spark.range(size).selectExpr("id AS key", f"timestamp_seconds({second}) AS hwm"))
+    batch = spark.range(7, 9).selectExpr("id AS key", "timestamp_seconds(2000000) AS hwm")
+    with keyed.rivals_of(batch) as rivals:
+        rivals.explain("formatted")
+        assert "GreaterThanOrEqual(hwm," in capsys.readouterr().out
+        assert tuples(rivals, "key") == [(7,)]
+    recent = at_least_as_recent(batch, "hwm", 2_000_000 * 10**6)
+    assert records_read(spark, str(store.root / keyed.segments()[0].folder), recent) <= 1_000
+
+
+@pytest.mark.parametrize("data_type", ["timestamp", "timestamp_ntz", "date"])
+def test_the_time_filter_agrees_with_the_order_for_every_type(spark, data_type):
+    days = spark.range(-2, 3).selectExpr(f"CAST(date_from_unix_date(id) AS {data_type}) AS time")
+    middle = sorted(row[0] for row in days.select(recency(days, "time")).collect())[2]
+    assert days.where(at_least_as_recent(days, "time", middle)).count() == 3
+
+
 def test_compaction_spares_the_bulk_load_until_asked(spark, table):
     for time in (101, 102, 103):
         table.upsert(frame(spark, SCHEMA, [(1, time, "live"), (time, time, "live")]))

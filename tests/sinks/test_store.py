@@ -1,9 +1,12 @@
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.support.rows import frame, tuples
+from tidemark.files.paths import SharedPath
+from tidemark.sinks import manifests
 from tidemark.sinks.store import Store
 
 
@@ -16,6 +19,42 @@ def test_a_failed_commit_leaves_no_trace_in_any_table(spark, store):
     reopened = Store(spark, store.root)
     assert not reopened.has_commit("second")
     assert tuples(reopened.read("a")) == tuples(reopened.read("b")) == [(0,)]
+    assert reopened.retired_folders() == []
+    assert Path(reopened.retired_folders(longest_commit=timedelta(0))[0]).name == "a"
+
+
+def test_opening_a_store_reads_only_recent_manifests(spark, store, monkeypatch):
+    monkeypatch.setattr(manifests, "COMMITS_PER_SUMMARY", 2)
+    writers = [store, Store(spark, store.root)]
+    for number in range(15):
+        writers[number % 3 == 0].commit({"a": spark.range(number, number + 1)}, f"batch-{number}")
+
+    reopened = Store(spark, store.root)
+    assert len((store.root / "commits").names()) <= 6
+    assert reopened.commit_count() == 15 and reopened.has_commit("batch-0")
+    assert tuples(reopened.read("a")) == [(number,) for number in range(15)]
+
+
+def test_of_two_writers_that_merge_the_same_segments_only_one_counts(spark, store):
+    for _ in range(2):
+        store.commit({"a": spark.range(1)})
+    segments = store.segments("a")
+    for writer in (store, Store(spark, store.root)):
+        writer.commit({"a": writer.read_segments(segments, "id long")}, retire=segments)
+    assert store.read("a").count() == 2
+
+
+def test_a_retry_releases_the_log_entries_of_a_writer_that_died(spark, store, monkeypatch):
+    def commit():
+        store.commit({"a": spark.range(1)}, "batch", logs=lambda now: {"log": spark.range(3)})
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(SharedPath, "move_to", lambda source, target: 1 / 0)
+        commit()
+    assert store.log_folder("log").names() == []
+    for _ in range(2):
+        commit()
+        assert spark.read.parquet(str(store.log_folder("log"))).count() == 3
 
 
 def test_tables_may_share_expressions_over_rows_held_in_memory(spark, store):

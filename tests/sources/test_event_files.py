@@ -35,6 +35,12 @@ def test_a_line_must_be_exactly_one_json_object(spark):
     assert tuples(decoded, "seq", "status") == list(enumerate(STATUSES.values()))
 
 
+def test_a_negative_zero_keeps_its_sign_however_it_is_spelled(spark):
+    line = GOOD.replace("-0.0}", '-0 }, "e": {"doubleValue": 1e-0}, "s": {"stringValue": "-0}"}')
+    [(text,)] = tuples(decode_event_lines(frame(spark, EVENT_LINES.schema, [(1, "f", line)])), "fields_json")
+    assert text == '{"z":{"doubleValue":-0.0},"e":{"doubleValue":1.0},"s":{"stringValue":"-0}"}}'
+
+
 def test_lines_are_numbered_through_files_that_are_read_in_pieces(spark, tmp_path):
     lines = [(name, f"{name} line {number}") for name in ("a", "b") for number in range(300)]
     for name in ("b", "a"):

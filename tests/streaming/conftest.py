@@ -32,6 +32,11 @@ def inbox(spark, tmp_path) -> Inbox:
     return Inbox(spark, tmp_path / "inbox")
 
 
+@pytest.fixture
+def scan_inbox(spark, tmp_path) -> Inbox:
+    return Inbox(spark, tmp_path / "scan")
+
+
 @pytest.fixture
 def crash_after_commit():
     """Runs a stream so that it dies between committing its next batch and saving its progress."""

@@ -45,6 +45,15 @@ def test_a_lateness_limit_trades_very_late_rows_for_bounded_state(inbox, store):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
 
 
+def test_sliding_windows_span_batches(inbox, store):
+    monitor = PanelMonitor(store, dashboard.sliding_throughput())
+    for rows in ([operation(1, at(20))], [operation(1, at(20)), operation(2, at(0))]):
+        windows = catch_up(monitor, inbox.deliver(tables.SINK_LOGS, rows))
+    assert tuples(windows, "window_end", "n") == [
+        (at(10 * step), n) for step, n in enumerate([1, 1, 2, 2, 2, 2, 1, 1])
+    ]
+
+
 def test_a_workers_mean_spans_batches(inbox, store):
     def point(series, second, value):
         return (series, "doc_count_write", "backfill-1", None, at(second), value)

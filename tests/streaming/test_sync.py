@@ -1,5 +1,5 @@
 import os
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 import pytest
@@ -11,38 +11,46 @@ from tests.support.rows import (
     delete,
     dest_name,
     event_line,
+    exports,
     fields,
     frame,
     response,
     tuples,
     write,
 )
-from tidemark.plans.cutover import BackfillTooEarly
-from tidemark.plans.typed_tables import TypedReplica
-from tidemark.sources.tables import CHANGE_EVENTS, SCAN_RESPONSES, Table
+from tidemark.plans import dashboard
+from tidemark.plans.cutover import BackfillTooEarly, finalize
+from tidemark.plans.ledgers import file_ledger, range_ledger
+from tidemark.plans.typed_replica import TypedReplica
+from tidemark.queries.scenario import new_destination
+from tidemark.sources.logs import sink_entries
+from tidemark.sources.tables import CHANGE_EVENTS, SCAN_RESPONSES, SINK_LOGS, Table
 from tidemark.streaming import sync
+from tidemark.streaming.monitors import PanelMonitor, catch_up
 from tidemark.streaming.replay import restart_drill
 from tidemark.streaming.runner import StreamOptions, drain
 
 BEFORE, DURING, AFTER = (fields({"stage": stage}) for stage in ("before", "during", "after"))
 
+start_migration = partial(sync.start_migration, backfill_start=at(120))
+
 
 def counts(destination):
     return dict(tuples(destination.operations().groupBy("op").sum("n")))
 
 
-def test_a_migration_keeps_up_with_a_source_that_stays_in_use(spark, inbox, destination):
+def test_a_migration_keeps_up_with_a_source_that_stays_in_use(inbox, scan_inbox, destination):
     paths = ["a/idle", "a/edited", "a/removed"]
     rows = [response(seq, path, at(-5), BEFORE) for seq, path in enumerate(paths)]
-    scan = frame(spark, SCAN_RESPONSES.schema, rows)
+    scan = scan_inbox.deliver(SCAN_RESPONSES, rows)
     during = [
         write(1, "a/idle", at(-5), BEFORE),
         write(2, "a/edited", at(130), DURING),
         delete(3, "a/removed", at(131)),
     ]
     feed = inbox.deliver(CHANGE_EVENTS, during)
-    every = timedelta(seconds=0.2)
-    migrate = partial(sync.start_migration, scan, feed, destination, START, every=every)
+    often = StreamOptions(timedelta(seconds=0.2))
+    migrate = partial(start_migration, scan, feed, destination, START, often)
 
     running = migrate()
     try:
@@ -66,10 +74,37 @@ def test_a_migration_keeps_up_with_a_source_that_stays_in_use(spark, inbox, dest
     assert tuples(handled) == [("backfill", 3), ("live", 6)]
 
 
-def test_a_scan_that_began_too_early_is_refused_before_anything_runs(spark, inbox, destination):
-    scan = frame(spark, SCAN_RESPONSES.schema, [response(1, "a/1", at(-5))])
+def test_a_migration_counts_truly_survives_a_crash_and_feeds_its_own_monitoring(
+    spark, inbox, scan_inbox, destination, store, crash_after_commit, tmp_path
+):
+    began = datetime.now(UTC)
+    scan = scan_inbox.deliver(SCAN_RESPONSES, [response(1, "a/both", at(5))])
+    feed = inbox.deliver(CHANGE_EVENTS, [write(1, "a/both", at(5), received=at(5.25))])
+    crash_after_commit(partial(start_migration, scan, feed, destination, START))
+    assert counts(destination) == {"WRITE": 1, "NOOP_WRITE": 1}
+    [first_commit] = tuples(destination.applied_changes(), "committed_at", "rel_path")
+
+    scan_inbox.deliver(SCAN_RESPONSES, [response(2, "a/old", at(-900))])
+    start_migration(scan, feed, destination, START).awaitTermination()
+    assert tuples(range_ledger(destination)) == [(0, 2, 0, 0, 0, 1, 1, 1)]
+    kept, later = tuples(destination.applied_changes(), "committed_at", "rel_path")
+    assert kept == first_commit and began < kept[0] < later[0] < datetime.now(UTC)
+    assert destination.metric_log().count() == 5
+
+    log = sink_entries(SINK_LOGS.read_stream(spark, f"{destination.store.root}/log"))
+    assert tuples(catch_up(PanelMonitor(store, dashboard.MEAN_LAG), log)) == [(at(0), 1, 0, 250, 250)]
+    source = exports(spark, {"a/both": "{}", "a/old": "{}"}, {})[0]
+    finish = partial(finalize, source, destination, collection="a", report_path=f"{tmp_path}/report")
+    assert finish(now=at(100)).recent_ops == 1
+    assert finish(now=datetime.now(UTC) + timedelta(minutes=2)).finished
+
+
+def test_a_scan_that_began_too_early_is_refused_before_anything_runs(
+    spark, inbox, scan_inbox, destination
+):
+    scan = scan_inbox.deliver(SCAN_RESPONSES, [response(1, "a/1", at(-5))])
     with pytest.raises(BackfillTooEarly):
-        sync.start_migration(scan, inbox.deliver(CHANGE_EVENTS, []), destination, at(1))
+        start_migration(scan, inbox.deliver(CHANGE_EVENTS, []), destination, at(1))
     assert not spark.streams.active
     assert destination.store.commit_count() == 0
 
@@ -157,6 +192,37 @@ def test_event_files_are_picked_up_and_ordered_to_the_nanosecond(destination, tm
     ]
 
 
+@pytest.mark.parametrize(("batch_bytes", "batches"), [(1, 2), (None, 1)])
+def test_the_earlier_file_wins_a_tie_however_files_are_batched(spark, tmp_path, batch_bytes, batches):
+    for second, (name, text) in enumerate({"z.jsonl": BEFORE, "a.jsonl": AFTER}.items(), 1):
+        (tmp_path / name).write_text(event_line("a/1", "2026-03-10T09:00:00Z", text) + "\n\n")
+        os.utime(tmp_path / name, (second, second))
+    destination = new_destination(spark)
+    query = sync.start_event_file_sync(str(tmp_path), destination, START, batch_bytes=batch_bytes)
+    query.awaitTermination()
+    assert destination.store.commit_count() == batches
+    assert tuples(destination.documents(), "contains(fields_json, 'before')") == [(True,)]
+    assert tuples(file_ledger(destination)) == [
+        ("a.jsonl", 2, 0, 0, 1, 1, 0),
+        ("z.jsonl", 2, 1, 0, 0, 1, 1),
+    ]
+
+
+def test_a_typed_snapshot_and_stream_merge_and_resume(spark, inbox, store):
+    table = Table("changes", "id int, version bigint, value string")
+    replica = TypedReplica(store, ["id"], "version", ["value"], ["value"], deletes_win=True)
+    snapshot = frame(spark, table.schema, [(1, 3, "old"), (2, 6, "old"), (3, 6, "old")])
+    for rows in ([(1, 5, "too early"), (2, 6, "tie"), (3, 7, "a write")], [(3, 7, "gone")]):
+        stream, is_delete = inbox.deliver(table, rows), F.col("value") == "gone"
+        sync.start_typed_migration(snapshot, stream, replica, is_delete, F.lit(5)).awaitTermination()
+    assert store.commit_count() == 3
+    assert tuples(replica.rows(with_origin=True)) == [
+        (1, 3, False, "old", "backfill"),
+        (2, 6, False, "tie", "live"),
+        (3, 7, True, None, "live"),
+    ]
+
+
 def test_a_typed_table_follows_its_change_stream(inbox, store):
     table = Table("changes", "id int, version bigint, value string")
     replica = TypedReplica(store, ["id"], "version", ["value"])

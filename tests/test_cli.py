@@ -49,6 +49,8 @@ def test_a_migration_from_start_to_finish(spark, run, tmp_path):
     inputs = f"--scan {{scan_responses}} --feed {{change_events}} --sync-start {SYNC_START}"
     assert run(f"migrate {MIGRATION} {inputs} --every 0.2 --until-caught-up")[0] == 0
     assert "backfill|WRITE" in run("status --path {out}/destination")[1]
+    run("watch throughput --input {out}/destination/log --output {out}/panels --parquet {out}/rates")
+    assert tuples(spark.read.parquet(str(tmp_path / "rates")), "op", "n") == [("WRITE", 1)]
     assert run(f"verify {sides} --output {{out}}/check") == (1, "1 differing documents\n")
     assert "a/lost" in run("show --store {out}/check --table differences")[1]
     assert "create" in run(f"repair {writable}")[1]
@@ -57,7 +59,9 @@ def test_a_migration_from_start_to_finish(spark, run, tmp_path):
 
     finalize = f"finalize {writable} --logs {{sink_logs}} --report {{out}}/report.txt"
     assert run(f"{finalize} --now 2026-03-10T08:11:00Z")[0] == 1
-    assert run(finalize)[0] == 0
+    assert "recent live changes" in run(f"finalize {writable} --report {{out}}/report.txt")[1]
+    assert run(f"{finalize} --now 2999-01-01T00:00:00Z")[0] == 0
+    assert run("retarget --path {out}/destination") == (0, "0 documents rewritten\n")
     run("export --docs {out}/destination --parquet {out}/final")
     assert tuples(spark.read.parquet(str(tmp_path / "final")), "fields_json") == [(TEXT,)] * 3
 

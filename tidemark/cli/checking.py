@@ -116,7 +116,8 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     "finalize",
     options.SOURCE_DOCS,
     options.PATH,
-    *options.LOGS,
+    optional("--logs", "Parquet log entries; default: the destination's own log"),
+    options.SERVICE,
     _COLLECTION,
     _STRICT,
     optional("--now", "the time at which the log must be quiet", type=parse_instant),
@@ -127,7 +128,7 @@ def _finalize(spark: SparkSession, args: Namespace) -> int:
     outcome = finalize(
         read_documents(spark, args.source_docs),
         Destination.open(spark, args.path),
-        options.read_sink_log(spark, args),
+        options.read_sink_log(spark, args) if args.logs else None,
         collection=args.collection,
         now=args.now or datetime.now(UTC),
         report_path=args.report,

@@ -16,11 +16,13 @@ from tidemark.queries.catalogue import all_queries
 from tidemark.sinks.destination import Destination
 from tidemark.sinks.store import Store
 from tidemark.sources import tables
+from tidemark.sources.changes import LIVE
 from tidemark.sources.logs import sink_entries
 from tidemark.streaming.monitors import FirstSeenMonitor, PanelMonitor, QuietMonitor
 from tidemark.streaming.runner import StreamOptions
 
 _SHOWN_ROWS = 50
+_SHOWN_BATCHES = 5
 _PARQUET = optional("--parquet", "write all rows to this new folder, rather than print the first")
 _MONITORS = {
     "throughput": (tables.SINK_LOGS, partial(PanelMonitor, panel=dashboard.LIVE_THROUGHPUT)),
@@ -33,11 +35,14 @@ _MONITORS = {
 
 @command("status", options.PATH)
 def _status(spark: SparkSession, args: Namespace) -> None:
-    """Print the destination's operation counts, lag and quarantined records."""
+    """Print the destination's operation counts, latest commit lags and quarantined records."""
     destination = Destination.open(spark, args.path)
     mean_lag = (F.sum("sum_ms") / F.sum("n")).cast("long").alias("mean_lag_ms")
     totals = destination.operations().groupBy("origin", "op").agg(F.sum("n").alias("n"), mean_lag)
     totals.orderBy("origin", "op").show()
+    live = destination.applied_changes().where(F.col("origin") == LIVE)
+    batches = live.groupBy("committed_at").agg(F.max("commit_lag_ms").alias("max_commit_lag_ms"))
+    batches.orderBy(F.desc("committed_at")).show(_SHOWN_BATCHES)
     destination.quarantine().groupBy("origin", "reason").count().show()
 
 
@@ -86,16 +91,18 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     options.SERVICE,
     options.EVERY,
     options.OUTPUT,
+    _PARQUET,
 )
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    """Bring a panel or list up to date with the files that have arrived, and print it."""
+    """Bring a panel or list up to date with the files that have arrived, and print its latest rows."""
     table, make_monitor = _MONITORS[args.monitor]
     stream = table.read_stream(spark, args.input)
     if table is tables.SINK_LOGS:
         stream = sink_entries(stream, args.service)
     monitor = make_monitor(Store(spark, args.output))
     monitor.start(stream, StreamOptions(args.every)).awaitTermination()
-    monitor.read().show(_SHOWN_ROWS)
+    readings = monitor.read()
+    _emit(readings.orderBy(F.desc(readings.columns[0]), *readings.columns[1:]), args.parquet)
 
 
 @command(
@@ -103,13 +110,14 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     required("--cycles", "Parquet probe cycles"),
     required("--polls", "Parquet probe polls"),
     options.OUTPUT,
+    _PARQUET,
 )
 def _lag_report(spark: SparkSession, args: Namespace) -> None:
     """Report probe lag percentiles over all cycles and per cycle."""
     cycles = tables.PROBE_CYCLES.read(spark, args.cycles)
     polls = tables.PROBE_POLLS.read(spark, args.polls)
     statistics = probes.lag_report(cycles, polls, Store(spark, args.output))
-    statistics.orderBy("cycle_id").show(_SHOWN_ROWS)
+    _emit(statistics.orderBy("cycle_id"), args.parquet)
 
 
 @command("show", required("--store", "folder of a store"), required("--table", "a table"), _PARQUET)

@@ -12,13 +12,15 @@ from tidemark.cli.options import command, new_destination, one_of, optional, req
 from tidemark.functions.instants import parse_instant
 from tidemark.plans import ingest
 from tidemark.plans.backfill import backfill, copy_export
+from tidemark.plans.cutover import BackfillTooEarly, scan_start
+from tidemark.plans.links import retarget_references
 from tidemark.sinks.destination import Destination
 from tidemark.sinks.store import Store
 from tidemark.sources import tables
 from tidemark.sources.event_files import read_line_files
 from tidemark.sources.op_requests import read_request_files
 from tidemark.streaming import sync
-from tidemark.streaming.runner import StreamOptions, drain
+from tidemark.streaming.runner import StreamOptions
 
 _EVENT_LINES = optional("--event-lines", "Parquet table of JSON event lines")
 _EVENT_FILES = optional("--event-files", "folder of JSON-lines event files")
@@ -33,22 +35,21 @@ _RUN_ID = optional("--run-id", "a name for this run; a run of the same name is n
     options.SYNC_START,
     optional("--backfill-start", "default: the scan's first read time", type=parse_instant),
     optional("--every", "seconds between batches", type=seconds, default=timedelta(seconds=10)),
-    optional("--until-caught-up", "stop once the feed has no more files", action="store_true"),
+    optional("--until-caught-up", "stop once no more files are waiting", action="store_true"),
 )
 def _migrate(spark: SparkSession, args: Namespace) -> None:
-    """Run the live sync, and the backfill beside it."""
-    live_sync = sync.start_migration(
-        tables.SCAN_RESPONSES.read(spark, args.scan),
+    """Stream the change feed and the scan into the destination, resuming after any stop."""
+    began = args.backfill_start or scan_start(tables.SCAN_RESPONSES.read(spark, args.scan))
+    if began is None:
+        raise BackfillTooEarly("the scan has no responses yet, so give its --backfill-start")
+    sync.start_migration(
+        tables.SCAN_RESPONSES.read_stream(spark, args.scan),
         tables.CHANGE_EVENTS.read_stream(spark, args.feed),
         new_destination(spark, args),
         args.sync_start,
-        backfill_start=args.backfill_start,
-        every=args.every,
-    )
-    if args.until_caught_up:
-        drain(live_sync)
-    else:
-        live_sync.awaitTermination()
+        StreamOptions(None if args.until_caught_up else args.every),
+        backfill_start=began,
+    ).awaitTermination()
 
 
 @command(
@@ -127,6 +128,14 @@ def _cleanup(spark: SparkSession, args: Namespace) -> None:
     Destination.open(spark, args.path).purge_journal()
 
 
+@command("retarget", options.PATH)
+def _retarget(spark: SparkSession, args: Namespace) -> None:
+    """Point the references that still name the source at the destination."""
+    destination = Destination.open(spark, args.path)
+    changed = retarget_references(destination, destination.source, destination.database)
+    print(f"{changed.count()} documents rewritten")
+
+
 @command("ingest-events", one_of(_EVENT_LINES, _EVENT_FILES), options.OUTPUT)
 def _ingest_events(spark: SparkSession, args: Namespace) -> None:
     """Decode archived events into a table of changes and a table of bad lines."""
@@ -159,4 +168,14 @@ def _load_requests(spark: SparkSession, args: Namespace) -> None:
     print(f"{ids} ids in the table, {ingest.rejected_requests(store).count()} requests rejected")
 
 
-COMMANDS = (_migrate, _backfill, _sync, _adopt, _compact, _cleanup, _ingest_events, _load_requests)
+COMMANDS = (
+    _migrate,
+    _backfill,
+    _sync,
+    _adopt,
+    _compact,
+    _cleanup,
+    _retarget,
+    _ingest_events,
+    _load_requests,
+)

@@ -82,7 +82,7 @@ SYNC_START = required("--sync-start", "ISO-8601 instant", type=parse_instant)
 READ_TIME = required("--read-time", "ISO-8601 instant", type=parse_instant)
 SOURCE_DOCS = required("--source-docs", "Parquet export of the source")
 SERVICE = optional("--service", "the live sink's service name in the log", default=SINK_SERVICE)
-LOGS = (required("--logs", "Parquet log entries"), SERVICE)
+LOGS = (required("--logs", "Parquet log entries, such as <destination>/log"), SERVICE)
 EVERY = optional("--every", "keep running, with a batch every so many seconds", type=seconds)
 OUTPUT = required("--output", "folder of the store that receives the result")
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from datetime import datetime
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
@@ -75,6 +77,18 @@ class SharedPath:
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
+    def move_if_present(self, target: SharedPath) -> None:
+        """Like `move_to`, but it is no error if another process has moved the path already."""
+        try:
+            self.move_to(target)
+        except (OSError, Py4JJavaError):
+            if self.exists():
+                raise
+
+    def set_modified(self, time: datetime) -> None:
+        """Set this file's modification time, to the millisecond."""
+        self._file_system.setTimes(self._path, round(time.timestamp() * 1000), -1)
+
     def read_text(self) -> str:
         """The content of a small file."""
         with closing(self._file_system.open(self._path)) as stream:

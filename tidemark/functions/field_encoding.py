@@ -83,6 +83,13 @@ def _add_value(value: dict, pieces: list[bytes], member_counts: list[int]) -> No
         pieces.append(tag + _SCALAR_BYTES[member](body))
 
 
+def content_hash(fields: dict) -> bytes:
+    """The first of the `digests` alone."""
+    pieces: list[bytes] = []
+    _add_fields(fields, pieces, [])
+    return hashlib.sha256(b"".join(pieces)).digest()
+
+
 def digests(fields: dict) -> tuple[bytes, bytes]:
     """The content hash and the fingerprint of a document's fields.
 
@@ -92,10 +99,10 @@ def digests(fields: dict) -> tuple[bytes, bytes]:
     pieces: list[bytes] = []
     member_counts: list[int] = []
     _add_fields(fields, pieces, member_counts)
-    content_hash = hashlib.sha256(b"".join(pieces)).digest()
+    of_content = hashlib.sha256(b"".join(pieces)).digest()
     shape = [len(pieces), *map(len, pieces), *member_counts]
-    fingerprint = hashlib.sha256(content_hash + struct.pack(f">{len(shape)}I", *shape)).digest()
-    return content_hash, fingerprint
+    fingerprint = hashlib.sha256(of_content + struct.pack(f">{len(shape)}I", *shape)).digest()
+    return of_content, fingerprint
 
 
 def walk(fields: dict, parent: str = "") -> Iterator[tuple[str, str, dict]]:

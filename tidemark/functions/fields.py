@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tidemark.functions import field_encoding
-from tidemark.functions.columns import ColumnOrName, or_default
-from tidemark.functions.field_encoding import digests, walk
+from tidemark.functions.columns import ColumnOrName, as_column, or_default
+from tidemark.functions.field_encoding import content_hash, digests, walk
 
 # The helper travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(field_encoding)
@@ -26,6 +26,8 @@ cloudpickle.register_pickle_by_value(field_encoding)
 # In compact JSON this can only be a reference: quotes inside strings are escaped, and a field
 # that happens to be called "referenceValue" holds an object rather than a string.
 _REFERENCE = r'\{"referenceValue":"((?:[^"\\]++|\\.)*+)"\}'
+# From the last match up to the next number -0 that stands outside all strings.
+_UP_TO_MINUS_ZERO = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"-]++|(?<=[eE])-|-(?!0[\s,}\]]))*+)-0'
 
 
 def _per_document(
@@ -55,6 +57,11 @@ def field_digests(fields_json: ColumnOrName) -> Column:
     return _per_document(digests, result, fields_json)
 
 
+def content_digest(fields_json: ColumnOrName) -> Column:
+    """The ``content_hash`` of `field_digests` alone."""
+    return _per_document(content_hash, pa.binary(), fields_json)
+
+
 def field_kinds(fields_json: ColumnOrName) -> Column:
     """``array<struct<field_path, kind>>`` of every field, through maps but not arrays."""
 
@@ -84,6 +91,23 @@ def references(fields_json: ColumnOrName) -> Column:
     return F.transform(F.regexp_extract_all(compact, F.lit(_REFERENCE), 1), _unescaped)
 
 
+def retargeted(fields_json: ColumnOrName, old_prefix: str, new_prefix: str) -> Column:
+    """The fields, spelled compactly, with a new start for each reference that has the old one."""
+
+    def opening(prefix: str) -> Column:
+        return F.lit('{"referenceValue":' + json.dumps(prefix, ensure_ascii=False)[:-1])
+
+    compact = F.get_json_object(with_signed_zeros(or_default(fields_json, "{}")), "$")
+    return F.replace(compact, opening(old_prefix), opening(new_prefix))
+
+
+def with_signed_zeros(json_text: ColumnOrName) -> Column:
+    """JSON with each number ``-0`` spelled ``-0.0``, whose sign Spark's parser does not drop."""
+    text = as_column(json_text)
+    respelled = F.regexp_replace(text, _UP_TO_MINUS_ZERO, "$1-0.0")
+    return F.when(text.rlike(r"-0[\s,}\]]"), respelled).otherwise(text)
+
+
 def _unescaped(text: Column) -> Column:
     parsed = F.get_json_object(F.concat(F.lit('["'), text, F.lit('"]')), "$[0]")
     return F.when(text.contains("\\"), parsed).otherwise(text)

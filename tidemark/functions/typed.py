@@ -45,9 +45,11 @@ def values_equal(left: Column, right: Column, data_type: T.DataType) -> Column:
 
 
 def row_digest(schema: T.StructType, columns: Sequence[str]) -> Column:
-    """A 32-byte digest of the named columns. Their order in the table does not matter."""
+    """A 32-byte digest of some columns' names, types and values, whatever their order."""
     members = [
         canonical(F.col(quoted(name)), schema[name].dataType).alias(name)
         for name in sorted(columns)
     ]
-    return F.unhex(F.sha2(F.to_json(F.struct(*members), {"ignoreNullFields": "false"}), 256))
+    types = ",".join(schema[name].dataType.simpleString() for name in sorted(columns))
+    values = F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
+    return F.unhex(F.sha2(F.concat(F.lit(types), values), 256))

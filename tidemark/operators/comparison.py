@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tidemark.files.scratch import materialize
 from tidemark.functions import checksums, names
-from tidemark.functions.fields import field_digests, field_values
+from tidemark.functions.columns import or_default
+from tidemark.functions.fields import content_digest, field_digests, field_values
+from tidemark.operators.skew import small_enough_to_broadcast
 
 # The kinds of difference: only in the source, only in the destination, in both but not equal.
 MISSING = "MISSING"
@@ -47,6 +49,26 @@ def examined(source: DataFrame, destination: DataFrame, collection: str | None =
     return both_sides(by_path(source, collection), by_path(destination, collection))
 
 
+def without_identical_pairs(sides: DataFrame) -> DataFrame:
+    """Leave out the paths whose texts are the same on both sides, as they need not be parsed.
+
+    A first pass pairs built-in digests of the texts. If too many paths are left to broadcast, all
+    documents are returned: parsing them where they lie then costs less than shuffling them.
+    """
+    text_digest = F.unhex(F.sha2(or_default("fields_json", "{}"), 256)).alias("fingerprint")
+    unequal = diff_digests(sides.select("rel_path", "in_source", text_digest))
+    wanted = small_enough_to_broadcast(unequal.select(F.xxhash64("rel_path").alias("_path_hash")))
+    if wanted is None:
+        return sides
+    return sides.join(wanted, F.xxhash64("rel_path") == F.col("_path_hash"), "left_semi")
+
+
+def with_content_hashes(documents: DataFrame) -> DataFrame:
+    """`with_digests` without the fingerprint, which the standard checksums do not need."""
+    added = {"shard": names.shard("rel_path"), "content_hash": content_digest("fields_json")}
+    return documents.withColumns(added)
+
+
 def with_digests(documents: DataFrame) -> DataFrame:
     """Add ``shard``, ``content_hash`` and ``fingerprint`` to documents keyed by path."""
     return (
@@ -120,11 +142,9 @@ def diff_digests(digests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return pair_documents(digests, keep).where(F.isnotnull("kind"))
 
 
-def diff_documents(
-    source: DataFrame, destination: DataFrame, keep: Sequence[str] = ()
-) -> DataFrame:
-    """`diff_digests` for two sets of documents keyed by path."""
-    return diff_digests(with_digests(both_sides(source, destination)), keep)
+def diff_documents(sides: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """`diff_digests` for the documents of `both_sides`."""
+    return diff_digests(with_digests(without_identical_pairs(sides)), keep)
 
 
 def hash_texts() -> list[Column]:

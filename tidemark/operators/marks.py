@@ -7,11 +7,14 @@ is strictly newer, and a delete advances the mark as a write does. The rows are
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ColumnOrName, as_column, widened
 from tidemark.functions.instants import EPOCH, Instant, instant, lag_ms
+from tidemark.functions.metric_lines import DOC_COUNT, LAG, format_metric
 from tidemark.operators.running import highest_before, with_running
 from tidemark.operators.versions import VersionOrder
 
@@ -71,11 +74,12 @@ def classify(
     mark that a mutation met. ``marks`` holds the ``hwm`` and ``hwm_nanos`` that keys start with.
     They enter as rows that arrived before all others, so a hot key needs no join against them.
 
-    One origin's changes arrive in the order of ``seq``. Those of combined origins interleave by
-    the time of their arrival, live ones first. If keys are known to be ``unique`` and there are no
-    marks, order is immaterial and nothing is shuffled.
+    One origin's changes arrive in the order of their files, if any, and of ``seq``. Those of
+    combined origins interleave by the time of their arrival, live ones first. If keys are known to
+    be ``unique`` and there are no marks, order is immaterial and nothing is shuffled.
     """
-    arrival = COMBINED_ARRIVAL if "origin_rank" in changes.columns else ["seq"]
+    own_order = [name for name in ("file_order", "seq") if name in changes.columns]
+    arrival = COMBINED_ARRIVAL if "origin_rank" in changes.columns else own_order
     if _has_nanos(changes):
         version, mark_time = "struct({time} AS time, {nanos} AS nanos)", "_mark.time"
     else:
@@ -104,7 +108,16 @@ def classify(
     return judged.unionByName(early, allowMissingColumns=True)
 
 
-def operation_statistics(classified: DataFrame, *by: ColumnOrName) -> DataFrame:
+def metric_messages() -> Column:
+    """The lines that a classified change logs: its count, and its lag if it applied."""
+    count_line = format_metric(DOC_COUNT, source="origin", op="op")
+    lag_line = format_metric(LAG, source="origin", lag=lag_ms("received_at", "commit_time"))
+    return F.when(is_applied(), F.array(count_line, lag_line)).otherwise(F.array(count_line))
+
+
+def operation_statistics(
+    classified: DataFrame, *by: ColumnOrName, also: Sequence[Column] = ()
+) -> DataFrame:
     """Per group: the number ``n`` of changes and ``sum_ms``, ``min_ms``, ``max_ms`` of their lag.
 
     For a skipped change this is the lag it would have had. For a backfill it is the age of a
@@ -116,6 +129,7 @@ def operation_statistics(classified: DataFrame, *by: ColumnOrName) -> DataFrame:
         F.sum(widened(lag)).alias("sum_ms"),
         F.min(lag).alias("min_ms"),
         F.max(lag).alias("max_ms"),
+        *also,
     )
 
 

@@ -126,15 +126,28 @@ def lookup(
 
 def broadcast_if_small(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Measure a DataFrame; return it, marked for broadcast if it fits, and whether it does."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     lengths = [
         f"coalesce(octet_length(CAST({quoted(field.name)} AS string)), 0)"
         for field in rows.schema
         if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
-    fixed = _BYTES_PER_BROADCAST_ROW + 8 * len(rows.columns)
-    size = rows.selectExpr(f"sum({' + '.join([str(fixed), *lengths])})").first()[0] or 0
-    return (F.broadcast(rows), True) if size <= limit else (rows, False)
+    size = rows.selectExpr(f"sum({' + '.join([str(_fixed_bytes(rows)), *lengths])})").first()[0]
+    return (F.broadcast(rows), True) if (size or 0) <= _broadcast_limit(rows) else (rows, False)
+
+
+def small_enough_to_broadcast(rows: DataFrame) -> DataFrame | None:
+    """Compute costly rows of fixed width once, and mark them for broadcast; ``None`` if too many."""
+    most = _broadcast_limit(rows) // _fixed_bytes(rows)
+    fetched = rows.limit(most + 1).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(fetched)) if len(fetched) <= most else None
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def _fixed_bytes(rows: DataFrame) -> int:
+    return _BYTES_PER_BROADCAST_ROW + 8 * len(rows.columns)
 
 
 def _key_hash(keys: Sequence[str]) -> str:

@@ -71,3 +71,17 @@ def recency(rows: DataFrame, column: str) -> Column:
     else:
         raise TypeError(f"{column} must be a time or an integer, not {data_type.simpleString()}")
     return or_default(number.cast("long"), _OLDEST)
+
+
+def at_least_as_recent(rows: DataFrame, column: str, least: int) -> Column:
+    """Whether a column's `recency` is at least some number, in a form that Parquet can skip by."""
+    if least == _OLDEST:
+        return F.lit(True)
+    bound, data_type = F.lit(least), rows.schema[column].dataType
+    if isinstance(data_type, TimestampType):
+        bound = F.timestamp_micros(bound)
+    elif isinstance(data_type, TimestampNTZType):
+        bound = F.timestamp_add("MICROSECOND", bound, F.expr("TIMESTAMP_NTZ'1970-01-01'"))
+    elif isinstance(data_type, DateType):
+        bound = F.date_from_unix_date(bound)
+    return F.col(quoted(column)) >= bound.cast(data_type)

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.instants import EXACT_TIME_OPTIONS, lag_ms
-from tidemark.functions.metric_lines import DOC_COUNT, LAG, POTENTIAL_LAG, format_metric
-from tidemark.operators.marks import OPERATIONS, classify, is_applied, operation_statistics
+from tidemark.functions.instants import EXACT_TIME_OPTIONS
+from tidemark.functions.metric_lines import LAG, POTENTIAL_LAG
+from tidemark.operators.marks import (
+    OPERATIONS,
+    classify,
+    is_applied,
+    metric_messages,
+    operation_statistics,
+)
 from tidemark.sources.changes import ORIGINS, combine
 
 _LOG_FILE_OPTIONS = {"sep": "\t", **EXACT_TIME_OPTIONS}
@@ -40,12 +46,8 @@ def lag_distribution(live: DataFrame, scanned: DataFrame) -> DataFrame:
 
 def metric_lines(classified: DataFrame) -> DataFrame:
     """``seq, message, logged_at``: a count line for every change, and a lag line if it applied."""
-    count_line = format_metric(DOC_COUNT, source="origin", op="op")
-    lag_line = format_metric(LAG, source="origin", lag=lag_ms("received_at", "commit_time"))
-    messages = F.when(is_applied(), F.array(count_line, lag_line)).otherwise(F.array(count_line))
-    return classified.select(
-        "seq", F.explode(messages).alias("message"), F.col("received_at").alias("logged_at")
-    )
+    message = F.explode(metric_messages()).alias("message")
+    return classified.select("seq", message, F.col("received_at").alias("logged_at"))
 
 
 def write_log_files(lines: DataFrame, folder: str) -> DataFrame:

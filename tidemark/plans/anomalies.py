@@ -11,6 +11,7 @@ instance_lag         an instance's median lag in an hour, against that of all in
 ===================  ==============================================================================
 
 Normal levels and spreads are learned from the same log, as medians, so outages do not shift them.
+An instance is expected in every hour from its first on, so one that has died keeps being reported.
 """
 
 from __future__ import annotations
@@ -22,11 +23,20 @@ from pyspark.sql import functions as F
 
 from tidemark.files.scratch import materialize
 from tidemark.functions.columns import or_default
-from tidemark.functions.instants import HOUR, MINUTE, SECOND, floor_time, micros
+from tidemark.functions.instants import (
+    HOUR,
+    MINUTE,
+    SECOND,
+    Instant,
+    floor_time,
+    gap_us,
+    instant,
+    micros,
+)
 from tidemark.functions.metric_lines import DOC_COUNT, LAG
 from tidemark.operators.gaps import spells
 from tidemark.operators.skew import lookup
-from tidemark.plans.load_model import fit_load_model, is_steady, minute_profile, minute_records
+from tidemark.plans.load_model import fit_load_model, is_steady, minute_records, profile_of
 
 # The median absolute deviation times this estimates the standard deviation of normal data.
 _MAD_TO_SIGMA = 1.4826
@@ -34,21 +44,30 @@ _MAD_TO_SIGMA = 1.4826
 _MIN_LOG_SPREAD = 0.05
 
 
-def find_anomalies(entries: DataFrame, threshold: float = 3.5, min_ratio: float = 1.5) -> DataFrame:
+def find_anomalies(
+    entries: DataFrame, threshold: float = 3.5, min_ratio: float = 1.5, now: Instant | None = None
+) -> DataFrame:
     """``signal, period_start, period_end, instance_id, observed, expected, score``.
 
     ``score`` is the departure in standard deviations, negative where the observation is low. A row
     needs a score beyond ``threshold``, and also a factor of ``min_ratio`` between the two values:
-    at high volume even a harmless difference is statistically significant.
+    at high volume even a harmless difference is statistically significant. A silence that has not
+    ended is measured up to ``now``, or else to the log's last entry of any kind.
     """
-    profile = materialize(minute_profile(entries), "minutes")
-    of_minutes = _volume(profile).union(_minute_lags(profile))
-    scored = of_minutes.union(_instance_volume(entries)).union(_instance_lags(entries, profile))
+    records = minute_records(entries)
+    profile = materialize(profile_of(records), "minutes")
+    if now is None:
+        last_entry = entries.agg(F.unix_micros(F.max("logged_at"))).first()[0]
+        end = F.timestamp_micros(F.lit(last_entry).cast("long"))
+    else:
+        end = instant(now)
+    of_minutes = _volume(profile, end).union(_minute_lags(profile))
+    scored = of_minutes.union(_instance_volume(records)).union(_instance_lags(records, profile))
     stands_out = F.greatest("observed", "expected") >= F.least("observed", "expected") * min_ratio
     return scored.where((F.abs("score") > threshold) & stands_out)
 
 
-def _volume(profile: DataFrame) -> DataFrame:
+def _volume(profile: DataFrame, end: Column) -> DataFrame:
     rate = F.col("ops_per_second")
     level, spread = _centre_and_spread(profile, F.log(rate))
     usual = F.lit(math.exp(level))
@@ -57,15 +76,10 @@ def _volume(profile: DataFrame) -> DataFrame:
     active = profile.where(rate.isNotNull()).selectExpr(
         "minute_start AS first_seen", "minute_start AS last_seen"
     )
-    missed = usual * (F.col("gap_us") - micros(MINUTE)) / micros(SECOND)
-    silences = _scored(
-        spells(active, MINUTE),
-        "silence",
-        F.lit(0),
-        usual,
-        _count_score(F.lit(0), missed),
-        period=(F.col("last_seen") + MINUTE, F.col("next_seen")),
-    )
+    period = F.col("last_seen") + MINUTE, F.coalesce("next_seen", floor_time(end, MINUTE))
+    missed = usual * gap_us(period[1], period[0]) / micros(SECOND)
+    silent = spells(active, MINUTE).where(period[0] < period[1])
+    silences = _scored(silent, "silence", F.lit(0), usual, _count_score(F.lit(0), missed), period)
     return minutes.union(silences)
 
 
@@ -83,25 +97,32 @@ def _minute_lags(profile: DataFrame) -> DataFrame:
     return _scored(profile, "lag", F.col("median_ms"), F.expm1(trend + level), score)
 
 
-def _instance_volume(entries: DataFrame) -> DataFrame:
+def _instance_volume(records: DataFrame) -> DataFrame:
     """An instance that is always busy is normal. What counts is a change in its share."""
-    operations = minute_records(entries, DOC_COUNT, "instance_id").dropna()
-    hours = materialize(operations.groupBy(*_instance_and_hour()).count(), "instances")
-    totals = hours.groupBy("hour").agg(F.sum("count").alias("in_all"))
+    operations = records.where(F.col("metric") == DOC_COUNT).dropna(subset="instance_id")
+    active = materialize(operations.groupBy(*_instance_and_hour()).count(), "instances")
+    totals = active.groupBy("hour").agg(F.sum("count").alias("in_all"))
+    last_hour = F.lit(active.agg(F.unix_micros(F.max("hour"))).first()[0]).cast("long")
+    since_first = F.sequence(F.unix_micros(F.min("hour")), last_hour, F.lit(micros(HOUR)))
+    due = active.groupBy("instance_id").agg(F.explode(since_first).alias("hour"))
+    due = due.withColumn("hour", F.timestamp_micros("hour"))
+    hours = due.join(active, ["instance_id", "hour"], "left").fillna(0, "count")
+
     own, in_all, typical = F.col("count"), F.col("in_all"), F.col("typical")
     # An instance has one row per hour here, however many operations it handled.
-    usual_share = F.percentile_approx(own / in_all, 0.5).over(Window.partitionBy("instance_id"))
+    share_when_up = F.when(own > 0, own / in_all)
+    usual_share = F.percentile_approx(share_when_up, 0.5).over(Window.partitionBy("instance_id"))
     shares = lookup(hours, totals, ["hour"], spread_by=["instance_id"], likely_small=True)
-    compared = shares.withColumn("typical", usual_share * in_all)
+    compared = materialize(shares.withColumn("typical", usual_share * in_all), "shares")
     departure = _count_score(own, typical)
     # A healthy share may vary by more than chance alone, so that spread is learned too.
-    _, spread = _centre_and_spread(compared, departure)
+    _, spread = _centre_and_spread(compared.where(own > 0), departure)
     return _of_instances(compared, "instance_throughput", own, typical, departure / max(spread, 1))
 
 
-def _instance_lags(entries: DataFrame, profile: DataFrame) -> DataFrame:
+def _instance_lags(records: DataFrame, profile: DataFrame) -> DataFrame:
     """A sign test: a healthy instance's lags fall above and below the minute's median alike."""
-    lags = minute_records(entries, LAG, "instance_id", "lag_ms").dropna()
+    lags = records.where(F.col("metric") == LAG).dropna()
     medians = profile.select("minute_start", "median_ms")
     side = F.signum(F.col("lag_ms") - F.col("median_ms"))
     hours = (

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tidemark.functions import names
 from tidemark.sinks.destination import Destination
-from tidemark.sources.changes import decode_export, decode_scan
+from tidemark.sources.changes import FILTERED, decode_export, decode_ranges, decode_scan, set_aside
 
 
 def exclude_journal(rows: DataFrame, *, whole_segment: bool = False) -> DataFrame:
@@ -15,8 +15,15 @@ def exclude_journal(rows: DataFrame, *, whole_segment: bool = False) -> DataFram
     The standard rule drops every ``doc_name`` that mentions the journal's collection id. With
     ``whole_segment``, a user's document whose id merely contains that text is kept.
     """
-    is_journal = names.has_journal_segment if whole_segment else names.mentions_journal
-    return rows.where(~is_journal("doc_name"))
+    return rows.where(~_is_journal(whole_segment))
+
+
+def changes_by_range(scan_responses: DataFrame, *, whole_segment: bool = False) -> DataFrame:
+    """Every response of a scan as a change, so that each key range can be accounted for in full.
+
+    What `exclude_journal` would leave out is marked as filtered.
+    """
+    return set_aside(decode_ranges(scan_responses), _is_journal(whole_segment), FILTERED)
 
 
 def backfill(
@@ -49,3 +56,7 @@ def copy_export(
     """
     changes = exclude_journal(decode_export(documents), whole_segment=whole_segment)
     return destination.apply(changes, run_id, unique=True)
+
+
+def _is_journal(whole_segment: bool) -> Column:
+    return (names.has_journal_segment if whole_segment else names.mentions_journal)("doc_name")

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import or_default
 from tidemark.functions.instants import EPOCH, Instant, instant, parse_instant
-from tidemark.plans.log_metrics import recent_operations
-from tidemark.plans.report import write_report
+from tidemark.plans.log_metrics import QUIET_SPAN, recent_operations
+from tidemark.plans.report import write_split_report
 from tidemark.plans.verify import Verification
 from tidemark.sinks.destination import Destination
 from tidemark.sources.changes import BACKFILL, LIVE
@@ -109,7 +109,7 @@ def check_sync_starts(
 
 @dataclass(frozen=True)
 class CutoverOutcome:
-    """What `finalize` found and did."""
+    """What `finalize` found and did. ``obstacles`` says in words why it has not finished."""
 
     collection_id: str | None
     recent_ops: int
@@ -118,27 +118,45 @@ class CutoverOutcome:
     mismatching_shards: int
     finished: bool
     journal_entries: int
+    obstacles: tuple[str, ...]
 
 
 def finalize(
     source: DataFrame,
     destination: Destination,
-    sink_entries: DataFrame,
+    sink_entries: DataFrame | None = None,
     *,
     collection: str | None,
     now: Instant,
     report_path: str,
     strict: bool = False,
+    cautious: bool = True,
 ) -> CutoverOutcome:
     """Finish a migration: check for quiet, verify, and purge the journal only if both pass.
 
     The journal is what keeps late changes from doing harm, so it stays whole in every other case.
+    Quiet is judged by ``sink_entries``, or else by the destination's own log.
+
+    A wrong log or a mistyped collection would pass both checks on no evidence. Unless ``cautious``
+    is turned off, the purge is therefore also refused if the destination's own counts show a recent
+    live change, if it is written to during the verification, or if no document was examined.
     """
-    recent_ops = recent_operations(sink_entries, now)
+    recent_ops = recent_operations(sink_entries or destination.metric_log(), now)
+    commits = destination.store.commit_count()
     verification = Verification(source, destination.documents(), collection, strict=strict)
-    write_report(verification, report_path)
-    finished = recent_ops == 0 and not verification.mismatching_shards
-    if finished:
+    write_split_report(verification, report_path)
+    findings = {
+        "the log shows recent live operations": recent_ops > 0,
+        "shards mismatch": bool(verification.mismatching_shards),
+    }
+    if cautious:
+        findings |= {
+            "the destination has had recent live changes": destination.was_busy(now, QUIET_SPAN),
+            "the destination is still written to": destination.store.commit_count() != commits,
+            "no source document was examined": verification.source_count == 0,
+        }
+    obstacles = tuple(finding for finding, holds in findings.items() if holds)
+    if not obstacles:
         destination.purge_journal()
     return CutoverOutcome(
         collection_id=collection,
@@ -146,8 +164,9 @@ def finalize(
         src_docs=verification.source_count,
         dst_docs=verification.destination_count,
         mismatching_shards=len(verification.mismatching_shards),
-        finished=finished,
+        finished=not obstacles,
         journal_entries=destination.journal().count(),
+        obstacles=obstacles,
     )
 
 

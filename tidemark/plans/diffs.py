@@ -13,6 +13,7 @@ from tidemark.operators.comparison import (
     both_sides,
     by_path,
     diff_digests,
+    diff_documents,
     diff_fields,
     examined,
     pair_documents,
@@ -25,7 +26,7 @@ from tidemark.plans.history import had_arrived
 
 def full_diff(source: DataFrame, destination: DataFrame) -> DataFrame:
     """``rel_path, collection_id, kind`` of every user document that differs between two exports."""
-    differences = diff_digests(with_digests(examined(source, destination)))
+    differences = diff_documents(examined(source, destination))
     collection = names.collection_id("rel_path").alias("collection_id")
     return differences.select("rel_path", collection, "kind")
 
@@ -33,7 +34,7 @@ def full_diff(source: DataFrame, destination: DataFrame) -> DataFrame:
 def field_diff(source: DataFrame, destination: DataFrame) -> DataFrame:
     """The fields that differ in documents on both sides. Only unequal documents are taken apart."""
     sides = both_sides(by_path(source), by_path(destination))
-    unequal = diff_digests(with_digests(sides)).where(F.col("kind") == MISMATCH).select("rel_path")
+    unequal = diff_documents(sides).where(F.col("kind") == MISMATCH).select("rel_path")
     return diff_fields(sides.join(materialize(unequal, "paths"), "rel_path", "left_semi"))
 
 

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.files.scratch import materialize
 from tidemark.functions import names
 from tidemark.functions.instants import HOUR, Instant, floor_time, instant
 from tidemark.operators.marks import COMBINED_ORDER, FEED_ORDER
@@ -93,7 +94,7 @@ def version_table(live: DataFrame) -> DataFrame:
     )
     is_write = ~F.col("deleted")
     chained = with_running(
-        commits,
+        materialize(commits, "versions"),
         ["rel_path"],
         ["commit_time"],
         earlier_writes=sum_before(is_write.cast("long")),

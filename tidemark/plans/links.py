@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tidemark.files.scratch import materialize
 from tidemark.functions import names
-from tidemark.functions.fields import references
+from tidemark.functions.fields import references, retargeted
 from tidemark.functions.names import Database
 from tidemark.operators.comparison import by_path
 from tidemark.operators.reachability import shortest_hops
 from tidemark.operators.skew import lookup
+from tidemark.sinks.destination import Destination
 
 
 def audit_references(documents: DataFrame, source: Database, destination: Database) -> DataFrame:
@@ -38,6 +39,23 @@ def audit_references(documents: DataFrame, source: Database, destination: Databa
     )
 
 
+def retarget_references(destination: Destination, old: Database, new: Database) -> DataFrame:
+    """Make every reference into ``old`` name the same path in ``new``, whether or not it exists.
+
+    Only documents with such references are rewritten, all in one commit, and their times and marks
+    stay. Returns their ``doc_name`` and how many values were ``retargeted``. Do this after the last
+    verification, because the rewritten documents no longer equal those of the source.
+    """
+    stale = F.filter(references("fields_json"), lambda target: target.startswith(old.prefix))
+    counted = destination.documents().withColumn("retargeted", F.size(stale))
+    rewritten = retargeted("fields_json", old.prefix, new.prefix)
+    changed = counted.where("retargeted > 0").withColumn("fields_json", rewritten)
+    changed = materialize(changed, "retargeted")
+    unmarked = {"deleted": F.lit(False), "as_of": F.lit(None).cast("timestamp")}
+    destination.correct(by_path(changed).withColumns(unmarked))
+    return changed.select("doc_name", "retargeted")
+
+
 def closure(documents: DataFrame, collection: str) -> DataFrame:
     """``rel_path, hops`` of a collection's documents and of all that their references lead to.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.files.scratch import materialize
 from tidemark.functions.instants import MINUTE, floor_time
 from tidemark.functions.metric_lines import DOC_COUNT, LAG
 from tidemark.operators.percentiles import exact_percentiles
@@ -14,19 +15,26 @@ from tidemark.sources.logs import metric_records
 CATCH_UP_LAG_MS = 10_000
 
 
-def minute_records(entries: DataFrame, metric: str, *columns: str) -> DataFrame:
-    """Each entry that feeds a metric, once, with its ``minute_start`` and the named columns."""
+def minute_records(entries: DataFrame) -> DataFrame:
+    """The log, parsed once: ``entry_id, metric, minute_start, instance_id, lag_ms`` without copies."""
     minute = floor_time("logged_at", MINUTE).alias("minute_start")
-    return metric_records(entries, [metric]).select("entry_id", minute, *columns).distinct()
+    records = metric_records(entries, [DOC_COUNT, LAG])
+    narrow = records.select("entry_id", "metric", minute, "instance_id", "lag_ms")
+    return materialize(narrow.distinct(), "records")
 
 
 def minute_profile(entries: DataFrame) -> DataFrame:
     """Per minute with entries: ``ops_per_second``, the number of ``lags`` and ``median_ms``."""
-    operations = minute_records(entries, DOC_COUNT).groupBy("minute_start").count()
+    return profile_of(minute_records(entries))
+
+
+def profile_of(records: DataFrame) -> DataFrame:
+    """The `minute_profile` of some `minute_records`."""
+    operations = records.where(F.col("metric") == DOC_COUNT).groupBy("minute_start").count()
     load = operations.select(
         "minute_start", (F.col("count") / MINUTE.total_seconds()).alias("ops_per_second")
     )
-    lags = minute_records(entries, LAG, "lag_ms")
+    lags = records.where(F.col("metric") == LAG)
     medians = exact_percentiles(lags, "lag_ms", "minute_start", [50])
     return load.join(medians.toDF("minute_start", "lags", "median_ms"), "minute_start", "full")
 

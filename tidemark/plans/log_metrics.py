@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.files.scratch import cached
+from tidemark.files.scratch import cached, materialize
 from tidemark.functions.columns import or_default, quotient, widened
 from tidemark.functions.instants import (
     HOUR,
@@ -27,8 +27,12 @@ from tidemark.functions.instants import (
     whole_steps,
 )
 from tidemark.functions.metric_lines import DOC_COUNT, LAG, POTENTIAL_LAG
+from tidemark.operators import gaps
+from tidemark.operators.marks import is_applied
 from tidemark.operators.percentiles import exact_percentiles
+from tidemark.operators.running import sum_before, with_running
 from tidemark.sinks.store import Store
+from tidemark.sources.changes import BACKFILL, LIVE
 from tidemark.sources.logs import applied_lags, live_operations, metric_records
 
 # Propagation has stopped after this long without a live operation, and metrics count as reporting
@@ -94,10 +98,56 @@ def publish_metric_series(entries: DataFrame, store: Store) -> DataFrame:
             "series": per_minute.where("n > 0").drop("unusable"),
             "unusable_lags": unusable.select("minute_start", "metric", "unusable"),
         }
-        store.commit(tables, replace=tables)
+        store.commit(tables, replace=tables, in_parallel=True)
     return store.read("series")
 
 
+def migration_timeline(entries: DataFrame) -> DataFrame:
+    """A migration minute by minute, from the log entries of both its live sync and its backfill.
+
+    ``live_applied``, ``live_skipped`` and the live ``mean_lag_ms`` are the minute's own, while
+    ``backfill_applied`` and ``backfill_skipped`` are totals up to its end. ``goes_quiet`` tells
+    that the `QUIET_SPAN` after one of its live operations passed without another.
+    """
+    is_count, is_live = F.col("metric") == DOC_COUNT, F.col("source") == LIVE
+    counts = {
+        f"{source}_{outcome}": F.count_if(is_count & (F.col("source") == source) & holds)
+        for source in (LIVE, BACKFILL)
+        for outcome, holds in (("applied", is_applied()), ("skipped", ~is_applied()))
+    }
+    live_lag = F.when(is_live & (F.col("metric") == LAG), F.col("lag_ms"))
+    live_time = F.when(is_live, F.col("logged_at"))
+    minutes = (
+        metric_records(entries, [DOC_COUNT, LAG])
+        .drop("instance_id")
+        .distinct()
+        .groupBy(floor_time("logged_at", MINUTE).alias("minute_start"))
+        .agg(
+            *[count.alias(name) for name, count in counts.items()],
+            F.avg(live_lag).alias("mean_lag_ms"),
+            F.min(live_time).alias("first_seen"),
+            F.max(live_time).alias("last_seen"),
+        )
+    )
+    minutes = materialize(minutes, "minutes")
+    earlier = {outcome: sum_before(f"backfill_{outcome}") for outcome in ("applied", "skipped")}
+    silences = gaps.spells(minutes.where(F.isnotnull("first_seen")), QUIET_SPAN)
+    quiet = silences.select(floor_time("last_seen", MINUTE).alias("minute_start"), F.lit(True))
+    return (
+        with_running(minutes, [], ["minute_start"], **earlier)
+        .join(quiet.toDF("minute_start", "quiet"), "minute_start", "left")
+        .selectExpr(
+            "minute_start",
+            "live_applied",
+            "live_skipped",
+            "applied + backfill_applied AS backfill_applied",
+            "skipped + backfill_skipped AS backfill_skipped",
+            "mean_lag_ms",
+            "quiet IS NOT NULL AS goes_quiet",
+        )
+    )
+
+
 def recent_operations(entries: DataFrame, now: Instant, span: timedelta = QUIET_SPAN) -> int:
     """How many live operations were logged in the ``span`` up to and including ``now``."""
     logged_at = F.col("logged_at")

@@ -6,6 +6,7 @@ Each cycle writes probes to the source and then polls the destination until they
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -18,13 +19,13 @@ from tidemark.operators.percentiles import exact_percentiles
 from tidemark.operators.running import sum_before, with_running
 from tidemark.operators.skew import lookup
 from tidemark.sinks.store import Store
+from tidemark.sinks.text import write_text_parts
 
 log = logging.getLogger(__name__)
 
 CYCLE_TIMEOUT = timedelta(minutes=10)
 
 _WARNING = "cycle %d timed out: found %d of %d probes"
-_MAX_LOGGED_WARNINGS = 1000
 
 
 def sightings(polls: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def lag_report(
     """Write lag percentiles per cycle, and pooled under a null cycle; return them as written.
 
     Only probes seen before the timeout count. Each cycle that lacked some by then gets a line in
-    the ``warnings`` table, which is also logged.
+    the ``warnings`` table and in a new folder of text files, which one logged warning names.
     """
     probes = _with_cycle(earliest(sightings(polls)), cycles, spread_by="probe_id")
     with cached(probes.where(_in_time(timeout)).select("cycle_id", "lag_ms")) as in_time:
@@ -60,8 +61,11 @@ def lag_report(
             "statistics": _statistics(per_cycle, in_time),
             "warnings": per_cycle.where("timed_out").select("cycle_id", warning),
         }
-        written = store.commit(tables, replace=tables)
-    _log_warnings(store, written["warnings"])
+        written = store.commit(tables, replace=tables, in_parallel=True)
+    if written["warnings"]:
+        folder = str(store.root / "warnings" / uuid.uuid4().hex)
+        write_text_parts(store.read("warnings"), "warning", ["cycle_id"], folder)
+        log.warning("%d cycles timed out; each has a warning in %s", written["warnings"], folder)
     return store.read("statistics")
 
 
@@ -113,10 +117,3 @@ def _with_cycle(rows: DataFrame, cycles: DataFrame, spread_by: str) -> DataFrame
 
 def _in_time(timeout: timedelta) -> Column:
     return gap_us("first_seen", "started_at") < micros(timeout)
-
-
-def _log_warnings(store: Store, total: int) -> None:
-    for row in store.read("warnings").orderBy("cycle_id").take(min(total, _MAX_LOGGED_WARNINGS)):
-        log.warning("%s", row.warning)
-    if total > _MAX_LOGGED_WARNINGS:
-        log.warning("%d cycles timed out; see the warnings table in %s", total, store.root)

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.files.scratch import materialize
 from tidemark.functions import names
 from tidemark.functions.instants import Instant, instant
 from tidemark.operators.comparison import (
-    EXTRA,
-    MISMATCH,
-    MISSING,
     both_sides,
     by_path,
+    diff_documents,
     hash_texts,
-    pair_documents,
-    with_digests,
+    kind_counts,
 )
 from tidemark.operators.marks import gate
 from tidemark.plans.backfill import exclude_journal
@@ -45,30 +41,14 @@ def rehearse(
     changes = combine(live, exclude_journal(decode_scan(scan_responses)))
     destination.apply(changes.where(F.col("received_at") <= instant(exported_at)))
 
-    outcomes = materialize(_outcomes(source, destination.documents()), "outcomes")
-    report.publish("differences", outcomes.where(F.isnotnull("kind")).drop("count"))
-
-    def documents(counted: Column) -> Column:
-        return F.sum(F.when(counted, F.col("count")).otherwise(0))
-
-    kind = F.col("kind")
-    return outcomes.groupBy("collection_id").agg(
-        documents(~kind.eqNullSafe(EXTRA)).alias("src_docs"),
-        documents(~kind.eqNullSafe(MISSING)).alias("dst_docs"),
-        documents(kind == MISSING).alias("missing"),
-        documents(kind == EXTRA).alias("extra"),
-        documents(kind == MISMATCH).alias("mismatched"),
-    )
-
-
-def _outcomes(source: DataFrame, migrated: DataFrame) -> DataFrame:
-    """One row for each difference, and one per collection that counts its equal documents."""
+    migrated = destination.documents()
     sides = both_sides(by_path(exclude_journal(source)), by_path(exclude_journal(migrated)))
-    pairs = pair_documents(with_digests(sides), keep=["content_hash"]).select("*", *hash_texts())
-    differs = F.isnotnull("kind")
-    return pairs.groupBy(
-        names.collection_id("rel_path").alias("collection_id"),
-        "kind",
-        F.when(differs, F.col("rel_path")).alias("rel_path"),
-        F.when(differs, difference_line()).alias("line_text"),
-    ).count()
+    collection = names.collection_id("rel_path").alias("collection_id")
+    found = diff_documents(sides, keep=["content_hash"]).select("*", *hash_texts())
+    lines = found.select(collection, "kind", "rel_path", difference_line().alias("line_text"))
+    differences = report.publish("differences", lines)
+
+    in_source = F.col("in_source")
+    sizes = F.count_if(in_source).alias("src_docs"), F.count_if(~in_source).alias("dst_docs")
+    counted = sides.select(collection, in_source).unionByName(differences, allowMissingColumns=True)
+    return counted.groupBy("collection_id").agg(*sizes, *kind_counts())

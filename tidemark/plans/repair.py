@@ -10,20 +10,13 @@ from tidemark.functions import names
 from tidemark.functions.columns import or_default
 from tidemark.functions.instants import Instant, instant
 from tidemark.functions.names import Database
-from tidemark.operators.comparison import (
-    EXTRA,
-    MISSING,
-    both_sides,
-    by_path,
-    diff_digests,
-    diff_documents,
-    user_documents,
-    with_digests,
-)
+from tidemark.operators.comparison import EXTRA, MISSING, by_path, diff_documents, examined
 from tidemark.operators.skew import broadcast_if_small
 from tidemark.sinks.destination import Destination
 from tidemark.sources.changes import BACKFILL, LIVE
 
+CREATE, OVERWRITE, DELETE, KEEP = "create", "overwrite", "delete", "keep"
+
 
 class RepairFailed(RuntimeError):
     """The destination still differs from the source after a repair."""
@@ -36,25 +29,21 @@ def repair(
 
     Returns the actions taken: ``doc_name, action, fields_json, source_time``. Documents with equal
     fields are not rewritten. If the live sync has run on since the export, give ``exported_at``:
-    documents with a later mark are ahead of the export rather than wrong, and are left alone.
+    documents with a later mark are ahead of the export rather than wrong, and are left alone. A
+    delete then leaves that time as its mark, so no write from before the export can undo it.
     """
-    expected = materialize(_fingerprints(source), "fingerprints")
-    differences = materialize(_differences(expected, destination, exported_at), "differences")
-    kind = F.col("kind")
-    writes = by_path(source).drop("doc_name").join(differences, "rel_path")
-    planned = writes.unionByName(differences.where(kind == EXTRA), allowMissingColumns=True)
-    corrections = materialize(planned.withColumn("deleted", kind == EXTRA), "corrections")
-    if destination.correct(corrections):
-        remaining = _differences(expected, destination, exported_at).count()
-        if remaining:
-            raise RepairFailed(f"{remaining} documents still differ from the source")
-    action = F.when(kind == MISSING, "create").when(kind == EXTRA, "delete").otherwise("overwrite")
-    return corrections.select(
-        destination.database.name_of("rel_path").alias("doc_name"),
-        action.alias("action"),
-        "fields_json",
-        F.col("update_time").alias("source_time"),
-    )
+    actions = _put_right(source, destination, exported_at).where(F.col("action") != KEEP)
+    return actions.selectExpr("doc_name", "action", "fields_json", "update_time AS source_time")
+
+
+def repair_live(source: DataFrame, destination: Destination, exported_at: Instant) -> DataFrame:
+    """Like `repair`, and account for every difference: ``doc_name, action, fields_json, hwm``.
+
+    A document that is ahead of the export has the action ``keep``. ``hwm`` is the mark afterwards.
+    """
+    actions = _put_right(source, destination, exported_at)
+    marked = actions.join(destination.journal(), "journal_key", "left")
+    return marked.select("doc_name", "action", "fields_json", "hwm")
 
 
 def explain_differences(
@@ -73,7 +62,7 @@ def explain_differences(
     ``last_delivered`` its newest commit that reached the sink before the export, and ``in_flight``
     whether a newer one was still on its way, in which case the difference heals by itself.
     """
-    found = diff_documents(user_documents(source), user_documents(destination), ["update_time"])
+    found = diff_documents(examined(source, destination), ["update_time"])
     key = names.journal_key(source_database.name_of("rel_path"))
     differences = materialize(found.withColumn("journal_key", key), "differences")
 
@@ -105,16 +94,38 @@ def explain_differences(
     )
 
 
-def _fingerprints(documents: DataFrame) -> DataFrame:
-    return with_digests(user_documents(documents)).select("rel_path", "fingerprint")
+def _put_right(
+    source: DataFrame, destination: Destination, exported_at: Instant | None
+) -> DataFrame:
+    """Plan an action for each difference, carry the actions out, and compare once more."""
+    planned = materialize(_planned_actions(source, destination, exported_at), "differences")
+    action = F.col("action")
+    is_write = action.isin(CREATE, OVERWRITE)
+    writes = by_path(source).drop("doc_name").join(planned.where(is_write), "rel_path")
+    actions = writes.unionByName(planned.where(~is_write), allowMissingColumns=True)
+    actions = materialize(actions, "actions")
+    as_of = F.col("update_time")
+    if exported_at is not None:
+        as_of = F.when(is_write, as_of).otherwise(instant(exported_at))
+    corrections = actions.where(action != KEEP).withColumns({"deleted": ~is_write, "as_of": as_of})
+    if destination.correct(corrections):
+        remaining = _planned_actions(source, destination, exported_at).where(action != KEEP).count()
+        if remaining:
+            raise RepairFailed(f"{remaining} documents still differ from the source")
+    return actions.withColumn("doc_name", destination.database.name_of("rel_path"))
 
 
-def _differences(
-    expected: DataFrame, destination: Destination, exported_at: Instant | None
+def _planned_actions(
+    source: DataFrame, destination: Destination, exported_at: Instant | None
 ) -> DataFrame:
-    differences = diff_digests(both_sides(expected, _fingerprints(destination.documents())))
-    if exported_at is None:
-        return differences
-    ahead = destination.journal().where(F.col("hwm") > instant(exported_at))
+    """``rel_path, journal_key, action`` of each document that differs."""
     key = names.journal_key(destination.source.name_of("rel_path"))
-    return differences.join(ahead, key == F.col("journal_key"), "left_anti")
+    found = diff_documents(examined(source, destination.documents())).withColumn("journal_key", key)
+    kind = F.col("kind")
+    action = F.when(kind == MISSING, CREATE).when(kind == EXTRA, DELETE).otherwise(OVERWRITE)
+    if exported_at is not None:
+        hwm, export = F.col("hwm"), instant(exported_at)
+        ahead = destination.rows().where((hwm > export) | (hwm == export) & (F.col("hwm_nanos") > 0))
+        found = found.join(ahead.select("journal_key", "hwm"), "journal_key", "left")
+        action = F.when(hwm.isNotNull(), KEEP).otherwise(action)
+    return found.select("rel_path", "journal_key", action.alias("action"))

@@ -1,71 +1,52 @@
-"""The same replication and verification for ordinary tables with a key and a fixed schema."""
+"""Verification of ordinary tables with a key and a fixed schema.
+
+Nothing is ever converted: if the compared columns differ in name or type between the two sides,
+each of these jobs raises `ColumnsDiffer`.
+"""
 
 from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.files.scratch import materialize
-from tidemark.functions.columns import or_default, quoted
+from tidemark.functions.columns import quoted
 from tidemark.functions.names import SHARD_COUNT
 from tidemark.functions.typed import row_digest, values_equal
 from tidemark.operators import comparison
-from tidemark.operators.versions import VersionOrder, recency
-from tidemark.sinks.merged import KeyedTable
-from tidemark.sinks.store import Store
 
+# So many shards that a few differing rows leave nearly all of them untouched.
+FINE_SHARD_COUNT = 1 << 16
 
-class TypedReplica:
-    """A copy of a table, kept in step with its change log by high-water marks.
 
-    Per key the latest ``time`` wins. Equal times go to the smallest ``ties`` columns, so name
-    enough of them to make the result independent of row order and batch boundaries.
-    """
+class ColumnsDiffer(ValueError):
+    """The two sides of a comparison do not have the same columns with the same types."""
+
+
+@dataclass(frozen=True)
+class ColumnDifferences:
+    """The sorted columns only in the source, only in the destination, and of unequal types."""
+
+    missing: list[str]
+    extra: list[str]
+    retyped: list[str]
+
+    @property
+    def names(self) -> list[str]:
+        """All the columns that differ."""
+        return [*self.missing, *self.extra, *self.retyped]
+
 
-    def __init__(
-        self,
-        store: Store,
-        keys: Sequence[str],
-        time: str,
-        values: Sequence[str],
-        ties: Sequence[str] = (),
-    ) -> None:
-        self.store = store
-        self._time = time
-        self._values = values
-        self._table = KeyedTable(store, "rows", VersionOrder(keys, [time], [*ties, "_deleted"]))
-
-    def apply(self, changes: DataFrame, is_delete: Column, commit_id: str | None = None) -> int:
-        """Merge a batch of changes, all or nothing; return how many keys changed.
-
-        Changes without a key, or without a time after the epoch, never apply.
-        """
-        order = self._table.order
-        usable = changes.where(recency(changes, self._time) > 0)
-        for key in order.keys:
-            usable = usable.where(F.isnotnull(quoted(key)))
-        columns = map(quoted, dict.fromkeys([*order.columns, *self._values]))
-        flagged = usable.withColumn("_deleted", or_default(is_delete, False))
-        return self._table.upsert(flagged.select(*columns), commit_id)
-
-    def rows(self) -> DataFrame:
-        """One row per key with its ``hwm``. A tombstone is ``deleted`` and has null values."""
-        deleted = F.col("_deleted")
-        return self._table.read().select(
-            *map(quoted, self._table.order.keys),
-            F.col(quoted(self._time)).alias("hwm"),
-            deleted.alias("deleted"),
-            *[F.when(~deleted, F.col(quoted(name))).alias(name) for name in self._values],
-        )
-
-    def current(self) -> DataFrame:
-        """The table itself, without marks or tombstones."""
-        columns = map(quoted, [*self._table.order.keys, *self._values])
-        return self._table.read().where("NOT _deleted").select(*columns)
+def compare_columns(source: DataFrame, destination: DataFrame) -> ColumnDifferences:
+    """Compare exact names and types. Column order and nullability do not count."""
+    src, dst = dict(source.dtypes), dict(destination.dtypes)
+    retyped = [name for name in src.keys() & dst.keys() if src[name] != dst[name]]
+    return ColumnDifferences(*map(sorted, (src.keys() - dst.keys(), dst.keys() - src.keys(), retyped)))
 
 
 def diff_tables(
@@ -78,7 +59,7 @@ def diff_tables(
 
     ``values`` defaults to all other columns. A key that repeats on one side fails the job.
     """
-    values = _value_columns(source, keys, values)
+    values = _value_columns(source, destination, keys, values)
     key_columns = [quoted(key) for key in keys]
     sides = _both_sides(source, destination, [*keys, *values])
     row, in_source = F.struct(*map(quoted, values)), F.col("in_source")
@@ -115,7 +96,7 @@ def compare_table_shards(
     shard_count: int = SHARD_COUNT,
 ) -> DataFrame:
     """Counts and checksums of both tables per shard of the key. No row is shuffled."""
-    columns = [*keys, *_value_columns(source, keys, values)]
+    columns = [*keys, *_value_columns(source, destination, keys, values)]
     sides = _both_sides(source, destination, columns)
     digests = sides.select(
         _shard(keys, shard_count).alias("shard"),
@@ -130,7 +111,7 @@ def verify_tables(
     destination: DataFrame,
     keys: Sequence[str],
     values: Sequence[str] | None = None,
-    shard_count: int = 1 << 16,
+    shard_count: int = FINE_SHARD_COUNT,
 ) -> DataFrame:
     """`diff_tables` in two passes, for large tables that are expected to be nearly equal.
 
@@ -138,8 +119,21 @@ def verify_tables(
     repeated keys.
     """
     manifest = compare_table_shards(source, destination, keys, values, shard_count)
+    return diff_mismatching_shards(source, destination, keys, values, manifest, shard_count)
+
+
+def diff_mismatching_shards(
+    source: DataFrame,
+    destination: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str] | None,
+    manifest: DataFrame,
+    shard_count: int,
+) -> DataFrame:
+    """The second pass of `verify_tables`, given the result of `compare_table_shards`."""
     suspects = materialize(manifest.where("mismatch").selectExpr("shard AS _shard"), "shards")
-    sides = _both_sides(source, destination, [*keys, *_value_columns(source, keys, values)])
+    columns = [*keys, *_value_columns(source, destination, keys, values)]
+    sides = _both_sides(source, destination, columns)
     suspect = sides.join(suspects, _shard(keys, shard_count) == F.col("_shard"), "left_semi")
     copies = (suspect.where(side).drop("in_source") for side in ("in_source", "NOT in_source"))
     return diff_tables(*copies, keys, values)
@@ -150,8 +144,12 @@ def _shard(keys: Sequence[str], shard_count: int) -> Column:
 
 
 def _value_columns(
-    source: DataFrame, keys: Sequence[str], values: Sequence[str] | None
+    source: DataFrame, destination: DataFrame, keys: Sequence[str], values: Sequence[str] | None
 ) -> list[str]:
+    """The columns to compare beside the keys, once both sides are known to have them alike."""
+    differences = compare_columns(source, destination)
+    if any(values is None or name in (*keys, *values) for name in differences.names):
+        raise ColumnsDiffer(f"the tables cannot be compared: {differences}")
     return sorted(set(source.columns) - set(keys) if values is None else values)
 
 

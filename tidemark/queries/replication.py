@@ -3,27 +3,30 @@
 from __future__ import annotations
 
 from dataclasses import asdict
-from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import names
-from tidemark.functions.instants import seconds_and_nanos
-from tidemark.plans import cutover, ingest
+from tidemark.functions.checksums import digest_text
+from tidemark.functions.columns import or_default
+from tidemark.functions.fields import content_digest
+from tidemark.functions.instants import instant, seconds_and_nanos
+from tidemark.plans import cutover, ingest, links
 from tidemark.plans.backfill import backfill, copy_export
 from tidemark.plans.inventory import root_scan
+from tidemark.plans.ledgers import range_ledger
 from tidemark.plans.rehearsal import rehearse
-from tidemark.plans.repair import repair
-from tidemark.plans.typed_tables import TypedReplica
+from tidemark.plans.repair import repair, repair_live
+from tidemark.plans.tabulate import Field, tabulate
+from tidemark.plans.typed_replica import TypedReplica
 from tidemark.queries import scenario
 from tidemark.queries.scenario import EXPORTED_AT, SYNC_START
 from tidemark.sinks.destination import Destination
 from tidemark.sources import tables
 from tidemark.sources.changes import BACKFILL
-from tidemark.streaming.replay import restart_drill
-from tidemark.streaming.runner import drain
+from tidemark.streaming.replay import replay_scan, restart_drill, restore_event_files
 from tidemark.streaming.sync import start_event_line_sync, start_live_sync, start_migration
 
 
@@ -42,6 +45,13 @@ def backfill_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
     return destination.live_rows().select("doc_name", "fields_json", rewritten)
 
 
+def resumable_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Backfill in batches, with stops in mid-scan; what became of each key range's responses."""
+    destination = scenario.new_destination(spark)
+    replay_scan(tables.SCAN_RESPONSES.load(spark, sf_dir), destination)
+    return range_ledger(destination)
+
+
 def copy_all_collections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy the source's export into an empty destination, whatever the collections are called."""
     destination = scenario.new_destination(spark)
@@ -128,6 +138,12 @@ def event_files_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def event_folder_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Restore the archived event files through a watched folder; what each of them changed."""
+    lines = tables.EVENT_LINES.load(spark, sf_dir)
+    return restore_event_files(lines, scenario.new_destination(spark), SYNC_START)
+
+
 def op_requests_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each text batch's first fault, or its numbers of inserts, updates and deletes."""
     return ingest.validate_requests(tables.OP_REQUESTS.load(spark, sf_dir))
@@ -155,6 +171,14 @@ def repair_destination(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repair(source, destination)
 
 
+def repair_live_destination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Repair a destination that has synced on since the export; each difference and its outcome."""
+    destination = scenario.loaded_destination(spark, sf_dir)
+    feed = scenario.gated_feed(spark, sf_dir)
+    destination.apply(feed.where(F.col("received_at") > instant(EXPORTED_AT)))
+    return repair_live(tables.SOURCE_DOCS.load(spark, sf_dir), destination, EXPORTED_AT)
+
+
 def migrate_and_verify(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rehearse the migration up to the export; per collection, how the result differs from it."""
     return rehearse(
@@ -178,11 +202,12 @@ def finalize_cutover(spark: SparkSession, sf_dir: str) -> DataFrame:
             collection=collection,
             now=EXPORTED_AT,
             report_path=scenario.new_path(spark, "report.txt"),
+            cautious=False,
         )
         for collection in ("parcels", "depots")
     ]
     return spark.createDataFrame(
-        pa.Table.from_pylist([asdict(outcome) for outcome in outcomes]),
+        pa.Table.from_pylist([asdict(outcome) for outcome in outcomes]).drop_columns("obstacles"),
         "collection_id string, recent_ops bigint, src_docs bigint, dst_docs bigint, "
         "mismatching_shards int, finished boolean, journal_entries bigint",
     )
@@ -195,15 +220,41 @@ def cleanup_journal(spark: SparkSession, sf_dir: str) -> DataFrame:
     return destination.documents()
 
 
+def retarget_references(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The destination's documents once none of their references names the old database."""
+    destination = scenario.new_destination(spark)
+    destination.load(tables.DEST_DOCS.load(spark, sf_dir))
+    changed = links.retarget_references(destination, scenario.SOURCE, scenario.DESTINATION)
+    return destination.documents().join(changed, "doc_name", "left").select(
+        "doc_name",
+        or_default("retargeted", 0).alias("retargeted"),
+        "fields_json",
+        digest_text(content_digest("fields_json")).alias("content_hash"),
+    )
+
+
+def collection_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The migrated parcels as a typed table, with the values and fields that do not fit it."""
+    schema = [
+        Field("owner", "reference"),
+        Field("state", "string"),
+        Field("courier", "string"),
+        Field("grams", "integer"),
+        Field("fee", "double"),
+        Field("seen_at", "timestamp", ["seenAt"]),
+        Field("volume_depth", "integer", ["volume", "depth"]),
+    ]
+    documents = tables.DEST_DOCS.load(spark, sf_dir)
+    return tabulate(documents, "parcels", schema, scenario.new_store(spark))
+
+
 def _migrated(spark: SparkSession, sf_dir: str) -> Destination:
     destination = scenario.new_destination(spark)
-    sync = start_migration(
-        tables.SCAN_RESPONSES.load(spark, sf_dir),
+    start_migration(
+        tables.SCAN_RESPONSES.load_stream(spark, sf_dir),
         tables.CHANGE_EVENTS.load_stream(spark, sf_dir),
         destination,
         SYNC_START,
         backfill_start=scenario.BACKFILL_START,
-        every=timedelta(milliseconds=200),
-    )
-    drain(sync)
+    ).awaitTermination()
     return destination

@@ -7,6 +7,7 @@ from tidemark.queries.shared_sql import (
     EXPORTS,
     FEED,
     FIELDS,
+    IN_PARCELS,
     LOG,
     NOT_JOURNAL,
     PAIRS,
@@ -46,6 +47,22 @@ BACKFILL_RERUN = f"""
 WITH {SCAN}, {_applied_to_existing("backfilled")}
 SELECT doc_name, fields_json, rewritten FROM afterwards"""
 
+RESUMABLE_BACKFILL = f"""
+WITH {SCAN},
+judged AS (
+    SELECT range_id, response_id IN (SELECT seq FROM {newest("backfilled")}) AS is_last,
+           CASE WHEN doc.doc_name IS NULL THEN 'idle'
+                WHEN contains(doc.doc_name, '_ShadowJournal') THEN 'filtered'
+                WHEN op IS NULL THEN 'quarantined'
+                WHEN op = 'WRITE' THEN 'written' ELSE 'skipped' END AS outcome
+    FROM scan_responses LEFT JOIN {replayed("responses")} ON seq = response_id)
+SELECT range_id, count(*) AS responses, count(*) FILTER (outcome = 'idle') AS idle,
+       count(*) FILTER (outcome = 'filtered') AS filtered,
+       count(*) FILTER (outcome = 'quarantined') AS quarantined,
+       count(*) FILTER (outcome = 'written') AS written,
+       count(*) FILTER (outcome = 'skipped') AS skipped, count(*) FILTER (is_last) AS documents
+FROM judged GROUP BY range_id"""
+
 COPY_ALL_COLLECTIONS = f"""
 WITH {EXPORTS}
 SELECT {DEST_PREFIX} || rel_path AS doc_name, collection_id, fields_json, update_time AS hwm
@@ -144,6 +161,25 @@ SELECT rel_path, status = 'delete' AS deleted, seconds AS hwm_seconds, nanos AS
 FROM usable WHERE (seconds, nanos) > (epoch({SYNC_START})::BIGINT, 0)
 QUALIFY row_number() OVER (PARTITION BY rel_path ORDER BY seconds DESC, nanos DESC, line_id) = 1"""
 
+EVENT_FOLDER_LEDGER = f"""
+WITH {_EVENT_LINES},
+placed AS (
+    SELECT line_id, file_name, min(line_id) OVER (PARTITION BY file_name) AS first_line
+    FROM event_lines),
+changes AS (
+    SELECT line_id, status, rel_path, seconds::HUGEINT * 1000000000 + nanos AS t,
+           coalesce(t > max(t) OVER (PARTITION BY rel_path ORDER BY first_line DESC, line_id
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                    true) AS applied,
+           applied AND t = max(t) OVER (PARTITION BY rel_path) AS is_last
+    FROM usable JOIN placed USING (line_id)
+    WHERE (seconds, nanos) > (epoch({SYNC_START})::BIGINT, 0))
+SELECT file_name, count(*) AS lines, count(*) FILTER (applied AND status = 'write') AS writes,
+       count(*) FILTER (applied AND status = 'delete') AS deletes,
+       count(*) FILTER (NOT applied) AS stale, count(*) FILTER (applied IS NULL) AS unused,
+       count(*) FILTER (is_last AND status = 'write') AS documents
+FROM placed LEFT JOIN changes USING (line_id) GROUP BY file_name"""
+
 _REQUESTS = r"""
 bodies AS (
     SELECT request_id, received_at,
@@ -195,6 +231,27 @@ SELECT {DEST_PREFIX} || rel_path AS doc_name,
        fields_json, update_time AS source_time
 FROM pairs LEFT JOIN (FROM docs WHERE side = 'src') USING (rel_path) WHERE kind IS NOT NULL"""
 
+REPAIR_LIVE_DESTINATION = f"""
+WITH RECURSIVE {FEED}, later AS (FROM synced WHERE received_at > {EXPORTED_AT}),
+{_applied_to_existing("later")},
+docs AS (
+    FROM (SELECT side, rel_path, fields_json, update_time FROM exported WHERE side = 'src'
+          UNION ALL SELECT 'dst', {rel_path("doc_name")}, fields_json, NULL FROM afterwards)
+    WHERE split_part(rel_path, '/', -2) <> '_ShadowJournal'),
+{FIELDS}, {PAIRS},
+planned AS (
+    SELECT p.rel_path, coalesce(a.t, j.hwm) AS mark,
+           CASE WHEN mark > {EXPORTED_AT} THEN 'keep' WHEN kind = 'MISSING' THEN 'create'
+                WHEN kind = 'EXTRA' THEN 'delete' ELSE 'overwrite' END AS action
+    FROM pairs p LEFT JOIN applied a ON a.rel_path = p.rel_path
+    LEFT JOIN dest_journal j ON j.journal_key = {journal_key("p.rel_path")}
+    WHERE kind IS NOT NULL)
+SELECT {DEST_PREFIX} || rel_path AS doc_name, action,
+       CASE WHEN action <> 'keep' THEN fields_json END AS fields_json,
+       CASE action WHEN 'keep' THEN mark WHEN 'delete' THEN {EXPORTED_AT}
+                   ELSE greatest(mark, update_time) END AS hwm
+FROM planned LEFT JOIN (FROM docs WHERE side = 'src') USING (rel_path)"""
+
 MIGRATE_AND_VERIFY = f"""
 WITH RECURSIVE {FEED}, {SCAN}, {EXPORTS},
 arrived AS (FROM (FROM synced UNION ALL BY NAME FROM scanned) WHERE received_at <= {EXPORTED_AT}),
@@ -224,3 +281,24 @@ SELECT *, recent_ops = 0 AND mismatching_shards = 0 AS finished,
 FROM checks"""
 
 CLEANUP_JOURNAL = "SELECT * FROM dest_docs WHERE split_part(doc_name, '/', -2) <> '_ShadowJournal'"
+
+COLLECTION_TO_TABLE = f"""
+WITH RECURSIVE {EXPORTS}, docs AS (FROM exported WHERE side = 'dst' AND {IN_PARCELS}), {FIELDS},
+declared(field_path, label, wanted) AS (VALUES
+    ('/owner', 'owner', 'reference'), ('/state', 'state', 'string'),
+    ('/courier', 'courier', 'string'), ('/grams', 'grams', 'integer'), ('/fee', 'fee', 'double'),
+    ('/seenAt', 'seen_at', 'timestamp'), ('/volume/depth', 'volume_depth', 'integer')),
+cells AS (
+    SELECT *, CASE WHEN kind = wanted THEN body END AS fit
+    FROM items LEFT JOIN declared USING (field_path))
+SELECT rel_path, max(fit) FILTER (label = 'owner') AS owner,
+       max(fit) FILTER (label = 'state') AS state, max(fit) FILTER (label = 'courier') AS courier,
+       (max(fit) FILTER (label = 'grams'))::BIGINT AS grams,
+       (max(fit) FILTER (label = 'fee'))::DOUBLE AS fee,
+       (max(rtrim(fit, 'Z')[:26] || 'Z') FILTER (label = 'seen_at'))::TIMESTAMPTZ AS seen_at,
+       (max(fit) FILTER (label = 'volume_depth'))::BIGINT AS volume_depth,
+       coalesce(list(label ORDER BY label) FILTER (kind NOT IN (wanted, 'null', 'unset')),
+                []) AS misfits,
+       coalesce(list(name ORDER BY name) FILTER (
+                    len(place) = 1 AND label IS NULL AND name <> 'volume'), []) AS undeclared
+FROM cells GROUP BY rel_path"""

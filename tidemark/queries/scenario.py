@@ -35,10 +35,14 @@ def new_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_folder(spark, "store"))
 
 
-def new_destination(spark: SparkSession, *, tally_documents: bool = False) -> Destination:
+def new_destination(
+    spark: SparkSession, *, tally_documents: bool = False, keep_log: bool = False
+) -> Destination:
     """An empty destination in a scratch folder."""
     folder = scratch_folder(spark, "destination")
-    return Destination.create(spark, folder, SOURCE, DESTINATION, tally_documents=tally_documents)
+    return Destination.create(
+        spark, folder, SOURCE, DESTINATION, tally_documents=tally_documents, keep_log=keep_log
+    )
 
 
 def loaded_destination(spark: SparkSession, sf_dir: str) -> Destination:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import names
 from tidemark.operators.marks import is_applied
 from tidemark.plans import dashboard
+from tidemark.plans.log_metrics import migration_timeline
 from tidemark.queries import scenario
 from tidemark.queries.scenario import SYNC_START, VERIFIED_COLLECTION, new_store
 from tidemark.sources import tables
@@ -15,7 +16,28 @@ from tidemark.sources.changes import decode_feed, mutations
 from tidemark.sources.logs import sink_entries
 from tidemark.streaming.checksums import ChecksumMonitor
 from tidemark.streaming.monitors import FirstSeenMonitor, PanelMonitor, QuietMonitor, catch_up
-from tidemark.streaming.replay import replay_feed
+from tidemark.streaming.replay import replay_feed, replay_migration
+
+
+def monitored_migration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Migrate with stops on the way; its rates, lag and progress per minute, from its own log."""
+    destination = scenario.new_destination(spark, keep_log=True)
+    replay_migration(
+        tables.SCAN_RESPONSES.load(spark, sf_dir),
+        tables.CHANGE_EVENTS.load(spark, sf_dir),
+        destination,
+        SYNC_START,
+        backfill_start=scenario.BACKFILL_START,
+    )
+    return migration_timeline(destination.metric_log())
+
+
+def live_commit_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each change that the live sync applied, with its lag up to delivery and up to the commit."""
+    destination = scenario.new_destination(spark, keep_log=True)
+    replay_feed(tables.CHANGE_EVENTS.load(spark, sf_dir), destination, SYNC_START)
+    applied = destination.applied_changes().drop("origin")
+    return applied.withColumnsRenamed({"seq": "delivery_id", "commit_time": "event_time"})
 
 
 def stream_operation_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

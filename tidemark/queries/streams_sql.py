@@ -9,11 +9,42 @@ from tidemark.queries.shared_sql import (
     OUTCOMES,
     PATHS,
     POINTS,
+    SCAN,
+    SYNC_START,
     floor_time,
+    lag_ms,
     newest,
+    replayed,
     xor_text,
 )
 
+MONITORED_MIGRATION = f"""
+WITH {FEED}, {SCAN},
+changes AS (
+    FROM synced UNION ALL BY NAME FROM responses WHERE NOT contains(rel_path, '_ShadowJournal')),
+logged AS (
+    SELECT origin = 'live' AS live, received_at, op IN ('WRITE', 'DELETE') AS applied,
+           {lag_ms("received_at", "t")} AS lag
+    FROM {replayed("changes", arrival="received_at, origin DESC, seq")}
+    UNION ALL
+    SELECT true, received_at, false, NULL FROM change_events WHERE event_time <= {SYNC_START}),
+followed AS (
+    SELECT *, lead(epoch_us(received_at)) OVER (PARTITION BY live ORDER BY received_at)
+                  - epoch_us(received_at) AS pause
+    FROM logged),
+minutes AS (
+    SELECT {floor_time("received_at", 60)} AS minute_start,
+           count(*) FILTER (live AND applied) AS live_applied,
+           count(*) FILTER (live AND NOT applied) AS live_skipped,
+           count(*) FILTER (NOT live AND applied) AS backfill_applied,
+           count(*) FILTER (NOT live AND NOT applied) AS backfill_skipped,
+           avg(lag) FILTER (live AND applied AND lag >= 0) AS mean_lag_ms,
+           bool_or(live AND coalesce(pause > 120000000, true)) AS goes_quiet
+    FROM followed GROUP BY ALL)
+SELECT * REPLACE ((sum(backfill_applied) OVER so_far)::BIGINT AS backfill_applied,
+                  (sum(backfill_skipped) OVER so_far)::BIGINT AS backfill_skipped)
+FROM minutes WINDOW so_far AS (ORDER BY minute_start)"""
+
 STREAM_OPERATION_COUNTS = f"""
 WITH {OUTCOMES}
 SELECT {floor_time("received_at", 60)} AS minute_start, op, count(*) AS n,

@@ -2,15 +2,14 @@
 
 A document and its journal entry share one row, keyed by the journal key, so they can only change
 together. A deleted document keeps its row as a tombstone, which stops older writes from bringing
-it back. Each batch of changes commits its rows, its operation counts and its quarantined records
-in one step.
+it back. Each batch of changes commits its rows and its `Accounts` in one step.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import nullcontext
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,21 +18,21 @@ from tidemark.files.paths import SharedPath
 from tidemark.files.scratch import cached
 from tidemark.functions import names
 from tidemark.functions.columns import sql_list
-from tidemark.functions.instants import MINUTE, floor_time
+from tidemark.functions.instants import Instant
 from tidemark.functions.names import Database
 from tidemark.operators import marks
-from tidemark.operators.rollup import Rollup
 from tidemark.operators.versions import VersionOrder
-from tidemark.sinks.merged import KeyedTable, MergedTable
+from tidemark.sinks.accounts import Accounts
+from tidemark.sinks.merged import KeyedTable
 from tidemark.sinks.store import Store
-from tidemark.sources.changes import ORIGINS, mutations, quarantine_records
+from tidemark.sources.changes import ORIGINS, mutations, only_from
 
 REPAIR = "repair"
 EXISTING = "existing"
 # Who wrote a row. On equal marks the earlier origin in this list wins.
 PRECEDENCE = (REPAIR, EXISTING, *ORIGINS)
 
-_ROW_ORDER = VersionOrder(["journal_key"], ["hwm", "hwm_nanos"], ["origin_rank", "seq"])
+_ROW_ORDER = VersionOrder(["journal_key"], ["hwm", "hwm_nanos"], ["origin_rank", "file_order", "seq"])
 _ROW_TYPES = {
     "journal_key": "string",
     "doc_name": "string",
@@ -47,23 +46,12 @@ _ROW_TYPES = {
     "origin": "string",
     "origin_rank": "bigint",
     "seq": "bigint",
+    "file_order": "string",
+    "unit": "string",
 }
+_OPTIONAL_COLUMNS = ("file_order", "unit")
 _ROW_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in _ROW_TYPES.items())
 
-_OPERATIONS = Rollup(
-    ["origin", "minute_start", "op"],
-    {"n": F.sum, "sum_ms": F.sum, "min_ms": F.min, "max_ms": F.max},
-)
-_OPERATIONS_SCHEMA = (
-    "origin string, minute_start timestamp, op string, "
-    "n bigint, sum_ms decimal(38,0), min_ms bigint, max_ms bigint"
-)
-
-_TALLIES = Rollup(["journal_key"], {"applied": F.sum, "skipped": F.sum})
-_TALLIES_SCHEMA = "journal_key string, applied bigint, skipped bigint"
-
-_QUARANTINE_SCHEMA = "origin string, seq bigint, reason string, evidence string"
-
 _SETTINGS_FILE = "migration.json"
 
 
@@ -75,18 +63,19 @@ class Destination:
     """A writable destination in a folder. Get one with `create` or `open`."""
 
     def __init__(
-        self, store: Store, source: Database, database: Database, tally_documents: bool
+        self,
+        store: Store,
+        source: Database,
+        database: Database,
+        *,
+        tally_documents: bool,
+        keep_log: bool,
     ) -> None:
         self.store = store
         self.source = source
         self.database = database
-        self._tally_documents = tally_documents
         self._rows = KeyedTable(store, "rows", _ROW_ORDER, _ROW_SCHEMA)
-        self._operations = MergedTable(store, "operations", _OPERATIONS, _OPERATIONS_SCHEMA)
-        self._tallies = MergedTable(store, "tallies", _TALLIES, _TALLIES_SCHEMA)
-        self._quarantine = MergedTable(
-            store, "quarantine", lambda rows: rows.distinct(), _QUARANTINE_SCHEMA
-        )
+        self._accounts = Accounts(store, tally_documents=tally_documents, keep_log=keep_log)
 
     @classmethod
     def create(
@@ -97,23 +86,26 @@ class Destination:
         database: Database,
         *,
         tally_documents: bool = False,
+        keep_log: bool = True,
     ) -> Destination:
         """Set up a destination for a migration from ``source``, or reopen the one at ``path``.
 
         With ``tally_documents`` it also counts applied and skipped changes for each document.
+        With ``keep_log`` it writes the `metric_log` and lists its `applied_changes`.
         """
         store = Store(spark, path)
         settings = {
             "source": str(source),
             "database": str(database),
             "tally_documents": tally_documents,
+            "keep_log": keep_log,
         }
         settings_file = store.root / _SETTINGS_FILE
         if not settings_file.exists():
             settings_file.write_text(json.dumps(settings))
-        elif (found := json.loads(settings_file.read_text())) != settings:
+        elif (found := _read_settings(store)) != settings:
             raise WrongDestination(f"{path} belongs to another migration: {found}")
-        return cls(store, source, database, tally_documents)
+        return cls(store, source, database, tally_documents=tally_documents, keep_log=keep_log)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str | SharedPath) -> Destination:
@@ -121,9 +113,9 @@ class Destination:
         store = Store(spark, path)
         if not cls.exists(spark, path):
             raise WrongDestination(f"there is no destination at {path}")
-        settings = json.loads((store.root / _SETTINGS_FILE).read_text())
-        source, database = Database.parse(settings["source"]), Database.parse(settings["database"])
-        return cls(store, source, database, settings["tally_documents"])
+        settings = _read_settings(store)
+        source, database = (Database.parse(settings.pop(side)) for side in ("source", "database"))
+        return cls(store, source, database, **settings)
 
     @staticmethod
     def exists(spark: SparkSession, path: str | SharedPath) -> bool:
@@ -152,15 +144,38 @@ class Destination:
 
     def operations(self) -> DataFrame:
         """Count and lag of the changes handled, per origin, minute of arrival and outcome."""
-        return self._operations.read()
+        return self._accounts.operations()
 
     def tallies(self) -> DataFrame:
         """Applied and skipped changes per journal key, if the destination keeps these."""
-        return self._tallies.read()
+        return self._accounts.tallies.read()
 
     def quarantine(self) -> DataFrame:
         """The input records that could not be applied, each once, with the reason."""
-        return self._quarantine.read()
+        return self._accounts.quarantine.read()
+
+    def ledger(self) -> DataFrame:
+        """``origin, unit, outcome, n``: what became of the records of each key range and file."""
+        return self._accounts.ledger.read()
+
+    def metric_log(self) -> DataFrame:
+        """A count for every operation and a lag for every applied one, as `SINK_LOGS` entries.
+
+        The folder ``log`` in the destination holds them as plain Parquet, which can be streamed.
+        """
+        return self._accounts.metric_log()
+
+    def applied_changes(self) -> DataFrame:
+        """Each applied change with the time ``committed_at`` which its batch was safely written.
+
+        ``delivery_lag_ms`` ends when the change reached the writer and ``commit_lag_ms`` at that
+        time, so only the second shows a sync that is falling behind.
+        """
+        return self._accounts.applied_changes()
+
+    def was_busy(self, now: Instant, span: timedelta) -> bool:
+        """Whether a live change arrived, or was handled, in the ``span`` up to ``now``."""
+        return self._accounts.was_busy(now, span)
 
     def load(self, documents: DataFrame, journal: DataFrame | None = None) -> None:
         """Take over an existing database from exports of its documents and journal, once."""
@@ -188,27 +203,41 @@ class Destination:
         Only changes that beat the stored row are written, and a repeated ``commit_id`` does
         nothing. Writers need not take turns: when two commit the same document at once, reading
         picks the newer version, and each has counted its outcomes against the marks it saw.
+        A change to a document outside the source database is quarantined.
 
         ``unique`` promises one change per name at most, which spares a first load its shuffle.
         """
         if self.store.has_commit(commit_id):
             return 0
-        candidates = self._candidates(changes)
-        with self._rows.rivals_of(candidates) as rivals:
-            unopposed = unique and rivals is None
-            winners = candidates if unopposed else self._rows.winners(candidates, rivals)
-            classified = marks.classify(changes, key="journal_key", marks=rivals, unique=unique)
-            with self._counts(classified) as counts:
-                accounts = {**counts, self._quarantine.name: quarantine_records(changes)}
-                return self._rows.commit(winners, commit_id, alongside=accounts)
+        checked = only_from(changes, self.source)
+        # The fields are read once, for the winners. Everything else shares one pass without them.
+        narrow = columns_to_apply(checked).drop("fields_json", "create_time")
+        versions = self._candidates(narrow, fields_json="NULL", create_time="NULL")
+        with (
+            nullcontext() if changes.is_cached else cached(narrow),
+            self._rows.rivals_of(versions) as rivals,
+        ):
+            winners = self._candidates(checked)
+            if rivals is not None or not unique:
+                winners = self._rows.winners(winners, rivals)
+            classified = marks.classify(narrow, key="journal_key", marks=rivals, unique=unique)
+            with self._accounts.entries(narrow, classified) as (tables, logs):
+                changed = self._rows.commit(
+                    winners, commit_id, alongside=tables, logs=logs, in_parallel=True
+                )
+        for table in self._accounts.tables:
+            if table.name in tables:
+                table.compact_if_fragmented()
+        return changed
 
     def correct(self, corrections: DataFrame) -> int:
         """Force documents to a given state, whatever their marks say; return how many.
 
         ``corrections`` has one row per ``rel_path``, with ``deleted``, ``fields_json``,
-        ``create_time`` and ``update_time``. A mark rises to the update time but never falls, so
-        changes that were stale before stay stale.
+        ``create_time`` and ``update_time``. A mark rises to the time in a column ``as_of``, or
+        without one to the update time. It never falls, so changes that were stale stay stale.
         """
+        mark = f"greatest(hwm, {'as_of' if 'as_of' in corrections.columns else 'update_time'})"
         source_name = self.source.name_of("rel_path")
         keyed = corrections.withColumn("journal_key", names.journal_key(source_name))
         stored = self._rows.current_versions(keyed).select("journal_key", "hwm", "hwm_nanos")
@@ -218,9 +247,9 @@ class Destination:
             origin=f"'{REPAIR}'",
             # The smallest seq wins a tie, so a later repair overrules an earlier one.
             seq=str(-self.store.commit_count()),
-            journalled="greatest(hwm, update_time) IS NOT NULL",
-            hwm="greatest(hwm, update_time)",
-            hwm_nanos="if(hwm = greatest(hwm, update_time), hwm_nanos, 0)",
+            journalled=f"{mark} IS NOT NULL",
+            hwm=mark,
+            hwm_nanos=f"if(hwm = {mark}, hwm_nanos, 0)",
         )
         return self._rows.commit(rows)
 
@@ -243,14 +272,11 @@ class Destination:
         self._rows.rewrite(user_documents)
 
     def compact(self) -> None:
-        """Merge each table into one segment, so that reading it needs no shuffle.
-
-        Writers may go on meanwhile, but only one compaction may run at a time.
-        """
-        for table in (self._rows, self._operations, self._tallies, self._quarantine):
+        """Merge each table into one segment, so that reading it needs no shuffle."""
+        for table in (self._rows, *self._accounts.tables):
             table.compact()
 
-    def _candidates(self, changes: DataFrame) -> DataFrame:
+    def _candidates(self, changes: DataFrame, **expressions: str) -> DataFrame:
         """The row that each mutation would leave. None at or before the epoch can ever apply."""
         nanos = "commit_nanos" if "commit_nanos" in changes.columns else "0"
         epoch = "timestamp_micros(0)"
@@ -263,29 +289,14 @@ class Destination:
             journalled="true",
             hwm="commit_time",
             hwm_nanos=nanos,
+            **expressions,
         )
 
-    @contextmanager
-    def _counts(self, classified: DataFrame) -> Iterator[dict[str, DataFrame]]:
-        """The rows that a batch adds to the table of operations and, if kept, to the tallies."""
-        outcomes = classified.selectExpr(
-            "origin", "journal_key", "usable", "received_at", "commit_time", "op"
-        )
-        minute = floor_time("received_at", MINUTE).alias("minute_start")
-        operations = marks.operation_statistics(outcomes, "origin", minute, "op")
-        if not self._tally_documents:
-            yield {self._operations.name: operations}
-            return
-        applied = marks.is_applied()
-        counts = F.count_if(applied).alias("applied"), F.count_if(~applied).alias("skipped")
-        with cached(outcomes):
-            tallies = mutations(outcomes).groupBy("journal_key").agg(*counts)
-            yield {self._operations.name: operations, self._tallies.name: tallies}
-
     def _as_rows(self, rows: DataFrame, origin: str, **expressions: str) -> DataFrame:
         """Shape rows for storage. A column without a SQL expression is taken as it is."""
         rank = f"array_position(array{sql_list(PRECEDENCE)}, {origin})"
-        given = {"origin": origin, "origin_rank": rank, **expressions}
+        absent = {name: "NULL" for name in _OPTIONAL_COLUMNS if name not in rows.columns}
+        given = {"origin": origin, "origin_rank": rank, **absent, **expressions}
         casts = [
             f"CAST({given.get(name, name)} AS {data_type}) AS {name}"
             for name, data_type in _ROW_TYPES.items()
@@ -296,3 +307,7 @@ class Destination:
 def columns_to_apply(changes: DataFrame) -> DataFrame:
     """Decoded changes without the columns that `Destination.apply` has no use for."""
     return changes.drop("rel_path", "event_id", "previous_commit", "file_name", "line_text")
+
+
+def _read_settings(store: Store) -> dict:
+    return {"keep_log": True, **json.loads((store.root / _SETTINGS_FILE).read_text())}

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace as with_changed
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,15 @@ from pyspark.sql.types import StructType
 from tidemark.files.scratch import cached
 from tidemark.functions.columns import quoted
 from tidemark.operators.skew import broadcast_if_small
-from tidemark.operators.versions import VersionOrder, newest_per_key, recency
-from tidemark.sinks.store import Schema, Segment, Store
+from tidemark.operators.versions import VersionOrder, at_least_as_recent, newest_per_key, recency
+from tidemark.sinks.manifests import Segment
+from tidemark.sinks.store import Schema, Store
 
 MAX_SEGMENTS = 16
 
 _MUCH_LARGER = 4
+# Up to so many keys are handed to the Parquet reader as a filter. More would touch most pages.
+_MAX_FILTER_KEYS = 500
 
 
 class MergedTable:
@@ -58,15 +62,14 @@ class MergedTable:
         commit_id: str | None = None,
         *,
         alongside: Mapping[str, DataFrame] | None = None,
-        replace: Iterable[str] = (),
+        **options: Any,
     ) -> int:
         """Add rows that are merged among themselves, with other tables' rows in the same step.
 
-        Returns the number of rows added to this table.
+        The ``options`` are those of `Store.commit`. Returns the number of rows added to this table.
         """
-        tables = {self.name: merged_rows, **(alongside or {})}
-        stamps = self._stamps(merged_rows)
-        added = self.store.commit(tables, commit_id, replace=replace, stamps=stamps)
+        tables = {self.name: self._laid_out(merged_rows), **(alongside or {})}
+        added = self.store.commit(tables, commit_id, stamps=self._stamps(merged_rows), **options)
         self.compact_if_fragmented()
         return added[self.name]
 
@@ -94,7 +97,11 @@ class MergedTable:
         self._swap(segments, self._merged(segments))
 
     def _swap(self, segments: Sequence[Segment], rows: DataFrame) -> None:
-        self.store.commit({self.name: rows}, retire=segments, stamps=self._stamps(rows))
+        tables = {self.name: self._laid_out(rows)}
+        self.store.commit(tables, retire=segments, stamps=self._stamps(rows))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _stamps(self, rows: DataFrame) -> dict[str, Column]:
         return {}
@@ -108,13 +115,24 @@ class MergedTable:
 
 
 class KeyedTable(MergedTable):
-    """A table that holds the newest version of each key. Several writers may add to it at once."""
+    """A table that holds the newest version of each key. Several writers may add to it at once.
+
+    Its files are sorted by time, which suits `rivals_of`, or ``by_key``, which suits
+    `current_versions`.
+    """
 
     def __init__(
-        self, store: Store, name: str, order: VersionOrder, schema: Schema | None = None
+        self,
+        store: Store,
+        name: str,
+        order: VersionOrder,
+        schema: Schema | None = None,
+        *,
+        by_key: bool = False,
     ) -> None:
         super().__init__(store, name, lambda rows: newest_per_key(rows, order), schema)
         self.order = order
+        self._by_key = by_key
 
     def upsert(
         self,
@@ -130,9 +148,9 @@ class KeyedTable(MergedTable):
     def rivals_of(self, changes: DataFrame) -> Iterator[DataFrame | None]:
         """The order columns of stored versions, including all that might beat one of the changes.
 
-        A version older than every change cannot, so segments holding only such versions are not
-        opened: a live batch reads the recent segments, not the whole table. Those are narrowed to
-        the batch's keys if they are much larger than it; otherwise that costs more than it saves.
+        A version older than every change cannot. Segments that hold only such versions are not
+        opened, and in the others Parquet skips such files and pages. What is left is narrowed to
+        the batch's keys if it may be much larger; otherwise that costs more than it saves.
         Gives ``None`` if no segment is left.
         """
         segments, change_count = self.segments(), 0
@@ -144,10 +162,10 @@ class KeyedTable(MergedTable):
             return
         columns = StructType([changes.schema[name] for name in self.order.columns])
         stored = self.store.read_segments(segments, columns)
+        recent = stored.where(at_least_as_recent(stored, self.order.newest[0], oldest))
         if _row_count(segments) <= _MUCH_LARGER * change_count:
-            yield stored
+            yield recent
         else:
-            recent = stored.where(self._stamp(stored) >= oldest)
             with cached(self._among(recent, changes)) as rivals:
                 yield rivals
 
@@ -155,7 +173,14 @@ class KeyedTable(MergedTable):
         """The stored rows of some keys."""
         segments = self.segments()
         stored = self._scan(segments)
-        return self.merge(self._among(stored, keys)) if segments else stored
+        if not segments:
+            return stored
+        if self._by_key:
+            leading = F.col(quoted(self.order.keys[0]))
+            wanted = [row[0] for row in keys.select(leading).distinct().take(_MAX_FILTER_KEYS + 1)]
+            if len(wanted) <= _MAX_FILTER_KEYS:
+                stored = stored.where(leading.isin(wanted))
+        return self.merge(self._among(stored, keys))
 
     def winners(self, changes: DataFrame, rivals: DataFrame | None) -> DataFrame:
         """Each key's best change, unless its stored rival is at least as good."""
@@ -183,6 +208,10 @@ class KeyedTable(MergedTable):
                 return self.merge(contested).unionByName(bulk.join(touched, keys, "left_anti"))
         return super()._merged(segments)
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        columns = self.order.keys if self._by_key else self.order.newest
+        return rows.sortWithinPartitions(quoted(columns[0]))
+
     def _distinct_keys(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(quoted, self.order.keys)).distinct()
 

@@ -3,7 +3,7 @@
 Plain Parquet has no transactions. A commit therefore writes its rows to new folders that nothing
 refers to yet, and then publishes one small manifest that lists them::
 
-    <root>/data/<unique id>/<table>/part-*.parquet
+    <root>/data/<attempt>/<table>/part-*.parquet
     <root>/commits/<commit id>.json
 
 A writer that stops half-way leaves no manifest and so no trace for readers. A commit id that is
@@ -13,32 +13,26 @@ writers can append at the same time without a lock. Published files are never ch
 
 from __future__ import annotations
 
-import json
-import re
-import threading
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from datetime import UTC, datetime, timedelta
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tidemark.files.paths import SharedPath, exact_writer
+from tidemark.sinks.manifests import Manifest, Manifests, Segment
 
 Schema = StructType | str
+# Given the time at which a commit's tables were complete, the rows that it adds to each log.
+LogEntries = Callable[[datetime], Mapping[str, DataFrame]]
 
-
-@dataclass(frozen=True)
-class Segment:
-    """The rows that one commit added to one table, and their greatest stamp, if any."""
-
-    table: str
-    folder: str
-    rows: int
-    stamp: int | None
+# A filter on the column by which a segment is sorted skips it in pages of this many rows.
+_PAGE_ROWS = 1_000
+_ATTEMPT_TIME = "%Y%m%dT%H%M%S"
 
 
 class Store:
@@ -47,35 +41,41 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | SharedPath) -> None:
         self.spark = spark
         self.root = SharedPath(spark, str(root))
-        self._known_manifests: dict[str, dict] = {}
-        self._lock = threading.Lock()
+        self._manifests = Manifests(self.root)
 
     def has_commit(self, commit_id: str | None) -> bool:
-        """Whether a commit with this id has been published."""
-        return commit_id is not None and self._manifest_path(commit_id).exists()
+        """Whether a commit with this id has been published. If so, its log entries are out too."""
+        manifest = None if commit_id is None else self._manifests.find(commit_id)
+        if manifest is not None:
+            self._release_logs(manifest)
+        return manifest is not None
 
     def commit_count(self) -> int:
         """How many commits have been published."""
-        return len(self._manifests())
+        return self._manifests.total().sequence
 
     def segments(self, table: str) -> list[Segment]:
         """The segments that make up a table now."""
-        manifests = self._manifests()
-        retired = {folder for manifest in manifests for folder in manifest["retired"]}
-        added = (Segment(**segment) for manifest in manifests for segment in manifest["added"])
-        return [each for each in added if each.table == table and each.folder not in retired]
+        return [each for each in self._manifests.total().added if each.table == table]
 
-    def retired_folders(self) -> list[str]:
-        """Folders that no table uses any more, for a retention policy to expire."""
-        manifests = self._manifests()
-        return [str(self.root / folder) for manifest in manifests for folder in manifest["retired"]]
+    def retired_folders(self, longest_commit: timedelta = timedelta(days=2)) -> list[str]:
+        """Folders that no table uses, for a retention policy to expire.
+
+        Those of a failed attempt are among them once no commit could still be writing to them.
+        """
+        total, data = self._manifests.total(), self.root / "data"
+        too_recent = (datetime.now(UTC) - longest_commit).strftime(_ATTEMPT_TIME)
+        ended = [name for name in data.names() if name.partition("-")[0] <= too_recent]
+        found = {f"data/{attempt}/{table}" for attempt in ended for table in (data / attempt).names()}
+        unused = found.union(total.retired) - {segment.folder for segment in total.added}
+        return [str(self.root / folder) for folder in sorted(unused)]
 
     def schema(self, table: str) -> StructType:
         """The columns with which a table was last written."""
-        for manifest in reversed(self._manifests()):
-            if table in manifest["schemas"]:
-                return StructType.fromJson(manifest["schemas"][table])
-        raise LookupError(f"{self.root} has no table {table!r}")
+        schemas = self._manifests.total().schemas
+        if table not in schemas:
+            raise LookupError(f"{self.root} has no table {table!r}")
+        return StructType.fromJson(schemas[table])
 
     def read(self, table: str, schema: Schema | None = None) -> DataFrame:
         """A table as it stands now. Later commits do not change the returned DataFrame.
@@ -92,6 +92,12 @@ class Store:
         folders = [str(self.root / segment.folder) for segment in segments]
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def log_folder(self, name: str) -> SharedPath:
+        """A log: a plain Parquet folder that only grows, for any reader to scan or stream."""
+        folder = self.root / name
+        folder.make_folder()
+        return folder
+
     def commit(
         self,
         tables: Mapping[str, DataFrame],
@@ -100,25 +106,36 @@ class Store:
         replace: Iterable[str] = (),
         retire: Iterable[Segment] = (),
         stamps: Mapping[str, Column] | None = None,
+        logs: LogEntries | None = None,
+        in_parallel: bool = False,
     ) -> dict[str, int]:
         """Add rows to several tables at once and return how many each received.
 
-        The tables named in ``replace`` lose their earlier rows in the same step, and the segments
-        in ``retire`` are dropped from theirs. A table takes one replacing writer at a time.
+        The tables named in ``replace`` lose their earlier rows in the same step; a table takes one
+        such writer at a time. The rows may instead stand in for the segments in ``retire``, and the
+        commit then has no effect if another writer has retired one of these first.
         ``stamps`` gives a table an integer expression whose maximum is noted on the new segment.
+
+        Write ``in_parallel`` only if the tables have nothing in common but files and cached rows.
+        Spark evaluates expressions over other in-memory rows while planning, and not thread-safely.
         """
         if self.has_commit(commit_id):
             return dict.fromkeys(tables, 0)
-        attempt = uuid.uuid4().hex
-        written = self._write_all(tables, stamps or {}, f"data/{attempt}")
-        retired = [*retire, *(segment for table in replace for segment in self.segments(table))]
-        manifest = {
-            "sequence": self.commit_count(),
-            "schemas": {name: tables[name].schema.toNullable().jsonValue() for name in tables},
-            "added": [asdict(segment) for segment in written if segment.rows],
-            "retired": [segment.folder for segment in retired],
-        }
-        self._manifest_path(commit_id or attempt).write_text(json.dumps(manifest))
+        attempt = f"{datetime.now(UTC):{_ATTEMPT_TIME}}-{uuid.uuid4().hex}"
+        written = self._write_all(tables, stamps or {}, attempt, in_parallel)
+        logged = self._write_all(logs(datetime.now(UTC)), {}, attempt, in_parallel) if logs else []
+        before, sources = self._manifests.total(), [segment.folder for segment in retire]
+        replaced = [each.folder for table in replace for each in before.added if each.table == table]
+        manifest = Manifest(
+            sequence=before.sequence,
+            schemas={name: tables[name].schema.toNullable().jsonValue() for name in tables},
+            added=[segment for segment in written if segment.rows],
+            retired=sources + replaced,
+            requires=sources,
+            logged=[segment.folder for segment in logged if segment.rows],
+        )
+        self._manifests.publish(commit_id or attempt, manifest)
+        self._release_logs(manifest)
         return {segment.table: segment.rows for segment in written}
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
@@ -127,39 +144,26 @@ class Store:
         return self.read(table)
 
     def _write_all(
-        self, tables: Mapping[str, DataFrame], stamps: Mapping[str, Column], folder: str
+        self,
+        tables: Mapping[str, DataFrame],
+        stamps: Mapping[str, Column],
+        attempt: str,
+        in_parallel: bool,
     ) -> list[Segment]:
         @inheritable_thread_target(self.spark)
         def write(table: str) -> Segment:
-            path = str(self.root / folder / table)
-            exact_writer(tables[table]).parquet(path)
-            written = self.spark.read.schema(tables[table].schema).parquet(path)
-            rows, stamp = written.agg(F.count("*"), F.max(stamps.get(table, F.lit(None)))).first()
-            return Segment(table, f"{folder}/{table}", rows, stamp)
-
-        # The tables do not depend on each other, so their jobs can share the cluster.
-        together = len(tables) > 1 and not any(map(_is_computed_while_planning, tables.values()))
-        with ThreadPoolExecutor(max_workers=len(tables) if together else 1) as pool:
-            return list(pool.map(write, tables))
-
-    def _manifest_path(self, commit_id: str) -> SharedPath:
-        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", commit_id, re.ASCII):
-            raise ValueError(f"{commit_id!r} cannot name a commit: use letters, digits, . _ and -")
-        return self.root / "commits" / f"{commit_id}.json"
+            folder, seen = f"data/{attempt}/{table}", Observation()
+            stamp = F.max(stamps.get(table, F.lit(None).cast("long"))).alias("stamp")
+            writer = exact_writer(tables[table].observe(seen, F.count("*").alias("rows"), stamp))
+            writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(str(self.root / folder))
+            return Segment(table, folder, **seen.get)
 
-    def _manifests(self) -> list[dict]:
-        folder = self.root / "commits"
-        with self._lock:
-            for name in folder.names():
-                if name not in self._known_manifests:
-                    self._known_manifests[name] = json.loads((folder / name).read_text())
-            return sorted(self._known_manifests.values(), key=lambda found: found["sequence"])
-
-
-def _is_computed_while_planning(rows: DataFrame) -> bool:
-    """Whether a DataFrame starts from in-memory rows, as ``createDataFrame`` gives them.
+        with ThreadPoolExecutor(max_workers=len(tables) if in_parallel else 1) as pool:
+            return list(pool.map(write, tables))
 
-    The optimizer evaluates expressions over such rows on the spot, and some, like ``to_json``, keep
-    a buffer. Two plans that share the expression must then not be optimized at the same time.
-    """
-    return "LocalRelation" in rows._jdf.queryExecution().analyzed().collectLeaves().toString()
+    def _release_logs(self, manifest: Manifest) -> None:
+        """Move a commit's entries into their logs, unless that has happened already."""
+        for folder in manifest.logged:
+            _, attempt, name = folder.split("/")
+            if (self.root / folder).exists():
+                (self.root / folder).move_to(self.log_folder(name) / f"batch={attempt}")

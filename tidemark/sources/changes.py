@@ -20,6 +20,8 @@ evidence       the input record as JSON, if it is not usable
 =============  ====================================================================================
 
 A feed with finer times adds ``commit_nanos``, the 0 to 999 nanoseconds beyond ``commit_time``.
+One that is accounted for piece by piece adds ``unit``, the record's key range or file. One whose
+``seq`` starts anew in each file adds ``file_order``, a text by which the files sort as they arrived.
 """
 
 from __future__ import annotations
@@ -44,8 +46,11 @@ UNREADABLE = "unreadable"
 NO_TIME = "no_time"
 BAD_TIME = "bad_time"
 BAD_NAME = "bad_name"
+FOREIGN_NAME = "foreign_name"
+IDLE = "idle"
+FILTERED = "filtered"
 # Records that may stand for a real change which cannot be applied, so someone has to look at them.
-FAULTS = (UNREADABLE, NO_TIME, BAD_TIME, BAD_NAME)
+FAULTS = (UNREADABLE, NO_TIME, BAD_TIME, BAD_NAME, FOREIGN_NAME)
 _FAULTY = f"NOT usable AND NOT too_early AND status IN {sql_list(FAULTS)}"
 
 
@@ -80,18 +85,12 @@ def decode_scan(scan_responses: DataFrame) -> DataFrame:
     A missing update time stands for the epoch, which is never newer than any mark. The evidence
     leaves out the fields, which stay in the scan, so that quarantining does not read them all.
     """
-    records = scan_responses.where("doc.doc_name IS NOT NULL").selectExpr(
-        "response_id AS seq",
-        "received_at",
-        "coalesce(doc.update_time, timestamp_micros(0)) AS commit_time",
-        "doc.doc_name AS written_name",
-        "'' AS removed_name",
-        "doc.fields_json",
-        "doc.create_time",
-        f"CASE WHEN doc.doc_name = '' THEN '{BAD_NAME}' END AS fault",
-        "struct(doc.doc_name, doc.update_time) AS evidence",
-    )
-    return as_changes(records, BACKFILL)
+    return _decode_responses(scan_responses.where("doc.doc_name IS NOT NULL"))
+
+
+def decode_ranges(scan_responses: DataFrame) -> DataFrame:
+    """Like `decode_scan`, with each key range as a ``unit``; progress messages stay as `IDLE`."""
+    return _decode_responses(scan_responses, "CAST(range_id AS string) AS unit")
 
 
 def decode_export(documents: DataFrame) -> DataFrame:
@@ -156,6 +155,23 @@ def combine(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second, allowMissingColumns=True).selectExpr("*", rank)
 
 
+def set_aside(changes: DataFrame, condition: Column, status: str) -> DataFrame:
+    """Make the changes that meet a condition unusable, under a new status."""
+    return changes.withColumns(
+        {
+            "usable": F.col("usable") & ~condition,
+            "status": F.when(condition, status).otherwise(F.col("status")),
+            "evidence": F.coalesce("evidence", F.when(condition, F.to_json(F.struct("doc_name")))),
+        }
+    )
+
+
+def only_from(changes: DataFrame, source: names.Database) -> DataFrame:
+    """Set aside the mutations of documents in any other database, as faults."""
+    is_foreign = F.col("usable") & ~F.col("doc_name").startswith(source.prefix)
+    return set_aside(changes, is_foreign, FOREIGN_NAME)
+
+
 def quarantine_records(changes: DataFrame) -> DataFrame:
     """The faulty changes as they are kept for inspection, each with its reason."""
     return changes.where(_FAULTY).selectExpr("origin", "seq", "status AS reason", "evidence")
@@ -165,3 +181,20 @@ def fail_on_faults(changes: DataFrame) -> DataFrame:
     """The same changes, but using them fails at any record that would go into quarantine."""
     problem = "raise_error(concat_ws(' ', origin, 'record', seq, 'is faulty:', status))"
     return changes.withColumn("usable", F.expr(f"if({_FAULTY}, {problem}, usable)"))
+
+
+def _decode_responses(scan_responses: DataFrame, *further_columns: str) -> DataFrame:
+    records = scan_responses.selectExpr(
+        "response_id AS seq",
+        "received_at",
+        "coalesce(doc.update_time, timestamp_micros(0)) AS commit_time",
+        "doc.doc_name AS written_name",
+        "'' AS removed_name",
+        "doc.fields_json",
+        "doc.create_time",
+        f"""CASE WHEN doc.doc_name IS NULL THEN '{IDLE}'
+                 WHEN doc.doc_name = '' THEN '{BAD_NAME}' END AS fault""",
+        "struct(doc.doc_name, doc.update_time) AS evidence",
+        *further_columns,
+    )
+    return as_changes(records, BACKFILL)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.files.scratch import materialize
+from tidemark.functions.fields import with_signed_zeros
 from tidemark.functions.instants import parse_rfc3339
 from tidemark.operators.running import with_position
 from tidemark.sources.changes import BAD_TIME, LIVE, NO_TIME, UNREADABLE, as_changes
@@ -16,6 +17,7 @@ _DOCUMENT = "struct<name variant, fields string>"
 EVENT_SCHEMA = f"id variant, time string, data struct<value {_DOCUMENT}, oldValue {_DOCUMENT}>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ORDER_IN_FILE = ("block_start", "read_order")
 
 
 def decode_event_lines(lines: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def decode_event_lines(lines: DataFrame) -> DataFrame:
 
     The changes have ``commit_nanos``, and also keep ``event_id``, ``file_name`` and ``line_text``.
     """
-    members = F.from_json("line_text", EVENT_SCHEMA, _STRICT_JSON)
+    members = F.from_json(with_signed_zeros("line_text"), EVENT_SCHEMA, _STRICT_JSON)
     event = F.when(_is_one_json_object("line_text"), members)
     commit_time, commit_nanos = parse_rfc3339("event.time")
     parsed = lines.withColumn("event", event).withColumns(
@@ -51,27 +53,38 @@ def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Lines are numbered from 1 through all files, taken in the order of their paths.
     """
-    lines = with_read_order(_with_location(spark.read.text(folder, recursiveFileLookup=True)))
-    return number_lines(materialize(lines, "event-lines"))
+    lines = _with_read_order(_with_location(spark.read.text(folder, recursiveFileLookup=True)))
+    placed = with_position(materialize(lines, "event-lines"), [], ["file_path", *_ORDER_IN_FILE])
+    return placed.selectExpr("position AS line_id", "file_name", "line_text")
 
 
 def stream_line_files(
     spark: SparkSession, folder: str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """Stream the lines of JSON-lines files as they appear. Each micro-batch still needs numbers."""
+    """Stream the lines of JSON-lines files as they appear. Each micro-batch needs `place_lines`."""
     reader = file_stream_reader(spark, batch_bytes)
     return _with_location(reader.text(folder, recursiveFileLookup=True))
 
 
-def with_read_order(lines: DataFrame) -> DataFrame:
-    """Note the order in which freshly read lines lie in their file block."""
-    return lines.withColumn("read_order", F.monotonically_increasing_id())
+def place_lines(lines: DataFrame) -> DataFrame:
+    """Number a micro-batch's lines within their files, and add each file's ``file_order``.
 
+    Files go by modification time, then path. A line's place thus depends on its own file alone, and
+    not on which others share its batch.
+    """
+    modified = F.lpad(F.unix_micros("file_modification_time").cast("string"), 19, "0")
+    return with_position(_with_read_order(lines), ["file_path"], _ORDER_IN_FILE).select(
+        F.col("position").alias("line_id"),
+        F.concat_ws(" ", modified, "file_path").alias("file_order"),
+        F.col("file_name").alias("unit"),
+        "file_name",
+        "line_text",
+    )
 
-def number_lines(lines: DataFrame, offset: int = 0) -> DataFrame:
-    """Give located lines consecutive ids from ``offset + 1``."""
-    placed = with_position(lines, [], ["file_path", "block_start", "read_order"])
-    return placed.select((F.col("position") + offset).alias("line_id"), "file_name", "line_text")
+
+def _with_read_order(lines: DataFrame) -> DataFrame:
+    """Note the order in which freshly read lines lie in their file block."""
+    return lines.withColumn("read_order", F.monotonically_increasing_id())
 
 
 def _with_location(text: DataFrame) -> DataFrame:
@@ -79,6 +92,7 @@ def _with_location(text: DataFrame) -> DataFrame:
         F.col("value").alias("line_text"),
         "_metadata.file_name",
         "_metadata.file_path",
+        "_metadata.file_modification_time",
         F.col("_metadata.file_block_start").alias("block_start"),
     )
 

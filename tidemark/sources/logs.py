@@ -23,6 +23,7 @@ from tidemark.functions.metric_lines import (
 from tidemark.sources.changes import LIVE
 
 SINK_SERVICE = "live-sink"
+BACKFILL_SERVICE = "backfill"
 
 
 def sink_entries(logs: DataFrame, service: str = SINK_SERVICE) -> DataFrame:

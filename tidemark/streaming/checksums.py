@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.files.scratch import cached
 from tidemark.functions import names
 from tidemark.functions.checksums import LANES, lanes_text, split_lanes
-from tidemark.functions.fields import field_digests
+from tidemark.functions.fields import content_digest
 from tidemark.operators.marks import FEED_ORDER
 from tidemark.operators.rollup import Rollup
 from tidemark.sinks.merged import KeyedTable
@@ -33,7 +33,7 @@ class ChecksumMonitor:
 
     def __init__(self, store: Store) -> None:
         self._store = store
-        self._versions = KeyedTable(store, "versions", FEED_ORDER, _VERSIONS_SCHEMA)
+        self._versions = KeyedTable(store, "versions", FEED_ORDER, _VERSIONS_SCHEMA, by_key=True)
 
     def start(self, live: DataFrame, options: StreamOptions = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of decoded mutations."""
@@ -48,7 +48,7 @@ class ChecksumMonitor:
         return self._store.read(_MANIFEST, _MANIFEST_SCHEMA)
 
     def _commit(self, batch: MicroBatch) -> None:
-        content_hash = field_digests("fields_json")["content_hash"]
+        content_hash = content_digest("fields_json")
         hashed = self._versions.merge(batch.rows).withColumn("content_hash", content_hash)
         with (
             cached(hashed.drop("fields_json")) as incoming,
@@ -58,7 +58,9 @@ class ChecksumMonitor:
             shares = _shares(current, 1).unionByName(_shares(previous, -1))
             manifest = _PER_SHARD(shares.unionByName(self._manifest())).where("doc_count > 0")
             tables = {_MANIFEST: manifest}
-            self._versions.commit(current, batch.commit_id, alongside=tables, replace=tables)
+            self._versions.commit(
+                current, batch.commit_id, alongside=tables, replace=tables, in_parallel=True
+            )
 
 
 def _shares(versions: DataFrame, sign: int) -> DataFrame:

@@ -1,26 +1,36 @@
-"""Streaming an archived change feed in the order in which it first arrived.
+"""Streaming archived input in the order in which it first arrived.
 
 The destination's documents do not depend on that order, but its counts of applied and skipped
-changes do, and the files of an archive may hold the deliveries in any order.
+changes do, and the files of an archive may hold the records in any order. Each job here delivers
+its input in consecutive parts, stops after each, and resumes from its saved progress for the next.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.files.scratch import scratch_folder
-from tidemark.functions.columns import count_up_to
-from tidemark.functions.instants import Instant
+from tidemark.files.paths import exact_writer
+from tidemark.files.scratch import materialize, scratch_folder
+from tidemark.functions.columns import count_up_to, or_default
+from tidemark.functions.instants import SECOND, Instant
+from tidemark.plans.ledgers import file_ledger
 from tidemark.sinks.destination import Destination
-from tidemark.sources.tables import CHANGE_EVENTS
+from tidemark.sources.tables import CHANGE_EVENTS, SCAN_RESPONSES, Table
 from tidemark.streaming.runner import MicroBatch, StreamOptions
-from tidemark.streaming.sync import start_live_sync
+from tidemark.streaming.sync import (
+    start_backfill,
+    start_event_file_sync,
+    start_live_sync,
+    start_migration,
+)
 
 MIN_PARTS = 3
 PART_ROWS = 100_000_000
@@ -30,27 +40,29 @@ class PlannedStop(Exception):
     """Stops a stream on purpose between writing a batch and saving its progress."""
 
 
-def deliver_in_order(
-    change_events: DataFrame, min_parts: int = MIN_PARTS, part_rows: int = PART_ROWS
-) -> Iterator[DataFrame]:
-    """Cut a feed into consecutive parts and deliver them to a scratch folder, one per iteration.
+def deliver_in_order(archives: Mapping[Table, DataFrame], order: Column) -> Iterator[list[DataFrame]]:
+    """Cut tables at the same points of an integer ``order``, and deliver one part per iteration.
 
-    Each iteration yields a stream over that folder, which is then one part longer.
+    Each iteration yields a stream for each table, over a scratch folder that is one part longer.
     """
-    spark = change_events.sparkSession
-    parts = max(min_parts, math.ceil(change_events.count() / part_rows))
+    places = reduce(DataFrame.union, (rows.select(order.alias("at")) for rows in archives.values()))
+    spark = places.sparkSession
+    parts = max(MIN_PARTS, math.ceil(places.count() / PART_ROWS))
     fractions = [index / parts for index in range(parts)]
-    starts = change_events.agg(F.percentile_approx("delivery_id", fractions)).first()[0] or [0]
+    starts = places.agg(F.percentile_approx("at", fractions)).first()[0] or [0]
 
     folder = scratch_folder(spark, "replay")
-    waiting, delivered = folder / "waiting", folder / "delivered"
-    part = count_up_to(F.lit(starts), len(starts), F.col("delivery_id"))
-    change_events.withColumn("part", part).write.partitionBy("part").parquet(str(waiting))
-    delivered.make_folder()
-    for name in sorted(waiting.names(), key=lambda name: int(name.removeprefix("part="))):
-        (waiting / name).move_to(delivered / name)
+    waiting, delivered, part_names = folder / "waiting", folder / "delivered", set()
+    for table, rows in archives.items():
+        numbered = rows.withColumn("part", count_up_to(F.lit(starts), len(starts), order))
+        exact_writer(numbered).partitionBy("part").parquet(str(waiting / table.name))
+        part_names.update((waiting / table.name).names())
+        (delivered / table.name).make_folder()
+    for name in sorted(part_names, key=lambda name: int(name.removeprefix("part="))):
+        for table in archives:
+            (waiting / table.name / name).move_if_present(delivered / table.name / name)
         # A part must not be split between batches, because its files are in no particular order.
-        yield CHANGE_EVENTS.read_stream(spark, str(delivered), batch_bytes=sys.maxsize)
+        yield [table.read_stream(spark, str(delivered / table.name), sys.maxsize) for table in archives]
 
 
 def replay_feed(
@@ -64,10 +76,63 @@ def replay_feed(
 
     ``marks_only`` leaves the documents' fields unread. Marks and counts come out the same.
     """
-    for stream in deliver_in_order(_lean(change_events, with_fields=not marks_only)):
+    for [stream] in _deliver_feed(change_events, with_fields=not marks_only):
         start_live_sync(stream, destination, sync_start).awaitTermination()
 
 
+def replay_scan(scan_responses: DataFrame, destination: Destination) -> None:
+    """Run the streamed backfill over an archived scan."""
+    for [stream] in deliver_in_order({SCAN_RESPONSES: scan_responses}, F.col("response_id")):
+        start_backfill(stream, destination).awaitTermination()
+
+
+def replay_migration(
+    scan_responses: DataFrame,
+    change_events: DataFrame,
+    destination: Destination,
+    sync_start: Instant,
+    *,
+    backfill_start: Instant,
+) -> None:
+    """Run a whole migration over an archived scan and feed, interleaved as they were received."""
+    archives = {SCAN_RESPONSES: scan_responses, CHANGE_EVENTS: _lean(change_events, with_fields=True)}
+    for streams in deliver_in_order(archives, F.unix_micros("received_at")):
+        running = start_migration(*streams, destination, sync_start, backfill_start=backfill_start)
+        running.awaitTermination()
+
+
+def restore_event_files(
+    event_lines: DataFrame, destination: Destination, sync_start: Instant
+) -> DataFrame:
+    """Unpack a table of archived lines into a watched folder, sync it, and return its `file_ledger`.
+
+    The newest file comes first, so that most of the older changes are stale and write nothing.
+    An archived name may be any text, so each file is restored under a digest of its name.
+    """
+    folder = scratch_folder(event_lines.sparkSession, "restore")
+    waiting, watched = folder / "waiting", folder / "watched"
+    lines = event_lines.withColumn("restored", F.sha2("file_name", 256))
+    one_line = F.translate(or_default("line_text", ""), "\r\n", "  ")
+    in_order = lines.repartition("restored").sortWithinPartitions("restored", "line_id")
+    writer = in_order.select("restored", one_line).write.option("maxRecordsPerFile", 0)
+    writer.partitionBy("restored").text(str(waiting), compression="none")
+    files = lines.groupBy("restored", "file_name").agg(F.min("line_id").alias("first_line"))
+    files = materialize(files, "files")
+
+    watched.make_folder()
+    n_files, now = files.count(), datetime.now(UTC)
+    for number, file in enumerate(files.orderBy(F.desc("first_line")).toLocalIterator(), 1):
+        unpacked = waiting / f"restored={file.restored}"
+        [part] = unpacked.names()
+        # Moving a file keeps the time at which it was written, and the sync goes by that time.
+        (unpacked / part).set_modified(now - (n_files - number) * SECOND)
+        (unpacked / part).move_to(watched / file.restored)
+        if number == n_files or number % math.ceil(n_files / MIN_PARTS) == 0:
+            start_event_file_sync(str(watched), destination, sync_start).awaitTermination()
+    ledger = file_ledger(destination).withColumnRenamed("file_name", "restored")
+    return files.join(ledger, "restored").drop("restored", "first_line")
+
+
 def restart_drill(change_events: DataFrame, destination: Destination, sync_start: Instant) -> int:
     """Like `replay_feed`, with a crash at the worst moment; return how many crashes there were.
 
@@ -81,7 +146,7 @@ def restart_drill(change_events: DataFrame, destination: Destination, sync_start
             raise PlannedStop(f"after committing {batch.commit_id}")
 
     crashing, crashes = StreamOptions(after_commit=crash_in_second_batch), 0
-    for stream in deliver_in_order(_lean(change_events, with_fields=True)):
+    for [stream] in _deliver_feed(change_events, with_fields=True):
         try:
             start_live_sync(stream, destination, sync_start, crashing).awaitTermination()
         except StreamingQueryException as failure:
@@ -92,6 +157,10 @@ def restart_drill(change_events: DataFrame, destination: Destination, sync_start
     return crashes
 
 
+def _deliver_feed(change_events: DataFrame, with_fields: bool) -> Iterator[list[DataFrame]]:
+    return deliver_in_order({CHANGE_EVENTS: _lean(change_events, with_fields)}, F.col("delivery_id"))
+
+
 def _lean(change_events: DataFrame, with_fields: bool) -> DataFrame:
     """The parts of a feed that a sync reads. Replaced versions alone are half of its bytes."""
     new_value = "payload.new_value" if with_fields else "struct(payload.new_value.doc_name)"

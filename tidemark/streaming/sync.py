@@ -6,31 +6,22 @@ are the only state, so late, repeated and out-of-order changes all converge on t
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.files.scratch import cached
+from tidemark.functions.columns import quoted
 from tidemark.functions.instants import Instant, lag_ms, parse_instant
 from tidemark.operators.marks import gate
-from tidemark.plans.backfill import backfill, exclude_journal
-from tidemark.plans.cutover import require_settled, scan_start
-from tidemark.plans.typed_tables import TypedReplica
+from tidemark.plans.backfill import changes_by_range
+from tidemark.plans.cutover import require_settled
+from tidemark.plans.typed_replica import TypedReplica
 from tidemark.sinks.destination import Destination, columns_to_apply
-from tidemark.sources.changes import decode_feed, decode_scan
-from tidemark.sources.event_files import (
-    decode_event_lines,
-    number_lines,
-    stream_line_files,
-    with_read_order,
-)
+from tidemark.sources.changes import LIVE, combine, decode_feed
+from tidemark.sources.event_files import decode_event_lines, place_lines, stream_line_files
 from tidemark.streaming.runner import UNTIL_CAUGHT_UP, MicroBatch, StreamOptions, start_stream
 
-# Line ids of successive micro-batches start this far apart.
-_LINE_IDS_PER_BATCH = 1 << 40
-
 
 def start_applying(
     name: str,
@@ -41,14 +32,15 @@ def start_applying(
     """Apply any stream of decoded changes. Each writer of a destination needs its own ``name``.
 
     Under that name, each batch's progress event carries its numbers of ``records``, ``mutations``
-    and ``too_early`` changes and its ``max_lag_ms``, for a listener to pass on to monitoring.
+    and ``too_early`` changes and its live ``max_lag_ms``, for a listener to pass on to monitoring.
     """
+    is_live = F.col("usable") & (F.col("origin") == LIVE)
     observed = columns_to_apply(changes).observe(
         name,
         F.count("*").alias("records"),
         F.count_if("usable").alias("mutations"),
         F.count_if("too_early").alias("too_early"),
-        F.max(F.when(F.col("usable"), lag_ms("received_at", "commit_time"))).alias("max_lag_ms"),
+        F.max(F.when(is_live, lag_ms("received_at", "commit_time"))).alias("max_lag_ms"),
     )
 
     def commit(batch: MicroBatch) -> None:
@@ -76,7 +68,7 @@ def start_backfill(
     whole_segment: bool = False,
 ) -> StreamingQuery:
     """Like `backfill`, from a stream: a long copy that is stopped keeps the batches it finished."""
-    changes = exclude_journal(decode_scan(scan_responses), whole_segment=whole_segment)
+    changes = changes_by_range(scan_responses, whole_segment=whole_segment)
     return start_applying("backfill", changes, destination, options)
 
 
@@ -96,16 +88,21 @@ def start_event_file_sync(
     destination: Destination,
     sync_start: Instant | None,
     options: StreamOptions = UNTIL_CAUGHT_UP,
+    *,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
-    """Like `start_event_line_sync`, for plain JSON-lines files as they appear in a folder."""
+    """Like `start_event_line_sync`, for plain JSON-lines files as they appear in a folder.
+
+    At equal instants the file that was modified first wins, then the smaller path, then the earlier
+    line.
+    """
     start = None if sync_start is None else parse_instant(sync_start)
 
     def commit(batch: MicroBatch) -> None:
-        lines = number_lines(with_read_order(batch.rows), batch.number * _LINE_IDS_PER_BATCH)
-        changes = gate(decode_event_lines(lines), start)
+        changes = gate(decode_event_lines(place_lines(batch.rows)), start)
         _apply(columns_to_apply(changes), destination, batch.commit_id)
 
-    files = stream_line_files(destination.store.spark, folder)
+    files = stream_line_files(destination.store.spark, folder, batch_bytes)
     return start_stream("files", files, destination.store, commit, options)
 
 
@@ -124,31 +121,49 @@ def start_typed_sync(
     return start_stream("typed", changes, replica.store, commit, options)
 
 
+def start_typed_migration(
+    snapshot: DataFrame,
+    changes: DataFrame,
+    replica: TypedReplica,
+    is_delete: Column,
+    sync_start: Column,
+    options: StreamOptions = UNTIL_CAUGHT_UP,
+) -> StreamingQuery:
+    """Stream a table's changes after the sync start, and backfill its snapshot meanwhile.
+
+    The snapshot must be from after the sync start, which is a literal of the time column's type.
+    Returns the stream once the backfill is committed. After a stop, call this again: the stream
+    resumes, and a committed backfill is not repeated.
+    """
+    due = changes.where(F.col(quoted(replica.time)) > sync_start)
+    live_sync = start_typed_sync(due, replica, is_delete, options)
+    try:
+        replica.backfill(snapshot, commit_id="snapshot")
+    except BaseException:
+        live_sync.stop()
+        raise
+    return live_sync
+
+
 def start_migration(
     scan_responses: DataFrame,
     change_events: DataFrame,
     destination: Destination,
     sync_start: Instant,
+    options: StreamOptions = UNTIL_CAUGHT_UP,
     *,
-    backfill_start: Instant | None = None,
-    every: timedelta = timedelta(seconds=10),
+    backfill_start: Instant,
 ) -> StreamingQuery:
-    """Start the live sync, run the backfill while it streams, and return the running sync.
+    """Stream the change feed and the scan together into one destination.
 
-    ``backfill_start`` is when the scan began, by default its earliest read time; one too close to
-    the sync start is refused before anything is written. After a stop, call this again: the sync
-    resumes, and a backfill that had been committed is not repeated.
+    Each batch takes what has arrived of both and judges it against one journal, so a version that
+    both deliver counts as applied once. A stop in mid-scan keeps the finished batches, and calling
+    this again resumes. ``backfill_start`` is when the scan began; one too close to the sync start
+    is refused before anything is written.
     """
-    backfill_start = backfill_start or scan_start(scan_responses)
-    if backfill_start is not None:
-        require_settled(sync_start, backfill_start)
-    live_sync = start_live_sync(change_events, destination, sync_start, StreamOptions(every))
-    try:
-        backfill(scan_responses, destination, run_id="initial-backfill")
-    except BaseException:
-        live_sync.stop()
-        raise
-    return live_sync
+    require_settled(sync_start, backfill_start)
+    changes = combine(gate(decode_feed(change_events), sync_start), changes_by_range(scan_responses))
+    return start_applying("migration", changes, destination, options)
 
 
 def _apply(changes: DataFrame, destination: Destination, commit_id: str) -> None:
