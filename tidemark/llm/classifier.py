@@ -23,6 +23,8 @@ from tidemark.llm.texts import Texts, Words
 # Rows of the table that no n-gram hashes to. Every text has one end, so none is without features.
 # All bigrams of a word with itself share a row: stuttering is then learned once for all words.
 _END_OF_TEXT, _DOUBLED_WORD, _RESERVED_ROWS = 0, 1, 2
+# A word brings a dozen or more subwords to the average, so a bigram counts several times.
+_BIGRAM_WEIGHT = 4
 
 
 @dataclass(frozen=True)
@@ -73,8 +75,8 @@ class Features:
         of_words = np.bincount(owners, per_word[self.words.ids], n_texts)
         of_bigrams = np.bincount(owners_of(self.bigram_bounds), values[self.bigrams], n_texts)
         n_subwords = np.bincount(owners, np.diff(self.subword_bounds)[self.words.ids], n_texts)
-        n_features = n_subwords + np.diff(self.bigram_bounds) + 1
-        return (of_words + of_bigrams + values[_END_OF_TEXT]) / n_features
+        n_features = n_subwords + _BIGRAM_WEIGHT * np.diff(self.bigram_bounds) + 1
+        return (of_words + _BIGRAM_WEIGHT * of_bigrams + values[_END_OF_TEXT]) / n_features
 
     def bags(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, its distinct table rows and their shares in its average."""
@@ -83,7 +85,8 @@ class Features:
         bigram_lists = np.split(self.bigrams, self.bigram_bounds[1:-1])
         for ids, bigrams in zip(word_lists, bigram_lists, strict=True):
             subwords = self.subwords[ranges(self.subword_bounds[ids], sizes[ids])]
-            features = np.concatenate([subwords, bigrams, [_END_OF_TEXT]], dtype=np.int32)
+            weighted = bigrams.repeat(_BIGRAM_WEIGHT)
+            features = np.concatenate([subwords, weighted, [_END_OF_TEXT]], dtype=np.int32)
             rows, counts = np.unique(features, return_counts=True)
             yield rows, (counts / len(features)).astype(np.float32)
 
