@@ -20,7 +20,9 @@ def brute_force(text):
 
 
 def test_statistics_equal_brute_force(spark):
-    texts = ["a a a a", "a b c A b c", "x\n \nx\n \nx \nx\r\nx", "<a>|#é", "a b", "c a b c", long_text()]
+    texts = [
+        "a a a a", "a b c A b c", "x\n \nx\n \nx \nx\r\nx", "<a>|#é", "a b", "c a b c", long_text()
+    ]
     rows = [*odd_rows(), *enumerate(texts)]
     found = bag(text_statistics(frame(spark, rows)), "doc_id", *STATISTICS[:5])
     assert found == Counter((doc_id, *brute_force(text)) for doc_id, text in rows)
@@ -37,7 +39,9 @@ def test_equal_points_score_a_half():
 
 
 def test_the_threshold_lies_midway_between_good_and_bad(spark):
-    scored = spark.createDataFrame([(1, 0.25), (2, 0.75), (3, 0.3)], "doc_id long, anomaly_score double")
+    scored = spark.createDataFrame(
+        [(1, 0.25), (2, 0.75), (3, 0.3)], "doc_id long, anomaly_score double"
+    )
     labels = frame(spark, [(1, 1), (2, 0), (2, 0), (3, None), (None, 0)], LABELS)
     assert abs(calibrate(scored, labels, 0.9) - 0.5) < 0.01
     assert calibrate(scored, labels.where("label = 1"), 0.9) == 0.9
@@ -48,7 +52,9 @@ def test_unlabelled_junk_goes_and_prose_stays(spark):
         # Every twentieth text is spoiled on purpose.
         return prose(number, 80).replace(" ", "$$$ " if number % 20 == 0 else " ")
 
-    limits = [(1_000, prose(1, 49)), (1_001, prose(1, 50)), (1_002, prose(1, 30) + " " + prose(1, 30))]
+    limits = [
+        (1_000, prose(1, 49)), (1_001, prose(1, 50)), (1_002, prose(1, 30) + " " + prose(1, 30))
+    ]
     rows = [*((n, text(n)) for n in range(400)), *limits, *odd_rows()]
     labels = frame(spark, [(n, int(n % 20 > 0)) for n in range(200)], LABELS)
     judged = apply_rules(frame(spark, rows), labels).collect()
@@ -64,4 +70,6 @@ def test_empty_tables(spark):
     assert apply_rules(frame(spark, []), no_labels).count() == 0
     judged = apply_rules(frame(spark, [(1, prose(1, 60)), (2, None)]), no_labels)
     threshold = Rules().default_threshold
-    assert bag(judged, "doc_id", "kept", "threshold") == {(1, True, threshold): 1, (2, False, threshold): 1}
+    assert bag(judged, "doc_id", "kept", "threshold") == {
+        (1, True, threshold): 1, (2, False, threshold): 1
+    }

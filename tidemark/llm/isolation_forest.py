@@ -1,4 +1,8 @@
-"""An isolation forest (Liu, Ting and Zhou, 2008): unusual points need few random splits."""
+"""An isolation forest (Liu, Ting and Zhou, 2008): unusual points need few random splits.
+
+A split picks its feature in proportion to the feature's range (Guha et al., 2016). A point that is
+rare in some feature but differs by very little thus stays ordinary. Features need like scales.
+"""
 
 from __future__ import annotations
 
@@ -45,23 +49,26 @@ class IsolationForest:
 
     def scores(self, points: np.ndarray) -> np.ndarray:
         """Anomaly scores from 0 to 1. Ordinary points get about 0.5 or less."""
+        if self.sample_size < 2:
+            return np.full(len(points), 0.5)
         rows, total = np.arange(len(points)), np.zeros(len(points))
-        for features, cuts, lengths in zip(self.features, self.cuts, self.path_lengths, strict=True):
+        trees = zip(self.features, self.cuts, self.path_lengths, strict=True)
+        for features, cuts, lengths in trees:
             nodes = np.ones(len(points), np.intp)
             for _ in range(self.depth):
                 nodes = 2 * nodes + (points[rows, features[nodes]] > cuts[nodes])
             total += lengths[nodes]
-        return 2 ** (-total / len(self.cuts) / max(expected_path_length(self.sample_size), 1))
+        return 2 ** (-total / len(self.cuts) / expected_path_length(self.sample_size))
 
     def _split(self, tree: int, node: int, points: np.ndarray, random: np.random.Generator) -> None:
         level = node.bit_length() - 1
         lows, highs = points.min(axis=0, initial=np.inf), points.max(axis=0, initial=-np.inf)
-        varying = np.flatnonzero(lows < highs)
-        if level == self.depth or not len(varying):
+        ranges = np.maximum(highs - lows, 0)
+        if level == self.depth or not ranges.any():
             bottom = node << (self.depth - level)
             self.path_lengths[tree, bottom] = level + expected_path_length(len(points))
             return
-        feature = self.features[tree, node] = varying[random.integers(len(varying))]
+        feature = self.features[tree, node] = random.choice(len(ranges), p=ranges / ranges.sum())
         cut = self.cuts[tree, node] = random.uniform(lows[feature], highs[feature])
         right = points[:, feature] > cut
         self._split(tree, 2 * node, points[~right], random)

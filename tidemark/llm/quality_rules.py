@@ -29,10 +29,10 @@ STATISTICS = (
     "n_symbol_words",
 )
 
-# What the forest sees, as numerator and denominator. Ratios keep mere length from being unusual.
+# What the forest sees: ratios, so that mere length is not unusual, each mostly between 0 and 1.
 # Repeated lines already show as repeated words, and would otherwise count twice.
 _RATIOS = (
-    ("word_chars", "n_words"),
+    ("word_chars", "10 * n_words"),
     ("n_symbols", "word_chars"),
     ("n_symbol_words", "n_words"),
     ("n_punctuation", "word_chars"),
@@ -48,13 +48,14 @@ _SCORE_BINS = 1024
 class Rules:
     """The fixed limits and the shape of the forest.
 
+    Junk comes in crowds of similar texts, which would shield each other in a larger sample.
     ``default_threshold`` holds where the labelled rows do not include both good and bad ones.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    trees: int = 100
-    sample_size: int = 256
+    trees: int = 200
+    sample_size: int = 64
     default_threshold: float = 0.65
     seed: int = 0
 
@@ -100,7 +101,7 @@ def apply_rules(docs: DataFrame, labels: DataFrame, rules: Rules | None = None)
 def calibrate(scored: DataFrame, labels: DataFrame, default: float) -> float:
     """The ``anomaly_score`` from which to reject so that the fewest labelled rows are misjudged.
 
-    All labelled rows count, through a histogram. Of equally good thresholds the middle one is taken.
+    All labelled rows count, through a histogram. Of equally good thresholds the middle one wins.
     """
     known = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)").distinct()
     score_bin = F.floor(F.col("anomaly_score") * _SCORE_BINS)
@@ -124,7 +125,7 @@ def _grow_forest(measured: DataFrame, rules: Rules) -> IsolationForest:
 
 
 def _point() -> Column:
-    return F.array(*(F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in _RATIOS))
+    return F.array(*(F.expr(f"{part} / greatest({whole}, 1)") for part, whole in _RATIOS))
 
 
 def _matrix(points: pa.Array) -> np.ndarray:
