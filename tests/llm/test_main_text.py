@@ -22,13 +22,15 @@ TEXT = f"Title\n{ONE}\n{TWO}\nEnd."
         f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Hosted by <a href=x>us</a></table>",
         f"<header><h1>Site</h1></header><main>{STORY}</main><aside><p>{OTHER}</aside>",
         f"<div>{STORY}</div><div id='readerComments'><p>{OTHER}</p><p>{OTHER}</p></div>",
-        f"<div class='cookie-notice'>{OTHER}</div><article>{STORY}<div class=ad>Buy</div></article>",
-        f"<div>{TWO}</div><article><header><h1>Title</h1></header><div>{STORY[14:]}</div></article>",
+        f"<div class=cookie-bar>{OTHER}</div><article>{STORY}<div class=ad>Buy</div></article>",
+        f"<p>{TWO}</p><article><header><h1>Title</h1></header><div>{STORY[14:]}</div></article>",
         f"<form><div class='has-sidebar'><nav>{LINKS}</nav><div>{STORY}</div></div></form>",
         f"<article>{STORY}<ul>{LINKS}</ul><form><p>Your name</p></form><p hidden>No</p></article>",
         f"<title>No</title><style>p{{}}</style><script>a='</p>'</script><!-- no -->{STORY}",
+        f"<div><p>{TWO}</div><div><h1>Title</h1><div>{STORY[14:]}</div></div><div>{TWO}</div>",
+        f"<div>{STORY}</div><div><h3>2 Comments</h3><p>{OTHER}</p><p>{OTHER}</p></div>",
     ],
-    ids=["divs", "table", "landmarks", "comments", "ads", "title", "wrapper", "inner", "bare"],
+    ids="divs table landmarks comments ads title wrapper inner bare notices headed".split(),
 )
 def test_only_the_article_is_left(html):
     assert main_text(html) == TEXT
@@ -59,7 +61,9 @@ def test_very_deep_nesting():
 
 
 @settings(derandomize=True, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- &# p li td a nav svg x / = ' ;".split() + [" "])))
+@given(
+    st.lists(st.sampled_from("< > </ <! <![ <!-- &# p li td a nav svg x / = ' ;".split() + [" "]))
+)
 def test_no_soup_of_tags_is_an_error(parts):
     text = main_text("".join(parts))
     assert text == text.strip()
@@ -72,7 +76,9 @@ def test_the_composite_density_is_the_published_formula():
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    rows = [(1, "u", None), (None, None, ""), (2, "u", STORY), (2, "u", STORY), (3, "u", long_text())]
+    rows = [
+        (1, "u", None), (None, None, ""), (2, "u", STORY), (2, "u", STORY), (3, "u", long_text())
+    ]
     texts = ["", "", TEXT, TEXT, long_text()]
     assert bag(extract_main_text(frame(spark, rows, PAGES))) == Counter(
         (*row[:2], text, len(text)) for row, text in zip(rows, texts, strict=True)

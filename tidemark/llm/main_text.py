@@ -16,18 +16,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidemark.llm.blocks import map_blocks, text_of
-from tidemark.llm.dom import BLOCKS, Element, parse
+from tidemark.llm.dom import BLOCKS, HEADINGS, Element, parse
 
 # Density cannot tell a long comment or notice from an article, so a page's own labels are heeded:
 # these tags, and these words in a class, id or role.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sidebar social
-    sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright foot footer gdpr header
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
+    replies reply share side sidebar signup social sponsor sponsored subscribe topbar
+    widget""".split()
 )
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# How the heading over reader comments reads in some common languages.
+_COMMENTS_HEADING = re.compile(
+    r"(?i)[\W\d]*(reader )?(comments?|kommentare|comm?enta(ire|rio)s)[\W\d]*"
+)
 _LINK_LIST_SHARE = 0.8
 
 
@@ -51,7 +56,7 @@ def extract_main_text(pages: DataFrame, *, keep: Sequence[str] = ("page_id", "ur
     """Reduce each whole ``html`` to its article, as ``text`` with ``n_chars`` code points.
 
     Blocks are joined by one line feed, and white space within one becomes a single space. A null or
-    empty page, or one without content, gives an empty text. Broken markup is read as far as it goes.
+    empty page, or one without content, gives an empty text. Broken markup is tolerated.
     Every row gives one row, repeated ones too, and nothing is shuffled.
     """
 
@@ -119,6 +124,8 @@ def _is_furniture(element: Element, own: Measures, page_chars: int) -> bool:
     labels = " ".join(element.attributes.get(name) or "" for name in ("class", "id", "role"))
     words = {word.lower() for word in _LABEL_WORD.findall(labels)} & _FURNITURE_WORDS
     words |= {element.tag} & _FURNITURE_TAGS
+    if _is_headed_comments(element):
+        words.add("comments")
     if not words:
         return False
     wraps_page = own.has_title and own.has_paragraph and 2 * own.chars > page_chars
@@ -126,6 +133,14 @@ def _is_furniture(element: Element, own: Measures, page_chars: int) -> bool:
     return not (heads_article or wraps_page and element.tag != "header")
 
 
+def _is_headed_comments(element: Element) -> bool:
+    first = next((child for child in element.children if isinstance(child, Element)), None)
+    if first is None or first.tag not in HEADINGS:
+        return False
+    heading = "".join(child for child in first.children if isinstance(child, str))
+    return _COMMENTS_HEADING.fullmatch(heading) is not None
+
+
 def _select(elements: Sequence[Element], measures: dict[Element, Measures]) -> set[Element]:
     """The roots of the content. Of equal sums, the first in the page wins."""
 
@@ -140,15 +155,25 @@ def _select(elements: Sequence[Element], measures: dict[Element, Measures]) -> s
     heart = densest[elements[0]]
     threshold = min(measures[element].density for element in _path_to_body(heart))
 
-    content, pending = set(), [elements[0]]
+    content, pending = {heart}, [elements[0]]
     while pending:
         element = pending.pop()
-        if measures[element].density >= threshold:
+        if measures[element].density >= threshold and measures[element].has_blocks:
             content.add(densest[element])
             pending += [child for child in element.children if isinstance(child, Element)]
-    # A page that marks out the article around its heart has said where the content begins and ends.
-    article = _article_around(heart)
-    return {article} if article else content
+    # A page that marks out the article around its heart has said where the content ends.
+    if article := _article_around(heart):
+        return {article}
+    # Elsewhere a lone dense block is a notice or an advert, unless it is the heart's headline.
+    content = {part for part in content if part is heart or _count_blocks(part) > 1}
+    if not measures[heart].has_title:
+        earlier = elements[: elements.index(heart)]
+        content.update([element for element in earlier if element.tag == "h1"][-1:])
+    return content
+
+
+def _count_blocks(element: Element) -> int:
+    return sum(isinstance(child, Element) and child.tag in BLOCKS for child in element.children)
 
 
 def _blocks(
