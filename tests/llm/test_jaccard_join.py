@@ -47,7 +47,8 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
     assert groups_of(spark, rows, Similarity()) == brute_force(rows, Similarity())
 
 
-def test_a_dense_corpus_in_many_shards_equals_brute_force(spark):
+def test_a_dense_corpus_in_many_shards_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_POSTINGS_PER_PIECE", 5)
     dice = random.Random(5)
     rows = [(n, " ".join(dice.sample("abcdefghijklmnop", dice.randint(3, 7)))) for n in range(150)]
     similarity = Similarity(width=1, threshold=Fraction(2, 3))
@@ -71,6 +72,13 @@ def test_a_large_group_takes_few_comparisons_and_none_twice(spark, monkeypatch):
     assert max(compared.values()) == 1 and len(compared) < 10 * len(near)
 
 
+def test_the_pairs_are_all_links_between_different_texts_and_the_copies_of_each(spark):
+    texts = ["a b c d", "a b c e", "a b c f", "a b g h", "a b c d", "a b c d", None, None]
+    docs = frame(spark, [*enumerate(texts), (None, "b g h")])
+    pairs = jaccard_join.similar_pairs(docs, Similarity(width=1, threshold=Fraction(3, 5)))
+    assert bag(pairs) == Counter([(0, 1), (0, 2), (1, 2), (0, 4), (0, 5), (3, None)])
+
+
 def test_an_empty_table(spark):
     assert not groups_of(spark, [], Similarity())
 
@@ -86,11 +94,14 @@ def test_the_suffix_filter_never_refuses_a_link(left, right, token):
     left, right = left | {token}, right | {token}
     common, arrays = len(left & right), [np.array(sorted(side)) for side in (left, right)]
     assert overlap_bound(*arrays, 3) >= common
-    assert overlap_reaches(*arrays, token, common) and not overlap_reaches(*arrays, token, common + 1)
+    assert overlap_reaches(*arrays, token, common)
+    assert not overlap_reaches(*arrays, token, common + 1)
 
 
 def test_components_of_a_shuffled_path_and_a_star_without_broadcasts(spark, as_if_huge):
     path = random.Random(1).sample(range(100, 112), 12)
     edges = [*itertools.pairwise(path), *((60, leaf) for leaf in range(60)), (200, 200)]
     roots = connected_components(spark.createDataFrame(edges, "a long, b long"))
-    assert bag(roots) == Counter([*((n, 0) for n in range(1, 61)), *((n, 100) for n in range(101, 112))])
+    assert bag(roots) == Counter(
+        [*((n, 0) for n in range(1, 61)), *((n, 100) for n in range(101, 112))]
+    )

@@ -27,7 +27,7 @@ from tidemark.llm.arrays import bounds_of, cut_by_weight, list_array
 from tidemark.llm.blocks import BLOCK_BYTES, arrow_schema, row_weights
 from tidemark.llm.components import connected_components, follow, relabel
 from tidemark.llm.frequencies import Buckets, SharedCounts, count_shared
-from tidemark.llm.shards import SHARD_BYTES, Shard, ShardedCorpus
+from tidemark.llm.shards import Shard, ShardedCorpus
 from tidemark.llm.shingles import overlap_reaches, shingle_sets, tokens_of
 from tidemark.operators.skew import lookup
 
@@ -37,6 +37,8 @@ _SHINGLES_PER_BUCKET = 1 << 20
 # as long as the last try brought that number down to this share.
 _AFFORDABLE_PAIRS = 16
 _WORTHWHILE_SHARE = 0.75
+# In the full join, a token's postings are spread over tasks in pieces of this many.
+_POSTINGS_PER_PIECE = 1_000
 _VERDICTS = "a long, b long, linked boolean"
 
 
@@ -48,8 +50,10 @@ class Similarity:
     threshold: Fraction = Fraction(4, 5)
 
     def __post_init__(self) -> None:
-        if self.width < 1 or not isinstance(self.threshold, Fraction) or not 0 < self.threshold <= 1:
-            raise ValueError("width must be positive, and threshold a Fraction above 0 and up to 1")
+        if self.width < 1:
+            raise ValueError("width must be positive")
+        if not (isinstance(self.threshold, Fraction) and 0 < self.threshold <= 1):
+            raise ValueError("threshold must be a Fraction above 0 and up to 1")
 
     def required_overlap(self, total_size: int) -> int:
         """How many shingles two sets must share, given the sum of their sizes."""
@@ -67,7 +71,7 @@ class Similarity:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity | None = None, *, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, similarity: Similarity | None = None, *, shard_bytes: int | None = None
 ) -> DataFrame:
     """Group the rows of an integer ``doc_id`` and a ``text`` by chains of links.
 
@@ -95,6 +99,29 @@ def drop_near_duplicates(
     return corpus.without(_groups(corpus, similarity or Similarity()).where("NOT is_first"))
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
+    """Every link between different texts as ``first_id, second_id``, the smaller id first.
+
+    A text stands under its smallest id, and each of its other rows is paired with that alone. The
+    result still grows with the square of a group of near copies, as the groups themselves do not.
+    Odd rows are treated as in `near_duplicate_groups`, with a null id sorting last.
+    """
+    similarity = similarity or Similarity()
+    corpus = ShardedCorpus.write(docs).with_copies_marked()
+    records = materialize(_records(corpus, similarity), "shingles")
+    sharing = records.where(F.size("tokens") > 0)
+    postings = _prefix_postings(sharing, similarity)
+    postings = _with_hubs(postings, _open_tokens(postings, attempt=0))
+    candidates = _candidates(_all_meetings(postings, similarity), similarity)
+    links = _verify(candidates, sharing, similarity).where("linked").select("a", "b")
+    links = materialize(links.union(corpus.copies.select("original", "row_id")), "links")
+    for end, other_end in ("ab", "ba"):
+        ids = records.where("size > 0").selectExpr(f"row_id AS {end}", f"doc_id AS {end}_id")
+        links = lookup(links, ids, [end], spread_by=[other_end], how="inner")
+    ids = F.array_sort(F.array("a_id", "b_id"))
+    return links.select(ids[0].alias("first_id"), ids[1].alias("second_id"))
+
+
 def _groups(corpus: ShardedCorpus, similarity: Similarity) -> DataFrame:
     corpus = corpus.with_copies_marked()
     records = materialize(_records(corpus, similarity), "shingles")
@@ -161,24 +188,16 @@ def _link(records: DataFrame, similarity: Similarity) -> DataFrame:
     refuted = records.selectExpr("row_id AS a", "row_id AS b").limit(0)
     previous_pairs = math.inf
     for attempt in itertools.count():
-        tokens = materialize(_open_tokens(postings, attempt), "tokens")
+        tokens = _open_tokens(postings, attempt)
         n_pairs, n_postings = tokens.agg(F.sum("pairs"), F.sum("postings")).first()
         if not n_postings:
             return roots
-        with_hubs = lookup(
-            postings,
-            tokens.select("token", "hub"),
-            ["token"],
-            spread_by=["row_id"],
-            how="inner",
-        )
-        with_hubs = materialize(with_hubs, "postings")
-        postings = with_hubs.drop("hub")
+        with_hubs = _with_hubs(postings, tokens)
         is_last = attempt > 0 and not (
             _AFFORDABLE_PAIRS * n_postings < n_pairs <= _WORTHWHILE_SHARE * previous_pairs
         )
         if is_last:
-            meetings = _all_meetings(postings, similarity)
+            meetings = _all_meetings(with_hubs, similarity)
         else:
             meetings = with_hubs.select("token", F.col("hub").alias("x"), _record().alias("y"))
         pairs = _candidates(meetings, similarity).join(refuted, ["a", "b"], "left_anti")
@@ -189,7 +208,8 @@ def _link(records: DataFrame, similarity: Similarity) -> DataFrame:
         if is_last:
             return roots
         refuted = refuted.union(verdicts.where("NOT linked").select("a", "b"))
-        postings, previous_pairs = relabel(postings, "component", merged), n_pairs
+        postings = relabel(with_hubs.select(*postings.columns), "component", merged)
+        previous_pairs = n_pairs
 
 
 def _prefix_postings(records: DataFrame, similarity: Similarity) -> DataFrame:
@@ -228,22 +248,41 @@ def _open_tokens(postings: DataFrame, attempt: int) -> DataFrame:
         F.sum("n").alias("postings"),
         ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs"),
     )
-    return tokens.where("components > 1")
+    return materialize(tokens.where("components > 1"), "tokens")
+
+
+def _with_hubs(postings: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The postings of these tokens, with the token's ``hub`` and its number of ``pieces``."""
+    partitions = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = F.least(F.ceil(F.col("postings") / _POSTINGS_PER_PIECE), F.lit(partitions))
+    described = tokens.select("token", "hub", pieces.alias("pieces"))
+    joined = lookup(postings, described, ["token"], spread_by=["row_id"], how="inner")
+    return materialize(joined, "postings")
 
 
 def _all_meetings(postings: DataFrame, similarity: Similarity) -> DataFrame:
     """Records ``x`` and ``y`` of different components with a common prefix ``token``.
 
     A posting first meets a summary of each other component, and its members only if the most
-    favourable of them could pass the filters. Members of one component never meet.
+    favourable of them could pass the filters. Members of one component never meet. Both joins are
+    salted by the piece of a frequent token that a posting belongs to.
     """
-    summaries = postings.groupBy("token", F.col("component").alias("other")).agg(
-        F.min("size").alias("least_size"), F.max("rest").alias("most_rest")
+    salted = postings.withColumn("piece", F.pmod(F.hash("row_id"), "pieces"))
+    other = F.col("component").alias("other")
+    summaries = salted.groupBy("token", other).agg(
+        F.min("size").alias("least_size"),
+        F.max("rest").alias("most_rest"),
+        F.collect_set("piece").alias("homes"),
+        F.explode(F.sequence(F.lit(0), F.max("pieces") - 1)).alias("piece"),
     )
     hopeful = similarity.can_link(F.least("rest", "most_rest"), F.col("size") + F.col("least_size"))
-    visits = postings.join(summaries, "token").where((F.col("component") > F.col("other")) & hopeful)
-    members = postings.select("token", F.col("component").alias("other"), _record().alias("y"))
-    return visits.select("token", "other", _record().alias("x")).join(members, ["token", "other"])
+    visits = (
+        salted.join(summaries, ["token", "piece"])
+        .where((F.col("component") > F.col("other")) & hopeful)
+        .select("token", "other", F.explode("homes").alias("piece"), _record().alias("x"))
+    )
+    members = salted.select("token", other, "piece", _record().alias("y"))
+    return visits.join(members, ["token", "other", "piece"])
 
 
 def _candidates(meetings: DataFrame, similarity: Similarity) -> DataFrame:
@@ -269,8 +308,8 @@ def _verify(pairs: DataFrame, records: DataFrame, similarity: Similarity) -> Dat
     schema = arrow_schema(_VERDICTS)
 
     def compare(residents: pa.Table, guests: pa.Table) -> pa.Table:
-        sets = zip(residents["size"].to_pylist(), residents["tokens"].to_numpy(), strict=True)
-        at_home = dict(zip(residents["row_id"].to_pylist(), sets, strict=True))
+        sets = zip(residents["n"].to_pylist(), residents["shared"].to_numpy(), strict=True)
+        at_home = dict(zip(residents["b"].to_pylist(), sets, strict=True))
         verdicts = []
         described = guests.select(["a", "size", "partners"]).to_pylist()
         for guest, tokens in zip(described, guests["tokens"].to_numpy(), strict=True):
@@ -281,8 +320,8 @@ def _verify(pairs: DataFrame, records: DataFrame, similarity: Similarity) -> Dat
                 verdicts.append({"a": guest["a"], "b": partner["b"], "linked": linked})
         return pa.Table.from_pylist(verdicts, schema)
 
-    trips = pairs.groupBy("a", "shard").agg(F.collect_list(F.struct("b", "token")).alias("partners"))
-    guests = trips.join(records.selectExpr("row_id AS a", "size", "tokens"), "a")
-    residents = records.select("shard", "row_id", "size", "tokens")
-    residents = residents.toDF(*residents.columns)
-    return residents.groupBy("shard").cogroup(guests.groupBy("shard")).applyInArrow(compare, _VERDICTS)
+    partners = F.collect_list(F.struct("b", "token")).alias("partners")
+    trips = pairs.groupBy("a", "shard").agg(partners)
+    guests = trips.join(records.selectExpr("row_id AS a", "size", "tokens"), "a").groupBy("shard")
+    residents = records.selectExpr("shard AS home", "row_id AS b", "size AS n", "tokens AS shared")
+    return residents.groupBy("home").cogroup(guests).applyInArrow(compare, _VERDICTS)

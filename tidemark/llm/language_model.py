@@ -21,7 +21,7 @@ from tidemark.files.scratch import materialize
 from tidemark.llm.arrays import binary_array, mix
 from tidemark.llm.blocks import broadcast, reduce_blocks
 from tidemark.llm.hmm import HiddenMarkovModel, split_counts
-from tidemark.llm.shards import SHARD_BYTES, Shard, ShardedCorpus
+from tidemark.llm.shards import Shard, ShardedCorpus
 from tidemark.llm.texts import Texts, Words
 
 # Added to the count of every known word, and of the one outcome that stands for all unknown words.
@@ -32,6 +32,8 @@ _ENDING_BYTES = 3
 # Each state keeps this share of the unigram distribution, so that none rules a symbol out.
 _UNIGRAM_SHARE = 0.01
 _SUMMING_TASKS = 8
+# Larger blocks repeat fewer words between them.
+_COUNTING_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ def train(docs: DataFrame, settings: Settings | None = None) -> LanguageModel:
     """
     settings = settings or Settings()
     texts = docs.select(F.col("text").cast("string"))
-    counted = reduce_blocks(texts, _count_words, "word binary, count long", SHARD_BYTES)
+    counted = reduce_blocks(texts, _count_words, "word binary, count long", _COUNTING_BYTES)
     vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "words")
     frequent = vocabulary.orderBy(F.desc("count"), "word").limit(settings.frequent_words)
     alphabet = Alphabet(frequent.toArrow()["word"].combine_chunks().cast(pa.binary()))
@@ -115,7 +117,7 @@ def score(
     model: LanguageModel,
     *,
     keep: Sequence[str] = ("doc_id",),
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
 ) -> DataFrame:
     """Score each row of ``doc_id`` and ``text``, repeated ones too. A null text is just its end.
 
@@ -175,9 +177,11 @@ def _count_words(column: pa.Array) -> list:
 
 def _symbol_totals(vocabulary: DataFrame, alphabet: Alphabet) -> np.ndarray:
     """For each symbol, the number of its tokens and of its distinct words."""
-    spelled = reduce_blocks(
-        vocabulary, lambda words, counts: [alphabet.symbols(words), counts], "symbol long, count long"
-    )
+
+    def spell(words: pa.Array, counts: pa.Array) -> list:
+        return [alphabet.symbols(words), counts]
+
+    spelled = reduce_blocks(vocabulary, spell, "symbol long, count long")
     totals = np.zeros((2, len(alphabet)), np.int64)
     for symbol, *sums in spelled.groupBy("symbol").agg(F.sum("count"), F.count("*")).collect():
         totals[:, symbol] = sums

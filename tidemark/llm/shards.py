@@ -25,10 +25,10 @@ from tidemark.functions.columns import quoted
 from tidemark.llm.blocks import ROW_BYTES, arrow_schema, record_batch, row_weights
 from tidemark.operators.skew import lookup
 
-SHARD_BYTES = 8 << 20
 # A row without an id comes after all others.
 LAST_ID = np.iinfo(np.int64).max
 _MAX_BUCKETS = 100_000
+_MIB = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class Shard:
 
 @dataclass(frozen=True)
 class ShardedCorpus:
-    """The stored ``rows``: ``shard``, a unique ``row_id``, ``doc_id``, ``text`` and kept columns."""
+    """The stored ``rows``: ``shard``, a unique ``row_id``, ``doc_id``, ``text``, kept columns."""
 
     rows: DataFrame
     n_bytes: int
@@ -57,9 +57,13 @@ class ShardedCorpus:
 
     @classmethod
     def write(
-        cls, docs: DataFrame, keep: Sequence[str] = (), shard_bytes: int = SHARD_BYTES
+        cls, docs: DataFrame, keep: Sequence[str] = (), shard_bytes: int | None = None
     ) -> ShardedCorpus:
-        """Let each task cut its own rows into shards and store them."""
+        """Let each task cut its own rows into shards and store them.
+
+        By default shards have 8 MiB, less if cores would otherwise idle, and up to 64 MiB if there
+        would be more than a million of them.
+        """
         spark = docs.sparkSession
         stored = {name: name if name == "text" else f"kept_{n}" for n, name in enumerate(keep)}
         rows = docs.select(
@@ -69,6 +73,10 @@ class ShardedCorpus:
         )
         weight = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
         n_bytes = rows.agg(F.sum(weight)).first()[0] or 0
+        if shard_bytes is None:
+            for_each_core = n_bytes // (2 * spark.sparkContext.defaultParallelism)
+            usual = min(max(for_each_core, _MIB), 8 * _MIB)
+            shard_bytes = max(usual, min(n_bytes // 1_000_000, 64 * _MIB))
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard, room = 0, 0
@@ -84,7 +92,8 @@ class ShardedCorpus:
 
         rows = rows.withColumn("row_id", F.monotonically_increasing_id())
         rows = rows.mapInArrow(assign, rows.schema.toNullable().add("shard", "long"))
-        table, path = f"tidemark_shards_{uuid.uuid4().hex}", scratch_folder(spark, "shards") / "rows"
+        table = f"tidemark_shards_{uuid.uuid4().hex}"
+        path = scratch_folder(spark, "shards") / "rows"
         buckets = min(max(1, math.ceil(n_bytes / shard_bytes)), _MAX_BUCKETS)
         writer = exact_writer(rows).bucketBy(buckets, "shard")
         writer.saveAsTable(table, format="parquet", path=str(path), compression="zstd")

@@ -29,7 +29,7 @@ from tidemark.llm.arrays import (
 )
 from tidemark.llm.blocks import arrow_schema, record_batch
 from tidemark.llm.frequencies import Buckets, SharedCounts, count_shared, pack, senders, unpack
-from tidemark.llm.shards import LAST_ID, SHARD_BYTES, Shard, ShardedCorpus
+from tidemark.llm.shards import LAST_ID, Shard, ShardedCorpus
 from tidemark.llm.suffix_sort import sort_suffixes
 from tidemark.llm.texts import SPANS, Texts
 from tidemark.operators.skew import lookup
@@ -45,7 +45,7 @@ def remove_repeats(
     length: int = 50,
     keep: Sequence[str] = ("doc_id",),
     hot_documents: int = 100_000,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
 ) -> DataFrame:
     """Remove every byte covered by ``length`` bytes that a smaller ``doc_id`` has too.
 
@@ -75,7 +75,8 @@ def remove_repeats(
         n_bytes = np.diff(texts.bounds)
         copies = np.flatnonzero(shard.is_copy & (n_bytes >= length))
         starts, ends = (shard.notes[name].combine_chunks().flatten() for name in ("starts", "ends"))
-        starts, ends = np.append(starts, texts.bounds[copies]), np.append(ends, texts.bounds[copies + 1])
+        starts = np.append(starts, texts.bounds[copies])
+        ends = np.append(ends, texts.bounds[copies + 1])
         owners, starts, ends = merge_spans(starts, ends, texts.bounds)
         n_removed = np.bincount(owners, ends - starts, len(texts)).astype(np.int64)
         return [n_bytes, n_removed, texts.spans_column(starts, ends), texts.without(starts, ends)]
@@ -148,8 +149,8 @@ def _repeated_stretches(suffixes: np.ndarray, window: Window) -> tuple[np.ndarra
     by_slot = np.argsort(suffixes["slot"])
     bounds = np.append(np.flatnonzero(run_heads(suffixes["slot"][by_slot])), len(suffixes))
     for first, last in cut_by_weight(np.diff(bounds), _SUFFIXES_PER_SORT):
-        rows, groups = by_slot[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
-        part = suffixes.take(rows)
+        rows = by_slot[bounds[first] : bounds[last]]
+        part, groups = suffixes.take(rows), bounds[first : last + 1] - bounds[first]
         doc_ids, before, after = (part[name].copy() for name in ("doc_id", "before", "after"))
         backwards = sort_suffixes(part["bytes"][:, : window.lead][:, ::-1].copy(), groups)
         forwards = sort_suffixes(part["bytes"][:, window.lead :].copy(), groups)
@@ -194,7 +195,9 @@ def _hot_removals(
     windows = materialize(windows, "windows")
     earliest = windows.groupBy("content").agg(F.min("doc_id").alias("first_id"))
     earliest = materialize(earliest, "windows")
-    paired = lookup(windows, earliest, ["content"], spread_by=["shard", "doc_id"], likely_small=True)
+    paired = lookup(
+        windows, earliest, ["content"], spread_by=["shard", "doc_id"], likely_small=True
+    )
     ends = F.transform("starts", lambda start: start + window.length)
     return paired.where("doc_id > first_id").select("shard", "starts", ends.alias("ends"))
 
@@ -209,7 +212,9 @@ class _Occurrences:
         bounds = np.arange(len(records) + 1) * records.itemsize
         ids = dense_ids(binary_array(bounds, records.view(np.uint8)))
         repeats, places = np.bincount(ids), places[np.argsort(ids, kind="stable")]
-        self._parts.append((records[_firsts(ids)], repeats.astype(np.int32), places.astype(np.int32)))
+        self._parts.append(
+            (records[_firsts(ids)], repeats.astype(np.int32), places.astype(np.int32))
+        )
 
     def joined(self) -> list[np.ndarray]:
         """The records, how many places each has, and those places."""
