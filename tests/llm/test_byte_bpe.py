@@ -13,6 +13,7 @@ from tests.llm.corpus import bag, frame, long_text, odd_rows, strings
 from tidemark.llm.byte_bpe import SPLIT_PATTERN, Tokenizer, decode, encode, read_ranks
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
+AWKWARD = " \n\t\0'sterdlm19é漢🙂▁<>|.\x1c\x85\xa0"
 
 
 @pytest.fixture(scope="module")
@@ -27,12 +28,14 @@ def tokenizer(ranks):
 
 @pytest.fixture(scope="module")
 def expected(ranks):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
-@given(st.text(" \n\t\0'sterdlm19é漢🙂▁<>|.\x1c\x85\xa0", max_size=40) | st.text(max_size=20).filter(str.isprintable))
+@given(st.text(AWKWARD, max_size=40) | st.text(max_size=20).filter(str.isprintable))
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(tokenizer, expected, text):
     ids = tokenizer.encode(strings([text]))
     assert ids.to_pylist() == [expected(text)]

@@ -19,7 +19,9 @@ SEQUENCES = st.lists(st.integers(1, 3), min_size=1, max_size=150)
 def test_the_index_locates_every_occurrence(symbols, repeats):
     symbols = symbols * repeats
     ended = [*symbols, 0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda i: ended[i:])
+    assert suffix_array(np.array(ended)).tolist() == sorted(
+        range(len(ended)), key=lambda i: ended[i:]
+    )
     index, phrase = FMIndex(np.array(symbols), sample_step=5), symbols[-3:]
     [first], [count] = index.search(np.array([phrase]))
     places = [i for i in range(len(symbols)) if symbols[i : i + len(phrase)] == phrase]

@@ -46,7 +46,8 @@ def test_a_long_sequence_neither_underflows_nor_feels_its_cuts():
     state, expected = chain.initial, 0
     for symbol in symbols:
         joint = state * chain.emissions[:, symbol]
-        state, expected = joint / joint.sum() @ chain.transitions, expected + math.log10(joint.sum())
+        state = joint / joint.sum() @ chain.transitions
+        expected += math.log10(joint.sum())
     assert chain.log10_likelihoods(symbols, bounds_of([5_000])) == pytest.approx([expected], 1e-12)
 
 

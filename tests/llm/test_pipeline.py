@@ -25,7 +25,8 @@ def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     labels = [(n, int(n < 40)) for n in range(60)]
     frame(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    frame(spark, [(1, PASSAGE)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = frame(spark, [(1, PASSAGE)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     frame(spark, [], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     return str(folder)
 
@@ -33,14 +34,15 @@ def folder(spark, tmp_path_factory):
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
     rows = [document(n, prose(n, 60) if n < 40 else junk(n)) for n in range(61)]
     rows += [document(100, prose(1, 60)), document(101, prose(2, 60) + " more"), rows[3]]
-    rows += [document(102, f"{prose(102, 60)} {PASSAGE}"), document(103, f"{prose(103, 60)} {ADDRESS}")]
+    rows += [
+        document(102, f"{prose(102, 60)} {PASSAGE}"), document(103, f"{prose(103, 60)} {ADDRESS}")
+    ]
     rows += [document(None, prose(104, 60)), document(105, None), document(106, "")]
     rows += [document(107, prose(107, 250_000))]
     docs, dropped = frame(spark, rows, DOCUMENTS), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, folder), name)
-        assert kept.schema.simpleString() == frame(spark, [], DOCUMENTS)[kept.columns].schema.simpleString()
-        assert tuple(kept.columns) == corpus_pipeline.COLUMNS
+        assert kept.dtypes == spark.createDataFrame([], DOCUMENTS).dtypes
         dropped.append(sorted(n for (n,) in (bag(docs, "doc_id") - bag(kept, "doc_id")).elements()))
         docs = frame(spark, kept.collect(), DOCUMENTS)
     assert dropped == [list(range(40, 61)), [3, 100, 101], [102], []]
@@ -55,4 +57,5 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
 
 def test_an_empty_table_goes_through_all_stages(spark, folder):
     tokens = corpus_pipeline.run(spark, folder)
-    assert tokens.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens"] and tokens.isEmpty()
+    assert tokens.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens"]
+    assert tokens.isEmpty()

@@ -28,8 +28,8 @@ def test_the_classifier_is_right_about_held_out_documents(spark, sample_dir):
 
 def test_the_rules_keep_good_documents_and_not_bad_ones(spark, sample_dir):
     labels = queries.quality_labels(spark, sample_dir)
-    judged = queries.quality_rules(spark, sample_dir).where("NOT base_failed").join(labels, "doc_id")
-    counts = bag(judged, "label", "kept")
+    judged = queries.quality_rules(spark, sample_dir).where("NOT base_failed")
+    counts = bag(judged.join(labels, "doc_id"), "label", "kept")
     assert counts[1, False] < 0.02 * counts[1, True] and counts[0, True] < 0.2 * counts[0, False]
 
 

@@ -15,7 +15,9 @@ from tidemark.llm.shards import ShardedCorpus
 from tidemark.llm.substring_dedup import remove_repeats
 from tidemark.llm.suffix_sort import sort_suffixes
 
-GROUPS = st.lists(st.lists(st.text("ab", min_size=6, max_size=6), min_size=1, max_size=20), min_size=1)
+GROUPS = st.lists(
+    st.lists(st.text("ab", min_size=6, max_size=6), min_size=1, max_size=20), min_size=1
+)
 
 
 @settings(deadline=None, derandomize=True)
@@ -59,16 +61,22 @@ def removed_from(spark, rows, **options):
 def test_odd_rows_and_the_edges_of_the_rule(spark):
     unique, long = "".join(chr(40 + n) for n in range(80)), prose(1, 120_000)
     rows = [*odd_rows(), (1, unique), (2, unique[:49]), (3, unique[30:]), (4, f"é{unique[5:56]}é")]
-    rows += [(5, "x" * 25), (6, "x" * 25), (7, "x" * 300), (8, "y" + "x" * 60), (9, prose(2, 20) * 3)]
+    rows += [
+        (5, "x" * 25), (6, "x" * 25), (7, "x" * 300), (8, "y" + "x" * 60), (9, prose(2, 20) * 3)
+    ]
     rows += [(11, long), (10, long[200_000:300_000]), (12, long[::-1][:99] + long[-70:])]
     assert removed_from(spark, rows) == brute_force(rows, 50)
 
 
-@pytest.mark.parametrize(("length", "hot_documents"), [(1, 100), (9, 100), (9, 4), (17, 2), (50, 1)])
+@pytest.mark.parametrize(
+    ("length", "hot_documents"), [(1, 100), (9, 100), (9, 4), (17, 2), (50, 1)]
+)
 def test_a_repetitive_corpus_in_many_shards_equals_brute_force(spark, length, hot_documents):
     dice = random.Random(length)
     parts = ["".join(dice.choices("abé\0", k=dice.randint(1, length))) for _ in range(6)]
-    rows = [(dice.randrange(60), "".join(dice.choices(parts, k=dice.randrange(9)))) for _ in range(70)]
+    rows = [
+        (dice.randrange(60), "".join(dice.choices(parts, k=dice.randrange(9)))) for _ in range(70)
+    ]
     found = removed_from(spark, rows, length=length, hot_documents=hot_documents, shard_bytes=2_500)
     assert found == brute_force(rows, length)
 

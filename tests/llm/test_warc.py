@@ -38,7 +38,8 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
     for (page_id, _, html), response in pages:
         payload = (html or "").encode()
         kind, stored = ("revisit", None) if response else ("response", payload)
-        expected[page_id, len(payload), hashlib.sha1(payload).hexdigest(), kind, response, stored] += 1
+        digest = hashlib.sha1(payload).hexdigest()
+        expected[page_id, len(payload), digest, kind, response, stored] += 1
     captures = read_archives(spark, str(tmp_path), payloads=True)
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
     assert bag(captures.where(F.col("captured_at") == DATE), *columns) == expected
@@ -85,8 +86,8 @@ def test_histories_are_ordered_across_runs_and_ranges(spark):
     hosts = ["hot"] * 6 + ["a", "hot2", "z"]
     seconds = [None, *range(-5, 30)]
     rows = [(dice.choice(hosts), dice.choice(seconds), f"f{n % 3}", n) for n in range(300)]
-    captures = frame(spark, rows, "url string, second long, file string, offset long").repartition(5)
-    captures = captures.withColumn("captured_at", F.timestamp_seconds("second"))
+    captures = frame(spark, rows, "url string, second long, file string, offset long")
+    captures = captures.repartition(5).withColumn("captured_at", F.timestamp_seconds("second"))
     index = index_captures(captures, range_rows=40).orderBy("position").collect()
     rows.sort(key=lambda row: (row[0], -99 if row[1] is None else row[1], *row[2:]))
     assert [(row.position, row.offset) for row in index] == list(enumerate(row[3] for row in rows))

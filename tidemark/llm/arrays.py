@@ -42,7 +42,7 @@ def dense_ids(values: np.ndarray | pa.Array) -> np.ndarray:
 
 
 def mix(hashes: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit integers one to one, so that any of their bits can serve as a hash."""
+    """Scramble unsigned 64-bit integers one to one, so that any part can serve as a hash."""
     hashes = (hashes ^ (hashes >> np.uint64(32))) * ODD_MULTIPLIER
     hashes = (hashes ^ (hashes >> np.uint64(29))) * ODD_MULTIPLIER
     return hashes ^ (hashes >> np.uint64(32))

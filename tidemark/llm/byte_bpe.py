@@ -24,7 +24,7 @@ from tidemark.llm.arrays import binary_array, bounds_of, list_array
 from tidemark.llm.blocks import broadcast, map_blocks, text_of
 from tidemark.llm.texts import Texts
 
-# Contractions, then runs of letters, digits or other marks with one leading space, then white space.
+# Contractions; runs of letters, digits or other marks with one leading space; white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bytes become U+0100 to U+01FF: letters, to which sentencepiece gives no special meaning.

@@ -21,7 +21,11 @@ from tidemark.llm.arrays import run_heads
 from tidemark.operators.skew import broadcast_if_small
 
 _ADDED = ("position", "url_key", "capture_number")
-_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?([^/?#]*?)(:\d+)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?\z"
+# Matches any text. Its groups are the host, port, path and query.
+_URL = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?"
+    r"([^/?#]*?)(:\d+)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?\z"
+)
 
 
 def url_key(url: Column) -> Column:
@@ -44,7 +48,7 @@ def url_key(url: Column) -> Column:
 
 
 def merge_runs[T](runs: Sequence[Iterable[T]]) -> Iterator[T]:
-    """Merge k sorted runs by a loser tree, with log k comparisons for each item; earlier runs win ties.
+    """Merge k sorted runs by a loser tree, stably and with log k comparisons for each item.
 
     Each inner node remembers the run that lost the match there. When the winner moves on to its
     next item, only the matches on its own way to the root are played again.

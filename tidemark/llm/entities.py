@@ -53,7 +53,7 @@ def _is_address(text: str) -> bool:
 
 @dataclass(frozen=True)
 class _Detector:
-    """The last group of ``pattern`` is the mention. It is tried only on texts that have the ``cue``."""
+    """In texts that have the ``cue``, the last matched group of ``pattern`` is a mention."""
 
     kind: str
     cue: str
@@ -94,7 +94,9 @@ class _NameDetector:
 
 # Where mentions overlap, the earlier detector wins.
 _DETECTORS = (
-    _Detector("email", "@", r"(?<![\w.%+-])[.%+-]*+(\w[\w.%+-]*+@(?:[\w-]++\.)+\p{L}{2,})", str.lower),
+    _Detector(
+        "email", "@", r"(?<![\w.%+-])[.%+-]*+(\w[\w.%+-]*+@(?:[\w-]++\.)+\p{L}{2,})", str.lower
+    ),
     _Detector("secret", KEY_PREFIX, rf"\b(?:{KEY_PREFIX})[A-Za-z0-9_-]{{15,}}[A-Za-z0-9]", str),
     _Detector(
         "secret",

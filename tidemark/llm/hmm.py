@@ -78,7 +78,7 @@ class HiddenMarkovModel:
     def _backward(
         self, lanes: _Lanes, emitted: np.ndarray, filtered: np.ndarray, exits: np.ndarray
     ) -> np.ndarray:
-        """Overwrite ``emitted`` with the scaled likelihood of what follows, given the next state."""
+        """Overwrite ``emitted`` with the scaled likelihood of the rest, given the next state."""
         for step, width in reversed(lanes.steps):
             ahead = exits[:, :width]
             here = self.transitions @ ahead
@@ -106,7 +106,8 @@ class HiddenMarkovModel:
     def _transfers(self, lanes: _Lanes, emitted: np.ndarray, chained: np.ndarray) -> np.ndarray:
         """For each of these lanes, the scaled weight of passing its piece from state to state."""
         n_states, onward = len(self.initial), self.transitions.T.copy()
-        products = np.repeat(np.eye(n_states, dtype=emitted.dtype)[:, :, None], len(chained), axis=2)
+        identity = np.eye(n_states, dtype=emitted.dtype)
+        products = np.repeat(identity[:, :, None], len(chained), axis=2)
         widths = np.searchsorted(chained, [width for _, width in lanes.steps])
         for (step, _), width in zip(lanes.steps, widths[widths > 0].tolist(), strict=False):
             joint = products[:, :, :width] * emitted[:, step].take(chained[:width], axis=1)[:, None]

@@ -25,10 +25,10 @@ class Script:
 SCRIPTS = {
     "LATIN": Script(
         given_names={
-            FEMALE: """alice amanda anna barbara camille carmen charlotte claire elizabeth emily emma
-                fatima hannah helga isabel jane jennifer jessica julia karen laura linda lisa lucía
-                margaret maria maría marie mary monika olivia patricia priya sarah sophie susan
-                ursula""".split(),
+            FEMALE: """alice amanda anna barbara camille carmen charlotte claire elizabeth emily
+                emma fatima hannah helga isabel jane jennifer jessica julia karen laura linda lisa
+                lucía margaret maria maría marie mary monika olivia patricia priya sarah sophie
+                susan ursula""".split(),
             MALE: """ahmed andrew antonio carlos charles daniel david françois george hans jacques
                 james javier john josé joseph juan jürgen klaus luis matthew michael miguel mohammed
                 paul pedro peter pierre rahul richard robert stefan steven thomas william
@@ -46,7 +46,8 @@ SCRIPTS = {
     "CYRILLIC": Script(
         given_names={
             FEMALE: "анна дарья екатерина елена ирина мария наталья ольга светлана татьяна".split(),
-            MALE: "александр алексей андрей владимир дмитрий иван михаил николай павел сергей".split(),
+            MALE: """александр алексей андрей владимир дмитрий иван михаил николай павел
+                сергей""".split(),
         },
         consonants="бвгдзклмнпрст",
         vowels="аеиоу",

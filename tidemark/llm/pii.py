@@ -27,7 +27,9 @@ _SCAN_BYTES = 8 << 20
 _MAX_ATTEMPTS_AT_ONCE = 64
 
 
-def replace_entities(docs: DataFrame, key: bytes, *, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def replace_entities(
+    docs: DataFrame, key: bytes, *, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Rewrite each whole ``text`` of a row with a ``doc_id``. Keep the ``key`` secret.
 
     Names, email and IP addresses, phone, card, bank account and social security numbers, passwords
@@ -47,19 +49,20 @@ def replace_entities(docs: DataFrame, key: bytes, *, keep: Sequence[str] = ("doc
         mentions, exceptions, ["kind", "value"], spread_by=["row"], how="inner", likely_small=True
     )
     listed = F.collect_set(F.struct("kind", "value", "surrogate")).alias("exceptions")
-    exceptions, _ = broadcast_if_small(materialize(exceptions.groupBy("row").agg(listed), "retries"))
+    by_row, _ = broadcast_if_small(materialize(exceptions.groupBy("row").agg(listed), "retries"))
 
     def compute(texts: pa.Array, exceptions: pa.Array) -> list:
         rewritten, entities = texts.to_pylist(), [[]] * len(texts)
         for row, found in find_mentions(texts).items():
-            decided = {(e["kind"], e["value"]): e["surrogate"] for e in exceptions[row].as_py() or []}
+            own = exceptions[row].as_py() or []
+            decided = {(entry["kind"], entry["value"]): entry["surrogate"] for entry in own}
             rewritten[row], entities[row] = _rewrite(rewritten[row], found, decided, key)
         return [rewritten, entities]
 
     kept = [name for name in dict.fromkeys(keep) if name.lower() not in ("text", "entities")]
     aliases = [f"kept_{number}" for number in range(len(kept))]
     rows = docs.select(text_of(), _row_hash(), *map(quoted, kept)).toDF("text", "row", *aliases)
-    rows, inputs = rows.join(exceptions, "row", "left"), [F.col("text"), F.col("exceptions")]
+    rows, inputs = rows.join(by_row, "row", "left"), [F.col("text"), F.col("exceptions")]
     rewritten = map_blocks(rows, inputs, compute, _REWRITTEN, aliases, _SCAN_BYTES)
     return rewritten.toDF(*kept, "text", "entities")
 

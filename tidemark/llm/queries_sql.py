@@ -15,7 +15,8 @@ shingles AS (
     ]) AS shingle
     FROM words WHERE len(w) > 0),
 sizes AS (
-    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+    SELECT doc_id, count(shingle) AS n
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 shared AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
     FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
@@ -23,7 +24,8 @@ links AS MATERIALIZED (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * common >= 80 * (x.n + y.n - common)),
 reached(doc_id, other) AS (
-    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other),
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, b FROM reached JOIN links ON a = other),
 components AS (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY ALL)
 SELECT doc_id, n AS n_shingles, component_id,
        count(*) OVER (PARTITION BY component_id) AS component_size

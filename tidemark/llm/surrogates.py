@@ -131,4 +131,6 @@ def _name(key: bytes, kind: str, name: str, attempt: int) -> str:
     n_syllables = (2 if kind == SURNAME else 1) + attempt // 4
     sounds = [script.consonants, script.vowels] * n_syllables
     stem = "".join(dice.choice(letters) for letters in sounds)
-    return stem + dice.choice(script.consonants if inflection else script.endings[kind]) + inflection
+    if inflection:
+        return stem + dice.choice(script.consonants) + inflection
+    return stem + dice.choice(script.endings[kind])

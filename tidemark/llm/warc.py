@@ -1,4 +1,4 @@
-"""Writing web pages to WARC archives, with revisit records for repeated payloads, and reading them."""
+"""Writing and reading WARC archives of web pages, with revisit records for repeated payloads."""
 
 from __future__ import annotations
 
