@@ -45,8 +45,9 @@ def test_the_journal_is_not_purged_on_no_evidence(spark, destination, tmp_path):
     source, wrong_log = exports(spark, {"a/1": "{}"}, {})[0], frame(spark, SINK_LOGS.schema, [])
 
     def obstacles(collection, now):
+        report = str(tmp_path / "report.txt")
         found = cutover.finalize(
-            source, destination, wrong_log, collection=collection, now=now, report_path=f"{tmp_path}/r"
+            source, destination, wrong_log, collection=collection, now=now, report_path=report
         )
         assert (found.finished, found.journal_entries) == (False, 2)
         return found.obstacles

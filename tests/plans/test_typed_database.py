@@ -5,8 +5,12 @@ from tidemark.plans.typed_database import RepeatedKey, TablePair, verify_databas
 
 
 def test_each_table_gets_a_verdict_and_every_difference_is_reported(spark, store):
-    source = frame(spark, "id int, n bigint, text string, old int", [(1, 1, "a", 0), (2, 2, "b", 0)])
-    drifted = frame(spark, "text string, id int, n double, new int", [("A", 1, 9.0, 0), ("c", 3, 3.0, 0)])
+    source = frame(
+        spark, "id int, n bigint, text string, old int", [(1, 1, "a", 0), (2, 2, "b", 0)]
+    )
+    drifted = frame(
+        spark, "text string, id int, n double, new int", [("A", 1, 9.0, 0), ("c", 3, 3.0, 0)]
+    )
     pairs = {
         "drifted": TablePair(source, drifted, ["id"]),
         "equal": TablePair(source, source.select(*reversed(source.columns)), ["id"]),

@@ -171,7 +171,9 @@ def test_each_applied_change_has_the_lag_up_to_its_commit(spark, data_dir):
     times = [began, *(row["committed_at"] for row in rows), datetime.now(UTC)]
     assert times == sorted(times) and len(set(times)) > 3
     for row in rows:
-        commit, event = ((row[name] - EPOCH) // millisecond for name in ("committed_at", "event_time"))
+        commit, event = (
+            (row[name] - EPOCH) // millisecond for name in ("committed_at", "event_time")
+        )
         assert row["commit_lag_ms"] == commit - event
 
 
@@ -183,10 +185,15 @@ def test_retargeting_changes_exactly_the_references_into_the_source(spark, data_
         changed.append(target)
         return {"referenceValue": DESTINATION.prefix + target.removeprefix(SOURCE.prefix)}
 
-    found = {row["doc_name"]: row for row in result(replication.retarget_references, spark, data_dir)}
+    found = {
+        row["doc_name"]: row for row in result(replication.retarget_references, spark, data_dir)
+    }
     for document in brute_force("FROM dest_docs", data_dir):
         changed, row = [], found.pop(document["doc_name"])
-        expected = content_hash(json.loads(document["fields_json"], object_hook=retarget, parse_int=str))
-        assert (row["retargeted"], row["content_hash"]) == (len(changed), expected.hex().lstrip("0"))
+        expected = content_hash(
+            json.loads(document["fields_json"], object_hook=retarget, parse_int=str)
+        )
+        assert row["retargeted"] == len(changed)
+        assert row["content_hash"] == expected.hex().lstrip("0")
         assert changed or row["fields_json"] == document["fields_json"]
     assert not found

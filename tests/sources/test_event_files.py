@@ -37,7 +37,9 @@ def test_a_line_must_be_exactly_one_json_object(spark):
 
 def test_a_negative_zero_keeps_its_sign_however_it_is_spelled(spark):
     line = GOOD.replace("-0.0}", '-0 }, "e": {"doubleValue": 1e-0}, "s": {"stringValue": "-0}"}')
-    [(text,)] = tuples(decode_event_lines(frame(spark, EVENT_LINES.schema, [(1, "f", line)])), "fields_json")
+    [(text,)] = tuples(
+        decode_event_lines(frame(spark, EVENT_LINES.schema, [(1, "f", line)])), "fields_json"
+    )
     assert text == '{"z":{"doubleValue":-0.0},"e":{"doubleValue":1.0},"s":{"stringValue":"-0}"}}'
 
 

@@ -92,9 +92,13 @@ def test_a_migration_counts_truly_survives_a_crash_and_feeds_its_own_monitoring(
     assert destination.metric_log().count() == 5
 
     log = sink_entries(SINK_LOGS.read_stream(spark, f"{destination.store.root}/log"))
-    assert tuples(catch_up(PanelMonitor(store, dashboard.MEAN_LAG), log)) == [(at(0), 1, 0, 250, 250)]
+    assert tuples(catch_up(PanelMonitor(store, dashboard.MEAN_LAG), log)) == [
+        (at(0), 1, 0, 250, 250)
+    ]
     source = exports(spark, {"a/both": "{}", "a/old": "{}"}, {})[0]
-    finish = partial(finalize, source, destination, collection="a", report_path=f"{tmp_path}/report")
+    finish = partial(
+        finalize, source, destination, collection="a", report_path=f"{tmp_path}/report"
+    )
     assert finish(now=at(100)).recent_ops == 1
     assert finish(now=datetime.now(UTC) + timedelta(minutes=2)).finished
 
@@ -193,7 +197,9 @@ def test_event_files_are_picked_up_and_ordered_to_the_nanosecond(destination, tm
 
 
 @pytest.mark.parametrize(("batch_bytes", "batches"), [(1, 2), (None, 1)])
-def test_the_earlier_file_wins_a_tie_however_files_are_batched(spark, tmp_path, batch_bytes, batches):
+def test_the_earlier_file_wins_a_tie_however_files_are_batched(
+    spark, tmp_path, batch_bytes, batches
+):
     for second, (name, text) in enumerate({"z.jsonl": BEFORE, "a.jsonl": AFTER}.items(), 1):
         (tmp_path / name).write_text(event_line("a/1", "2026-03-10T09:00:00Z", text) + "\n\n")
         os.utime(tmp_path / name, (second, second))
@@ -214,7 +220,8 @@ def test_a_typed_snapshot_and_stream_merge_and_resume(spark, inbox, store):
     snapshot = frame(spark, table.schema, [(1, 3, "old"), (2, 6, "old"), (3, 6, "old")])
     for rows in ([(1, 5, "too early"), (2, 6, "tie"), (3, 7, "a write")], [(3, 7, "gone")]):
         stream, is_delete = inbox.deliver(table, rows), F.col("value") == "gone"
-        sync.start_typed_migration(snapshot, stream, replica, is_delete, F.lit(5)).awaitTermination()
+        query = sync.start_typed_migration(snapshot, stream, replica, is_delete, F.lit(5))
+        query.awaitTermination()
     assert store.commit_count() == 3
     assert tuples(replica.rows(with_origin=True)) == [
         (1, 3, False, "old", "backfill"),

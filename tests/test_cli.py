@@ -49,7 +49,9 @@ def test_a_migration_from_start_to_finish(spark, run, tmp_path):
     inputs = f"--scan {{scan_responses}} --feed {{change_events}} --sync-start {SYNC_START}"
     assert run(f"migrate {MIGRATION} {inputs} --every 0.2 --until-caught-up")[0] == 0
     assert "backfill|WRITE" in run("status --path {out}/destination")[1]
-    run("watch throughput --input {out}/destination/log --output {out}/panels --parquet {out}/rates")
+    run(
+        "watch throughput --input {out}/destination/log --output {out}/panels --parquet {out}/rates"
+    )
     assert tuples(spark.read.parquet(str(tmp_path / "rates")), "op", "n") == [("WRITE", 1)]
     assert run(f"verify {sides} --output {{out}}/check") == (1, "1 differing documents\n")
     assert "a/lost" in run("show --store {out}/check --table differences")[1]

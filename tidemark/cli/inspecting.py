@@ -94,7 +94,7 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     _PARQUET,
 )
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    """Bring a panel or list up to date with the files that have arrived, and print its latest rows."""
+    """Bring a panel or list up to date with the files that have arrived; print its latest rows."""
     table, make_monitor = _MONITORS[args.monitor]
     stream = table.read_stream(spark, args.input)
     if table is tables.SINK_LOGS:

@@ -136,7 +136,7 @@ def broadcast_if_small(rows: DataFrame) -> tuple[DataFrame, bool]:
 
 
 def small_enough_to_broadcast(rows: DataFrame) -> DataFrame | None:
-    """Compute costly rows of fixed width once, and mark them for broadcast; ``None`` if too many."""
+    """Compute costly rows of fixed width once, marked for broadcast; ``None`` if too many."""
     most = _broadcast_limit(rows) // _fixed_bytes(rows)
     fetched = rows.limit(most + 1).toArrow()
     return F.broadcast(rows.sparkSession.createDataFrame(fetched)) if len(fetched) <= most else None

@@ -141,7 +141,8 @@ def finalize(
     is turned off, the purge is therefore also refused if the destination's own counts show a recent
     live change, if it is written to during the verification, or if no document was examined.
     """
-    recent_ops = recent_operations(sink_entries or destination.metric_log(), now)
+    log = destination.metric_log() if sink_entries is None else sink_entries
+    recent_ops = recent_operations(log, now)
     commits = destination.store.commit_count()
     verification = Verification(source, destination.documents(), collection, strict=strict)
     write_split_report(verification, report_path)

@@ -16,7 +16,7 @@ CATCH_UP_LAG_MS = 10_000
 
 
 def minute_records(entries: DataFrame) -> DataFrame:
-    """The log, parsed once: ``entry_id, metric, minute_start, instance_id, lag_ms`` without copies."""
+    """The log, parsed once: distinct ``entry_id, metric, minute_start, instance_id, lag_ms``."""
     minute = floor_time("logged_at", MINUTE).alias("minute_start")
     records = metric_records(entries, [DOC_COUNT, LAG])
     narrow = records.select("entry_id", "metric", minute, "instance_id", "lag_ms")

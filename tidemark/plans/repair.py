@@ -125,7 +125,8 @@ def _planned_actions(
     action = F.when(kind == MISSING, CREATE).when(kind == EXTRA, DELETE).otherwise(OVERWRITE)
     if exported_at is not None:
         hwm, export = F.col("hwm"), instant(exported_at)
-        ahead = destination.rows().where((hwm > export) | (hwm == export) & (F.col("hwm_nanos") > 0))
-        found = found.join(ahead.select("journal_key", "hwm"), "journal_key", "left")
+        is_ahead = (hwm > export) | (hwm == export) & (F.col("hwm_nanos") > 0)
+        ahead = destination.rows().where(is_ahead).select("journal_key", "hwm")
+        found = found.join(ahead, "journal_key", "left")
         action = F.when(hwm.isNotNull(), KEEP).otherwise(action)
     return found.select("rel_path", "journal_key", action.alias("action"))

@@ -34,7 +34,7 @@ _MEMBERS = "map<string, string>"
 
 @dataclass(frozen=True)
 class Field:
-    """A ``column`` of some ``kind``, read from the field of that name or from a ``path`` of maps."""
+    """A ``column`` of some ``kind``, from the field of that name or at a ``path`` of maps."""
 
     column: str
     kind: str

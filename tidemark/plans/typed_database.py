@@ -81,7 +81,8 @@ def _compare_rows(
         if repeated := side.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1").first():
             raise RepeatedKey(f"a key repeats on one side of {name}: {repeated[:-1]}")
     values = sorted(set(pair.source.columns) - {*pair.keys, *columns.names})
-    shards = materialize(compare_table_shards(*sides, pair.keys, values, FINE_SHARD_COUNT), "shards")
+    shards = compare_table_shards(*sides, pair.keys, values, FINE_SHARD_COUNT)
+    shards = materialize(shards, "shards")
     key_json = F.to_json(F.struct(*keys), EXACT_TIME_OPTIONS).alias("key_json")
     rows = diff_mismatching_shards(*sides, pair.keys, values, shards, FINE_SHARD_COUNT)
     rows = materialize(rows.select(key_json, "kind", "changed_columns"), "differences")

@@ -45,8 +45,11 @@ class ColumnDifferences:
 def compare_columns(source: DataFrame, destination: DataFrame) -> ColumnDifferences:
     """Compare exact names and types. Column order and nullability do not count."""
     src, dst = dict(source.dtypes), dict(destination.dtypes)
-    retyped = [name for name in src.keys() & dst.keys() if src[name] != dst[name]]
-    return ColumnDifferences(*map(sorted, (src.keys() - dst.keys(), dst.keys() - src.keys(), retyped)))
+    return ColumnDifferences(
+        missing=sorted(src.keys() - dst.keys()),
+        extra=sorted(dst.keys() - src.keys()),
+        retyped=sorted(name for name in src.keys() & dst.keys() if src[name] != dst[name]),
+    )
 
 
 def diff_tables(

@@ -31,7 +31,8 @@ _APPLIED = Table(
 _LAST_TIMES = ("last_received", "last_handled")
 _OPERATIONS = Rollup(
     ["origin", "minute_start", "op"],
-    {"n": F.sum, "sum_ms": F.sum, "min_ms": F.min, **dict.fromkeys(["max_ms", *_LAST_TIMES], F.max)},
+    {"n": F.sum, "sum_ms": F.sum, "min_ms": F.min, "max_ms": F.max}
+    | dict.fromkeys(_LAST_TIMES, F.max),
 )
 _OPERATIONS_SCHEMA = (
     "origin string, minute_start timestamp, op string, n bigint, sum_ms decimal(38,0), "
@@ -74,8 +75,8 @@ class Accounts:
 
         arrived = is_recent("last_received") & (F.col("minute_start") <= instant(now))
         handled = is_recent("last_handled") & (F.col("last_handled") <= instant(now))
-        live = self._store.read(self._operations.name, _OPERATIONS_SCHEMA).where(f"origin = '{LIVE}'")
-        return not live.where(arrived | handled).isEmpty()
+        operations = self._store.read(self._operations.name, _OPERATIONS_SCHEMA)
+        return not operations.where((F.col("origin") == LIVE) & (arrived | handled)).isEmpty()
 
     def metric_log(self) -> DataFrame:
         """The entries of the metric log."""
@@ -129,7 +130,7 @@ def _ledger_rows(changes: DataFrame, outcomes: DataFrame) -> DataFrame:
 def _log_rows(outcomes: DataFrame, committed_at: datetime) -> dict[str, DataFrame]:
     now = instant(committed_at)
     record = [name for name in ("origin", "unit", "seq") if name in outcomes.columns]
-    # The backfill logs as a service of its own, or the age of its documents would pass for live lag.
+    # The backfill logs as a service of its own, or its documents' age would pass for live lag.
     service = F.when(F.col("origin") == LIVE, SINK_SERVICE).otherwise(BACKFILL_SERVICE)
     metric_log = outcomes.withColumn("message", F.explode(marks.metric_messages())).select(
         F.xxhash64(*record, "message").alias("entry_id"),

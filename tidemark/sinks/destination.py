@@ -32,7 +32,9 @@ EXISTING = "existing"
 # Who wrote a row. On equal marks the earlier origin in this list wins.
 PRECEDENCE = (REPAIR, EXISTING, *ORIGINS)
 
-_ROW_ORDER = VersionOrder(["journal_key"], ["hwm", "hwm_nanos"], ["origin_rank", "file_order", "seq"])
+_ROW_ORDER = VersionOrder(
+    ["journal_key"], ["hwm", "hwm_nanos"], ["origin_rank", "file_order", "seq"]
+)
 _ROW_TYPES = {
     "journal_key": "string",
     "doc_name": "string",

@@ -14,7 +14,7 @@ writers can append at the same time without a lock. Published files are never ch
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
@@ -30,8 +30,8 @@ Schema = StructType | str
 # Given the time at which a commit's tables were complete, the rows that it adds to each log.
 LogEntries = Callable[[datetime], Mapping[str, DataFrame]]
 
-# A filter on the column by which a segment is sorted skips it in pages of this many rows.
-_PAGE_ROWS = 1_000
+# A filter on the column by which a segment is sorted skips it page by page.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1_000}
 _ATTEMPT_TIME = "%Y%m%dT%H%M%S"
 
 
@@ -66,7 +66,7 @@ class Store:
         total, data = self._manifests.total(), self.root / "data"
         too_recent = (datetime.now(UTC) - longest_commit).strftime(_ATTEMPT_TIME)
         ended = [name for name in data.names() if name.partition("-")[0] <= too_recent]
-        found = {f"data/{attempt}/{table}" for attempt in ended for table in (data / attempt).names()}
+        found = {f"data/{name}/{table}" for name in ended for table in (data / name).names()}
         unused = found.union(total.retired) - {segment.folder for segment in total.added}
         return [str(self.root / folder) for folder in sorted(unused)]
 
@@ -103,7 +103,7 @@ class Store:
         tables: Mapping[str, DataFrame],
         commit_id: str | None = None,
         *,
-        replace: Iterable[str] = (),
+        replace: Collection[str] = (),
         retire: Iterable[Segment] = (),
         stamps: Mapping[str, Column] | None = None,
         logs: LogEntries | None = None,
@@ -125,7 +125,7 @@ class Store:
         written = self._write_all(tables, stamps or {}, attempt, in_parallel)
         logged = self._write_all(logs(datetime.now(UTC)), {}, attempt, in_parallel) if logs else []
         before, sources = self._manifests.total(), [segment.folder for segment in retire]
-        replaced = [each.folder for table in replace for each in before.added if each.table == table]
+        replaced = [segment.folder for segment in before.added if segment.table in replace]
         manifest = Manifest(
             sequence=before.sequence,
             schemas={name: tables[name].schema.toNullable().jsonValue() for name in tables},
@@ -155,7 +155,7 @@ class Store:
             folder, seen = f"data/{attempt}/{table}", Observation()
             stamp = F.max(stamps.get(table, F.lit(None).cast("long"))).alias("stamp")
             writer = exact_writer(tables[table].observe(seen, F.count("*").alias("rows"), stamp))
-            writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(str(self.root / folder))
+            writer.options(**_SMALL_PAGES).parquet(str(self.root / folder))
             return Segment(table, folder, **seen.get)
 
         with ThreadPoolExecutor(max_workers=len(tables) if in_parallel else 1) as pool:

@@ -21,7 +21,7 @@ evidence       the input record as JSON, if it is not usable
 
 A feed with finer times adds ``commit_nanos``, the 0 to 999 nanoseconds beyond ``commit_time``.
 One that is accounted for piece by piece adds ``unit``, the record's key range or file. One whose
-``seq`` starts anew in each file adds ``file_order``, a text by which the files sort as they arrived.
+``seq`` starts anew in each file adds ``file_order``, a text that sorts the files by arrival.
 """
 
 from __future__ import annotations

@@ -40,7 +40,9 @@ class PlannedStop(Exception):
     """Stops a stream on purpose between writing a batch and saving its progress."""
 
 
-def deliver_in_order(archives: Mapping[Table, DataFrame], order: Column) -> Iterator[list[DataFrame]]:
+def deliver_in_order(
+    archives: Mapping[Table, DataFrame], order: Column
+) -> Iterator[list[DataFrame]]:
     """Cut tables at the same points of an integer ``order``, and deliver one part per iteration.
 
     Each iteration yields a stream for each table, over a scratch folder that is one part longer.
@@ -62,7 +64,10 @@ def deliver_in_order(archives: Mapping[Table, DataFrame], order: Column) -> Iter
         for table in archives:
             (waiting / table.name / name).move_if_present(delivered / table.name / name)
         # A part must not be split between batches, because its files are in no particular order.
-        yield [table.read_stream(spark, str(delivered / table.name), sys.maxsize) for table in archives]
+        yield [
+            table.read_stream(spark, str(delivered / table.name), batch_bytes=sys.maxsize)
+            for table in archives
+        ]
 
 
 def replay_feed(
@@ -95,7 +100,8 @@ def replay_migration(
     backfill_start: Instant,
 ) -> None:
     """Run a whole migration over an archived scan and feed, interleaved as they were received."""
-    archives = {SCAN_RESPONSES: scan_responses, CHANGE_EVENTS: _lean(change_events, with_fields=True)}
+    feed = _lean(change_events, with_fields=True)
+    archives = {SCAN_RESPONSES: scan_responses, CHANGE_EVENTS: feed}
     for streams in deliver_in_order(archives, F.unix_micros("received_at")):
         running = start_migration(*streams, destination, sync_start, backfill_start=backfill_start)
         running.awaitTermination()
@@ -104,7 +110,7 @@ def replay_migration(
 def restore_event_files(
     event_lines: DataFrame, destination: Destination, sync_start: Instant
 ) -> DataFrame:
-    """Unpack a table of archived lines into a watched folder, sync it, and return its `file_ledger`.
+    """Unpack archived lines into a watched folder, sync it, and return its `file_ledger`.
 
     The newest file comes first, so that most of the older changes are stale and write nothing.
     An archived name may be any text, so each file is restored under a digest of its name.
@@ -158,7 +164,8 @@ def restart_drill(change_events: DataFrame, destination: Destination, sync_start
 
 
 def _deliver_feed(change_events: DataFrame, with_fields: bool) -> Iterator[list[DataFrame]]:
-    return deliver_in_order({CHANGE_EVENTS: _lean(change_events, with_fields)}, F.col("delivery_id"))
+    feed = _lean(change_events, with_fields)
+    return deliver_in_order({CHANGE_EVENTS: feed}, F.col("delivery_id"))
 
 
 def _lean(change_events: DataFrame, with_fields: bool) -> DataFrame:

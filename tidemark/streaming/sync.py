@@ -162,7 +162,8 @@ def start_migration(
     is refused before anything is written.
     """
     require_settled(sync_start, backfill_start)
-    changes = combine(gate(decode_feed(change_events), sync_start), changes_by_range(scan_responses))
+    live = gate(decode_feed(change_events), sync_start)
+    changes = combine(live, changes_by_range(scan_responses))
     return start_applying("migration", changes, destination, options)
 
 
