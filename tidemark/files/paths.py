@@ -113,6 +113,8 @@ class SharedPath:
         )
         with closing(self._file_system.create(draft, False)) as output:
             yield output
+        if not self.exists() and self._file_system.rename(draft, self._path):
+            return
         rename = self._java("org.apache.hadoop.fs.Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.files.paths import SharedPath, exact_writer
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Writer options for a folder that is only ever read by those who know that it is complete.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +39,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     the table only if that is small, and lets later steps read just the columns they need.
     """
     path = str(scratch_folder(rows.sparkSession, purpose) / "rows")
-    exact_writer(rows).parquet(path)
+    exact_writer(rows).options(**NO_SUCCESS_FILE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -7,6 +7,7 @@ is strictly newer, and a delete advances the mark as a write does. The rows are
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -67,6 +68,7 @@ def classify(
     key: str = "rel_path",
     marks: DataFrame | None = None,
     unique: bool = False,
+    n_rows: float = math.inf,
 ) -> DataFrame:
     """Label changes exactly as a sink would that handled them one by one as they arrived.
 
@@ -76,7 +78,8 @@ def classify(
 
     One origin's changes arrive in the order of their files, if any, and of ``seq``. Those of
     combined origins interleave by the time of their arrival, live ones first. If keys are known to
-    be ``unique`` and there are no marks, order is immaterial and nothing is shuffled.
+    be ``unique`` and there are no marks, order is immaterial and nothing is shuffled. ``n_rows``
+    is about how many mutations there are, if that is known.
     """
     own_order = [name for name in ("file_order", "seq") if name in changes.columns]
     arrival = COMBINED_ARRIVAL if "origin_rank" in changes.columns else own_order
@@ -93,11 +96,11 @@ def classify(
     if marks is not None:
         seeds = marks.selectExpr(key, f"{stored} AS _version", "false AS usable")
         seeded = replayed.unionByName(seeds, allowMissingColumns=True)
-        met = with_running(seeded, [key], arrival, _mark=mark).where("usable")
+        met = with_running(seeded, [key], arrival, n_rows, _mark=mark).where("usable")
     elif unique:
         met = replayed.withColumn("_mark", F.lit(None).cast(replayed.schema["_version"].dataType))
     else:
-        met = with_running(replayed, [key], arrival, _mark=mark)
+        met = with_running(replayed, [key], arrival, n_rows, _mark=mark)
     judged = met.selectExpr(
         "* EXCEPT (_version, _mark)",
         f"""CASE WHEN _version > greatest(_mark, {epoch}) THEN if(deleted, '{DELETE}', '{WRITE}')

@@ -8,6 +8,7 @@ Without keys the same plan gives a global window, such as a gap-free row number.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -77,14 +78,20 @@ def following(value: ColumnOrName) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    n_rows: float = math.inf,
+    /,
+    **columns: Running,
 ) -> DataFrame:
     """Add window functions as new columns. ``order`` must be unique within a key.
 
     ``rows`` is shuffled once. It is also scanned, without a shuffle, to find the hot keys and to
-    summarize their slices, so materialize it first if it is costly to compute.
+    summarize their slices, so materialize it first if it is costly to compute. A small
+    ``n_rows``, where that is known, spares those scans.
     """
-    hot = HotKeys.find(rows, keys, order)
+    hot = HotKeys.find(rows, keys, order, n_rows)
     group = [*keys, _SLICE]
     sliced = rows.withColumn(_SLICE, hot.slice_number())
     in_slice = Window.partitionBy(*group).orderBy(*order)

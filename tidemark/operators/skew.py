@@ -6,6 +6,7 @@ how the work is divided: every row is processed, and results do not depend on it
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -45,14 +46,19 @@ class HotKeys:
     cut_type: StructType
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotKeys:
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: float = math.inf
+    ) -> HotKeys:
         """Sample ``rows``. The ``order`` columns must tell the rows of one key apart.
 
         Rows are drawn by a hash of their key and order, about one for each slice. A key drawn
         often is hot, and its drawn rows are its cuts. Only a fixed number of rows is collected.
+        Nothing is sampled if the known number of rows is too small for any key to be hot.
         """
         settings = rows.sparkSession.conf
         slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+        if n_rows < slice_rows * _MIN_CUTS_PER_KEY:
+            return cls(keys, order, {}, "[]", StructType())
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
         draw = F.xxhash64(*keys, *order)
         drawn = (
@@ -88,6 +94,8 @@ class HotKeys:
 
     def slice_number(self) -> Column:
         """A row's slice: 0 for a cold key, and never falling along the order of a hot one."""
+        if not self:
+            return F.lit(0)
         cuts = F.from_json(F.lit(self.cuts_json), ArrayType(self.cut_type), EXACT_TIME_OPTIONS)
         position = _position(self.keys, self.order)
         passed = count_up_to(cuts, sum(self.cuts_per_key.values()), position)
@@ -124,15 +132,25 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def broadcast_if_small(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Measure a DataFrame; return it, marked for broadcast if it fits, and whether it does."""
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate: the memory that the columns of these rows would take in a broadcast."""
     lengths = [
         f"coalesce(octet_length(CAST({quoted(field.name)} AS string)), 0)"
         for field in rows.schema
         if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
-    size = rows.selectExpr(f"sum({' + '.join([str(_fixed_bytes(rows)), *lengths])})").first()[0]
-    return (F.broadcast(rows), True) if (size or 0) <= _broadcast_limit(rows) else (rows, False)
+    return F.expr(f"coalesce(sum({' + '.join([str(_fixed_bytes(rows)), *lengths])}), 0)")
+
+
+def broadcast_if_small(rows: DataFrame, size: int | None = None) -> tuple[DataFrame, bool]:
+    """Measure a DataFrame; return it, marked for broadcast if it fits, and whether it does.
+
+    It is not measured if a known upper bound on its `total_bytes`, the ``size``, fits already.
+    """
+    limit = _broadcast_limit(rows)
+    if size is None or size > limit:
+        size = rows.select(total_bytes(rows)).first()[0]
+    return (F.broadcast(rows), True) if size <= limit else (rows, False)
 
 
 def small_enough_to_broadcast(rows: DataFrame) -> DataFrame | None:

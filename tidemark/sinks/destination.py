@@ -8,7 +8,8 @@ it back. Each batch of changes commits its rows and its `Accounts` in one step.
 from __future__ import annotations
 
 import json
-from contextlib import nullcontext
+import math
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -215,18 +216,24 @@ class Destination:
         # The fields are read once, for the winners. Everything else shares one pass without them.
         narrow = columns_to_apply(checked).drop("fields_json", "create_time")
         versions = self._candidates(narrow, fields_json="NULL", create_time="NULL")
-        with (
-            nullcontext() if changes.is_cached else cached(narrow),
-            self._rows.rivals_of(versions) as rivals,
-        ):
+        with ExitStack() as held:
+            if not changes.is_cached:
+                held.enter_context(cached(narrow))
+            rivals, n_rows = None, math.inf
+            if self._rows.segments():
+                extent = self._rows.extent_of(versions)
+                rivals = held.enter_context(self._rows.rivals_of(versions, extent))
+                n_rows = extent.rows
             winners = self._candidates(checked)
             if rivals is not None or not unique:
                 winners = self._rows.winners(winners, rivals)
-            classified = marks.classify(narrow, key="journal_key", marks=rivals, unique=unique)
-            with self._accounts.entries(narrow, classified) as (tables, logs):
-                changed = self._rows.commit(
-                    winners, commit_id, alongside=tables, logs=logs, in_parallel=True
-                )
+            classified = marks.classify(
+                narrow, key="journal_key", marks=rivals, unique=unique, n_rows=n_rows
+            )
+            tables, logs = held.enter_context(self._accounts.entries(narrow, classified))
+            changed = self._rows.commit(
+                winners, commit_id, alongside=tables, logs=logs, in_parallel=True
+            )
         for table in self._accounts.tables:
             if table.name in tables:
                 table.compact_if_fragmented()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace as with_changed
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.files.scratch import cached
 from tidemark.functions.columns import quoted
-from tidemark.operators.skew import broadcast_if_small
+from tidemark.operators.skew import broadcast_if_small, total_bytes
 from tidemark.operators.versions import VersionOrder, at_least_as_recent, newest_per_key, recency
 from tidemark.sinks.manifests import Segment
 from tidemark.sinks.store import Schema, Store
@@ -29,6 +29,14 @@ _MUCH_LARGER = 4
 _MAX_FILTER_KEYS = 500
 
 
+class Extent(NamedTuple):
+    """Of a batch of changes: their number, their least stamp, and the bytes of their keys."""
+
+    rows: int
+    oldest: int | None
+    key_bytes: int
+
+
 class MergedTable:
     """A table whose content is ``merge`` of all the rows ever added.
 
@@ -144,8 +152,15 @@ class KeyedTable(MergedTable):
         with self.rivals_of(changes) as rivals:
             return self.commit(self.winners(changes, rivals), commit_id, alongside=alongside)
 
+    def extent_of(self, changes: DataFrame) -> Extent:
+        """Measure a batch of changes in one pass."""
+        key_bytes = total_bytes(changes.select(*map(quoted, self.order.keys)))
+        return Extent(*changes.agg(F.count("*"), F.min(self._stamp(changes)), key_bytes).first())
+
     @contextmanager
-    def rivals_of(self, changes: DataFrame) -> Iterator[DataFrame | None]:
+    def rivals_of(
+        self, changes: DataFrame, extent: Extent | None = None
+    ) -> Iterator[DataFrame | None]:
         """The order columns of stored versions, including all that might beat one of the changes.
 
         A version older than every change cannot. Segments that hold only such versions are not
@@ -153,20 +168,19 @@ class KeyedTable(MergedTable):
         the batch's keys if it may be much larger; otherwise that costs more than it saves.
         Gives ``None`` if no segment is left.
         """
-        segments, change_count = self.segments(), 0
-        if segments:
-            change_count, oldest = changes.agg(F.count("*"), F.min(self._stamp(changes))).first()
-            segments = [each for each in segments if change_count and each.stamp >= oldest]
+        if segments := self.segments():
+            extent = extent or self.extent_of(changes)
+            segments = [each for each in segments if extent.rows and each.stamp >= extent.oldest]
         if not segments:
             yield None
             return
         columns = StructType([changes.schema[name] for name in self.order.columns])
         stored = self.store.read_segments(segments, columns)
-        recent = stored.where(at_least_as_recent(stored, self.order.newest[0], oldest))
-        if _row_count(segments) <= _MUCH_LARGER * change_count:
+        recent = stored.where(at_least_as_recent(stored, self.order.newest[0], extent.oldest))
+        if _row_count(segments) <= _MUCH_LARGER * extent.rows:
             yield recent
         else:
-            with cached(self._among(recent, changes)) as rivals:
+            with cached(self._among(recent, changes, extent.key_bytes)) as rivals:
                 yield rivals
 
     def current_versions(self, keys: DataFrame) -> DataFrame:
@@ -193,8 +207,8 @@ class KeyedTable(MergedTable):
         stored_first = with_changed(self.order, ties=[*self.order.ties, "_incoming"])
         return newest_per_key(contest, stored_first).where("_incoming").drop("_incoming")
 
-    def _among(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        wanted, _ = broadcast_if_small(self._distinct_keys(changes))
+    def _among(self, stored: DataFrame, changes: DataFrame, size: int | None = None) -> DataFrame:
+        wanted, _ = broadcast_if_small(self._distinct_keys(changes), size)
         return stored.join(wanted, list(self.order.keys), "left_semi")
 
     def _merged(self, segments: Sequence[Segment]) -> DataFrame:

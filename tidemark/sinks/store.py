@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tidemark.files.paths import SharedPath, exact_writer
+from tidemark.files.scratch import NO_SUCCESS_FILE
 from tidemark.sinks.manifests import Manifest, Manifests, Segment
 
 Schema = StructType | str
@@ -155,7 +156,7 @@ class Store:
             folder, seen = f"data/{attempt}/{table}", Observation()
             stamp = F.max(stamps.get(table, F.lit(None).cast("long"))).alias("stamp")
             writer = exact_writer(tables[table].observe(seen, F.count("*").alias("rows"), stamp))
-            writer.options(**_SMALL_PAGES).parquet(str(self.root / folder))
+            writer.options(**_SMALL_PAGES, **NO_SUCCESS_FILE).parquet(str(self.root / folder))
             return Segment(table, folder, **seen.get)
 
         with ThreadPoolExecutor(max_workers=len(tables) if in_parallel else 1) as pool:
