@@ -29,13 +29,20 @@ TEXT = f"Title\n{ONE}\n{TWO}\nEnd."
         f"<title>No</title><style>p{{}}</style><script>a='</p>'</script><!-- no -->{STORY}",
         f"<div><p>{TWO}</div><div><h1>Title</h1><div>{STORY[14:]}</div></div><div>{TWO}</div>",
         f"<div>{STORY}</div><div><h3>2 Comments</h3><p>{OTHER}</p><p>{OTHER}</p></div>",
+        f"<div class=c1>{STORY}</div><div class=c2><p>{TWO}</p><p>Ann</p></div><ul>{LINKS}</ul>",
+        f"<div><h1>Title</h1><ol><li>{ONE}<li>{TWO}</ol><p>End.</div><ul>{LINKS}</ul>",
     ],
-    ids="divs table landmarks comments ads title wrapper inner bare notices headed".split(),
+    ids="divs table tags comments ads title wrapper inner bare notices headed unlike list".split(),
 )
 def test_only_the_article_is_left(html):
     assert main_text(html) == TEXT
 
 
+def test_a_short_article_beats_the_unlabelled_page_around_it():
+    html = f"<ul>{LINKS}</ul><div>{TWO}</div><div><h1>Title</h1><p>{ONE}</div><div>{TWO}</div>"
+    assert main_text(html) == f"Title\n{ONE}"
+
+
 def test_a_second_dense_part_passes_the_threshold():
     html = f"<div><p>{ONE}<p>{ONE}</div><div><ul>{LINKS}</ul>More</div><div><p>{TWO}<p>{TWO}</div>"
     assert main_text(html) == f"{ONE}\n{ONE}\n{TWO}\n{TWO}"

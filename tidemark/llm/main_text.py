@@ -34,6 +34,8 @@ _COMMENTS_HEADING = re.compile(
     r"(?i)[\W\d]*(reader )?(comments?|kommentare|comm?enta(ire|rio)s)[\W\d]*"
 )
 _LINK_LIST_SHARE = 0.8
+# Elements that are never an article by themselves, however much text they hold.
+_PARTS_OF_TEXTS = frozenset("blockquote dl figure li ol table tbody ul".split())
 
 
 @dataclass
@@ -142,11 +144,37 @@ def _is_headed_comments(element: Element) -> bool:
 
 
 def _select(elements: Sequence[Element], measures: dict[Element, Measures]) -> set[Element]:
-    """The roots of the content. Of equal sums, the first in the page wins."""
+    """The roots of the content."""
+    heart, dense_parts = _dense_parts(elements, measures)
+    # A page that marks out the article around its heart has said where the content ends.
+    if article := _article_around(heart):
+        return {article}
+    while heart.tag in _PARTS_OF_TEXTS:
+        heart = heart.parent
+    # Notices and comments can be dense too. A part of the article lies between the headline and
+    # the heart, or carries the text on in an element just like the heart.
+    earlier = [] if measures[heart].has_title else elements[: elements.index(heart)]
+    headlines = [each for each in earlier if each.tag == "h1" and measures[each].density > 0]
+    opening = set(earlier[earlier.index(headlines[-1]) :] if headlines else [])
+    look = heart.tag, heart.attributes
+    further = [
+        part for part in dense_parts if part in opening or (part.tag, part.attributes) == look
+    ]
+    return {heart, *headlines[-1:], *(part for part in further if _count_blocks(part) > 1)}
+
+
+def _dense_parts(
+    elements: Sequence[Element], measures: dict[Element, Measures]
+) -> tuple[Element, set[Element]]:
+    """The heart, and the highest sum within each element that is reached above the threshold.
+
+    Only holders of blocks compete, so that no paragraph is torn apart. The first wins a tie. The
+    holder of a headline counts double, or a short article would lose to the page around it.
+    """
+    headed = {element.parent for element in elements if element.tag == "h1"}
 
-    def weight(element: Element) -> tuple[bool, float]:
-        # A paragraph is taken whole and with its neighbours, so holders of blocks go first.
-        return measures[element].has_blocks, measures[element].density_sum
+    def weight(element: Element) -> float:
+        return measures[element].density_sum * (2 if element in headed else 1)
 
     densest = {element: element for element in elements}
     for element in reversed(elements[1:]):
@@ -155,21 +183,13 @@ def _select(elements: Sequence[Element], measures: dict[Element, Measures]) -> s
     heart = densest[elements[0]]
     threshold = min(measures[element].density for element in _path_to_body(heart))
 
-    content, pending = {heart}, [elements[0]]
+    parts, pending = set(), [elements[0]]
     while pending:
         element = pending.pop()
-        if measures[element].density >= threshold and measures[element].has_blocks:
-            content.add(densest[element])
+        if measures[element].density >= threshold:
+            parts.add(densest[element])
             pending += [child for child in element.children if isinstance(child, Element)]
-    # A page that marks out the article around its heart has said where the content ends.
-    if article := _article_around(heart):
-        return {article}
-    # Elsewhere a lone dense block is a notice or an advert, unless it is the heart's headline.
-    content = {part for part in content if part is heart or _count_blocks(part) > 1}
-    if not measures[heart].has_title:
-        earlier = elements[: elements.index(heart)]
-        content.update([element for element in earlier if element.tag == "h1"][-1:])
-    return content
+    return heart, parts
 
 
 def _count_blocks(element: Element) -> int:
