@@ -53,6 +53,7 @@ def test_a_migration_from_start_to_finish(spark, run, tmp_path):
         "watch throughput --input {out}/destination/log --output {out}/panels --parquet {out}/rates"
     )
     assert tuples(spark.read.parquet(str(tmp_path / "rates")), "op", "n") == [("WRITE", 1)]
+    assert "backfill_applied" in run("timeline --path {out}/destination")[1]
     assert run(f"verify {sides} --output {{out}}/check") == (1, "1 differing documents\n")
     assert "a/lost" in run("show --store {out}/check --table differences")[1]
     assert "create" in run(f"repair {writable}")[1]

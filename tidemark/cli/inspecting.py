@@ -46,6 +46,13 @@ def _status(spark: SparkSession, args: Namespace) -> None:
     destination.quarantine().groupBy("origin", "reason").count().show()
 
 
+@command("timeline", options.PATH, _PARQUET)
+def _timeline(spark: SparkSession, args: Namespace) -> None:
+    """Show a migration's live rates, lag and backfill progress per minute, from its own log."""
+    minutes = log_metrics.migration_timeline(Destination.open(spark, args.path).metric_log())
+    _emit(minutes.orderBy(F.desc("minute_start")), args.parquet)
+
+
 @command(
     "export",
     required("--docs", "Parquet export, or folder of a writable destination"),
@@ -144,4 +151,15 @@ def _emit(rows: DataFrame, folder: str | None) -> None:
         rows.write.parquet(folder)
 
 
-COMMANDS = (_status, _export, _snapshot, _metrics, _dashboard, _watch, _lag_report, _show, _query)
+COMMANDS = (
+    _status,
+    _timeline,
+    _export,
+    _snapshot,
+    _metrics,
+    _dashboard,
+    _watch,
+    _lag_report,
+    _show,
+    _query,
+)
