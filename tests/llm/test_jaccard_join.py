@@ -72,6 +72,12 @@ def test_a_large_group_takes_few_comparisons_and_none_twice(spark, monkeypatch):
     assert max(compared.values()) == 1 and len(compared) < 10 * len(near)
 
 
+def test_texts_of_one_template_that_cannot_link_are_never_paired(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_candidates", pytest.fail)
+    rows = [(n, prose(0, 89) + "".join(f" own{n}.{k}" for k in range(15))) for n in range(50)]
+    assert groups_of(spark, rows, Similarity()) == brute_force(rows, Similarity())
+
+
 def test_the_pairs_are_all_links_between_different_texts_and_the_copies_of_each(spark):
     texts = ["a b c d", "a b c e", "a b c f", "a b g h", "a b c d", "a b c d", None, None]
     docs = frame(spark, [*enumerate(texts), (None, "b g h")])

@@ -213,7 +213,11 @@ def _link(records: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _prefix_postings(records: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each prefix token, with the ``rest``: the set's tokens from this one on."""
+    """A row for each prefix token, with the ``rest``: the set's tokens from this one on.
+
+    The smaller set of a link shares a token even earlier, within the part that is ``indexed``.
+    Texts from one template that differ too much to link thus never meet.
+    """
     above, below = similarity.threshold.as_integer_ratio()
     least_overlap = F.expr(f"(size * {above} + {below - 1}) DIV {below}")
     prefix = F.slice("tokens", 1, (F.size("tokens") - least_overlap + 1).cast("int"))
@@ -221,9 +225,10 @@ def _prefix_postings(records: DataFrame, similarity: Similarity) -> DataFrame:
     exploded = records.select("shard", "row_id", "size", n_tokens, prefix.alias("prefix")).select(
         "shard", "row_id", "size", "n_tokens", F.posexplode("prefix").alias("position", "token")
     )
-    return exploded.selectExpr(
+    postings = exploded.selectExpr(
         "token", "row_id", "shard", "size", "n_tokens - position AS rest", "row_id AS component"
     )
+    return postings.withColumn("indexed", similarity.can_link(F.col("rest"), 2 * F.col("size")))
 
 
 def _record() -> Column:
@@ -231,7 +236,7 @@ def _record() -> Column:
 
 
 def _open_tokens(postings: DataFrame, attempt: int) -> DataFrame:
-    """The tokens that several components hold, with a ``hub`` and the ``pairs`` across components.
+    """The tokens at which components may still link, each with a ``hub`` and its ``pairs`` left.
 
     The first hub is the record with the smallest share of rarer shingles, which is likely to lie in
     the middle of its group. Later hubs are random.
@@ -240,15 +245,18 @@ def _open_tokens(postings: DataFrame, attempt: int) -> DataFrame:
     priority = luck if attempt else -F.col("rest") / F.col("size")
     offer = F.struct(priority.alias("priority"), _record().alias("record"))
     held = postings.groupBy("token", "component").agg(
-        F.count("*").cast("double").alias("n"), F.min(offer).alias("offer")
+        F.count("*").cast("double").alias("n"),
+        F.count_if("indexed").alias("n_indexed"),
+        F.min(F.when(F.col("indexed"), offer)).alias("offer"),
     )
+    within_components = F.sum(F.col("n") * F.col("n_indexed"))
     tokens = held.groupBy("token").agg(
         F.count("*").alias("components"),
         F.min("offer")["record"].alias("hub"),
         F.sum("n").alias("postings"),
-        ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs"),
+        (F.sum("n") * F.sum("n_indexed") - within_components).alias("pairs"),
     )
-    return materialize(tokens.where("components > 1"), "tokens")
+    return materialize(tokens.where("components > 1 AND hub IS NOT NULL"), "tokens")
 
 
 def _with_hubs(postings: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -268,8 +276,8 @@ def _all_meetings(postings: DataFrame, similarity: Similarity) -> DataFrame:
     salted by the piece of a frequent token that a posting belongs to.
     """
     salted = postings.withColumn("piece", F.pmod(F.hash("row_id"), "pieces"))
-    other = F.col("component").alias("other")
-    summaries = salted.groupBy("token", other).agg(
+    index, other = salted.where("indexed"), F.col("component").alias("other")
+    summaries = index.groupBy("token", other).agg(
         F.min("size").alias("least_size"),
         F.max("rest").alias("most_rest"),
         F.collect_set("piece").alias("homes"),
@@ -278,10 +286,10 @@ def _all_meetings(postings: DataFrame, similarity: Similarity) -> DataFrame:
     hopeful = similarity.can_link(F.least("rest", "most_rest"), F.col("size") + F.col("least_size"))
     visits = (
         salted.join(summaries, ["token", "piece"])
-        .where((F.col("component") > F.col("other")) & hopeful)
+        .where(F.expr("if(indexed, component > other, component <> other)") & hopeful)
         .select("token", "other", F.explode("homes").alias("piece"), _record().alias("x"))
     )
-    members = salted.select("token", other, "piece", _record().alias("y"))
+    members = index.select("token", other, "piece", _record().alias("y"))
     return visits.join(members, ["token", "other", "piece"])
 
 
