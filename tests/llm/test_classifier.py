@@ -56,8 +56,8 @@ def test_every_odd_row_gets_the_score_of_its_text_alone(spark, model):
 def test_the_training_sample_keeps_its_bounds(spark):
     docs = frame(spark, [(n, "x" * (100 if n else 5_000)) for n in range(50)])
     labels = frame(spark, [(n, n % 2) for n in range(50)], LABELS)
-    assert len(_sample(docs, labels, Settings(max_rows=7))) == 7
-    assert len(_sample(docs, labels, Settings(max_bytes=1_000))) == 10
+    assert _sample(docs, labels, Settings(max_rows=7)).count() == 7
+    assert _sample(docs, labels, Settings(max_bytes=1_000)).count() == 10
 
 
 def test_without_labels_every_score_is_a_half(spark):

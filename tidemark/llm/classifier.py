@@ -32,7 +32,7 @@ class Settings:
     """The shape of the model and how it is trained.
 
     Training uses a repeatable random sample of whole labelled texts: at most ``max_rows`` of them,
-    with at most ``max_bytes`` together. These two bound the memory that training takes.
+    with at most ``max_bytes`` together. These two bound the one task that trains.
     """
 
     buckets: int = 1 << 18
@@ -119,13 +119,22 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings | None = None)
     repeated rows count once. A null text is empty. With nothing to learn from, every score is 0.5.
     """
     settings = settings or Settings()
-    sample = _sample(docs, labels, settings)
-    bags = [
-        bag
-        for block in in_blocks(sample.select(["text"]).to_batches())
-        for bag in Features.of(block.column(0), settings).bags()
-    ]
-    return _descend(bags, sample["label"].to_pylist(), settings)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bags, targets = [], []
+        for block in in_blocks(batches):
+            bags += Features.of(block["text"], settings).bags()
+            targets += block["label"].to_pylist()
+        learned = [[table.tobytes()] for table in _descend(bags, targets, settings)]
+        yield pa.record_batch(learned, ["embeddings", "weights", "bias"])
+
+    sample = _sample(docs, labels, settings).repartition(1).sortWithinPartitions("draw", "label")
+    fitted = sample.mapInArrow(fit, "embeddings binary, weights binary, bias binary").collect()
+    if not fitted:
+        return Classifier(settings, *_descend([], [], settings))
+    embeddings, weights, bias = (np.frombuffer(table, np.float32) for table in fitted[0])
+    embeddings = embeddings.reshape(settings.buckets, settings.dimensions)
+    return Classifier(settings, embeddings, weights.reshape(settings.dimensions, 2), bias)
 
 
 def classify(
@@ -148,7 +157,7 @@ def classify(
     return map_blocks(docs, [text_of()], compute, "score double, predicted int", keep)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, settings: Settings) -> pa.Table:
+def _sample(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
     """Choose rows by their hashes and sizes alone, then fetch only the chosen texts."""
     texts = docs.select("doc_id", F.coalesce(text_of(), F.lit("")).alias("text"))
     texts = texts.withColumn("draw", F.xxhash64("doc_id", "text", F.lit(settings.seed)))
@@ -161,12 +170,12 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: Settings) -> pa.Table:
         room -= size if fits[-1] else 0
     chosen = docs.sparkSession.createDataFrame(drawn.append_column("fits", pa.array(fits, "bool")))
     sample = texts.join(F.broadcast(chosen.where("fits")), ["doc_id", "draw"]).distinct()
-    return sample.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
+    return sample.select("text", "label", "draw")
 
 
 def _descend(
     bags: Sequence[tuple[np.ndarray, np.ndarray]], labels: Sequence[int], settings: Settings
-) -> Classifier:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Minimise cross entropy one text at a time, with a rate that falls linearly to nothing."""
     random = np.random.default_rng(settings.seed)
     embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
@@ -185,7 +194,7 @@ def _descend(
         embeddings.view(whole_row).put(rows, vectors.view(whole_row))
         weights -= np.outer(average, error)
         bias -= error
-    return Classifier(settings, embeddings, weights, bias)
+    return embeddings, weights, bias
 
 
 def _subword_hashes(
