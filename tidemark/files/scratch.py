@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tidemark.files.paths import SharedPath, exact_writer
 
@@ -43,6 +43,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(
+    rows: DataFrame, purpose: str, *measures: Column
+) -> tuple[DataFrame, list]:
+    """Like `materialize`, and compute some aggregates of the rows on the way, without a job."""
+    seen, names = Observation(), [f"measure_{number}" for number in range(len(measures))]
+    named = [measure.alias(name) for measure, name in zip(measures, names, strict=True)]
+    stored = materialize(rows.observe(seen, *named), purpose)
+    return stored, [seen.get[name] for name in names]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost blocks are recomputed."""

@@ -110,17 +110,19 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "left",
     likely_small: bool = False,
+    size: int | None = None,
 ) -> DataFrame:
     """Join ``facts``, in which a key may be hot, to a ``dimension`` with one row per key.
 
     A hot key's facts are salted by the ``spread_by`` columns, which must tell them apart, and its
     dimension row is repeated for every salt. ``how`` is any join type that keeps only facts.
-    A ``likely_small`` dimension is measured first, and broadcast instead if it fits.
+    A ``likely_small`` dimension is measured first, and broadcast instead if it fits. So is one
+    whose `total_bytes` are already known as its ``size``.
     """
     if any(facts.schema[key].dataType != dimension.schema[key].dataType for key in keys):
         raise TypeError("the keys must have the same types on both sides, or they hash differently")
-    if likely_small:
-        dimension, is_small = broadcast_if_small(dimension)
+    if likely_small or size is not None and size <= _broadcast_limit(dimension):
+        dimension, is_small = broadcast_if_small(dimension, size)
         if is_small:
             return facts.join(dimension, list(keys), how)
     hot = HotKeys.find(facts, keys, spread_by)
