@@ -11,6 +11,7 @@ from tidemark.functions.names import Database
 from tidemark.plans.backfill import backfill, copy_export
 from tidemark.queries.scenario import DESTINATION, SOURCE
 from tidemark.sinks.destination import Destination, WrongDestination
+from tidemark.sinks.merged import MAX_SEGMENTS
 from tidemark.sources.changes import decode_feed, fail_on_faults
 from tidemark.sources.tables import CHANGE_EVENTS, DEST_DOCS, SCAN_RESPONSES
 
@@ -93,6 +94,13 @@ def test_a_retried_commit_is_counted_once(destination):
     assert tuples(destination.operations()) == [("live", at(0), "WRITE", 1, 250, 250, 250)]
 
 
+def test_the_counts_are_compacted_along_with_the_documents(destination):
+    for seq in range(MAX_SEGMENTS + 1):
+        apply_live(destination, [write(seq, "a/1", at(seq))])
+    assert [len(destination.store.segments(table)) for table in ("rows", "operations")] == [1, 1]
+    assert counts(destination) == {"WRITE": MAX_SEGMENTS + 1}
+
+
 def test_a_backfill_neither_overwrites_live_changes_nor_revives_deleted_documents(destination):
     apply_live(destination, [write(1, "a/edited", at(9), NEW), delete(2, "a/gone", at(9))])
     paths = ["a/edited", "a/gone", "a/untouched"]

@@ -2,9 +2,10 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tidemark.files.paths import SharedPath
-from tidemark.files.scratch import materialize, shared_folder
+from tidemark.files.scratch import materialize, materialize_measuring, shared_folder
 
 
 def test_folder_names_may_hold_commas_and_spaces(spark, tmp_path):
@@ -38,3 +39,9 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster({}))
+
+
+@pytest.mark.parametrize(("size", "measured"), [(4, [4, 3]), (0, [0, None])])
+def test_a_table_is_measured_while_it_is_stored(spark, size, measured):
+    rows, found = materialize_measuring(spark.range(size), "test", F.count("*"), F.max("id"))
+    assert (rows.count(), found) == (size, measured)

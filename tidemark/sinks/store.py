@@ -116,6 +116,7 @@ class Store:
         such writer at a time. The rows may instead stand in for the segments in ``retire``, and the
         commit then has no effect if another writer has retired one of these first.
         ``stamps`` gives a table an integer expression whose maximum is noted on the new segment.
+        The ``logs`` are written after the tables, and reach their folders once these are published.
 
         Write ``in_parallel`` only if the tables have nothing in common but files and cached rows.
         Spark evaluates expressions over other in-memory rows while planning, and not thread-safely.
