@@ -7,6 +7,7 @@ import re
 import string
 from collections import Counter
 from collections.abc import Iterable
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     ]
 
 
+@cache
 def long_text() -> str:
     """A text that is larger than a block."""
     return prose(7, 230_000)
