@@ -108,6 +108,6 @@ def test_components_of_a_shuffled_path_and_a_star_without_broadcasts(spark, as_i
     path = random.Random(1).sample(range(100, 112), 12)
     edges = [*itertools.pairwise(path), *((60, leaf) for leaf in range(60)), (200, 200)]
     roots = connected_components(spark.createDataFrame(edges, "a long, b long"))
-    assert bag(roots) == Counter(
+    assert bag(roots.rows) == Counter(
         [*((n, 0) for n in range(1, 61)), *((n, 100) for n in range(101, 112))]
     )

@@ -2,51 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.files.scratch import materialize
-from tidemark.operators.skew import lookup
+from tidemark.files.scratch import materialize, materialize_measuring
+from tidemark.operators.skew import lookup, total_bytes
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges between the integers ``a`` and ``b``: each ``node`` and its ``root``.
+@dataclass(frozen=True)
+class Roots:
+    """The ``rows`` of each ``node`` and its ``root``, and their ``size`` in bytes.
 
-    A root is the smallest node of a component and is not listed itself. In each pass every node
-    hooks onto its smallest neighbour and the resulting trees shrink to their roots. Two passes at
-    least halve a component.
+    A root is the smallest node of its component and is not listed itself.
     """
-    roots = edges.selectExpr("a AS node", "b AS root").limit(0)
-    edges = materialize(edges.where("a <> b").select("a", "b"), "edges")
-    while not edges.isEmpty():
-        larger, smaller = F.greatest("a", "b").alias("node"), F.least("a", "b")
-        hooks = _flatten(edges.groupBy(larger).agg(F.min(smaller).alias("root")))
-        roots = follow(roots, hooks)
-        edges = relabel(relabel(edges, "a", hooks), "b", hooks)
-        edges = materialize(edges.where("a <> b").distinct(), "edges")
-    return roots
 
+    rows: DataFrame
+    size: int
 
-def follow(roots: DataFrame, later_roots: DataFrame) -> DataFrame:
-    """The nodes and roots after some of the earlier roots have found roots of their own."""
-    return materialize(relabel(roots, "root", later_roots).unionByName(later_roots), "roots")
+    @classmethod
+    def of_no_edges(cls, spark: SparkSession) -> Roots:
+        """Every node on its own."""
+        return cls(spark.range(0).selectExpr("id AS node", "id AS root"), 0)
 
+    def relabel(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Replace the nodes in some columns by their roots. A node may stand in very many rows."""
+        for column in columns if self.size else ():
+            new_names = self.rows.selectExpr(f"node AS {column}", "root AS new_name")
+            others = [name for name in rows.columns if name != column]
+            joined = lookup(rows, new_names, [column], spread_by=others, size=self.size)
+            rows = joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
+        return rows
 
-def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their roots. A node may stand in very many rows."""
-    new_names = roots.select(F.col("node").alias(column), F.col("root").alias("new_name"))
-    joined = lookup(rows, new_names, [column], spread_by=_others(rows, column), likely_small=True)
-    return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
+    def then(self, later: Roots) -> Roots:
+        """The state after some of these roots have found roots of their own."""
+        if not (self.size and later.size):
+            return self if self.size else later
+        rows = later.relabel(self.rows, "root").unionByName(later.rows)
+        return Roots(materialize(rows, "roots"), self.size + later.size)
 
 
-def _flatten(hooks: DataFrame) -> DataFrame:
-    """Let each node point to its parent's parent until all point to a root."""
-    hooks, previous = materialize(hooks, "hooks"), None
-    # Pointers only ever fall, so an unchanged sum means that none has moved.
-    while (total := hooks.selectExpr("sum(CAST(root AS decimal(28)))").first()[0]) != previous:
-        hooks, previous = materialize(relabel(hooks, "root", hooks), "hooks"), total
-    return hooks
+def connected_components(edges: DataFrame) -> Roots:
+    """The components that edges between the integers ``a`` and ``b`` form.
+
+    In each pass every node hooks onto its smallest neighbour and the resulting trees shrink to
+    their roots. Two passes at least halve a component.
+    """
+    roots = Roots.of_no_edges(edges.sparkSession)
+    larger, smaller = F.greatest("a", "b").alias("node"), F.least("a", "b")
+    while True:
+        open_edges = edges.where("a <> b").select("a", "b")
+        edges, [n_edges] = materialize_measuring(open_edges, "edges", F.count("*"))
+        if not n_edges:
+            return roots
+        hooks = _flatten(edges.groupBy(larger).agg(F.min(smaller).alias("root")))
+        roots, edges = roots.then(hooks), hooks.relabel(edges, "a", "b").distinct()
 
 
-def _others(rows: DataFrame, column: str) -> list[str]:
-    return [name for name in rows.columns if name != column]
+def _flatten(pointers: DataFrame) -> Roots:
+    """Let each node point to its parent's parent until all point to a root."""
+    pointers, [size] = materialize_measuring(pointers, "hooks", total_bytes(pointers))
+    n_moved = None
+    while n_moved != 0:
+        jumped = Roots(pointers, size).relabel(pointers.withColumn("parent", F.col("root")), "root")
+        jumped, [n_moved] = materialize_measuring(
+            jumped, "hooks", F.expr("count_if(root < parent)")
+        )
+        pointers = jumped.drop("parent")
+    return Roots(pointers, size)

@@ -22,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.files.scratch import materialize
+from tidemark.files.scratch import materialize, materialize_measuring
 from tidemark.llm.arrays import bounds_of, cut_by_weight, list_array
 from tidemark.llm.blocks import BLOCK_BYTES, arrow_schema, row_weights
-from tidemark.llm.components import connected_components, follow, relabel
+from tidemark.llm.components import Roots, connected_components
 from tidemark.llm.frequencies import Buckets, SharedCounts, count_shared
 from tidemark.llm.shards import Shard, ShardedCorpus
 from tidemark.llm.shingles import overlap_reaches, shingle_sets, tokens_of
@@ -111,7 +111,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity | None = None) -> Data
     records = materialize(_records(corpus, similarity), "shingles")
     sharing = records.where(F.size("tokens") > 0)
     postings = _prefix_postings(sharing, similarity)
-    postings = _with_hubs(postings, _open_tokens(postings, attempt=0))
+    postings = _with_hubs(postings, materialize(_open_tokens(postings, attempt=0), "tokens"))
     candidates = _candidates(_all_meetings(postings, similarity), similarity)
     links = _verify(candidates, sharing, similarity).where("linked").select("a", "b")
     links = materialize(links.union(corpus.copies.select("original", "row_id")), "links")
@@ -130,7 +130,7 @@ def _groups(corpus: ShardedCorpus, similarity: Similarity) -> DataFrame:
     rows = records.drop("tokens").join(corpus.copies.drop("shard"), "row_id", "left")
     original = F.when(F.col("size") > 0, F.col("original"))
     rows = rows.withColumn("component", F.coalesce(original, "row_id")).drop("original")
-    rows = materialize(relabel(rows, "component", roots), "members")
+    rows = materialize(roots.relabel(rows, "component"), "members")
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_id"))
     groups = rows.groupBy("component").agg(first.alias("first"), F.count("*").alias("members"))
     groups = materialize(groups.where("members > 1"), "groups")
@@ -181,15 +181,16 @@ def _records(corpus: ShardedCorpus, similarity: Similarity) -> DataFrame:
     return corpus.visit(order, ddl, count_shared(corpus, slots_of))
 
 
-def _link(records: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``node`` and ``root`` of every record that is connected to one with a smaller row id."""
+def _link(records: DataFrame, similarity: Similarity) -> Roots:
+    """The components of the records' row ids."""
     postings = _prefix_postings(records, similarity)
-    roots = records.selectExpr("row_id AS node", "row_id AS root").limit(0)
+    roots = Roots.of_no_edges(records.sparkSession)
     refuted = records.selectExpr("row_id AS a", "row_id AS b").limit(0)
     previous_pairs = math.inf
     for attempt in itertools.count():
-        tokens = _open_tokens(postings, attempt)
-        n_pairs, n_postings = tokens.agg(F.sum("pairs"), F.sum("postings")).first()
+        tokens, [n_pairs, n_postings] = materialize_measuring(
+            _open_tokens(postings, attempt), "tokens", F.sum("pairs"), F.sum("postings")
+        )
         if not n_postings:
             return roots
         with_hubs = _with_hubs(postings, tokens)
@@ -202,13 +203,12 @@ def _link(records: DataFrame, similarity: Similarity) -> DataFrame:
             meetings = with_hubs.select("token", F.col("hub").alias("x"), _record().alias("y"))
         pairs = _candidates(meetings, similarity).join(refuted, ["a", "b"], "left_anti")
         verdicts = materialize(_verify(pairs, records, similarity), "verdicts")
-        links = relabel(relabel(verdicts.where("linked"), "a", roots), "b", roots)
-        merged = connected_components(links)
-        roots = follow(roots, merged)
+        merged = connected_components(roots.relabel(verdicts.where("linked"), "a", "b"))
+        roots = roots.then(merged)
         if is_last:
             return roots
         refuted = refuted.union(verdicts.where("NOT linked").select("a", "b"))
-        postings = relabel(with_hubs.select(*postings.columns), "component", merged)
+        postings = merged.relabel(with_hubs.select(*postings.columns), "component")
         previous_pairs = n_pairs
 
 
@@ -256,7 +256,7 @@ def _open_tokens(postings: DataFrame, attempt: int) -> DataFrame:
         F.sum("n").alias("postings"),
         (F.sum("n") * F.sum("n_indexed") - within_components).alias("pairs"),
     )
-    return materialize(tokens.where("components > 1 AND hub IS NOT NULL"), "tokens")
+    return tokens.where("components > 1 AND hub IS NOT NULL")
 
 
 def _with_hubs(postings: DataFrame, tokens: DataFrame) -> DataFrame:
