@@ -22,6 +22,8 @@ from tidemark.sinks.store import Store
 _STREAM_DEFAULTS = {
     # A batch is cached for seconds; compressing it would cost more than all its reads.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Otherwise a small cached batch keeps every shuffle partition, and logs a file for each.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Spark's default timestamps have no Parquet statistics by which a batch could skip old marks.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # State that grows with the input belongs on disk, not on the executors' heaps.
