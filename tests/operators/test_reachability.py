@@ -1,5 +1,7 @@
+from unittest import mock
+
 from tests.support.rows import frame, tuples
-from tidemark.operators.reachability import shortest_hops
+from tidemark.operators.reachability import _Search, shortest_hops
 
 
 def test_shortest_hops_through_cycles_shortcuts_and_repeats(spark):
@@ -12,3 +14,14 @@ def test_shortest_hops_through_cycles_shortcuts_and_repeats(spark):
 def test_nothing_is_reached_from_nowhere(spark):
     edges = frame(spark, "node int, target int", [(0, 1)])
     assert tuples(shortest_hops(frame(spark, "node int", []), edges)) == []
+
+
+def test_a_long_thin_path_seldom_rereads_a_wide_start_and_still_ends_in_its_cycle(spark):
+    fan = [(0, node) for node in range(100, 200)]
+    ring = [*((node, node + 1) for node in range(10)), (10, 6)]
+    edges = frame(spark, "node int, target int", [*fan, *ring, (5, 100)])
+    spy = mock.patch.object(_Search, "arrivals", autospec=True, side_effect=_Search.arrivals)
+    with spy as rereads:
+        found = tuples(shortest_hops(frame(spark, "node int", [(0,)]), edges))
+    assert sorted(found) == [(node, node) for node in range(11)] + [(node, 1) for _, node in fan]
+    assert rereads.call_count <= 6

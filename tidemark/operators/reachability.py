@@ -2,35 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemark.files.scratch import cached, scratch_folder
 
 
+class _Search:
+    """The hops of a search so far, each a table in the shared folder."""
+
+    def __init__(self, starts: DataFrame) -> None:
+        self._folder = scratch_folder(starts.sparkSession, "reached")
+        self._hops = self._rows = self._hops_when_reread = self._rows_when_reread = 0
+        self.frontier = starts.select("node").limit(0)
+        self._record(starts)
+
+    def advance(self, targets: DataFrame) -> None:
+        """Make these nodes the next frontier, but for those that are known to have been reached."""
+        if self._rows >= 2 * self._rows_when_reread or self._hops >= 2 * self._hops_when_reread:
+            self._hops_when_reread, self._rows_when_reread = self._hops, self._rows
+            known = self.arrivals()
+        else:
+            known = self.frontier.union(self._previous)
+        self._record(targets.distinct().join(known, "node", "left_anti"))
+
+    def arrivals(self) -> DataFrame:
+        """``node, hops`` of every frontier so far."""
+        return self._read(str(self._folder))
+
+    def _record(self, nodes: DataFrame) -> None:
+        rows, seen = nodes.select("node", F.lit(self._hops).alias("hops")), Observation()
+        path, self._schema = str(self._folder / f"hop-{self._hops}"), rows.schema
+        rows.observe(seen, F.count("*").alias("rows")).write.parquet(path)
+        self._previous, self.frontier = self.frontier, self._read(path).select("node")
+        self.frontier_size = seen.get["rows"]
+        self._hops, self._rows = self._hops + 1, self._rows + self.frontier_size
+
+    def _read(self, path: str) -> DataFrame:
+        reader = self.frontier.sparkSession.read.schema(self._schema)
+        return reader.parquet(path, recursiveFileLookup=True)
+
+
 def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """``node, hops`` for everything reachable from the distinct ``starts`` over ``node, target``.
+    """``node, hops`` for everything reachable from the ``starts`` over ``node, target``.
 
     The edges are shuffled once and stay in place; only the frontier moves. Each hop is written to
     the shared folder, so plans stay short however long the paths are, and no finished hop is lost
     with an executor. Targets are made distinct before they are shuffled, so a node that everything
     points to is no burden.
+
+    All earlier hops are reread only when their number or their rows have doubled, and otherwise
+    just the last two. A longer cycle may thus be walked again for a while, which changes nothing,
+    since a node's first arrival counts.
     """
-    spark = starts.sparkSession
-    reached = scratch_folder(spark, "reached")
-
-    def record(nodes: DataFrame, hops: int) -> tuple[DataFrame, DataFrame]:
-        """Write one hop's nodes; return them, and all nodes so far, as read back."""
-        rows, folder = nodes.select("node", F.lit(hops).alias("hops")), reached / f"hop-{hops}"
-        rows.write.parquet(str(folder))
-        reader = spark.read.schema(rows.schema).option("recursiveFileLookup", True)
-        return reader.parquet(str(folder)), reader.parquet(str(reached))
-
-    hops = 0
-    frontier, visited = record(starts, hops)
+    search = _Search(starts)
     with cached(edges.repartition("node").sortWithinPartitions("node")) as placed:
-        while not frontier.isEmpty():
-            hops += 1
-            targets = placed.join(frontier, "node", "left_semi").selectExpr("target AS node")
-            frontier, visited = record(targets.distinct().join(visited, "node", "left_anti"), hops)
-    return visited
+        while search.frontier_size:
+            followed = placed.join(search.frontier, "node", "left_semi")
+            search.advance(followed.selectExpr("target AS node"))
+    return search.arrivals().groupBy("node").agg(F.min("hops").alias("hops"))
