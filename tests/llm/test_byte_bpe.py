@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import sentencepiece
 import tiktoken
 from hypothesis import given, settings
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, frame, long_text, odd_rows, strings
 from tidemark.llm.byte_bpe import SPLIT_PATTERN, Tokenizer, decode, encode, read_ranks
+from tidemark.llm.pre_tokens import split
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 AWKWARD = " \n\t\0'sterdlm19é漢🙂▁<>|.\x1c\x85\xa0"
@@ -47,6 +49,25 @@ def test_ties_long_runs_and_special_strings(tokenizer, expected, text):
     assert tokenizer.encode(strings([text])).to_pylist() == [expected(text)]
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}+", r"\p{N}+", r"\s+"])
+def test_every_code_point_is_in_the_class_that_tiktoken_gives_it(pattern):
+    text = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    matcher = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=BYTES, special_tokens={})
+    [found] = split(regex.compile(pattern), strings([text]))
+    assert not set("".join(found)) ^ set(bytes(matcher.encode_ordinary(text)).decode())
+
+
+@pytest.mark.parametrize("newer", ["\u0558", "\ua7ce", "\U00011de0", "\U000323b0"])
+def test_characters_newer_than_unicode_16(tokenizer, expected, newer):
+    text = f"a{newer}'s 1{newer}'t {newer}. {newer}"
+    assert tokenizer.encode(strings([text, None])).to_pylist() == [expected(text), []]
+
+
+def test_groups_in_a_split_pattern_lose_no_text():
+    ids = Tokenizer(BYTES, r"'(s|t)|.").encode(strings(["it's"]))
+    assert ids.to_pylist() == [list(b"it's")]
+
+
 def test_the_model_scores_each_piece_by_its_negative_rank():
     model = Tokenizer({**BYTES, b"ab": 300}).model
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)

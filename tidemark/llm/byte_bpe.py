@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import binary_array, bounds_of, list_array
 from tidemark.llm.blocks import broadcast, map_blocks, text_of
+from tidemark.llm.pre_tokens import split
 from tidemark.llm.texts import Texts
 
 # Contractions; runs of letters, digits or other marks with one leading space; white space.
@@ -72,10 +73,7 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         ids_of = self._cache.__getitem__
-        packed = [
-            b"".join(map(ids_of, self.pattern.findall(text or "", concurrent=False)))
-            for text in texts.to_pylist()
-        ]
+        packed = [b"".join(map(ids_of, pre_tokens)) for pre_tokens in split(self.pattern, texts)]
         bounds = bounds_of(np.array([len(ids) // 4 for ids in packed], np.int64))
         return list_array(bounds, np.frombuffer(b"".join(packed), np.int32))
 
