@@ -12,13 +12,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from tidemark.llm.person_names import GENDERS, SURNAME, TITLES
+from tidemark.llm.person_names import GENDERS, GIVEN, INTRODUCTIONS, SURNAME, TITLES
 
 # How the access keys of some widely used services begin.
 KEY_PREFIX = r"AKIA|ASIA|AIza|gh[opsur]_|xox[abps]-|sk-|[sr]k_(?:live|test)_"
 _SECRET_LABEL = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']? ?[:=]"
 
 
+# Words for a street: after its name, as the end of its name, and before it with any particles.
+_ENGLISH_STREET = "Ave|Avenue|Blvd|Boulevard|Lane|Rd|Road|St|Street"
+STREET_ENDING = "allee|gasse|strasse|straße"
+_FRENCH_STREET = "avenue|boulevard|rue"
+_SPANISH_STREET = "avenida|calle"
+_PARTICLE = "de|del|des|du|la|las|los"
+STREET_WORD = "|".join([_ENGLISH_STREET, STREET_ENDING, _FRENCH_STREET, _SPANISH_STREET, _PARTICLE])
+_HOUSE = r"\b[1-9][0-9]{0,4}[A-Za-z]?\b"
+_PLACE = r"\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++){0,2}"
+
+
 class Mention(NamedTuple):
     """A span of code points. Mentions of one entity have the same ``kind`` and ``value``."""
 
@@ -48,7 +59,7 @@ def _is_address(text: str) -> bool:
         address = ipaddress.ip_address(text)
     except ValueError:
         return False
-    return not (address.is_loopback or address.is_unspecified)
+    return not (address.is_unspecified or address.compressed in ("127.0.0.1", "::1"))
 
 
 @dataclass(frozen=True)
@@ -69,35 +80,44 @@ class _Detector:
 
 
 class _NameDetector:
-    """Finds a name after a title or a known given name, then its parts anywhere in the text."""
+    """Finds a name by a title, an introduction or a known given name, then its parts anywhere."""
 
+    _introductions = f"(?i:{'|'.join(INTRODUCTIONS)})"
     _titles = "|".join(TITLES)
     _given = "|".join(name.title() for name in GENDERS)
     _word = rf"(?!(?:{_titles})\b)(?:\p{{Lu}}')?\p{{Lu}}\p{{Ll}}+(?:-?\p{{Lu}}\p{{Ll}}+)?\b"
     _pattern = (
         rf"\b(?:(?P<title>{_titles})\.? (?:(?P<given>{_word}) )?|(?P<given>{_given}) )"
         rf"(?:\p{{Lu}}\. )?(?P<surname>{_word})"
+        rf"|\b{_introductions} (?P<given>{_word})(?: (?:\p{{Lu}}\. )?(?P<surname>{_word}))?"
     )
-    cue = rf"(?:(?:{_titles})\.?|{_given}) [^a-z]"
+    cue = rf"(?:(?:{_titles})\.?|{_given}|{_introductions}) [^a-z]"
 
     def find(self, text: str) -> Iterator[Mention]:
         kinds: dict[str, str] = {}
         for match in regex.finditer(self._pattern, text):
-            if given := match["given"]:
-                kinds.setdefault(given, GENDERS.get(given.lower()) or TITLES[match["title"]])
-            kinds.setdefault(match["surname"], GENDERS.get(match["surname"].lower(), SURNAME))
+            if (given := match["given"]) and kinds.get(given, GIVEN) == GIVEN:
+                kinds[given] = GENDERS.get(given.lower()) or TITLES.get(match["title"], GIVEN)
+            if surname := match["surname"]:
+                kinds.setdefault(surname, GENDERS.get(surname.lower(), SURNAME))
         spellings = {form: name for name in kinds for form in (name, name.upper())}
         for match in regex.finditer(r"\b\L<names>\b", text, names=list(spellings)) if kinds else ():
             name = spellings[match[0]]
             yield Mention(*match.span(), kinds[name], name.lower())
 
 
+def _street(cue: str, pattern: str) -> _Detector:
+    return _Detector("street", cue, pattern, lambda address: address.lower().replace(",", ""))
+
+
 # Where mentions overlap, the earlier detector wins.
 _DETECTORS = (
     _Detector(
         "email", "@", r"(?<![\w.%+-])[.%+-]*+(\w[\w.%+-]*+@(?:[\w-]++\.)+\p{L}{2,})", str.lower
     ),
     _Detector("secret", KEY_PREFIX, rf"\b(?:{KEY_PREFIX})[A-Za-z0-9_-]{{15,}}[A-Za-z0-9]", str),
+    # The header of a JSON web token only names an algorithm, and stays.
+    _Detector("secret", "eyJ", r"(?a)(?<![\w-])eyJ[\w-]++\.([\w-]{8,}+\.[\w-]{8,})", str),
     _Detector(
         "secret",
         _SECRET_LABEL,
@@ -144,6 +164,18 @@ _DETECTORS = (
         r"\+(?:[17][ .-]?((?:[ ().-]{0,2}[0-9]){10})"
         r"|(?:[0-9]{2,3}[ .-]|[0-9]{2})((?:[ ().-]{0,2}[0-9]){7,12}))\b",
     ),
+    _street("[0-9][A-Za-z]? [^a-z0-9]", rf"{_HOUSE} {_PLACE} (?:{_ENGLISH_STREET})\b"),
+    _street(
+        f"(?i:{STREET_ENDING}) [1-9]", rf"\b\p{{Lu}}\p{{Ll}}+ ?(?i:{STREET_ENDING}) {_HOUSE}"
+    ),
+    _street(
+        f"[0-9],? (?i:{_FRENCH_STREET}) ",
+        rf"{_HOUSE},? (?i:{_FRENCH_STREET}) (?:(?:{_PARTICLE}) ){{0,2}}{_PLACE}\b",
+    ),
+    _street(
+        f"(?i:{_SPANISH_STREET}) ",
+        rf"\b(?i:{_SPANISH_STREET}) (?:(?:{_PARTICLE}) ){{0,2}}{_PLACE},? {_HOUSE}",
+    ),
     _NameDetector(),
 )
 

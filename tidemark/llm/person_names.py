@@ -5,7 +5,8 @@ from __future__ import annotations
 import unicodedata
 from dataclasses import dataclass
 
-FEMALE, MALE, SURNAME = "female_name", "male_name", "surname"
+# The kinds of names. `GIVEN` is a given name whose gender its text does not tell.
+FEMALE, MALE, GIVEN, SURNAME = NAME_KINDS = ("female_name", "male_name", "given_name", "surname")
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,7 @@ SCRIPTS = {
         endings={
             FEMALE: ["lia", "na", "ra", "ssa"],
             MALE: ["do", "mund", "nard", "rick"],
+            GIVEN: ["bin", "len", "ry", "sey"],
             SURNAME: ["ford", "ley", "mann", "rez", "son", "ton"],
         },
         inflections=["ova", "ov", "ska", "ski"],
@@ -51,7 +53,12 @@ SCRIPTS = {
         },
         consonants="бвгдзклмнпрст",
         vowels="аеиоу",
-        endings={FEMALE: ["лина", "слава"], MALE: ["мир", "слав"], SURNAME: ["нко", "чук"]},
+        endings={
+            FEMALE: ["лина", "слава"],
+            MALE: ["мир", "слав"],
+            GIVEN: ["ня", "ша"],
+            SURNAME: ["нко", "чук"],
+        },
         inflections=["ова", "ов", "ева", "ев", "ина", "ин", "ская", "ский"],
     ),
     "GREEK": Script(
@@ -61,7 +68,12 @@ SCRIPTS = {
         },
         consonants="βγδκλμνπρτ",
         vowels="αειο",
-        endings={FEMALE: ["νία", "ρίνα"], MALE: ["κλής", "νδρος"], SURNAME: ["λάς", "ρές"]},
+        endings={
+            FEMALE: ["νία", "ρίνα"],
+            MALE: ["κλής", "νδρος"],
+            GIVEN: ["λί", "ρί"],
+            SURNAME: ["λάς", "ρές"],
+        },
         inflections=["ος", "ου", "ης", "η"],
     ),
 }
@@ -72,9 +84,21 @@ TITLES = {
     **dict.fromkeys(["Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr"], MALE),
     **dict.fromkeys(["госпожа", "Госпожа", "κυρία", "Κυρία"], FEMALE),
     **dict.fromkeys(["господин", "Господин", "κύριος", "Κύριος"], MALE),
-    **dict.fromkeys(["Dr", "Prof"], SURNAME),
+    **dict.fromkeys(["Dr", "Prof"], GIVEN),
 }
 
+# How people say their name in some languages.
+INTRODUCTIONS = [
+    "my name is",
+    "ich heiße",
+    "mein name ist",
+    "je m'appelle",
+    "me llamo",
+    "mi nombre es",
+    "меня зовут",
+    "με λένε",
+]
+
 GENDERS = {
     name: gender
     for script in SCRIPTS.values()

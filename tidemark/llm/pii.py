@@ -17,7 +17,7 @@ from tidemark.files.scratch import materialize
 from tidemark.functions.columns import quoted
 from tidemark.llm.blocks import BLOCK_BYTES, map_blocks, reduce_blocks, text_of
 from tidemark.llm.entities import Mention, find_mentions
-from tidemark.llm.person_names import FEMALE, GENDERS, MALE
+from tidemark.llm.person_names import FEMALE, GENDERS, GIVEN, MALE, NAME_KINDS
 from tidemark.llm.surrogates import propose, render
 from tidemark.operators.skew import broadcast_if_small, lookup
 
@@ -32,24 +32,25 @@ def replace_entities(
 ) -> DataFrame:
     """Rewrite each whole ``text`` of a row with a ``doc_id``. Keep the ``key`` secret.
 
-    Names, email and IP addresses, phone, card, bank account and social security numbers, passwords
-    and access keys are replaced. Surrogates keep the gender and script of a name, and the layout,
-    case and check digits of the rest. ``entities`` lists their kinds and code point spans in the
-    new text. A text without entities is unchanged, a null one stays null, and every row gives one
-    row, repeated ones too.
+    Names, street, email and IP addresses, phone, card, bank account and social security numbers,
+    passwords and access keys are replaced. Surrogates keep the gender and script of a name, and the
+    layout, case and check digits of the rest. ``entities`` lists their kinds and code point spans
+    in the new text. A text without entities is unchanged, a null one stays null, and every row
+    gives one row, repeated ones too.
 
     Nearly every entity gets its first proposal, which any task can work out from the key. Only the
-    few that collided have to be joined to their documents.
+    exceptions have to be joined to their documents. If they are too many to broadcast, the texts
+    with entities are shuffled, and all others still stay where they are.
     """
     if not key:
         raise ValueError("a secret key is required")
     mentions = materialize(_mentions(docs), "mentions")
-    exceptions = assign_surrogates(mentions, key).where("attempt > 0")
+    exceptions = _exceptions(mentions, key)
     exceptions = lookup(
         mentions, exceptions, ["kind", "value"], spread_by=["row"], how="inner", likely_small=True
     )
     listed = F.collect_set(F.struct("kind", "value", "surrogate")).alias("exceptions")
-    by_row, _ = broadcast_if_small(materialize(exceptions.groupBy("row").agg(listed), "retries"))
+    by_row = materialize(exceptions.groupBy("row").agg(listed), "exceptions")
 
     def compute(texts: pa.Array, exceptions: pa.Array) -> list:
         rewritten, entities = texts.to_pylist(), [[]] * len(texts)
@@ -62,7 +63,7 @@ def replace_entities(
     kept = [name for name in dict.fromkeys(keep) if name.lower() not in ("text", "entities")]
     aliases = [f"kept_{number}" for number in range(len(kept))]
     rows = docs.select(text_of(), _row_hash(), *map(quoted, kept)).toDF("text", "row", *aliases)
-    rows, inputs = rows.join(by_row, "row", "left"), [F.col("text"), F.col("exceptions")]
+    rows, inputs = _with_exceptions(rows, by_row), [F.col("text"), F.col("exceptions")]
     rewritten = map_blocks(rows, inputs, compute, _REWRITTEN, aliases, _SCAN_BYTES)
     return rewritten.toDF(*kept, "text", "entities")
 
@@ -70,27 +71,66 @@ def replace_entities(
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """Give each distinct ``kind`` and canonical ``value`` a ``surrogate`` of its own.
 
-    A proposal fails if it is a real value or taken. Where entities propose the same, the lower
-    ``attempt`` wins, then the smaller value, and the others try again.
+    A proposal fails if it is a real value or taken, within its kind or, for a name, among all
+    names. Where entities propose the same, the lower ``attempt`` wins, then the smaller value, and
+    the others try again.
     """
+    pool = F.when(F.col("kind").isin(*NAME_KINDS), "name").otherwise(F.col("kind")).alias("pool")
     pending = materialize(entities.select("value", "kind").distinct(), "entities")
     trades_places = F.col("kind").isin(FEMALE, MALE) & F.col("value").isin(list(GENDERS))
-    taken = pending.where(~trades_places).select("kind", F.col("value").alias("surrogate"))
+    taken = pending.where(~trades_places).select(pool, F.col("value").alias("surrogate"))
     assigned, attempts = None, range(1)
     while assigned is None or not pending.isEmpty():
-        free = _proposals(pending, key, attempts).join(taken, ["kind", "surrogate"], "left_anti")
-        granted = _least(free, ["kind", "surrogate"], ["attempt", "value"])
+        proposals = _proposals(pending, key, attempts).select("*", pool)
+        free = proposals.join(taken, ["pool", "surrogate"], "left_anti")
+        granted = _least(free, ["pool", "surrogate"], ["attempt", "value", "kind"])
         chosen = _least(granted, ["kind", "value"], ["attempt", "surrogate"])
         outcome = materialize(pending.join(chosen, ["kind", "value"], "left"), "surrogates")
         won = outcome.where("surrogate IS NOT NULL")
         assigned = won if assigned is None else assigned.union(won)
-        taken = taken.union(won.select("kind", "surrogate"))
+        taken = taken.union(won.select(pool, "surrogate"))
         pending = outcome.where("surrogate IS NULL").select("value", "kind")
         width = min(8 * len(attempts), _MAX_ATTEMPTS_AT_ONCE)
         attempts = range(attempts.stop, attempts.stop + width)
     return assigned
 
 
+def _exceptions(mentions: DataFrame, key: bytes) -> DataFrame:
+    """The entities whose ``surrogate`` is not the first proposal for their ``kind`` and ``value``.
+
+    Beside those that collided, these are the given names whose gender only other texts tell. Such a
+    name is taken for the same entity as in most of those.
+    """
+    told = mentions.where(F.col("kind").isin(FEMALE, MALE)).groupBy("value", "kind").count()
+    genders = told.groupBy("value").agg(F.max(F.struct("count", "kind"))["kind"].alias("kind"))
+    untold = mentions.where(F.col("kind") == GIVEN).select("value").distinct()
+    learned = materialize(genders.join(untold, "value"), "genders")
+    as_found = F.lit(GIVEN)
+    entities = mentions.select("value", "kind").distinct()
+    entities = entities.join(learned.withColumn("kind", as_found), ["value", "kind"], "left_anti")
+    assigned = assign_surrogates(entities, key)
+    borrowed = assigned.join(learned, ["kind", "value"]).withColumn("kind", as_found)
+    return assigned.where("attempt > 0").unionByName(borrowed).drop("attempt")
+
+
+def _with_exceptions(rows: DataFrame, by_row: DataFrame) -> DataFrame:
+    """Give each ``text`` and ``row`` its ``exceptions``, null where it has none."""
+    by_row, is_small = broadcast_if_small(by_row)
+    if is_small:
+        return rows.join(by_row, "row", "left")
+
+    def compute(texts: pa.Array) -> list:
+        found = find_mentions(texts)
+        return [[row in found for row in range(len(texts))]]
+
+    inputs = [F.col("text")]
+    marked = map_blocks(rows, inputs, compute, "personal boolean", rows.columns, _SCAN_BYTES)
+    # Repeated rows are numbered, so that the join can spread a great many of them.
+    personal = marked.where("personal").withColumn("number", F.monotonically_increasing_id())
+    joined = lookup(materialize(personal, "personal"), by_row, ["row"], spread_by=["number"])
+    return joined.unionByName(marked.where("NOT personal"), allowMissingColumns=True)
+
+
 def _row_hash() -> Column:
     """Rows that share this merely see each other's exceptions, which hold for all rows anyway."""
     return F.xxhash64("doc_id", "text")

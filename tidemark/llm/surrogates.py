@@ -10,12 +10,18 @@ import struct
 import unicodedata
 from collections.abc import Iterator, Sequence
 
-from tidemark.llm.entities import KEY_PREFIX, iban_remainder, luhn_remainder
-from tidemark.llm.person_names import FEMALE, MALE, SURNAME, script_of
+from tidemark.llm.entities import (
+    KEY_PREFIX,
+    STREET_ENDING,
+    STREET_WORD,
+    iban_remainder,
+    luhn_remainder,
+)
+from tidemark.llm.person_names import NAME_KINDS, SURNAME, script_of
 
 # After so many collisions a format is taken to be used up, and its surrogates get more digits.
 _ATTEMPTS_IN_FORMAT = 64
-_NAME_KINDS = (FEMALE, MALE, SURNAME)
+_ATTEMPTS_IN_STREET = 16
 # The first and last of the plain letters of some scripts, by how their Unicode names begin.
 _ALPHABETS = {
     "ARABIC": "بغ",
@@ -64,7 +70,7 @@ class _Dice:
 
 def propose(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """A surrogate in canonical form. Another attempt gives another one."""
-    if kind in _NAME_KINDS:
+    if kind in NAME_KINDS:
         return _name(key, kind, value, attempt)
     dice = _Dice(key, kind, value, attempt)
     extra = dice.alike("0" * (attempt // _ATTEMPTS_IN_FORMAT))
@@ -91,6 +97,8 @@ def propose(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
             return ".".join(str(dice.choice(table[len(octet)])) for octet, table in tables) + extra
         case "ipv6":
             return value[0] + dice.alike(value[1:], "af") + extra
+        case "street":
+            return " ".join(_address_word(key, dice, word, attempt) for word in value.split())
         case "secret":
             prefix = re.match(f"{KEY_PREFIX}|", value)[0]
             rest = value[len(prefix) :]
@@ -107,14 +115,29 @@ def render(kind: str, surrogate: str, mention: str) -> str:
         return poured + "".join(supply)
     if kind == "secret":
         return surrogate
+    if kind == "street":
+        words = iter(surrogate.split())
+        return re.sub(
+            "[^ ,]+", lambda old: next(words).title() if old[0].istitle() else next(words), mention
+        )
     if mention.isupper():
         return surrogate.upper()
-    if kind in _NAME_KINDS:
+    if kind in NAME_KINDS:
         return surrogate.title()
     pairs = zip(surrogate, mention.ljust(len(surrogate)), strict=False)
     return "".join(new.upper() if old.isupper() else new for new, old in pairs)
 
 
+def _address_word(key: bytes, dice: _Dice, word: str, attempt: int) -> str:
+    """Neighbours get the same new street, unless it has run out of house numbers."""
+    if word[0].isdecimal():
+        return dice.choice("123456789") + dice.alike(word[1:])
+    if re.fullmatch(STREET_WORD, word, re.IGNORECASE):
+        return word
+    stem, ending = re.fullmatch(f"(.+?)({STREET_ENDING}|)", word).groups()
+    return _name(key, SURNAME, stem, attempt // _ATTEMPTS_IN_STREET) + ending
+
+
 def _name(key: bytes, kind: str, name: str, attempt: int) -> str:
     script = script_of(name)
     if script is None:
