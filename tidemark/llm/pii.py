@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.files.scratch import materialize
+from tidemark.files.scratch import materialize, materialize_measuring
 from tidemark.functions.columns import quoted
 from tidemark.llm.blocks import BLOCK_BYTES, map_blocks, reduce_blocks, text_of
 from tidemark.llm.entities import Mention, find_mentions
@@ -44,8 +44,12 @@ def replace_entities(
     """
     if not key:
         raise ValueError("a secret key is required")
-    mentions = materialize(_mentions(docs), "mentions")
-    exceptions = _exceptions(mentions, key)
+    untold = F.count_if(F.col("kind") == GIVEN)
+    mentions, [n_untold] = materialize_measuring(_mentions(docs), "mentions", untold)
+    if n_untold:
+        exceptions = _exceptions_with_genders(mentions, key)
+    else:
+        exceptions = assign_surrogates(mentions, key).where("attempt > 0")
     exceptions = lookup(
         mentions, exceptions, ["kind", "value"], spread_by=["row"], how="inner", likely_small=True
     )
@@ -79,13 +83,17 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     pending = materialize(entities.select("value", "kind").distinct(), "entities")
     trades_places = F.col("kind").isin(FEMALE, MALE) & F.col("value").isin(list(GENDERS))
     taken = pending.where(~trades_places).select(pool, F.col("value").alias("surrogate"))
-    assigned, attempts = None, range(1)
-    while assigned is None or not pending.isEmpty():
+    assigned, n_pending, attempts = None, None, range(1)
+    while n_pending != 0:
         proposals = _proposals(pending, key, attempts).select("*", pool)
         free = proposals.join(taken, ["pool", "surrogate"], "left_anti")
         granted = _least(free, ["pool", "surrogate"], ["attempt", "value", "kind"])
         chosen = _least(granted, ["kind", "value"], ["attempt", "surrogate"])
-        outcome = materialize(pending.join(chosen, ["kind", "value"], "left"), "surrogates")
+        outcome, [n_pending] = materialize_measuring(
+            pending.join(chosen, ["kind", "value"], "left"),
+            "surrogates",
+            F.count_if(F.isnull("surrogate")),
+        )
         won = outcome.where("surrogate IS NOT NULL")
         assigned = won if assigned is None else assigned.union(won)
         taken = taken.union(won.select(pool, "surrogate"))
@@ -95,7 +103,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     return assigned
 
 
-def _exceptions(mentions: DataFrame, key: bytes) -> DataFrame:
+def _exceptions_with_genders(mentions: DataFrame, key: bytes) -> DataFrame:
     """The entities whose ``surrogate`` is not the first proposal for their ``kind`` and ``value``.
 
     Beside those that collided, these are the given names whose gender only other texts tell. Such a
