@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, frame, long_text
 from tidemark.llm.capture_index import index_captures, merge_runs, url_key
-from tidemark.llm.warc import read_archives, write_archives
+from tidemark.llm.warc import read_archives, read_pages, write_archives
 from tidemark.llm.warc_records import compress_record, read_records
 
 PAGES = "page_id long, url string, html string"
@@ -44,6 +44,9 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
     assert bag(captures.where(F.col("captured_at") == DATE), *columns) == expected
 
+    restored = bag(read_pages(spark, str(tmp_path)), "page_id", "html")
+    assert restored == Counter((page_id, html or "") for (page_id, _, html), _ in pages)
+
     for row in captures.drop("payload").collect():
         archive = (tmp_path / row.file.rpartition("/")[2]).read_bytes()
         record = gzip.decompress(archive[row.offset : row.offset + row.length])
@@ -53,6 +56,7 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
 def test_an_empty_table_gives_no_archives_and_an_empty_index(spark, tmp_path):
     assert write_archives(frame(spark, [], PAGES), str(tmp_path), F.lit(None)).count() == 0
     assert index_captures(read_archives(spark, str(tmp_path))).count() == 0
+    assert read_pages(spark, str(tmp_path)).count() == 0
 
 
 def test_damaged_archives_are_refused():

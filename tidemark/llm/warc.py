@@ -119,6 +119,25 @@ def read_archives(spark: SparkSession, folder: str, *, payloads: bool = False) -
     return captures if payloads else captures.drop("payload")
 
 
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``page_id``, ``url``, ``captured_at`` and ``html`` of every capture in a folder.
+
+    A revisit gets the payload of the response with its digest, or null if the folder has none. Only
+    the payloads that are revisited are shuffled, and very many revisits of one are spread out.
+    """
+    described = ["page_id", "url", "captured_at"]
+    captures = read_archives(spark, folder, payloads=True)
+    captures = captures.select(*described, "file", "offset", "payload_digest", "payload")
+    captures = materialize(captures, "captures")
+    responses = captures.where("payload IS NOT NULL")
+    revisits = captures.where("payload IS NULL").drop("payload")
+    wanted = responses.join(revisits.select("payload_digest").distinct(), "payload_digest")
+    payloads = wanted.groupBy("payload_digest").agg(F.first("payload").alias("payload"))
+    payloads = materialize(payloads, "payloads")
+    resolved = lookup(revisits, payloads, ["payload_digest"], spread_by=["file", "offset"])
+    return responses.unionByName(resolved).select(*described, text_of("payload").alias("html"))
+
+
 def _in_utc(instant: Column) -> Column:
     options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
     return F.btrim(F.to_json(F.array(instant), options), F.lit('["]'))
