@@ -6,18 +6,20 @@ word bigrams, all hashed into a table of fixed size. A softmax over that average
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import ODD_MULTIPLIER, bounds_of, mix, owners_of, ranges
 from tidemark.llm.blocks import broadcast, in_blocks, map_blocks, text_of
+from tidemark.llm.model_files import read_arrays, write_arrays
 from tidemark.llm.texts import Texts, Words
 
 # Rows of the table that no n-gram hashes to. Every text has one end, so none is without features.
@@ -100,6 +102,19 @@ class Classifier:
     weights: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Classifier:
+        """The classifier that `save` wrote."""
+        arrays = read_arrays(spark, folder)
+        settings = json.loads(arrays.pop("settings").item())
+        settings["character_ngrams"] = tuple(settings["character_ngrams"])
+        return cls(Settings(**settings), **arrays)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the classifier in a new folder, for later jobs."""
+        tables = {"embeddings": self.embeddings, "weights": self.weights, "bias": self.bias}
+        write_arrays(spark, folder, settings=np.array(json.dumps(asdict(self.settings))), **tables)
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability of label 1."""
         features = Features.of(texts, self.settings)

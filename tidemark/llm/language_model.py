@@ -9,18 +9,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.files.scratch import materialize
 from tidemark.llm.arrays import binary_array, mix
 from tidemark.llm.blocks import broadcast, reduce_blocks
 from tidemark.llm.hmm import HiddenMarkovModel, split_counts
+from tidemark.llm.model_files import read_arrays, write_arrays
 from tidemark.llm.shards import Shard, ShardedCorpus
 from tidemark.llm.texts import Texts, Words
 
@@ -81,6 +82,29 @@ class LanguageModel:
     masses: np.ndarray
     chain: HiddenMarkovModel
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """The model that `save` wrote."""
+        stored = read_arrays(spark, f"{folder}/tables")
+        words = binary_array(stored["word_bounds"], stored["word_bytes"]).cast(pa.binary())
+        chain = HiddenMarkovModel(stored["initial"], stored["transitions"], stored["emissions"])
+        vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+        return cls(vocabulary, stored["n_tokens"].item(), Alphabet(words), stored["masses"], chain)
+
+    def save(self, folder: str) -> None:
+        """Store the model in a new folder. Unsaved, its vocabulary ends with the application."""
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        words = Texts.of(self.alphabet.frequent_words)
+        write_arrays(
+            self.vocabulary.sparkSession,
+            f"{folder}/tables",
+            n_tokens=np.array(self.n_tokens),
+            word_bytes=words.data,
+            word_bounds=words.bounds,
+            masses=self.masses,
+            **asdict(self.chain),
+        )
+
 
 def train(docs: DataFrame, settings: Settings | None = None) -> LanguageModel:
     """Learn from every whole ``text``. Each Baum-Welch pass adds up the counts of all partitions.
