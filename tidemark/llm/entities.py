@@ -12,12 +12,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from tidemark.llm.person_names import GENDERS, GIVEN, INTRODUCTIONS, SURNAME, TITLES
+from tidemark.llm.person_names import GENDERS, GIVEN, INTRODUCTIONS, PARTICLES, SURNAME, TITLES
 
 # How the access keys of some widely used services begin.
-KEY_PREFIX = r"AKIA|ASIA|AIza|gh[opsur]_|xox[abps]-|sk-|[sr]k_(?:live|test)_"
+KEY_PREFIX = r"AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abps]-|sk-|[sr]k_(?:live|test)_"
 _SECRET_LABEL = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']? ?[:=]"
-
+_CREDENTIAL_SCHEME = "(?i:bearer|authorization: basic) "
+# What announces a telephone number in some languages.
+_PHONE_LABEL = (
+    "(?i:call(?: me| us)?(?: at| on)?|fax|mobile|phone"
+    "|tel|tél|telefon|teléfono|telephone|téléphone)[ .:]{1,4}"
+)
+_DATE = r"(?:[0-9]{4}(?:-[0-9]{2}){2}|(?:[0-9]{1,2}[./]){2}[0-9]{4})\b"
+# An email address may spell out its signs, to hide from harvesters.
+_AT, _DOT = r" ?[\[(](?i:at)[\])] ?", r" ?[\[(](?i:dot)[\])] ?"
+EMAIL_SIGN = f"[@.]|{_AT}|{_DOT}"
 
 # Words for a street: after its name, as the end of its name, and before it with any particles.
 _ENGLISH_STREET = "Ave|Avenue|Blvd|Boulevard|Lane|Rd|Road|St|Street"
@@ -50,10 +59,19 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97
 
 
+def plain_email(address: str) -> str:
+    """An email address with signs in place of "[at]" and "[dot]"."""
+    return regex.sub(_DOT, ".", regex.sub(_AT, "@", address)) if "@" not in address else address
+
+
 def _compact(text: str) -> str:
     return "".join(filter(str.isalnum, text))
 
 
+def _has_alphanumerics(text: str) -> bool:
+    return any(map(str.isalnum, text))
+
+
 def _is_address(text: str) -> bool:
     try:
         address = ipaddress.ip_address(text)
@@ -64,7 +82,11 @@ def _is_address(text: str) -> bool:
 
 @dataclass(frozen=True)
 class _Detector:
-    """In texts that have the ``cue``, the last matched group of ``pattern`` is a mention."""
+    """In texts with the ``cue``, what the last matched group of ``pattern`` takes is a mention.
+
+    A number beside a card or account number can look like one of its groups. A match that is not
+    valid is therefore tried again without its last words, and then from a later start.
+    """
 
     kind: str
     cue: str
@@ -73,10 +95,19 @@ class _Detector:
     is_valid: Callable[[str], bool] = bool
 
     def find(self, text: str) -> Iterator[Mention]:
-        for match in regex.finditer(self.pattern, text):
-            group = match.lastindex or 0
-            if self.is_valid(value := self.canonical(match[group])):
-                yield Mention(*match.span(group), self.kind, value)
+        position = 0
+        while candidate := regex.search(self.pattern, text, pos=position):
+            match = self._longest_valid(candidate)
+            position = match.end() if match else candidate.start() + 1
+            for start, end in match.spans(match.lastindex or 0) if match else ():
+                yield Mention(start, end, self.kind, self.canonical(text[start:end]))
+
+    def _longest_valid(self, match: regex.Match) -> regex.Match | None:
+        text, start = match.string, match.start()
+        while match and not self.is_valid(self.canonical(match[match.lastindex or 0])):
+            last_space = max(start, text.rfind(" ", start, match.end()))
+            match = match.re.match(text, start, last_space)
+        return match
 
 
 class _NameDetector:
@@ -86,20 +117,21 @@ class _NameDetector:
     _titles = "|".join(TITLES)
     _given = "|".join(name.title() for name in GENDERS)
     _word = rf"(?!(?:{_titles})\b)(?:\p{{Lu}}')?\p{{Lu}}\p{{Ll}}+(?:-?\p{{Lu}}\p{{Ll}}+)?\b"
+    # A middle name or a surname, after any initials and particles.
+    _later = rf"(?: (?:\p{{Lu}}\. ?){{0,3}}(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}(?P<later>{_word}))"
     _pattern = (
-        rf"\b(?:(?P<title>{_titles})\.? (?:(?P<given>{_word}) )?|(?P<given>{_given}) )"
-        rf"(?:\p{{Lu}}\. )?(?P<surname>{_word})"
-        rf"|\b{_introductions} (?P<given>{_word})(?: (?:\p{{Lu}}\. )?(?P<surname>{_word}))?"
+        rf"\b(?:(?P<title>{_titles})\.?(?: (?P<given>{_word}))?|(?P<given>{_given})){_later}{{1,2}}"
+        rf"|\b{_introductions} (?P<given>{_word}){_later}{{0,2}}"
     )
     cue = rf"(?:(?:{_titles})\.?|{_given}|{_introductions}) [^a-z]"
 
     def find(self, text: str) -> Iterator[Mention]:
         kinds: dict[str, str] = {}
-        for match in regex.finditer(self._pattern, text):
+        for match in regex.finditer(self._pattern, text, overlapped=True):
             if (given := match["given"]) and kinds.get(given, GIVEN) == GIVEN:
                 kinds[given] = GENDERS.get(given.lower()) or TITLES.get(match["title"], GIVEN)
-            if surname := match["surname"]:
-                kinds.setdefault(surname, GENDERS.get(surname.lower(), SURNAME))
+            for name in match.captures("later"):
+                kinds.setdefault(name, GENDERS.get(name.lower(), SURNAME))
         spellings = {form: name for name in kinds for form in (name, name.upper())}
         for match in regex.finditer(r"\b\L<names>\b", text, names=list(spellings)) if kinds else ():
             name = spellings[match[0]]
@@ -110,14 +142,39 @@ def _street(cue: str, pattern: str) -> _Detector:
     return _Detector("street", cue, pattern, lambda address: address.lower().replace(",", ""))
 
 
-# Where mentions overlap, the earlier detector wins.
+# Where mentions overlap, the earlier detector wins. No domain name has more than 127 labels.
 _DETECTORS = (
+    # The password in a URL, which with its host would look like an email address.
+    _Detector("secret", "@", r"://[\w.%+-]*+:(?![$<{])([^\s/?#@\"',]++)@", str, _has_alphanumerics),
+    _Detector(
+        "email",
+        "@",
+        r"(?<![\w.%+-])[.%+-]*+(\w[\w.%+-]*+@(?:[\w-]++\.){1,126}\p{L}{2,})",
+        str.lower,
+    ),
     _Detector(
-        "email", "@", r"(?<![\w.%+-])[.%+-]*+(\w[\w.%+-]*+@(?:[\w-]++\.)+\p{L}{2,})", str.lower
+        "email",
+        _AT,
+        rf"(?<![\w.%+-])\w[\w.%+-]*+{_AT}(?:[\w-]++(?:\.|{_DOT})){{1,126}}\p{{L}}{{2,}}",
+        lambda address: plain_email(address).lower(),
+    ),
+    # Each line of a private key is a mention, so that the breaks stay, also where they are escaped.
+    _Detector(
+        "secret",
+        "PRIVATE KEY-----",
+        r"BEGIN (?:[A-Z]++ )?PRIVATE KEY-----"
+        r"(?:(?:\s|\\[rn])++([A-Za-z0-9+/]{16,}+|[A-Za-z0-9+/]++(?=(?:[=\s]|\\[rn])*+-----))=*+)+",
+        str,
     ),
     _Detector("secret", KEY_PREFIX, rf"\b(?:{KEY_PREFIX})[A-Za-z0-9_-]{{15,}}[A-Za-z0-9]", str),
     # The header of a JSON web token only names an algorithm, and stays.
     _Detector("secret", "eyJ", r"(?a)(?<![\w-])eyJ[\w-]++\.([\w-]{8,}+\.[\w-]{8,})", str),
+    _Detector(
+        "secret",
+        _CREDENTIAL_SCHEME,
+        rf"\b{_CREDENTIAL_SCHEME}(?=\S*[0-9=])([A-Za-z0-9._~+/-]{{11,}}[A-Za-z0-9])",
+        str,
+    ),
     _Detector(
         "secret",
         _SECRET_LABEL,
@@ -164,6 +221,12 @@ _DETECTORS = (
         r"\+(?:[17][ .-]?((?:[ ().-]{0,2}[0-9]){10})"
         r"|(?:[0-9]{2,3}[ .-]|[0-9]{2})((?:[ ().-]{0,2}[0-9]){7,12}))\b",
     ),
+    # National layouts are too many to list, so any will do after a label, except that of a date.
+    _Detector(
+        "phone",
+        rf"{_PHONE_LABEL}\(?[0-9]",
+        rf"\b{_PHONE_LABEL}(?!{_DATE})(\(?[0-9](?:[ ()./-]{{0,3}}[0-9]){{6,12}})\b",
+    ),
     _street("[0-9][A-Za-z]? [^a-z0-9]", rf"{_HOUSE} {_PLACE} (?:{_ENGLISH_STREET})\b"),
     _street(
         f"(?i:{STREET_ENDING}) [1-9]", rf"\b\p{{Lu}}\p{{Ll}}+ ?(?i:{STREET_ENDING}) {_HOUSE}"

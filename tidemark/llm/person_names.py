@@ -87,6 +87,9 @@ TITLES = {
     **dict.fromkeys(["Dr", "Prof"], GIVEN),
 }
 
+# Words that may stand before a surname. They tell of nobody, and stay.
+PARTICLES = "al bin da de del den der di dos du la le van von".split()
+
 # How people say their name in some languages.
 INTRODUCTIONS = [
     "my name is",

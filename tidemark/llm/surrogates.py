@@ -11,11 +11,13 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 
 from tidemark.llm.entities import (
+    EMAIL_SIGN,
     KEY_PREFIX,
     STREET_ENDING,
     STREET_WORD,
     iban_remainder,
     luhn_remainder,
+    plain_email,
 )
 from tidemark.llm.person_names import NAME_KINDS, SURNAME, script_of
 
@@ -120,10 +122,17 @@ def render(kind: str, surrogate: str, mention: str) -> str:
         return re.sub(
             "[^ ,]+", lambda old: next(words).title() if old[0].istitle() else next(words), mention
         )
+    if kind in NAME_KINDS:
+        return surrogate.upper() if mention.isupper() else surrogate.title()
+    if kind == "email":
+        signs = iter(re.findall(EMAIL_SIGN, mention))
+        return re.sub("[@.]", lambda _: next(signs), _in_case_of(plain_email(mention), surrogate))
+    return _in_case_of(mention, surrogate)
+
+
+def _in_case_of(mention: str, surrogate: str) -> str:
     if mention.isupper():
         return surrogate.upper()
-    if kind in NAME_KINDS:
-        return surrogate.title()
     pairs = zip(surrogate, mention.ljust(len(surrogate)), strict=False)
     return "".join(new.upper() if old.isupper() else new for new, old in pairs)
 
