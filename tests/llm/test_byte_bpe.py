@@ -10,7 +10,8 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import bag, frame, long_text, odd_rows, strings
+from tests.llm.corpus import bag, frame, long_text, odd_rows, prose, strings
+from tidemark.llm import byte_bpe
 from tidemark.llm.byte_bpe import SPLIT_PATTERN, Tokenizer, decode, encode, read_ranks
 from tidemark.llm.pre_tokens import split
 
@@ -97,3 +98,34 @@ def test_null_ids_and_empty_tables(spark, tokenizer):
     nulls = frame(spark, [(1, None)], "doc_id long, token_ids array<int>")
     assert bag(decode(nulls, tokenizer)) == {(1, b""): 1}
     assert encode(frame(spark, []), tokenizer).count() == 0
+
+
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(st.lists(st.text(" \n\u2003'strevld1é", max_size=8) | st.text(AWKWARD), max_size=8))
+def test_no_pre_token_reaches_into_the_next_text(tokenizer, expected, texts):
+    assert tokenizer.encode(strings(texts)).to_pylist() == list(map(expected, texts))
+
+
+def test_new_words_are_merged_many_in_one_call(monkeypatch, ranks, expected):
+    calls, merge = [], sentencepiece.SentencePieceProcessor.encode
+
+    def counted(processor, text):
+        calls.append(text)
+        return merge(processor, text)
+
+    monkeypatch.setattr(sentencepiece.SentencePieceProcessor, "encode", counted)
+    text = " ".join(str(10**9 + number) for number in range(2_000))
+    assert Tokenizer(ranks).encode(strings([text])).to_pylist() == [expected(text)]
+    assert 0 < len(calls) < 100
+
+
+def test_a_full_cache_changes_no_ids(monkeypatch, ranks, expected):
+    monkeypatch.setattr(byte_bpe, "_CACHE_BYTES", 0)
+    tokenizer = Tokenizer(ranks)
+    for text in (prose(seed, 200) for seed in (1, 2, 1)):
+        assert tokenizer.encode(strings([text])).to_pylist() == [expected(text)]
+
+
+def test_empty_matches_of_a_split_pattern_give_no_tokens():
+    ids = Tokenizer(BYTES, r"\w*|\W+").encode(strings(["ab, cd", "", None]))
+    assert ids.to_pylist() == [list(b"ab, cd"), [], []]

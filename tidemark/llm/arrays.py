@@ -41,11 +41,25 @@ def dense_ids(values: np.ndarray | pa.Array) -> np.ndarray:
     return array.dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
+def first_places(ids: np.ndarray) -> np.ndarray:
+    """Where each of some `dense_ids` first appears."""
+    return np.flatnonzero(run_heads(np.maximum.accumulate(ids)))
+
+
 def mix(hashes: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, so that any part can serve as a hash."""
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * ODD_MULTIPLIER
-    hashes = (hashes ^ (hashes >> np.uint64(29))) * ODD_MULTIPLIER
-    return hashes ^ (hashes >> np.uint64(32))
+    hashes = hashes ^ (hashes >> np.uint64(32))
+    for shift in (29, 32):
+        hashes *= ODD_MULTIPLIER
+        hashes ^= hashes >> np.uint64(shift)
+    return hashes
+
+
+def remainders(values: np.ndarray, divisor: int) -> np.ndarray:
+    """``values % divisor``. Numpy vectorises the division by one number, but not the remainder."""
+    multiples = values // divisor
+    multiples *= divisor
+    return np.subtract(values, multiples, out=multiples)
 
 
 def merge_spans(

@@ -8,6 +8,7 @@ is the rule of byte-level BPE.
 from __future__ import annotations
 
 import base64
+import itertools
 import struct
 from collections.abc import Mapping, Sequence
 from functools import cached_property
@@ -15,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -22,17 +24,17 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import binary_array, bounds_of, list_array
 from tidemark.llm.blocks import broadcast, map_blocks, text_of
-from tidemark.llm.pre_tokens import split
+from tidemark.llm.pre_tokens import SPLIT_PATTERN, Splitter
 from tidemark.llm.texts import Texts
 
-# Contractions; runs of letters, digits or other marks with one leading space; white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # Bytes become U+0100 to U+01FF: letters, to which sentencepiece gives no special meaning.
 _BYTE_TO_CHARACTER = {byte: 0x100 + byte for byte in range(256)}
 _CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.items()}
 _CACHE_BYTES = 48 << 20
-_CACHE_ENTRY_BYTES = 150
+_CACHE_ENTRY_BYTES = 32
+# Larger blocks repeat fewer pre-tokens between them.
+_ENCODING_BYTES = 4 << 20
+_PRE_TOKENS_PER_CALL = 32
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -72,10 +74,9 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        ids_of = self._cache.__getitem__
-        packed = [b"".join(map(ids_of, pre_tokens)) for pre_tokens in split(self.pattern, texts)]
-        bounds = bounds_of(np.array([len(ids) // 4 for ids in packed], np.int64))
-        return list_array(bounds, np.frombuffer(b"".join(packed), np.int32))
+        indexes, distinct, bounds = self._splitter.pre_tokens(texts)
+        ids = self._cache.ids_of(distinct).take(indexes)
+        return list_array(ids.offsets.to_numpy()[bounds], ids.values)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids."""
@@ -86,39 +87,62 @@ class Tokenizer:
         list_bounds = bounds_of(id_lists.value_lengths().fill_null(0).to_numpy())
         return binary_array(joined.bounds[list_bounds], joined.data)
 
+    @cached_property
+    def _splitter(self) -> Splitter:
+        return Splitter(self.pattern)
+
     @cached_property
     def _cache(self) -> _PreTokenCache:
         return _PreTokenCache(sentencepiece.SentencePieceProcessor(model_proto=self.model))
 
     @cached_property
     def _tokens(self) -> pa.Array:
-        by_rank = {rank: _from_piece(piece) for piece, rank in self._cache.rank_of_piece.items()}
+        by_rank = dict(zip(self._cache.ranks.tolist(), self._cache.tokens, strict=True))
         return pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
 
 
-class _PreTokenCache(dict):
-    """The packed ids of recent pre-tokens. Sentencepiece encodes those that are missing."""
+class _PreTokenCache:
+    """The ids of pre-tokens seen before. Sentencepiece encodes those that are missing."""
 
     def __init__(self, processor: sentencepiece.SentencePieceProcessor) -> None:
         piece_ids = list(range(processor.unk_id()))
         self.processor = processor
-        self.ranks = [-int(score) for score in processor.get_score(piece_ids)]
-        self.rank_of_piece = dict(zip(processor.id_to_piece(piece_ids), self.ranks, strict=True))
-        self.size = 0
-
-    def __missing__(self, pre_token: str) -> bytes:
-        piece = _to_piece(pre_token.encode())
+        self.ranks = -np.array(processor.get_score(piece_ids)).astype(np.int32)
+        self.tokens = list(map(_from_piece, processor.id_to_piece(piece_ids)))
         # A pre-token that is in the vocabulary is one token, even if no merges lead to it.
-        if piece in self.rank_of_piece:
-            ids = [self.rank_of_piece[piece]]
-        else:
-            ids = [self.ranks[piece_id] for piece_id in self.processor.encode(piece)]
-        if self.size > _CACHE_BYTES:
-            self.clear()
-            self.size = 0
-        packed = self[pre_token] = struct.pack(f"{len(ids)}i", *ids)
-        self.size += len(piece) + len(packed) + _CACHE_ENTRY_BYTES
-        return packed
+        self._known = pa.array(self.tokens, pa.large_binary())
+        self._ids = list_array(np.arange(len(self.ranks) + 1), self.ranks)
+
+    def ids_of(self, pre_tokens: pa.Array) -> pa.Array:
+        """The list of ids of each of some distinct pre-tokens."""
+        wanted = pc.index_in(self._known, pre_tokens).fill_null(-1).to_numpy()
+        hits, entries = np.flatnonzero(wanted >= 0), np.full(len(pre_tokens), -1)
+        entries[wanted[hits]] = hits
+        missing = np.flatnonzero(entries < 0)
+        if len(missing):
+            entries[missing] = len(self._known) + np.arange(len(missing))
+            new = pre_tokens.take(missing)
+            self._ids = pa.concat_arrays([self._ids, self._merge(Texts.of(new))])
+            self._known = pa.concat_arrays([self._known, new])
+        found = self._ids.take(entries)
+        size = self._known.nbytes + self._ids.nbytes + _CACHE_ENTRY_BYTES * len(self._known)
+        if size > _CACHE_BYTES:
+            # Frequent pre-tokens turn up early, so the older half stays.
+            n_kept = max(len(self._known) // 2, len(self.tokens))
+            self._known, self._ids = self._known[:n_kept], self._ids[:n_kept]
+        return found
+
+    def _merge(self, pre_tokens: Texts) -> pa.Array:
+        """Encode many in one call. Each ends in a character that is unknown and so never merges."""
+        letters = pre_tokens.data.astype("<u2") + _BYTE_TO_CHARACTER[0]
+        joined = np.insert(letters, pre_tokens.bounds[1:], ord("|")).tobytes().decode("utf-16-le")
+        starts = pre_tokens.bounds[:-1] + np.arange(len(pre_tokens))
+        cuts = itertools.pairwise([*starts[::_PRE_TOKENS_PER_CALL].tolist(), len(joined)])
+        encoded = (self.processor.encode(joined[start:end]) for start, end in cuts)
+        pieces = np.fromiter(itertools.chain.from_iterable(encoded), np.int64)
+        is_end = pieces == self.processor.unk_id()
+        bounds = np.append(0, np.flatnonzero(is_end) - np.arange(len(pre_tokens)))
+        return list_array(bounds, self.ranks[pieces[~is_end]])
 
 
 def encode(
@@ -140,7 +164,7 @@ def encode(
         return [ids, ids.value_lengths(), *([shared.value.decode(ids)] if round_trip else [])]
 
     ddl = "token_ids array<int>, n_tokens long" + (", decoded binary" if round_trip else "")
-    return map_blocks(docs, [text_of()], compute, ddl, keep)
+    return map_blocks(docs, [text_of()], compute, ddl, keep, _ENCODING_BYTES)
 
 
 def decode(

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import ODD_MULTIPLIER, bounds_of, mix, owners_of, ranges
+from tidemark.llm.arrays import ODD_MULTIPLIER, bounds_of, mix, ranges, remainders
 from tidemark.llm.blocks import broadcast, in_blocks, map_blocks, text_of
 from tidemark.llm.model_files import read_arrays, write_arrays
 from tidemark.llm.texts import Texts, Words
@@ -27,6 +27,10 @@ from tidemark.llm.texts import Texts, Words
 _END_OF_TEXT, _DOUBLED_WORD, _RESERVED_ROWS = 0, 1, 2
 # A word brings a dozen or more subwords to the average, so a bigram counts several times.
 _BIGRAM_WEIGHT = 4
+# Larger blocks repeat fewer words between them.
+_SCORING_BYTES = 4 << 20
+# The n-grams of so many words fit the processor's cache.
+_WORDS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -63,23 +67,11 @@ class Features:
         words = Words.of(Texts.of(texts), fold_case=False)
         word_hashes = words.vocabulary_hashes()
         subwords, subword_bounds = _subword_hashes(words, word_hashes, settings.character_ngrams)
+        bigrams = _bigram_rows(words, word_hashes, settings)
         starts = words.window_starts(2)
-        first, second = word_hashes[words.ids[starts]], word_hashes[words.ids[starts + 1]]
-        bigrams = _table_rows(first * ODD_MULTIPLIER + second, settings)
-        bigrams[first == second] = _DOUBLED_WORD
-        bigram_bounds = np.searchsorted(starts, words.bounds)
+        bigrams, bigram_bounds = bigrams[starts], np.searchsorted(starts, words.bounds)
         return cls(words, _table_rows(subwords, settings), subword_bounds, bigrams, bigram_bounds)
 
-    def means(self, values: np.ndarray) -> np.ndarray:
-        """For each text, the mean over its features of one value per table row."""
-        n_texts, owners = len(self.words.bounds) - 1, self.words.owners()
-        per_word = np.bincount(owners_of(self.subword_bounds), values[self.subwords])
-        of_words = np.bincount(owners, per_word[self.words.ids], n_texts)
-        of_bigrams = np.bincount(owners_of(self.bigram_bounds), values[self.bigrams], n_texts)
-        n_subwords = np.bincount(owners, np.diff(self.subword_bounds)[self.words.ids], n_texts)
-        n_features = n_subwords + _BIGRAM_WEIGHT * np.diff(self.bigram_bounds) + 1
-        return (of_words + _BIGRAM_WEIGHT * of_bigrams + values[_END_OF_TEXT]) / n_features
-
     def bags(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, its distinct table rows and their shares in its average."""
         sizes = np.diff(self.subword_bounds)
@@ -117,14 +109,42 @@ class Classifier:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability of label 1."""
-        features = Features.of(texts, self.settings)
-        logits = np.column_stack([features.means(column) for column in self._projected])
+        words = Words.of(Texts.of(texts), fold_case=False)
+        word_hashes = words.vocabulary_hashes()
+        sums, sizes = self._word_totals(words.vocabulary, word_hashes)
+        filled = np.flatnonzero(words.counts())
+        firsts = words.bounds[filled]
+        of_bigrams = self._margins.take(_bigram_rows(words, word_hashes, self.settings))
+        of_bigrams[firsts[1:] - 1] = 0
+        of_words = sums.take(words.ids)
+        of_words[:-1] += _BIGRAM_WEIGHT * of_bigrams
+        totals = np.full(len(texts), self._margins[_END_OF_TEXT])
+        totals[filled] += np.add.reduceat(of_words, firsts)
+        n_features = 1 + _BIGRAM_WEIGHT * np.maximum(words.counts() - 1, 0)
+        n_features[filled] += np.add.reduceat(sizes.take(words.ids), firsts)
+        logits = np.column_stack([np.zeros(len(texts)), totals / n_features])
         return _softmax(logits + self.bias)[:, 1]
 
+    def _word_totals(self, words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, the sum of the margins of its features, and their number."""
+        sums = self._margins.take(_table_rows(hashes, self.settings))
+        sizes = np.ones(len(words), np.int64)
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            part = slice(first, first + _WORDS_AT_ONCE)
+            characters, bounds = _padded_characters(words[part])
+            for ngrams, whole in _ngram_hashes(characters, bounds, self.settings.character_ngrams):
+                margins = self._margins.take(_table_rows(ngrams, self.settings))
+                spans = np.column_stack([bounds[:-1], bounds[:-1] + whole]).ravel()
+                sums[part] += np.add.reduceat(np.append(margins, 0), spans)[::2] * (whole > 0)
+                sizes[part] += whole
+        return sums, sizes
+
     @cached_property
-    def _projected(self) -> np.ndarray:
+    def _margins(self) -> np.ndarray:
         # Averaging and the output layer are both linear, so the layer is applied to the table once.
-        return (self.weights.T @ self.embeddings.T).astype(np.float64)
+        # A softmax over two labels depends only on the margin of one logit over the other.
+        logits = (self.weights.T @ self.embeddings.T).astype(np.float64)
+        return logits[1] - logits[0]
 
 
 def train(docs: DataFrame, labels: DataFrame, settings: Settings | None = None) -> Classifier:
@@ -169,7 +189,7 @@ def classify(
         scores = shared.value.probabilities(texts)
         return [scores, (scores >= threshold).astype(np.int32)]
 
-    return map_blocks(docs, [text_of()], compute, "score double, predicted int", keep)
+    return map_blocks(docs, [text_of()], compute, "score double, predicted int", keep, _SCORING_BYTES)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
@@ -216,28 +236,49 @@ def _subword_hashes(
     words: Words, word_hashes: np.ndarray, sizes: Sequence[int]
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct word, its own hash and those of the character n-grams of " word "."""
-    entries = words.vocabulary.cast(pa.large_string())
-    padded = "".join(f" {word} " for word in entries.to_numpy(zero_copy_only=False))
-    characters = np.frombuffer(padded.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    bounds = bounds_of(pc.utf8_length(entries).to_numpy() + 2)
-    room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(characters))
-
+    characters, bounds = _padded_characters(words.vocabulary)
     hashes = np.zeros((len(characters), 1 + len(sizes)), np.uint64)
     present = np.zeros(hashes.shape, bool)
     hashes[bounds[:-1], 0], present[bounds[:-1], 0] = word_hashes, True
+    for column, (ngrams, whole) in enumerate(_ngram_hashes(characters, bounds, sizes), 1):
+        hashes[:, column], present[ranges(bounds[:-1], whole), column] = ngrams, True
+    places = np.flatnonzero(present)
+    return hashes.ravel()[places], np.searchsorted(places, bounds * hashes.shape[1])
+
+
+def _padded_characters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of each " word ", with their bounds."""
+    space, nothing = (pa.scalar(text, pa.large_string()) for text in (" ", ""))
+    padded = pc.binary_join_element_wise(space, words.cast(pa.large_string()), space, nothing)
+    encoded = Texts.of(padded).data.tobytes().decode().encode("utf-32-le")
+    bounds = bounds_of(pc.utf8_length(padded).to_numpy())
+    return np.frombuffer(encoded, np.uint32).astype(np.uint64), bounds
+
+
+def _ngram_hashes(
+    characters: np.ndarray, bounds: np.ndarray, sizes: Sequence[int]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size, the n-gram at every character, and how many of each word's end within it."""
     rolling = np.ones(len(characters), np.uint64)
     for size in range(1, max(sizes, default=0) + 1):
-        rolling = rolling * ODD_MULTIPLIER + np.roll(characters, 1 - size)
+        rolling, last = rolling * ODD_MULTIPLIER, characters[size - 1 :]
+        rolling[: len(last)] += last
         if size in sizes:
-            column = 1 + sizes.index(size)
-            hashes[:, column], present[:, column] = rolling, room >= size
-    places = np.flatnonzero(present)
-    return hashes.ravel()[places], np.searchsorted(places, bounds * hashes.shape[1])
+            yield rolling, np.maximum(np.diff(bounds) - size + 1, 0)
+
+
+def _bigram_rows(words: Words, word_hashes: np.ndarray, settings: Settings) -> np.ndarray:
+    """The table row of every word with the next one, even if that is in the next text."""
+    hashes = word_hashes.take(words.ids)
+    rows = _table_rows(hashes[:-1] * ODD_MULTIPLIER + hashes[1:], settings)
+    rows[hashes[:-1] == hashes[1:]] = _DOUBLED_WORD
+    return rows
 
 
 def _table_rows(hashes: np.ndarray, settings: Settings) -> np.ndarray:
-    free_rows = np.uint64(settings.buckets - _RESERVED_ROWS)
-    return (mix(hashes) % free_rows).astype(np.int32) + _RESERVED_ROWS
+    rows = remainders(mix(hashes), settings.buckets - _RESERVED_ROWS).view(np.int64)
+    rows += _RESERVED_ROWS
+    return rows
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

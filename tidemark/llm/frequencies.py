@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tidemark.llm.arrays import binary_array, run_heads
+from tidemark.llm.arrays import binary_array, remainders, run_heads
 from tidemark.llm.blocks import arrow_schema, record_batch
 from tidemark.llm.shards import Shard, ShardedCorpus
 from tidemark.llm.texts import Texts
@@ -61,7 +61,7 @@ class Buckets:
     def slots(self, hashes: np.ndarray) -> np.ndarray:
         """The slot of each unsigned 64-bit hash."""
         hashes = hashes.view(np.int64)
-        return (hashes >> 32) % self.count << 32 | hashes & 0xFFFFFFFF
+        return remainders(hashes >> 32, self.count) << 32 | hashes & 0xFFFFFFFF
 
 
 class SharedCounts:
@@ -79,6 +79,8 @@ class SharedCounts:
         """The count of each of the shard's slots over the whole corpus."""
         counts = np.ones(len(slots), np.int64)
         asked = np.flatnonzero(self._maybe[slots & len(self._maybe) - 1])
+        # Searches in ascending order stay within the processor's cache.
+        asked = asked[np.argsort(slots[asked])]
         places = np.searchsorted(self._slots, slots[asked], side="right") - 1
         counts[asked] = np.where(self._slots[places] == slots[asked], self._counts[places], 1)
         return counts

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,12 +58,14 @@ def replace_entities(
     by_row = materialize(exceptions.groupBy("row").agg(listed), "exceptions")
 
     def compute(texts: pa.Array, exceptions: pa.Array) -> list:
-        rewritten, entities = texts.to_pylist(), [[]] * len(texts)
+        rewritten, entities, sources = [], [[]] * len(texts), np.arange(len(texts))
         for row, found in find_mentions(texts).items():
             own = exceptions[row].as_py() or []
             decided = {(entry["kind"], entry["value"]): entry["surrogate"] for entry in own}
-            rewritten[row], entities[row] = _rewrite(rewritten[row], found, decided, key)
-        return [rewritten, entities]
+            text, entities[row] = _rewrite(texts[row].as_py(), found, decided, key)
+            sources[row] = len(texts) + len(rewritten)
+            rewritten.append(text)
+        return [pa.concat_arrays([texts, pa.array(rewritten, texts.type)]).take(sources), entities]
 
     kept = [name for name in dict.fromkeys(keep) if name.lower() not in ("text", "entities")]
     aliases = [f"kept_{number}" for number in range(len(kept))]

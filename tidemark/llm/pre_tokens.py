@@ -8,10 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from tidemark.llm.texts import Texts
+
+# Contractions; runs of letters, digits or other marks with one leading space; white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
+_MARK, _LETTER, _NUMBER, _BLANK = range(4)
+
 # The code points of the letters and numbers that Unicode 17 and 18 have added.
 _NEWER_LETTERS = """558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1
     AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8
@@ -40,3 +48,64 @@ def split(pattern: regex.Pattern, texts: pa.Array) -> Iterator[list[str]]:
             yield [text[match.start() : match.end()] for match in pattern.finditer(masked)]
         else:
             yield pattern.findall(text, concurrent=False)
+
+
+class Splitter:
+    """Splits a block of texts. For `SPLIT_PATTERN` it finds the starts of all matches at once."""
+
+    def __init__(self, pattern: regex.Pattern) -> None:
+        usual = regex.compile(SPLIT_PATTERN)
+        is_usual = (pattern.pattern, pattern.flags) == (usual.pattern, usual.flags)
+        self._pattern, self._classes = pattern, _character_classes() if is_usual else None
+
+    def pre_tokens(self, column: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """Every match as an index, the distinct matches, and the bounds of each text's matches."""
+        if self._classes is None:
+            matches = (list(filter(None, found)) for found in split(self._pattern, column))
+            lists = pa.array(matches, pa.large_list(pa.large_binary()))
+            encoded = lists.flatten().dictionary_encode()
+            return encoded.indices.to_numpy(), encoded.dictionary, lists.offsets.to_numpy()
+        texts = Texts.of(column)
+        edges = np.flatnonzero(self._edges(texts))
+        return *texts.distinct(edges[:-1], edges[1:]), np.searchsorted(edges, texts.bounds)
+
+    def _edges(self, texts: Texts) -> np.ndarray:
+        """Whether a match starts at each byte, and then true for the end."""
+        data = texts.data
+        classes = np.frombuffer(bytearray(data).translate(self._classes[:256]), np.uint8)
+        wide = np.flatnonzero(data >= 0x80)
+        points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), np.uint32)
+        classes[wide] = self._classes[points].repeat(2 + (points > 0x7FF) + (points > 0xFFFF))
+        edges = np.zeros(len(data) + 1, bool)
+        edges[1:-1] = classes[1:] != classes[:-1]
+
+        # The last blank before anything else leaves its run. A space then joins what follows.
+        edges[texts.bounds] = False
+        blanks = np.flatnonzero(edges[1:] & (classes == _BLANK))
+        edges[blanks + 1] = data[blanks] != ord(" ")
+        while (is_continuation := data[blanks] & 0xC0 == 0x80).any():
+            blanks -= is_continuation
+        edges[blanks] = edges[texts.bounds] = True
+
+        apostrophes = np.flatnonzero(edges[:-1] & (data == ord("'")))
+        room = texts.bounds[texts.owners(apostrophes) + 1] - apostrophes
+        for ending in _CONTRACTIONS:
+            found = apostrophes[room > len(ending)]
+            for offset, letter in enumerate(ending, 1):
+                found = found[data[found + offset] == letter]
+            edges[found + 1], edges[found + 1 + len(ending)] = False, True
+        return edges
+
+
+def _character_classes() -> np.ndarray:
+    """What `SPLIT_PATTERN` takes each code point for."""
+    characters = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    classes = np.full(len(characters), _MARK, np.uint8)
+    members = {r"\p{L}": _LETTER, r"\p{N}": _NUMBER, r"\s": _BLANK}
+    for member, number in members.items():
+        for run in regex.finditer(f"{member}+", characters):
+            classes[run.start() : run.end()] = number
+    for span in _NEWER_LETTERS + _NEWER_NUMBERS:
+        ends = [int(point, 16) for point in span.split("-")]
+        classes[ends[0] : ends[-1] + 1] = _MARK
+    return classes

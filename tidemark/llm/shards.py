@@ -28,7 +28,15 @@ from tidemark.operators.skew import lookup
 # A row without an id comes after all others.
 LAST_ID = np.iinfo(np.int64).max
 _MAX_BUCKETS = 100_000
+# Starting a task costs a good part of visiting a shard, so busy cores get several shards in one.
+_TASKS_PER_CORE = 8
+_SHARDS_PER_TASK = 4
 _MIB = 1 << 20
+_QUICK_TO_WRITE = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -59,24 +67,14 @@ class ShardedCorpus:
     def write(
         cls, docs: DataFrame, keep: Sequence[str] = (), shard_bytes: int | None = None
     ) -> ShardedCorpus:
-        """Let each task cut its own rows into shards and store them.
-
-        By default shards have 8 MiB, less if cores would otherwise idle, and up to 64 MiB if there
-        would be more than a million of them.
-        """
-        spark = docs.sparkSession
+        """Let each task cut its own rows into shards and store them."""
         stored = {name: name if name == "text" else f"kept_{n}" for n, name in enumerate(keep)}
         rows = docs.select(
             F.col("text").cast("string").alias("text"),
             F.col("doc_id").cast("long").alias("doc_id"),
             *(F.col(quoted(name)).alias(stored[name]) for name in stored if name != "text"),
         )
-        weight = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
-        n_bytes = rows.agg(F.sum(weight)).first()[0] or 0
-        if shard_bytes is None:
-            for_each_core = n_bytes // (2 * spark.sparkContext.defaultParallelism)
-            usual = min(max(for_each_core, _MIB), 8 * _MIB)
-            shard_bytes = max(usual, min(n_bytes // 1_000_000, 64 * _MIB))
+        n_bytes, shard_bytes = measure_shards(rows, shard_bytes)
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard, room = 0, 0
@@ -92,14 +90,7 @@ class ShardedCorpus:
 
         rows = rows.withColumn("row_id", F.monotonically_increasing_id())
         rows = rows.mapInArrow(assign, rows.schema.toNullable().add("shard", "long"))
-        table = f"tidemark_shards_{uuid.uuid4().hex}"
-        path = scratch_folder(spark, "shards") / "rows"
-        buckets = min(max(1, math.ceil(n_bytes / shard_bytes)), _MAX_BUCKETS)
-        writer = exact_writer(rows).bucketBy(buckets, "shard")
-        writer.saveAsTable(table, format="parquet", path=str(path), compression="zstd")
-        rows = spark.table(table)
-        # The table is external, so only its name goes. The DataFrame keeps the files and buckets.
-        spark.sql(f"DROP TABLE {table}")
+        rows, spark = store_shards(rows, n_bytes / shard_bytes), docs.sparkSession
         no_copies = spark.range(0).selectExpr("id AS shard", "id AS row_id", "id AS original")
         return cls(rows, n_bytes, stored, no_copies)
 
@@ -179,3 +170,32 @@ class ShardedCorpus:
         rows = self.rows.select(*dict.fromkeys(["shard", "row_id", "doc_id", "text", *stored]))
         output = StructType([*rows.select(*stored).schema, *StructType.fromDDL(ddl)])
         return rows.groupBy("shard").cogroup(mail.groupBy("shard")).applyInArrow(run, output)
+
+
+def measure_shards(rows: DataFrame, shard_bytes: int | None) -> tuple[int, int]:
+    """The bytes of all rows with a ``text``, and those of one shard.
+
+    By default shards have 8 MiB, less if cores would otherwise idle, and up to 64 MiB if there
+    would be more than a million of them.
+    """
+    weight = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
+    n_bytes = rows.agg(F.sum(weight)).first()[0] or 0
+    if shard_bytes is None:
+        for_each_core = n_bytes // (2 * rows.sparkSession.sparkContext.defaultParallelism)
+        usual = min(max(for_each_core, _MIB), 8 * _MIB)
+        shard_bytes = max(usual, min(n_bytes // 1_000_000, 64 * _MIB))
+    return n_bytes, shard_bytes
+
+
+def store_shards(rows: DataFrame, n_shards: float) -> DataFrame:
+    """Write rows and read them back, such that grouping them by ``shard`` needs no shuffle."""
+    spark, table = rows.sparkSession, f"tidemark_shards_{uuid.uuid4().hex}"
+    path = scratch_folder(spark, "shards") / "rows"
+    busy = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    tasks = max(1, min(n_shards, busy), n_shards / _SHARDS_PER_TASK)
+    writer = exact_writer(rows).bucketBy(min(math.ceil(tasks), _MAX_BUCKETS), "shard")
+    writer.options(**_QUICK_TO_WRITE).saveAsTable(table, format="parquet", path=str(path))
+    stored = spark.table(table)
+    # The table is external, so only its name goes. The DataFrame keeps the files and buckets.
+    spark.sql(f"DROP TABLE {table}")
+    return stored

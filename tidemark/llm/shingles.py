@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 
-from tidemark.llm.arrays import ODD_MULTIPLIER, bounds_of, mix, owners_of, ranges, run_heads
-from tidemark.llm.texts import Texts, Words
+from tidemark.llm.arrays import ODD_MULTIPLIER, bounds_of, mix, ranges, run_heads
+from tidemark.llm.texts import Texts
 
 # A token is a shingle's hash below its frequency class, so tokens sort rarest first.
 HASH_BITS = 56
@@ -15,19 +17,24 @@ _SUFFIX_FILTER_DEPTH = 2
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text, with their bounds. A short text is one shingle."""
-    words = Words.of(Texts.of(texts))
-    padding = np.repeat(words.bounds[1:], width)
-    padded = np.insert(words.vocabulary_hashes()[words.ids], padding, 0)
+    folded = Texts.of(texts).lower()
+    edges = folded.word_edges()
+    word_bounds = np.searchsorted(edges[::2], folded.bounds)
+    padding = np.repeat(word_bounds[1:], width)
+    padded = np.insert(folded.hashes(edges[::2], edges[1::2]), padding, 0)
     windows = np.zeros(max(len(padded) - width, 0), np.uint64)
     for offset in range(width):
-        windows = windows * ODD_MULTIPLIER + padded[offset : offset + len(windows)]
-    counts = np.maximum(words.counts() - width + 1, words.counts() > 0)
-    starts = ranges(words.bounds[:-1] + width * np.arange(len(texts)), counts)
+        windows *= ODD_MULTIPLIER
+        windows += padded[offset : offset + len(windows)]
+    n_words = np.diff(word_bounds)
+    counts = np.maximum(n_words - width + 1, n_words > 0)
+    starts = ranges(word_bounds[:-1] + width * np.arange(len(texts)), counts)
     hashes, bounds = mix(windows[starts]) >> np.uint64(64 - HASH_BITS), bounds_of(counts)
-    for of_one_text in np.split(hashes, bounds[1:-1]):
-        of_one_text.sort()
-    distinct = np.flatnonzero(run_heads(hashes, owners_of(bounds)))
-    return hashes[distinct], np.searchsorted(distinct, bounds)
+    for start, end in itertools.pairwise(bounds.tolist()):
+        hashes[start:end].sort()
+    distinct = run_heads(hashes)
+    distinct[bounds[:-1][counts > 0]] = True
+    return hashes[distinct], bounds - np.searchsorted(np.flatnonzero(~distinct), bounds)
 
 
 def tokens_of(hashes: np.ndarray, frequencies: np.ndarray) -> np.ndarray:

@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
+import itertools
+import string
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tidemark.llm.arrays import binary_array, bounds_of, list_array, owners_of
+from tidemark.llm.arrays import (
+    ODD_MULTIPLIER,
+    binary_array,
+    bounds_of,
+    dense_ids,
+    first_places,
+    list_array,
+    mix,
+    owners_of,
+)
 
 WHITE_SPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 SPANS = "array<struct<start: long, end: long>>"
+# Longer spans are rare, and quicker to hash one by one.
+_SHORT_SPAN_BYTES = 32
+_BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+# Working arrays for so many bytes or spans fit the processor's cache.
+_BYTES_AT_ONCE = 1 << 17
+_SPANS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -44,8 +61,75 @@ class Texts:
 
     def is_any_of(self, wanted: bytes) -> np.ndarray:
         """Whether each byte is one of the wanted."""
-        table = bytes(byte in wanted for byte in range(256))
-        return np.frombuffer(self.data.tobytes().translate(table), bool)
+        found = np.zeros(len(self.data), bool)
+        members = np.array([byte in wanted for byte in range(256)])
+        runs = np.flatnonzero(np.diff(members, prepend=False, append=False)).reshape(-1, 2)
+        for part in _slices(len(self.data), _BYTES_AT_ONCE):
+            for first, stop in runs.tolist():
+                found[part] |= self.data[part] - np.uint8(first) <= stop - 1 - first
+        return found
+
+    def lower(self) -> Texts:
+        """The texts with A-Z lower-cased, and nothing else."""
+        data = self.is_any_of(string.ascii_uppercase.encode()).view(np.uint8)
+        data *= ord("a") - ord("A")
+        data += self.data
+        return Texts(data, self.bounds)
+
+    def word_edges(self, separators: bytes = WHITE_SPACE) -> np.ndarray:
+        """The start and the end of every word in turn."""
+        inside = np.pad(~self.is_any_of(separators), 1)
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        # Where two texts touch with words, one word ends and the next starts at the same place.
+        joints = np.unique(self.bounds[inside[self.bounds] & inside[self.bounds + 1]])
+        joints = np.column_stack([joints, joints])
+        pieces = np.split(edges, np.searchsorted(edges, joints[:, 0]))
+        return np.concatenate([pieces[0], *itertools.chain(*zip(joints, pieces[1:], strict=True))])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each span of `data`, which depends on its bytes alone."""
+        octets, lengths = self._octets(), ends - starts
+        heads = octets[starts] & _BYTE_MASKS.take(lengths, mode="clip")
+        hashes = mix(heads + lengths.astype(np.uint64) * ODD_MULTIPLIER)
+        longer = np.flatnonzero(lengths > 8)
+        for offset in range(8, _SHORT_SPAN_BYTES, 8):
+            hashes[longer] = mix(hashes[longer] + octets[ends[longer] - offset])
+            longer = longer[lengths[longer] > offset + 8]
+        spans = map(slice, starts[longer].tolist(), ends[longer].tolist())
+        hashes[longer] = [xxhash.xxh3_64_intdigest(self.data[span]) for span in spans]
+        return hashes
+
+    def distinct(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Ordered, disjoint spans of `data` as `dense_ids`, and the bytes that each id stands for.
+
+        A span is compared with the first that hashed to its cell of a table. That settles most
+        short ones, and Arrow's slower dictionary takes the rest.
+        """
+        octets, count = self._octets(), len(starts)
+        bits = max(count.bit_length() - 1, 1)
+        table = np.full(1 << bits, count, np.int32)
+        keys, first_equal = np.empty((count, 2), np.uint64), np.arange(count, dtype=np.int32)
+        unsettled = [np.empty(0, np.int64)]
+        for part in _slices(count, _SPANS_AT_ONCE):
+            # The first eight bytes, the last seven and the length spell out a span of up to 15.
+            lengths = ends[part] - starts[part]
+            heads = octets[starts[part]] & _BYTE_MASKS.take(lengths, mode="clip")
+            tails, longer = lengths.astype(np.uint64), np.flatnonzero(lengths > 8)
+            tails[longer] = octets[ends[part][longer] - 7] << 8 | np.minimum(tails[longer], 16)
+            keys[part, 0], keys[part, 1] = heads, tails
+            cells = ((tails * ODD_MULTIPLIER + heads) * ODD_MULTIPLIER >> 64 - bits).view(np.int64)
+            np.minimum.at(table, cells, first_equal[part])
+            first_equal[part] = table.take(cells)
+            theirs = keys.take(first_equal[part], axis=0)
+            differs = (theirs[:, 0] != heads) | (theirs[:, 1] != tails) | (lengths > 15)
+            unsettled.append(part.start + np.flatnonzero(differs))
+        rest = np.concatenate(unsettled)
+        rest_ids = dense_ids(self._contents(starts[rest], ends[rest]))
+        first_equal[rest] = rest[first_places(rest_ids)][rest_ids]
+        firsts = np.flatnonzero(first_equal == np.arange(count, dtype=np.int32))
+        ids = np.empty(count, np.int32)
+        ids[firsts] = np.arange(len(firsts))
+        return ids.take(first_equal), self._contents(starts[firsts], ends[firsts])
 
     def count(self, wanted: bytes) -> np.ndarray:
         """How many of the wanted bytes each text has."""
@@ -64,6 +148,14 @@ class Texts:
         cut_before = bounds_of(ends - starts)[np.searchsorted(starts, self.bounds)]
         return binary_array(self.bounds - cut_before, self.data[stays])
 
+    def _octets(self) -> np.ndarray:
+        """The eight bytes from each position on, as one number."""
+        return np.ndarray(len(self.data) + 1, "<u8", np.pad(self.data, (0, 8)), strides=1)
+
+    def _contents(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        edges = np.append(np.column_stack([starts, ends]), len(self.data))
+        return binary_array(edges, self.data).take(2 * np.arange(len(starts)))
+
 
 @dataclass(frozen=True)
 class Words:
@@ -81,17 +173,10 @@ class Words:
     @classmethod
     def of(cls, texts: Texts, separators: bytes = WHITE_SPACE, *, fold_case: bool = True) -> Words:
         """Split at runs of ASCII separators. ``fold_case`` lower-cases A-Z and nothing else."""
-        inside = ~texts.is_any_of(separators)
-        continues = np.zeros(len(inside) + 1, bool)
-        continues[1:-1] = inside[1:] & inside[:-1]
-        continues[texts.bounds] = False
-        starts = np.flatnonzero(inside & ~continues[:-1])
-        ends = np.flatnonzero(inside & ~continues[1:]) + 1
-        letters = texts.data.tobytes().translate(None, separators)
-        letters = np.frombuffer(letters.lower() if fold_case else letters, np.uint8)
-        encoded = binary_array(bounds_of(ends - starts), letters).dictionary_encode()
-        bounds = np.searchsorted(starts, texts.bounds)
-        return cls(encoded.indices.to_numpy(), bounds, encoded.dictionary, starts, ends)
+        edges = texts.word_edges(separators)
+        starts, ends = edges[::2].copy(), edges[1::2]
+        ids, vocabulary = (texts.lower() if fold_case else texts).distinct(starts, ends)
+        return cls(ids, np.searchsorted(starts, texts.bounds), vocabulary, starts, ends)
 
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
@@ -110,3 +195,7 @@ class Words:
         """A 64-bit hash of each entry of the vocabulary, the same in every block."""
         entries = self.vocabulary.to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64, len(entries))
+
+
+def _slices(count: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, count, size)]
