@@ -8,7 +8,9 @@ import pytest
 from tests.llm.corpus import bag, frame, long_text, odd_rows, prose, words_of
 from tidemark.llm import hmm
 from tidemark.llm.arrays import bounds_of
+from tidemark.llm.frequencies import Buckets
 from tidemark.llm.language_model import Settings, score, train
+from tidemark.llm.token_shards import TokenizedCorpus
 
 
 def random_chain(n_states=2, n_symbols=3):
@@ -83,3 +85,21 @@ def test_empty_tables(spark):
     found = score(frame(spark, [(1, "a b")]), model)
     assert bag(found, "n_tokens", "n_known", "base_score", "round(score, 9)") == {(3, 0, 0, 0): 1}
     assert score(frame(spark, []), model).count() == 0
+
+
+def test_words_are_counted_and_looked_up_in_parcels_rather_than_rows(spark):
+    rows = [(n, " ".join(f"w{k}" for k in range(n * 100, n * 100 + 300))) for n in range(6)]
+    counts = Counter(word.encode() for _, text in rows for word in [*text.split(), ""])
+    corpus = TokenizedCorpus.write(frame(spark, rows), shard_bytes=1_500)
+    vocabulary = corpus.word_counts()
+    assert sorted(vocabulary.collect()) == sorted(counts.items())
+    assert corpus._look_up(vocabulary, Buckets(3)).count() == 3 * len(rows)
+
+
+def test_single_precision_survives_symbols_that_keep_contradicting_the_state():
+    sticky = np.array([[1 - 1e-7, 1e-7], [1e-7, 1 - 1e-7]])
+    chain = hmm.HiddenMarkovModel(np.array([0.5, 0.5]), sticky, sticky)
+    packed = np.arange(3_000) % 2, bounds_of([2_500, 500])
+    found = chain.astype(np.float32).expected_counts(*packed)
+    assert found == pytest.approx(chain.expected_counts(*packed), rel=1e-3)
+    assert hmm.split_counts(found)[2].sum(axis=0) == pytest.approx([1_500, 1_500], rel=1e-4)

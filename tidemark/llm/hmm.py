@@ -6,15 +6,19 @@ long sequence are joined through their transfer matrices, so cutting changes no
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from tidemark.llm.arrays import bounds_of, cut_by_weight, owners_of, ranges
 
 PIECE_LENGTH = 1024
-_BATCH_SYMBOLS = 1 << 19
+# Wide steps spread the cost of calling numpy, and still fit the processor's cache.
+_BATCH_SYMBOLS = 1 << 21
+_SYMBOLS_PER_COUNT = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -32,30 +36,22 @@ class HiddenMarkovModel:
         """The log probability of each sequence, summed over all paths of states."""
         results = []
         for lanes in _batches(symbols, bounds):
-            emitted = self.emissions.take(lanes.symbols, axis=1)
-            entries, _ = self._boundaries(lanes, emitted)
-            logs = np.log10(self._forward(lanes, emitted, entries, out=emitted))
-            results.append(np.add.reduceat(logs[lanes.places], lanes.bounds[:-1]))
-        return np.concatenate(results)
+            entries = self._entries(lanes, self._transfers(lanes, np.sort(lanes.earlier)))
+            latest = np.empty_like(entries)
+            scales = self._forward(lanes, entries, [latest[:width] for _, width in lanes.steps])
+            logs = np.log10(latest.sum(axis=1))
+            for scale in scales.values():
+                logs[: len(scale)] += np.log10(scale[:, 0])
+            results.append(np.add.reduceat(logs[lanes.lane_of_piece], lanes.first_pieces))
+        peaks = np.add.reduceat(np.log10(self._peaks).take(symbols[: bounds[-1]]), bounds[:-1])
+        return np.concatenate(results) + peaks
 
     def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Baum-Welch counts. Each state's row has its starts, then transitions, then emissions."""
         n_states, n_symbols = self.emissions.shape
         counts = np.zeros((n_states, 1 + n_states + n_symbols))
-        starts, transitions, emissions = split_counts(counts)
         for lanes in _batches(symbols, bounds):
-            emitted = self.emissions.take(lanes.symbols, axis=1)
-            entries, exits = self._boundaries(lanes, emitted)
-            filtered = np.empty_like(emitted)
-            self._forward(lanes, emitted, entries, out=filtered)
-            future = self._backward(lanes, emitted, filtered, exits)
-            posterior = self.transitions @ future
-            posterior *= filtered
-            future[:, lanes.places[lanes.bounds[1:] - 1]] = 0
-            starts += posterior[:, lanes.places[lanes.bounds[:-1]]].sum(axis=1)
-            transitions += self.transitions * (filtered @ future.T)
-            for state, weights in enumerate(posterior):
-                emissions[state] += np.bincount(lanes.symbols, weights, n_symbols)
+            self._count(lanes, *split_counts(counts))
         return counts
 
     def astype(self, dtype: type) -> HiddenMarkovModel:
@@ -63,57 +59,108 @@ class HiddenMarkovModel:
         tables = (self.initial, self.transitions, self.emissions)
         return HiddenMarkovModel(*(table.astype(dtype) for table in tables))
 
+    @cached_property
+    def _peaks(self) -> np.ndarray:
+        """Each symbol's probability in the state that favours it most."""
+        return self.emissions.max(axis=0, initial=np.finfo(self.emissions.dtype).tiny)
+
+    @cached_property
+    def _emitters(self) -> np.ndarray:
+        """The emissions with a row for each symbol, as shares of its peak."""
+        return (self.emissions / self._peaks).T.copy()
+
+    @cached_property
+    def _interval(self) -> int:
+        """How many steps can go unscaled before the worst symbols use up half the exponent."""
+        tiny = np.finfo(self.emissions.dtype).tiny
+        worst = np.clip((self._emitters @ self.transitions.T).min(), tiny, 0.5)
+        return max(1, int(np.log(tiny) / np.log(worst) / 2))
+
+    @cached_property
+    def _ones(self) -> np.ndarray:
+        """A product with this puts each row's sum in all its places, faster than a reduction."""
+        return np.ones_like(self.transitions)
+
+    def _count(
+        self, lanes: _Lanes, starts: np.ndarray, transitions: np.ndarray, emissions: np.ndarray
+    ) -> None:
+        transfers = self._transfers(lanes, np.union1d(lanes.earlier, lanes.later))
+        states = np.empty((len(lanes.symbols), len(self.initial)), self.emissions.dtype)
+        by_step = [states[step] for step, _ in lanes.steps]
+        scales = self._forward(lanes, self._entries(lanes, transfers), by_step)
+        transitions += self._backward(lanes, states, scales, self._exits(lanes, transfers))
+        starts += states[lanes.lane_of_piece[lanes.first_pieces]].sum(0, np.float64)
+        # As complex numbers, the weights of two states are added at once.
+        unit = np.float64 if len(self.initial) % 2 else np.complex128
+        sums = np.zeros(self._emitters.shape)
+        for first in range(0, len(states), _SYMBOLS_PER_COUNT):
+            part = slice(first, first + _SYMBOLS_PER_COUNT)
+            for column, weights in enumerate(states[part].astype(np.float64).view(unit).T):
+                np.add.at(sums.view(unit)[:, column], lanes.symbols[part], weights)
+        emissions += sums.T
+
     def _forward(
-        self, lanes: _Lanes, emitted: np.ndarray, entries: np.ndarray, out: np.ndarray
-    ) -> np.ndarray:
-        """Fill ``out`` with the state given the past. The scales are each symbol's probability."""
-        scales, predicted = np.empty(len(lanes.symbols), out.dtype), entries
-        onward = self.transitions.T.copy()
-        for step, width in lanes.steps:
-            joint = predicted[:, :width] * emitted[:, step]
-            joint /= np.add.reduce(joint, 0, out=scales[step])
-            out[:, step], predicted = joint, onward @ joint
+        self, lanes: _Lanes, entries: np.ndarray, outputs: list[np.ndarray]
+    ) -> dict[int, np.ndarray]:
+        """Weigh the states of each step by the past. Returns what some steps were divided by."""
+        predicted, scales = entries, {}
+        for place, ((step, width), joint) in enumerate(zip(lanes.steps, outputs, strict=True)):
+            np.multiply(self._emitters.take(lanes.symbols[step], axis=0), predicted[:width], joint)
+            if place % self._interval == 0:
+                scales[place] = joint @ self._ones
+                joint /= scales[place]
+            predicted = joint @ self.transitions
         return scales
 
     def _backward(
-        self, lanes: _Lanes, emitted: np.ndarray, filtered: np.ndarray, exits: np.ndarray
+        self, lanes: _Lanes, states: np.ndarray, scales: dict[int, np.ndarray], exits: np.ndarray
     ) -> np.ndarray:
-        """Overwrite ``emitted`` with the scaled likelihood of the rest, given the next state."""
-        for step, width in reversed(lanes.steps):
-            ahead = exits[:, :width]
-            here = self.transitions @ ahead
-            scale = np.add.reduce(here * filtered[:, step], 0)
-            here *= emitted[:, step]
-            np.divide(ahead, scale, out=emitted[:, step])
-            np.divide(here, scale, out=ahead)
-        return emitted
-
-    def _boundaries(self, lanes: _Lanes, emitted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each lane, the state on entering its piece and the likelihood of all later pieces."""
-        entries = np.repeat(self.initial[:, None], len(lanes.lane_of_piece), axis=1)
-        exits = np.ones_like(entries)
-        earlier, later = (lanes.lane_of_piece[lanes.sequels - back] for back in (1, 0))
-        chained = np.union1d(earlier, later)
-        transfers = dict(zip(chained, self._transfers(lanes, emitted, chained), strict=True))
-        for before, after in zip(earlier, later, strict=True):
-            state = entries[:, before] @ transfers[before]
-            entries[:, after] = state / state.sum()
-        for before, after in zip(earlier[::-1], later[::-1], strict=True):
-            likelihood = transfers[after] @ exits[:, after]
-            exits[:, before] = likelihood / likelihood.sum()
-        return entries, exits
-
-    def _transfers(self, lanes: _Lanes, emitted: np.ndarray, chained: np.ndarray) -> np.ndarray:
+        """Turn the ``states`` into probabilities given all symbols, and count the transitions."""
+        back, lasts = self.transitions.T.copy(), states[lanes.last_places]
+        exits = exits / ((exits @ back * lasts) @ self._ones)
+        pairs = (lasts[lanes.earlier].T @ exits[lanes.earlier]).astype(np.float64)
+        future = exits @ back
+        for place in range(len(lanes.steps) - 1, 0, -1):
+            (previous, _), (step, width) = lanes.steps[place - 1 : place + 1]
+            here, state = future[:width], states[step]
+            state *= here
+            ahead = self._emitters.take(lanes.symbols[step], axis=0)
+            ahead *= here
+            if place in scales:
+                ahead /= scales[place]
+            pairs += states[previous][:width].T @ ahead
+            np.matmul(ahead, back, here)
+        states[: len(future)] *= future
+        return self.transitions * pairs
+
+    def _entries(self, lanes: _Lanes, transfers: dict[int, np.ndarray]) -> np.ndarray:
+        """For each lane, the state on entering its piece."""
+        entries = np.tile(self.initial, (len(lanes.lane_of_piece), 1))
+        for before, after in zip(lanes.earlier, lanes.later, strict=True):
+            state = entries[before] @ transfers[before]
+            entries[after] = state / state.sum()
+        return entries
+
+    def _exits(self, lanes: _Lanes, transfers: dict[int, np.ndarray]) -> np.ndarray:
+        """For each lane, the likelihood of all later pieces, given the state on entering them."""
+        exits = np.ones((len(lanes.lane_of_piece), len(self.initial)), self.emissions.dtype)
+        for before, after in zip(lanes.earlier[::-1], lanes.later[::-1], strict=True):
+            likelihood = transfers[after] @ exits[after]
+            exits[before] = likelihood / likelihood.sum()
+        return exits
+
+    def _transfers(self, lanes: _Lanes, chained: np.ndarray) -> dict[int, np.ndarray]:
         """For each of these lanes, the scaled weight of passing its piece from state to state."""
-        n_states, onward = len(self.initial), self.transitions.T.copy()
-        identity = np.eye(n_states, dtype=emitted.dtype)
-        products = np.repeat(identity[:, :, None], len(chained), axis=2)
+        identity = np.eye(len(self.initial), dtype=self.emissions.dtype)
+        products = np.repeat(identity[:, None], len(chained), axis=1)
         widths = np.searchsorted(chained, [width for _, width in lanes.steps])
-        for (step, _), width in zip(lanes.steps, widths[widths > 0].tolist(), strict=False):
-            joint = products[:, :, :width] * emitted[:, step].take(chained[:width], axis=1)[:, None]
-            joint /= np.add.reduce(joint.reshape(-1, width), 0)
-            products[:, :, :width] = (onward @ joint.reshape(n_states, -1)).reshape(joint.shape)
-        return products.T
+        for place, width in enumerate(widths[widths > 0].tolist()):
+            passed, (step, _) = products[:, :width], lanes.steps[place]
+            joint = passed * self._emitters.take(lanes.symbols[step].take(chained[:width]), axis=0)
+            if place % self._interval == 0:
+                joint /= np.add.reduce(joint, 0) @ self._ones
+            np.matmul(joint, self.transitions, passed)
+        return dict(zip(chained.tolist(), products.swapaxes(0, 1), strict=True))
 
 
 def split_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,22 +169,26 @@ def split_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 class _Lanes:
-    """Pieces side by side, longest first. A step holds one position of every piece that long."""
+    """Pieces side by side, longest first. A step holds one position of every piece that long.
+
+    The piece in each of the lanes `later` continues that in the corresponding lane of `earlier`.
+    """
 
     def __init__(self, symbols: np.ndarray, bounds: np.ndarray) -> None:
         n_pieces = -(-np.diff(bounds) // PIECE_LENGTH)
         sequences = owners_of(bounds_of(n_pieces))
         offsets = PIECE_LENGTH * ranges(np.zeros_like(n_pieces), n_pieces)
         lengths = np.minimum(np.diff(bounds)[sequences] - offsets, PIECE_LENGTH)
-        self.bounds, self.sequels = bounds, np.flatnonzero(offsets)
-        self.lane_of_piece = np.argsort(np.argsort(-lengths, kind="stable"))
-
-        positions = ranges(np.zeros_like(lengths), lengths)
-        edges = bounds_of(np.bincount(positions))
-        self.places = edges[positions] + np.repeat(self.lane_of_piece, lengths)
-        self.symbols = np.empty(len(symbols), np.intp)
-        self.symbols[self.places] = symbols
-        spans = zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)
+        pieces, sequels = np.argsort(-lengths, kind="stable"), np.flatnonzero(offsets)
+        self.first_pieces, self.lane_of_piece = np.flatnonzero(offsets == 0), np.argsort(pieces)
+        self.earlier, self.later = self.lane_of_piece[sequels - 1], self.lane_of_piece[sequels]
+
+        starts = (bounds[sequences] + offsets)[pieces]
+        widths = (len(pieces) - np.cumsum(np.bincount(lengths))[:-1]).tolist()
+        by_step = [symbols[place:].take(starts[:width]) for place, width in enumerate(widths)]
+        self.symbols, edges = np.concatenate(by_step, dtype=np.intp), bounds_of(widths)
+        self.last_places = edges[lengths[pieces] - 1] + np.arange(len(pieces))
+        spans = itertools.pairwise(edges.tolist())
         self.steps = [(slice(start, end), end - start) for start, end in spans]
 
 

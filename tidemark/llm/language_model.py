@@ -22,8 +22,8 @@ from tidemark.llm.arrays import binary_array, mix
 from tidemark.llm.blocks import broadcast, reduce_blocks
 from tidemark.llm.hmm import HiddenMarkovModel, split_counts
 from tidemark.llm.model_files import read_arrays, write_arrays
-from tidemark.llm.shards import Shard, ShardedCorpus
-from tidemark.llm.texts import Texts, Words
+from tidemark.llm.texts import Texts
+from tidemark.llm.token_shards import TokenizedCorpus, Tokens
 
 # Added to the count of every known word, and of the one outcome that stands for all unknown words.
 SMOOTHING = 0.5
@@ -33,8 +33,6 @@ _ENDING_BYTES = 3
 # Each state keeps this share of the unigram distribution, so that none rules a symbol out.
 _UNIGRAM_SHARE = 0.01
 _SUMMING_TASKS = 8
-# Larger blocks repeat fewer words between them.
-_COUNTING_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -113,9 +111,8 @@ def train(docs: DataFrame, settings: Settings | None = None) -> LanguageModel:
     A null text is empty, and repeated rows count each time.
     """
     settings = settings or Settings()
-    texts = docs.select(F.col("text").cast("string"))
-    counted = reduce_blocks(texts, _count_words, "word binary, count long", _COUNTING_BYTES)
-    vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "words")
+    corpus = TokenizedCorpus.write(docs)
+    vocabulary = materialize(corpus.word_counts(), "words")
     frequent = vocabulary.orderBy(F.desc("count"), "word").limit(settings.frequent_words)
     alphabet = Alphabet(frequent.toArrow()["word"].combine_chunks().cast(pa.binary()))
     counts, n_words = _symbol_totals(vocabulary, alphabet)
@@ -123,12 +120,11 @@ def train(docs: DataFrame, settings: Settings | None = None) -> LanguageModel:
     masses = counts + SMOOTHING * n_words
     symbol_type = np.min_scalar_type(len(alphabet))
 
-    def spell(column: pa.Array) -> list[pa.Array]:
-        words, ids, bounds = _tokens(column)
-        symbols = alphabet.symbols(words).astype(symbol_type)[ids]
-        return [binary_array(bounds * symbols.itemsize, symbols.view(np.uint8))]
+    def spell(tokens: Tokens) -> list[pa.Array]:
+        symbols = alphabet.symbols(tokens.words).astype(symbol_type).take(tokens.ids)
+        return [binary_array(tokens.bounds * symbols.itemsize, symbols.view(np.uint8))]
 
-    sequences = materialize(reduce_blocks(texts, spell, "symbols binary"), "symbols")
+    sequences = materialize(corpus.visit(spell, "symbols binary"), "symbols")
     chain = _first_guess(masses / masses.sum(), settings)
     for _ in range(settings.iterations):
         expected = _expected_counts(sequences, symbol_type, chain)
@@ -149,54 +145,28 @@ def score(
     probability by the smoothed word counts alone; and ``score``, that by the hidden Markov model.
     A model trained on nothing knows only the unknown word, and both scores are then 0.
     """
-    corpus = ShardedCorpus.write(docs, keep, shard_bytes)
+    corpus = TokenizedCorpus.write(docs, keep, shard_bytes)
     shared = broadcast(docs.sparkSession, (model.alphabet, model.masses, model.chain))
 
-    def ask(shard: Shard) -> list:
-        words, _, _ = _tokens(shard.texts)
-        return [np.full(len(words), shard.number), np.arange(len(words), dtype=np.int32), words]
-
-    def answer(shard: Shard) -> list[np.ndarray]:
+    def compute(tokens: Tokens, counts: np.ndarray) -> list[np.ndarray]:
         alphabet, masses, chain = shared.value
-        words, ids, bounds = _tokens(shard.texts)
-        counts = np.zeros(len(words), np.int64)
-        counts[shard.notes["entry"].to_numpy()] = shard.notes["count"].to_numpy()
-        symbols = np.where(counts > 0, alphabet.symbols(words), _UNKNOWN)
+        symbols = np.where(counts > 0, alphabet.symbols(tokens.words), _UNKNOWN)
+        sequences = symbols.astype(np.min_scalar_type(len(alphabet))).take(tokens.ids)
         log_counts = np.log10(counts + SMOOTHING)
 
         def per_text(of_word: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(of_word[ids], bounds[:-1])
+            return np.add.reduceat(of_word.take(tokens.ids), tokens.bounds[:-1])
 
-        within_symbols = per_text(log_counts - np.log10(masses[symbols]))
+        within_symbols = per_text(log_counts - np.log10(masses)[symbols])
         return [
-            np.diff(bounds),
-            per_text(np.minimum(counts, 1)),
+            np.diff(tokens.bounds),
+            per_text(counts > 0),
             per_text(log_counts - math.log10(masses.sum())),
-            chain.log10_likelihoods(symbols[ids], bounds) + within_symbols,
+            chain.log10_likelihoods(sequences, tokens.bounds) + within_symbols,
         ]
 
-    # A word is looked up once for each shard, however often it occurs there.
-    asked = materialize(
-        corpus.visit(ask, "shard long, entry int, word binary")
-        .join(model.vocabulary, "word")
-        .drop("word"),
-        "counts",
-    )
     ddl = "n_tokens long, n_known long, base_score double, score double"
-    return corpus.annotate(answer, ddl, asked)
-
-
-def _tokens(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens of some texts, and the tokens of each text as indexes between bounds."""
-    words = Words.of(Texts.of(column))
-    distinct = pa.concat_arrays([words.vocabulary, pa.array([b""], pa.large_binary())])
-    ids = np.insert(words.ids, words.bounds[1:], len(words.vocabulary))
-    return distinct, ids, words.bounds + np.arange(len(words.bounds))
-
-
-def _count_words(column: pa.Array) -> list:
-    words, ids, _ = _tokens(column)
-    return [words, np.bincount(ids)]
+    return corpus.annotate(compute, ddl, model.vocabulary)
 
 
 def _symbol_totals(vocabulary: DataFrame, alphabet: Alphabet) -> np.ndarray:
