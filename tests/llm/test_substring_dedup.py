@@ -5,15 +5,20 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import bag, frame, odd_rows, prose
+from tests.llm.corpus import bag, frame, odd_rows, prose, strings
+from tidemark.llm import substring_dedup
+from tidemark.llm.anchors import AnchoredTexts, Window
 from tidemark.llm.arrays import bounds_of
-from tidemark.llm.shards import ShardedCorpus
+from tidemark.llm.frequencies import Buckets
+from tidemark.llm.shards import Shard, ShardedCorpus
 from tidemark.llm.substring_dedup import remove_repeats
 from tidemark.llm.suffix_sort import sort_suffixes
+from tidemark.llm.texts import Texts
 
 GROUPS = st.lists(
     st.lists(st.text("ab", min_size=6, max_size=6), min_size=1, max_size=20), min_size=1
@@ -92,3 +97,47 @@ def test_visiting_shards_shuffles_only_the_notes(spark):
     plan = sizes._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
     assert "Bucketed: true" in plan and plan.count("Exchange") <= 1
     assert not spark.catalog.listTables(pattern="tidemark_shards*")
+
+
+@pytest.mark.parametrize("bases", [(), (0, 1)])
+@pytest.mark.parametrize("depth", [9, 26, 50, 64])
+def test_long_suffixes_are_sorted_right_even_if_hashes_collide(depth, bases):
+    dice = random.Random(depth)
+    texts = ["".join(dice.choices(["aaaabbbb", "bbbbaaaa"], k=8))[:depth] for _ in range(300)]
+    matrix = np.frombuffer("".join(texts).encode(), np.uint8).reshape(-1, depth)
+    found, ordered = sort_suffixes(matrix, bounds_of([300]), bases), sorted(texts)
+    assert found.order.tolist() == sorted(range(300), key=texts.__getitem__)
+    common = [len(os.path.commonprefix(ordered[place : place + 2])) for place in range(299)]
+    assert found.common.tolist() == [-1, *common]
+
+
+@pytest.mark.parametrize("hot_documents", [5, 1_000])
+def test_a_shard_sends_a_common_passage_once(monkeypatch, hot_documents):
+    monkeypatch.setattr(substring_dedup, "_SUFFIXES_AT_ONCE", 100)
+    window, buckets = Window(50), Buckets(4)
+
+    def bytes_sent(count):
+        texts = strings([prose(1, 100)] * count)
+        found = [hashes for _, _, hashes in AnchoredTexts(Texts.of(texts), window).strides()]
+        slots = np.unique(buckets.slots(np.concatenate(found)))
+        holders = np.full(len(slots), count)
+        notes = pa.table({"slots": [slots.tobytes()], "counts": [holders.tobytes()]})
+        shard = Shard(0, pa.array(range(count)), texts, np.zeros(count, bool), notes)
+        parcels = substring_dedup._parcels(shard, window, buckets, hot_documents)
+        _, _, suffixes, _, places, _ = parcels
+        return suffixes.nbytes + places.nbytes
+
+    assert 0 < bytes_sent(100) == bytes_sent(10)
+
+
+def test_hot_anchors_take_no_further_pass_over_the_texts(spark, monkeypatch):
+    passes, visit = [], ShardedCorpus.visit
+
+    def counted(corpus, *arguments):
+        passes.append(arguments)
+        return visit(corpus, *arguments)
+
+    monkeypatch.setattr(ShardedCorpus, "visit", counted)
+    rows = [(n, f"{prose(n, n % 4)}{prose(99, 12)}{prose(n % 20, n % 15)}") for n in range(60)]
+    assert removed_from(spark, rows, hot_documents=10, shard_bytes=2_500) == brute_force(rows, 50)
+    assert len(passes) == 2

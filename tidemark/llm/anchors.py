@@ -12,10 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tidemark.llm.arrays import ODD_MULTIPLIER, mix
+from tidemark.llm.arrays import mix
 from tidemark.llm.texts import Texts
 
-_STRIDE_BYTES = 1 << 18
+# The working arrays of a stride fit the processor's cache.
+_STRIDE_BYTES = 1 << 17
+_ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
@@ -41,38 +43,49 @@ class AnchoredTexts:
     def __init__(self, texts: Texts, window: Window) -> None:
         self.texts, self.window = texts, window
         self._padded = np.pad(texts.data, (window.lead, window.length + 8))
-        # The eight bytes from each position on, as one number.
+        # The four and the eight bytes from each position on, as one number.
+        self._quads = np.ndarray(len(self._padded) - 3, "<u4", self._padded, strides=1)
         self._octets = np.ndarray(len(self._padded) - 7, "<u8", self._padded, strides=1)
 
     def strides(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Yield the position, text and hash of the anchors of each stride."""
         size, lead = self.window.anchor, self.window.lead
-        offsets = sorted({*range(0, size - 8, 8), max(size - 8, 0)})
-        mask = np.uint64((1 << 8 * min(size, 8)) - 1)
+        offsets, mask = _cover(size, 4)
         for start in range(0, len(self.texts.data), _STRIDE_BYTES):
             count = min(_STRIDE_BYTES, len(self.texts.data) - start) + 2 * lead
-            octets = self._octets[start : start + count + offsets[-1]] & mask
-            rough = np.zeros(count, np.uint64)
-            for offset in offsets:
-                rough += octets[offset : offset + count]
-                rough *= ODD_MULTIPLIER
-            rough = (rough >> np.uint64(32)).astype(np.uint32)
+            quads = self._quads[start : start + count + offsets[-1]] & mask
+            rough = quads[:count] * _ODD_MULTIPLIER
+            for offset in offsets[1:]:
+                rough += quads[offset : offset + count]
+                rough *= _ODD_MULTIPLIER
+            rough >>= 16
+            rough = rough.astype(np.uint16)
             # A position is an anchor if its hash is the least of any window that contains it.
             best_chance = _slide(np.maximum, _slide(np.minimum, rough, lead + 1), lead + 1)
             positions = start + np.flatnonzero(rough[lead : count - lead] == best_chance)
             owners = self.texts.owners(positions)
             inside = positions + size <= self.texts.bounds[owners + 1]
             positions, owners = positions[inside], owners[inside]
-            hashes = np.zeros(len(positions), np.uint64)
-            for offset in offsets:
-                hashes = mix(hashes + octets[positions - start + lead + offset])
-            yield positions, owners, hashes
+            yield positions, owners, self.hashes(positions, size)
+
+    def hashes(self, positions: np.ndarray, size: int) -> np.ndarray:
+        """A 64-bit hash of the ``size`` bytes from each position on."""
+        hashes, (offsets, mask) = np.zeros(len(positions), np.uint64), _cover(size, 8)
+        for offset in offsets:
+            hashes = mix(hashes + (self._octets[self.window.lead + offset :][positions] & mask))
+        return hashes
 
     def surroundings(self, positions: np.ndarray) -> np.ndarray:
         """A row for each position: the `Window.lead` bytes before it and a window from it on."""
         return sliding_window_view(self._padded, self.window.lead + self.window.length)[positions]
 
 
+def _cover(size: int, width: int) -> tuple[list[int], int]:
+    """Where to read numbers of ``width`` bytes, and how to mask them, to get ``size`` bytes."""
+    offsets = sorted({*range(0, size - width, width), max(size - width, 0)})
+    return offsets, (1 << 8 * min(size, width)) - 1
+
+
 def _slide(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every ``width`` consecutive values."""
     covered = 1

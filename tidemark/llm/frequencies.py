@@ -21,7 +21,7 @@ from tidemark.llm.blocks import arrow_schema, record_batch
 from tidemark.llm.shards import Shard, ShardedCorpus
 from tidemark.llm.texts import Texts
 
-_SHARED = "shard long, slots binary, counts binary, max_count long"
+_SHARED = "shard long, slots binary, counts binary"
 
 
 def pack(addresses: np.ndarray, *columns: np.ndarray) -> list:
@@ -87,7 +87,7 @@ class SharedCounts:
 
 
 def count_shared(corpus: ShardedCorpus, slots_of: Callable[[Shard], np.ndarray]) -> DataFrame:
-    """Count the slots of all shards. Returns notes for `SharedCounts`, with their ``max_count``."""
+    """Count the slots of all shards. Returns notes for `SharedCounts`."""
     schema = arrow_schema(_SHARED)
 
     def send(shard: Shard) -> list:
@@ -107,8 +107,7 @@ def count_shared(corpus: ShardedCorpus, slots_of: Callable[[Shard], np.ndarray])
         shared = np.flatnonzero(totals > 1)
         slots = parcels["bucket"][0].as_py() << 32 | keys[shared]
         shards, totals = senders(parcels, "keys", np.uint32)[shared], totals[shared]
-        highest = np.maximum.reduceat(totals, np.flatnonzero(run_heads(shards)))
-        return pa.table(record_batch([*pack(shards, slots, totals), highest], schema))
+        return pa.table(record_batch(pack(shards, slots, totals), schema))
 
     sent = corpus.visit(send, "shard long, bucket long, keys binary, counts binary")
     return sent.groupBy("bucket").applyInArrow(add_up, _SHARED)

@@ -3,6 +3,9 @@
 Equal windows have equal anchors, so only suffixes that start at an anchor which several documents
 hold need sorting. Those of one anchor meet in one task and are sorted twice, reading forwards and
 backwards. Two windows around an anchor are equal just if they agree far enough in both orders.
+
+Of suffixes with the very same surroundings, only that of the earliest document is sent and sorted.
+The others repeat it as a whole.
 """
 
 from __future__ import annotations
@@ -12,7 +15,6 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidemark.files.scratch import materialize
 from tidemark.llm.anchors import AnchoredTexts, Window
@@ -21,7 +23,7 @@ from tidemark.llm.arrays import (
     bounds_of,
     cut_by_weight,
     dense_ids,
-    list_array,
+    first_places,
     merge_spans,
     owners_of,
     ranges,
@@ -32,11 +34,13 @@ from tidemark.llm.frequencies import Buckets, SharedCounts, count_shared, pack,
 from tidemark.llm.shards import LAST_ID, Shard, ShardedCorpus
 from tidemark.llm.suffix_sort import sort_suffixes
 from tidemark.llm.texts import SPANS, Texts
-from tidemark.operators.skew import lookup
 
 _ANCHORS_PER_BUCKET = 1 << 18
 _SUFFIXES_PER_SORT = 1 << 15
-_REMOVALS = "shard long, starts array<int>, ends array<int>"
+_SUFFIXES_AT_ONCE = 1 << 18
+_SPAN = np.dtype([("start", np.int32), ("end", np.int32)])
+_PARCELS = "shard long, bucket long, suffixes binary, repeats binary, places binary, spans binary"
+_REMOVALS = "shard long, spans binary"
 
 
 def remove_repeats(
@@ -59,44 +63,45 @@ def remove_repeats(
     """
     if length < 1:
         raise ValueError("length must be positive")
-    window = Window(length)
+    window, schema = Window(length), arrow_schema(_REMOVALS)
     corpus = ShardedCorpus.write(docs, keep, shard_bytes).with_copies_marked()
     buckets = Buckets.for_keys(corpus, 2 * corpus.n_bytes / (window.lead + 2), _ANCHORS_PER_BUCKET)
 
     def slots_of(shard: Shard) -> np.ndarray:
         found = [np.empty(0, np.int64)]
         for _, owners, hashes in AnchoredTexts(Texts.of(shard.originals()), window).strides():
-            slots = buckets.slots(hashes)
-            found.append(slots[_firsts(dense_ids(dense_ids(slots) << 32 | owners))])
+            # Sorting by this sum brings the repeats within one document together.
+            order = np.argsort(hashes.view(np.int64) + owners)
+            hashes = hashes[order]
+            found.append(buckets.slots(hashes[run_heads(hashes, owners[order])]))
         return np.concatenate(found)
 
     def cut(shard: Shard) -> list:
         texts = Texts.of(shard.texts)
         n_bytes = np.diff(texts.bounds)
         copies = np.flatnonzero(shard.is_copy & (n_bytes >= length))
-        starts, ends = (shard.notes[name].combine_chunks().flatten() for name in ("starts", "ends"))
-        starts = np.append(starts, texts.bounds[copies])
-        ends = np.append(ends, texts.bounds[copies + 1])
+        spans = unpack(shard.notes, "spans", _SPAN)
+        starts = np.append(spans["start"], texts.bounds[copies])
+        ends = np.append(spans["end"], texts.bounds[copies + 1])
         owners, starts, ends = merge_spans(starts, ends, texts.bounds)
         n_removed = np.bincount(owners, ends - starts, len(texts)).astype(np.int64)
         return [n_bytes, n_removed, texts.spans_column(starts, ends), texts.without(starts, ends)]
 
-    shared = materialize(count_shared(corpus, slots_of), "anchors")
-    removals = _sorted_removals(corpus, shared, window, buckets, hot_documents)
-    hot = shared.where(F.col("max_count") > hot_documents)
-    if not hot.isEmpty():
-        removals = removals.union(_hot_removals(corpus, hot, window, buckets, hot_documents))
+    def send(shard: Shard) -> list:
+        return _parcels(shard, window, buckets, hot_documents)
+
+    def sort(parcels: pa.Table) -> pa.Table:
+        return pa.table(record_batch(_removals(parcels, window), schema))
+
+    sent = corpus.visit(send, _PARCELS, count_shared(corpus, slots_of))
+    removals = materialize(sent.groupBy("bucket").applyInArrow(sort, _REMOVALS), "removals")
     ddl = f"n_bytes long, n_removed long, spans {SPANS}, kept_bytes binary"
-    return corpus.annotate(cut, ddl, materialize(removals, "removals"))
+    return corpus.annotate(cut, ddl, removals)
 
 
-def _sorted_removals(
-    corpus: ShardedCorpus, shared: DataFrame, window: Window, buckets: Buckets, hot_documents: int
-) -> DataFrame:
-    """Send the surroundings of shared anchors to their buckets, and sort them there."""
-    schema = arrow_schema(_REMOVALS)
+def _suffix_type(window: Window) -> np.dtype:
     # "before" and "after" tell how many of the bytes on each side of the anchor are its document's.
-    suffix_type = np.dtype(
+    return np.dtype(
         [
             ("slot", np.int64),
             ("doc_id", np.int64),
@@ -106,121 +111,143 @@ def _sorted_removals(
         ]
     )
 
-    def send(shard: Shard) -> list:
-        anchored = AnchoredTexts(Texts.of(shard.texts), window)
-        counts, doc_ids = SharedCounts(shard.notes), shard.doc_ids.fill_null(LAST_ID).to_numpy()
-        gathered = _Occurrences(suffix_type)
-        for positions, owners, hashes in anchored.strides():
-            slots = buckets.slots(hashes)
-            holders = counts.of(slots)
-            wanted = (holders > 1) & (holders <= hot_documents) & ~shard.is_copy[owners]
-            positions, owners, bounds = positions[wanted], owners[wanted], anchored.texts.bounds
-            suffixes = np.empty(len(positions), suffix_type)
-            suffixes["slot"], suffixes["doc_id"] = slots[wanted], doc_ids[owners]
-            suffixes["before"] = np.minimum(positions - bounds[owners], window.lead)
-            suffixes["after"] = np.minimum(bounds[owners + 1] - positions, window.length)
-            suffixes["bytes"] = anchored.surroundings(positions)
-            gathered.add(suffixes, positions)
-        suffixes, repeats, places = gathered.joined()
-        order = np.argsort(suffixes["slot"])
-        places = places[ranges(bounds_of(repeats)[order], repeats[order])]
-        suffixes, repeats = suffixes.take(order), repeats[order]
-        addresses = suffixes["slot"] >> 32
-        parcels = [*pack(addresses, suffixes, repeats), pack(addresses.repeat(repeats), places)[1]]
-        return [np.full(len(parcels[0]), shard.number), *parcels]
 
-    def sort(parcels: pa.Table) -> pa.Table:
-        starts, ends = _repeated_stretches(unpack(parcels, "suffixes", suffix_type), window)
-        owners = owners_of(bounds_of(unpack(parcels, "repeats", np.int32)))
-        repeated = (starts < ends)[owners]
-        owners, places = owners[repeated], unpack(parcels, "places", np.int32)[repeated]
-        shards = senders(parcels, "suffixes", suffix_type)[owners]
-        bounds = np.append(np.flatnonzero(run_heads(shards)), len(shards))
-        spans = [list_array(bounds, places + offsets[owners]) for offsets in (starts, ends)]
-        return pa.table(record_batch([shards[bounds[:-1]], *spans], schema))
+def _parcels(shard: Shard, window: Window, buckets: Buckets, hot_documents: int) -> list:
+    """A shard's distinct ``suffixes`` for each bucket, with their ``places`` in its earliest texts.
 
-    ddl = "shard long, bucket long, suffixes binary, repeats binary, places binary"
-    return corpus.visit(send, ddl, shared).groupBy("bucket").applyInArrow(sort, _REMOVALS)
+    One parcel also carries the ``spans`` that the shard's own texts show to be repeats.
+    """
+    anchored = AnchoredTexts(Texts.of(shard.texts), window)
+    counts, bounds = SharedCounts(shard.notes), anchored.texts.bounds
+    takes_part = ~shard.is_copy & (np.diff(bounds) >= window.length)
+    anchors, windows = [np.empty(0, np.int32)], [np.empty(0, np.int32)]
+    for positions, owners, hashes in anchored.strides():
+        holders = counts.of(buckets.slots(hashes)) * takes_part[owners]
+        hot = holders > max(hot_documents, 1)
+        anchors.append(positions[(holders > 1) & ~hot].astype(np.int32))
+        if hot.any():
+            firsts = np.maximum(positions[hot] - window.lead, bounds[owners[hot]])
+            stops = np.minimum(positions[hot], bounds[owners[hot] + 1] - window.length) + 1
+            _, firsts, stops = merge_spans(firsts, stops, bounds)
+            windows.append(ranges(firsts, stops - firsts).astype(np.int32))
+
+    # Each window around a hot anchor is an anchor of its own, with no lead, and so they spread out.
+    doc_ids = shard.doc_ids.fill_null(LAST_ID).to_numpy()
+    both = [
+        _earliest_suffixes(anchored, doc_ids, np.concatenate(places), lead, buckets)
+        for places, lead in ((anchors, window.lead), (windows, 0))
+    ]
+    suffixes, repeats, places, spans = map(np.concatenate, zip(*both, strict=True))
+    order = np.argsort(suffixes["slot"])
+    places = places[ranges(bounds_of(repeats)[order], repeats[order])]
+    suffixes, repeats = suffixes.take(order), repeats[order]
+    addresses = suffixes["slot"] >> 32
+    parcels = [*pack(addresses, suffixes, repeats), pack(addresses.repeat(repeats), places)[1]]
+    count = len(parcels[0])
+    carrier = len(spans) % max(count, 1)
+    carried = binary_array((np.arange(count + 1) > carrier) * spans.nbytes, spans.view(np.uint8))
+    return [np.full(count, shard.number), *parcels, carried]
+
+
+def _earliest_suffixes(
+    anchored: AnchoredTexts, doc_ids: np.ndarray, places: np.ndarray, lead: int, buckets: Buckets
+) -> tuple[np.ndarray, ...]:
+    """The distinct suffixes at some places, each under the earliest document that has it.
+
+    With them come how many places each has there, those places, and the spans of all others.
+    """
+    suffixes, ids, done = _suffixes_at(anchored, places[:0], lead), np.empty_like(places), 0
+    # In a periodic text every place is an anchor, so only the distinct suffixes are held on to.
+    while done < len(places):
+        part = slice(done, done + max(_SUFFIXES_AT_ONCE, len(suffixes)))
+        found = np.concatenate([suffixes, _suffixes_at(anchored, places[part], lead)])
+        numbers = _record_ids(found)
+        ids[part] = numbers[len(suffixes) :]
+        suffixes, done = found.take(first_places(numbers)), part.stop
+    hashes = anchored.hashes(places[first_places(ids)], anchored.window.length - lead)
+    suffixes["slot"] = buckets.slots(hashes)
+    suffixes["doc_id"], later = _earliest(ids, doc_ids[anchored.texts.owners(places)])
+    starts = places[later] - suffixes["before"][ids[later]]
+    ends = places[later] + suffixes["after"][ids[later]]
+    _, starts, ends = merge_spans(starts, ends, anchored.texts.bounds)
+    ids, places = ids[~later], places[~later]
+    repeats = np.bincount(ids).astype(np.int32)
+    return suffixes, repeats, places[np.argsort(ids, kind="stable")], _spans(starts, ends)
+
+
+def _suffixes_at(anchored: AnchoredTexts, places: np.ndarray, lead: int) -> np.ndarray:
+    """The surroundings of some places, from ``lead`` bytes before, as yet without slot and id."""
+    window, bounds, owners = anchored.window, anchored.texts.bounds, anchored.texts.owners(places)
+    suffixes = np.zeros(len(places), _suffix_type(window))
+    suffixes["before"] = np.minimum(places - bounds[owners], lead)
+    suffixes["after"] = np.minimum(bounds[owners + 1] - places, window.length)
+    unused = window.lead - lead
+    suffixes["bytes"][:, unused:] = anchored.surroundings(places)[:, unused:]
+    return suffixes
+
+
+def _removals(parcels: pa.Table, window: Window) -> list:
+    """For each shard, the spans that the parcels of one bucket show to be repeats."""
+    suffix_type = _suffix_type(window)
+    starts, ends = _repeated_stretches(unpack(parcels, "suffixes", suffix_type), window)
+    owners = owners_of(bounds_of(unpack(parcels, "repeats", np.int32)))
+    repeated = (starts < ends)[owners]
+    owners, places = owners[repeated], unpack(parcels, "places", np.int32)[repeated]
+    shards = senders(parcels, "suffixes", suffix_type)[owners]
+    spans = _spans(places + starts[owners], places + ends[owners])
+    shards = np.append(shards, senders(parcels, "spans", _SPAN))
+    return pack(shards, np.append(spans, unpack(parcels, "spans", _SPAN)))
 
 
 def _repeated_stretches(suffixes: np.ndarray, window: Window) -> tuple[np.ndarray, np.ndarray]:
     """Relative to each anchor, the start and end of its windows that an earlier document has."""
+    distinct = suffixes.copy()
+    distinct["doc_id"] = 0
+    ids = _record_ids(distinct)
+    distinct = distinct.take(first_places(ids))
+    distinct["doc_id"], later = _earliest(ids, suffixes["doc_id"].copy())
+    starts, ends = (offsets[ids] for offsets in _sorted_stretches(distinct, window))
+    return np.where(later, -suffixes["before"], starts), np.where(later, suffixes["after"], ends)
+
+
+def _sorted_stretches(suffixes: np.ndarray, window: Window) -> tuple[np.ndarray, np.ndarray]:
+    """The `_repeated_stretches` of distinct suffixes. One that is alone in its slot has none."""
     starts, ends = np.zeros((2, len(suffixes)), np.int32)
-    by_slot = np.argsort(suffixes["slot"])
-    bounds = np.append(np.flatnonzero(run_heads(suffixes["slot"][by_slot])), len(suffixes))
+    slots = suffixes["slot"].copy()
+    by_slot = np.argsort(slots)
+    heads = run_heads(slots[by_slot])
+    by_slot = by_slot[~(heads & np.roll(heads, -1))]
+    bounds = np.append(np.flatnonzero(run_heads(slots[by_slot])), len(by_slot))
     for first, last in cut_by_weight(np.diff(bounds), _SUFFIXES_PER_SORT):
         rows = by_slot[bounds[first] : bounds[last]]
         part, groups = suffixes.take(rows), bounds[first : last + 1] - bounds[first]
-        doc_ids, before, after = (part[name].copy() for name in ("doc_id", "before", "after"))
         backwards = sort_suffixes(part["bytes"][:, : window.lead][:, ::-1].copy(), groups)
         forwards = sort_suffixes(part["bytes"][:, window.lead :].copy(), groups)
+        before = np.minimum(part["before"], backwards.reach())
+        after, doc_ids = np.minimum(part["after"], forwards.reach()), part["doc_id"].copy()
         for lead in range(window.lead + 1):
             whole = np.flatnonzero((before >= lead) & (after >= window.length - lead))
             equal = backwards.classes(lead) << 32 | forwards.classes(window.length - lead)
-            equal, earliest = dense_ids(equal[whole]), np.full(len(whole), LAST_ID)
-            np.minimum.at(earliest, equal, doc_ids[whole])
-            repeated = rows[whole[doc_ids[whole] > earliest[equal]]]
+            _, later = _earliest(dense_ids(equal[whole]), doc_ids[whole])
+            repeated = rows[whole[later]]
             starts[repeated] = -lead
             ends[repeated] = np.maximum(ends[repeated], window.length - lead)
     return starts, ends
 
 
-def _hot_removals(
-    corpus: ShardedCorpus, hot: DataFrame, window: Window, buckets: Buckets, hot_documents: int
-) -> DataFrame:
-    """Find the first document of each window around a hot anchor by a combining aggregation."""
-    window_type = np.dtype([("doc_id", np.int64), ("bytes", np.uint8, (window.length,))])
-
-    def send(shard: Shard) -> list:
-        anchored = AnchoredTexts(Texts.of(shard.texts), window)
-        counts, doc_ids = SharedCounts(shard.notes), shard.doc_ids.fill_null(LAST_ID).to_numpy()
-        gathered, bounds = _Occurrences(window_type), anchored.texts.bounds
-        for positions, owners, hashes in anchored.strides():
-            wanted = (counts.of(buckets.slots(hashes)) > hot_documents) & ~shard.is_copy[owners]
-            firsts = np.maximum(positions - window.lead, bounds[owners])
-            stops = np.minimum(positions, bounds[owners + 1] - window.length) + 1
-            wanted &= firsts < stops
-            owners, firsts, stops = merge_spans(firsts[wanted], stops[wanted], bounds)
-            starts = ranges(firsts, stops - firsts)
-            windows = np.empty(len(starts), window_type)
-            windows["doc_id"] = doc_ids[owners].repeat(stops - firsts)
-            windows["bytes"] = anchored.surroundings(starts)[:, window.lead :]
-            gathered.add(windows, starts)
-        windows, repeats, places = gathered.joined()
-        contents = binary_array(np.arange(len(windows) + 1) * window.length, windows["bytes"])
-        starts = list_array(bounds_of(repeats), places)
-        return [np.full(len(windows), shard.number), contents, windows["doc_id"].copy(), starts]
-
-    windows = corpus.visit(send, "shard long, content binary, doc_id long, starts array<int>", hot)
-    windows = materialize(windows, "windows")
-    earliest = windows.groupBy("content").agg(F.min("doc_id").alias("first_id"))
-    earliest = materialize(earliest, "windows")
-    paired = lookup(
-        windows, earliest, ["content"], spread_by=["shard", "doc_id"], likely_small=True
-    )
-    ends = F.transform("starts", lambda start: start + window.length)
-    return paired.where("doc_id > first_id").select("shard", "starts", ends.alias("ends"))
-
-
-class _Occurrences:
-    """Collects records with their places. Those that a periodic text repeats are kept once."""
-
-    def __init__(self, dtype: np.dtype) -> None:
-        self._parts = [(np.empty(0, dtype), np.empty(0, np.int32), np.empty(0, np.int32))]
+def _earliest(ids: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest document of each of some `dense_ids`, and whether each element's is later."""
+    earliest = np.full(ids.max(initial=-1) + 1, LAST_ID)
+    np.minimum.at(earliest, ids, doc_ids)
+    return earliest, doc_ids > earliest[ids]
 
-    def add(self, records: np.ndarray, places: np.ndarray) -> None:
-        bounds = np.arange(len(records) + 1) * records.itemsize
-        ids = dense_ids(binary_array(bounds, records.view(np.uint8)))
-        repeats, places = np.bincount(ids), places[np.argsort(ids, kind="stable")]
-        self._parts.append(
-            (records[_firsts(ids)], repeats.astype(np.int32), places.astype(np.int32))
-        )
 
-    def joined(self) -> list[np.ndarray]:
-        """The records, how many places each has, and those places."""
-        return [np.concatenate(column) for column in zip(*self._parts, strict=True)]
+def _record_ids(records: np.ndarray) -> np.ndarray:
+    bounds = np.arange(len(records) + 1) * records.itemsize
+    return dense_ids(binary_array(bounds, records.view(np.uint8)))
 
 
-def _firsts(ids: np.ndarray) -> np.ndarray:
-    """Where each of some `dense_ids` first appears."""
-    return np.flatnonzero(run_heads(np.maximum.accumulate(ids)))
+def _spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    spans = np.empty(len(starts), _SPAN)
+    spans["start"], spans["end"] = starts, ends
+    return spans

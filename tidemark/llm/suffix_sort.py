@@ -1,8 +1,8 @@
 """Sorting suffixes by a mergesort that compares them through polynomial hashes of their prefixes.
 
-A binary search over the prefix hashes finds the common extension of two suffixes in logarithmically
-many steps, and the next byte orders them. The result is checked against the bytes themselves, and a
-hash collision leads to a new sort with another base.
+A binary search over the prefix hashes finds the first machine word in which two suffixes differ in
+logarithmically many steps, and that word orders them. The result is checked against the bytes
+themselves, and a hash collision leads to a new sort with another base.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tidemark.llm.arrays import remainders
+
 _MODULUS = (1 << 31) - 1
 _PRIMITIVE_ROOT = 48_271
 
@@ -34,6 +36,12 @@ class SuffixArray:
         numbers[self.order] = np.cumsum(self.common < length) - 1
         return numbers
 
+    def reach(self) -> np.ndarray:
+        """For each suffix, the most bytes that it has in common with another of its group."""
+        lengths = np.empty(len(self.order), np.int64)
+        lengths[self.order] = np.maximum(self.common, np.append(self.common[1:], -1))
+        return lengths
+
 
 def sort_suffixes(
     suffixes: np.ndarray, bounds: np.ndarray, bases: Iterable[int] = ()
@@ -46,39 +54,37 @@ def sort_suffixes(
     for base in itertools.chain(bases, further_bases):
         hashed = _HashedSuffixes(suffixes, base)
         try:
-            return _verified(hashed, _merge_sort(hashed, bounds), bounds)
+            return _verified(suffixes, _merge_sort(hashed, bounds), bounds)
         except _HashCollision:
             continue
 
 
 class _HashedSuffixes:
+    """Each suffix as a power of two of words, and for each word the hash of all before it."""
+
     def __init__(self, suffixes: np.ndarray, base: int) -> None:
-        self.bytes, self.depth = suffixes, suffixes.shape[1]
-        self._hashes = np.zeros((self.depth + 1, len(suffixes)), np.uint32)
-        running = np.zeros(len(suffixes), np.uint64)
-        for length, column in enumerate(np.ascontiguousarray(suffixes.T), 1):
-            running = (running * np.uint64(base) + column) % np.uint64(_MODULUS)
-            self._hashes[length] = running
-
-    def common_extensions(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        lengths = np.full(len(a), self.depth)
-        differing = np.flatnonzero(self._hashes[-1][a] != self._hashes[-1][b])
-        a, b = a[differing], b[differing]
-        equal_to, unequal_at = np.zeros(len(a), np.int64), lengths[differing]
-        for _ in range(self.depth.bit_length() if len(a) else 0):
-            middle = (equal_to + unequal_at) >> 1
-            same = self._hashes[middle, a] == self._hashes[middle, b]
-            equal_to = np.where(same, middle, equal_to)
-            unequal_at = np.where(same, unequal_at, middle)
-        lengths[differing] = equal_to
-        return lengths
+        count, depth = suffixes.shape
+        self._width = 1 << (max(depth - 1, 0) // 8).bit_length()
+        padded = np.zeros((count, 8 * self._width), np.uint8)
+        padded[:, :depth] = suffixes
+        self._words = padded.view(">u8").astype(np.uint64).ravel()
+        # The polynomial's coefficients have 16 bits, so that they differ modulo the prime too.
+        powers = np.array([pow(base, power, _MODULUS) for power in (4, 3, 2, 1, 0)], np.uint64)
+        terms = padded.view(np.uint16).reshape(count, self._width, 4) @ powers[1:]
+        hashes, running = np.zeros((count, self._width), np.uint32), np.zeros(count, np.uint64)
+        for length in range(1, self._width):
+            running = remainders(running * powers[0] + terms[:, length - 1], _MODULUS)
+            hashes[:, length] = running
+        self._hashes = hashes.ravel()
 
     def precedes(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        common = self.common_extensions(a, b)
-        result = common < self.depth
-        a, b, common = a[result], b[result], common[result]
-        result[result.copy()] = self.bytes[a, common] < self.bytes[b, common]
-        return result
+        a, b = a * self._width, b * self._width
+        for halvings in range(1, self._width.bit_length()):
+            step = self._width >> halvings
+            agreed = step * (self._hashes[step:].take(a) == self._hashes[step:].take(b))
+            a += agreed
+            b += agreed
+        return self._words.take(a) < self._words.take(b)
 
 
 def _merge_sort(hashed: _HashedSuffixes, bounds: np.ndarray) -> np.ndarray:
@@ -105,14 +111,17 @@ def _merge_sort(hashed: _HashedSuffixes, bounds: np.ndarray) -> np.ndarray:
     return order
 
 
-def _verified(hashed: _HashedSuffixes, order: np.ndarray, bounds: np.ndarray) -> SuffixArray:
+def _verified(suffixes: np.ndarray, order: np.ndarray, bounds: np.ndarray) -> SuffixArray:
     """Compare neighbours byte by byte: if the hashes are right about these, the order is right."""
-    followers = np.delete(np.arange(len(order)), bounds[:-1])
+    followers, depth = np.delete(np.arange(len(order)), bounds[:-1]), suffixes.shape[1]
     before, after = order[followers - 1], order[followers]
-    differs = np.ones((len(followers), hashed.depth + 1), bool)
-    np.not_equal(hashed.bytes[before], hashed.bytes[after], out=differs[:, :-1])
+    differs = np.ones((len(followers), depth + 1), bool)
+    np.not_equal(suffixes.take(before, axis=0), suffixes.take(after, axis=0), out=differs[:, :-1])
     common = np.full(len(order), -1)
-    common[followers] = hashed.common_extensions(before, after)
-    if (common[followers] != differs.argmax(axis=1)).any() or hashed.precedes(after, before).any():
+    common[followers] = lengths = differs.argmax(axis=1)
+    in_order, unequal = before < after, np.flatnonzero(lengths < depth)
+    lengths = lengths[unequal]
+    in_order[unequal] = suffixes[before[unequal], lengths] < suffixes[after[unequal], lengths]
+    if not in_order.all():
         raise _HashCollision
     return SuffixArray(order, common)
